@@ -1,0 +1,12 @@
+"""Every job that SQL can state agrees with that statement on the sample tables."""
+
+import pytest
+
+from lateclock.catalog import JOBS
+from tests.support import STATEMENTS, assert_matches_sql
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
