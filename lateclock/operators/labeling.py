@@ -46,10 +46,15 @@ def period_ends(plays: DataFrame, key: Sequence[str] = PERIOD_KEY) -> DataFrame:
     )
 
 
-def with_period_end(rows: DataFrame, plays: DataFrame) -> DataFrame:
-    """Add `end_home` and `end_away`, found among the plays, to the rows that have a period."""
-    ends = period_ends(plays).select(*PERIOD_KEY, "end_home", "end_away")
-    return lookup(rows, ends, PERIOD_KEY)
+def with_period_end(
+    rows: DataFrame, plays: DataFrame, key: Sequence[str] = PERIOD_KEY
+) -> DataFrame:
+    """Add `end_home` and `end_away`, found among the plays, to the rows that have a period.
+
+    A window would save a scan, but shuffle every play and send a hot period to one task. Here
+    the plays shrink to one row per period before the shuffle.
+    """
+    return lookup(rows, period_ends(plays, key).select(*key, "end_home", "end_away"), key)
 
 
 def timed_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:
@@ -89,9 +94,12 @@ def usable_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFra
     return with_net(with_period_end(timed_shots(plays, rules), plays))
 
 
-def late_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:
+def late_shots(
+    plays: DataFrame, rules: ClockRules = DEFAULT_RULES, period_key: Sequence[str] = PERIOD_KEY
+) -> DataFrame:
     """The usable shots of the two buckets: the table that the whole study rests on."""
-    return in_buckets(usable_shots(plays, rules), rules)
+    shots = in_buckets(timed_shots(plays, rules), rules)
+    return with_net(with_period_end(shots, plays, period_key))
 
 
 def last_minute_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:
@@ -104,18 +112,27 @@ def last_minute_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> Da
     )
 
 
-def with_prior_lead(shots: DataFrame, plays: DataFrame) -> DataFrame:
-    """Add `prior_lead`, the shooter's lead on the play numbered just before the shot.
+def late_shots_with_prior_lead(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:
+    """The late shots with `prior_lead`, the shooter's lead on the play numbered just before.
 
     Shots without such a play, or whose prior play has no running score, are left out.
     """
     step_key = [*PERIOD_KEY, "action_number"]
-    numbered = plays.dropna(subset=step_key).select(*step_key, score_state().alias("state"))
+    is_late = is_shot() & (F.col("seconds_remaining") <= rules.horizon)
+    numbered = (
+        plays.where(in_scope(rules))
+        .dropna(subset=step_key)
+        .select(*step_key, score_state().alias("state"), is_late.alias("is_late"))
+    )
     periods = OrderedGroups(numbered, PERIOD_KEY, ["action_number"])
-    steps = periods.colocate(numbered).groupBy(*step_key).agg(F.max("state").alias("state"))
-    priors = periods.scan(steps, prior=previous(F.col("state"))).drop("state")
+    steps = (
+        periods.colocate(numbered)
+        .groupBy(*step_key)
+        .agg(F.max("state").alias("state"), F.bool_or("is_late").alias("is_late"))
+    )
+    priors = periods.scan(steps, prior=previous(F.col("state"))).where("is_late")
     return (
-        lookup(shots, priors, step_key)
+        lookup(late_shots(plays, rules), priors.select(*step_key, "prior"), step_key)
         .withColumn("prior_lead", lead(F.col("prior.home"), F.col("prior.away")))
         .where(F.col("prior_lead").isNotNull())
         .drop("prior")

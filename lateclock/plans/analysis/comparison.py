@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lateclock.functions.shots import in_regulation
-from lateclock.operators.labeling import late_shots, usable_shots, with_prior_lead
+from lateclock.operators.labeling import late_shots, late_shots_with_prior_lead, usable_shots
 from lateclock.operators.summary import summarize_tally, tally
 from lateclock.settings import DEFAULT_RULES, ClockRules
 from lateclock.sources.inputs import LANDED_PLAYS
@@ -103,9 +103,8 @@ def net_including_shot(
     spark: SparkSession, data_dir: str, rules: ClockRules = DEFAULT_RULES
 ) -> DataFrame:
     """Measure the change from just before the shot too, so that a basket's own points count."""
-    plays = LANDED_PLAYS.read(spark, data_dir)
     return (
-        with_prior_lead(late_shots(plays, rules), plays)
+        late_shots_with_prior_lead(LANDED_PLAYS.read(spark, data_dir), rules)
         .groupBy("shot_bucket", "action_type")
         .agg(
             F.count("*").alias("fga_count"),

@@ -10,7 +10,7 @@ from lateclock.operators.ordered import GroupSizes, OrderedGroups, running_total
 from lateclock.schemas import BINARY, GAME_KEY, LONG, schema
 from lateclock.sources.batch_log import BatchLog, Table
 from lateclock.sources.inputs import LANDED_PLAYS
-from lateclock.sources.play_store import PlayStore
+from lateclock.sources.play_store import open_store
 from lateclock.workspace import materialize, new_folder
 
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -116,6 +116,6 @@ def sample_games_by_season(
     """Draw a repeatable tenth of each season's games, and write them whole as a small store."""
     plays = LANDED_PLAYS.read(spark, data_dir)
     drawn = materialize(draw_games(plays, one_in, seed), "drawn-games")
-    store = PlayStore(BatchLog(spark, output or new_folder(spark, "sample")))
-    store.import_plays(plays.join(drawn, list(GAME_KEY), "left_semi"))
+    sample = plays.join(drawn, list(GAME_KEY), "left_semi")
+    open_store(spark, output).import_plays(sample.hint("rebalance", "season"))
     return drawn

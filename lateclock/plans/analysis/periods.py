@@ -39,24 +39,28 @@ def lead_at_clock_marks(
 ) -> DataFrame:
     """Look up the home lead with a minute left, at the edges of the buckets, and at the buzzer.
 
-    This is an as-of lookup, done as one conditional aggregate per mark instead of a range join.
+    This as-of lookup needs no range join. Each stretch of the clock between two marks is reduced
+    to its last play, and a mark then takes the last of those that came in time.
     """
+    marks = sorted({60, rules.window_high, rules.window_low, rules.min_late, 0}, reverse=True)
     seconds = F.col("seconds_remaining")
     scored = has_running_score() & is_known("seconds_remaining")
+    next_mark = F.when(scored, F.coalesce(*(F.when(seconds >= mark, mark) for mark in marks)))
     recency = F.struct(-seconds, score_state().alias("score"), seconds)
 
     def as_of(mark: int) -> Column:
-        play = F.max(F.when(scored & (seconds >= mark), recency))
+        play = F.max(F.when(F.col("next_mark") >= mark, F.col("last")))
         return F.struct(
             F.lit(mark).alias("clock_mark"),
             play["seconds_remaining"].alias("as_of_seconds"),
             (play["score"]["home"] - play["score"]["away"]).alias("home_lead"),
         )
 
-    marks = sorted({60, rules.window_high, rules.window_low, rules.min_late, 0}, reverse=True)
     return (
         LANDED_PLAYS.read(spark, data_dir)
         .where(F.col("period").isNotNull())
+        .groupBy(*PERIOD_KEY, next_mark.alias("next_mark"))
+        .agg(F.max(recency).alias("last"))
         .groupBy(*PERIOD_KEY)
         .agg(F.array(*map(as_of, marks)).alias("marks"))
         .select(*PERIOD_KEY, F.inline("marks"))

@@ -1,32 +1,40 @@
-"""Keep the summary current while seasons are loaded, without reading earlier loads again."""
+"""Keep the summary current while seasons are loaded, without reading earlier loads again.
+
+The state is each season's share: its count of late shots per bucket and net. Shares add up to an
+exact summary, medians included, and are a few dozen rows each however many plays a season has.
+"""
+
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lateclock.operators.labeling import late_shots
 from lateclock.operators.summary import TALLY, summarize_tally, tally
-from lateclock.schemas import LONG, schema
+from lateclock.schemas import LONG, PERIOD_KEY, schema
 from lateclock.settings import DEFAULT_RULES, ClockRules
 from lateclock.sources.batch_log import BatchLog, Table
 from lateclock.sources.inputs import LANDED_PLAYS
 from lateclock.workspace import new_folder
 
-SEASON_TALLIES = Table("season_tallies", schema(TALLY, season=LONG))
+SEASON_SHARES = Table("season_shares", schema(TALLY, season=LONG))
 
 
-def load_season(
-    state: BatchLog, season: int, plays: DataFrame, rules: ClockRules = DEFAULT_RULES
-) -> None:
-    """Record one season's share of the summary, in place of any that it had before."""
-    # A row without a bucket marks the load, which may well have no late shot at all.
-    marker = state.spark.range(1, numPartitions=1).select(F.lit(0).alias("fga_count"))
-    counts = tally(late_shots(plays, rules)).unionByName(marker, allowMissingColumns=True)
+def load_seasons(state: BatchLog, plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> None:
+    """Record the share of each season among the plays, in place of any that it had before.
+
+    Each season is labeled on its own, so it makes no difference which seasons come together.
+    """
+    shots = late_shots(plays, rules, period_key=("season", *PERIOD_KEY))
+    # A row without a bucket marks a season as loaded, even if it has no late shot at all.
+    loaded = plays.select("season").distinct()
+    shares = tally(shots, ["season", "shot_bucket"]).unionByName(loaded, allowMissingColumns=True)
     with state.batch() as batch:
-        batch.append(SEASON_TALLIES, counts.withColumn("season", F.lit(season).cast(LONG)))
+        batch.append(SEASON_SHARES, shares)
 
 
 def _current_shares(state: BatchLog) -> DataFrame:
-    shares = state.read_with_history(SEASON_TALLIES)
+    shares = state.read_with_history(SEASON_SHARES)
     newest = F.max("batch").over(Window.partitionBy("season"))
     return shares.withColumn("newest", newest).where(F.col("batch") == F.col("newest"))
 
@@ -49,12 +57,19 @@ def summary_history(state: BatchLog) -> DataFrame:
 
 
 def incremental_summary_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, rules: ClockRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rules: ClockRules = DEFAULT_RULES,
+    seasons_per_commit: int = 10,
 ) -> DataFrame:
-    """Load the stored seasons one by one, newest first, and show the summary after each."""
+    """Load the stored seasons newest first, and show the summary as it stands after each.
+
+    Seasons that are waiting together share a scan and a commit, up to `seasons_per_commit`.
+    """
     state = BatchLog(spark, output or new_folder(spark, "summary-state"))
     plays = LANDED_PLAYS.read(spark, data_dir)
-    seasons = plays.agg(F.sort_array(F.collect_set("season"), asc=False)).first()[0]
-    for season in seasons:
-        load_season(state, season, plays.where(F.col("season") == season), rules)
+    seasons = plays.select("season").distinct().orderBy(F.desc("season")).collect()
+    for waiting in batched((row.season for row in seasons), seasons_per_commit):
+        load_seasons(state, plays.where(F.col("season").isin(*waiting)), rules)
     return summary_history(state)

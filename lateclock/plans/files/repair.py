@@ -1,7 +1,6 @@
 """Mend a tree of per-game files after interrupted writes."""
 
 import posixpath
-import uuid
 from collections.abc import Iterable
 from functools import partial
 
@@ -19,32 +18,37 @@ from lateclock.sources.inputs import PLAY_FEED
 from lateclock.sources.parquet_files import is_parquet_path
 from lateclock.workspace import materialize
 
+TREE = "tree"
+STAGED = "staged"
+QUARANTINE = "quarantine"
+
 # A game is landed once this file is readable. A very large game goes on in `part-0-1.parquet`...
 MAIN_FILE = "part-0.parquet"
 
 _GAME_FILE = r"\A(Season=(\d+)/Game_ID=(\d+))/(part-0(?:-\d+)?\.parquet(?:\.partial)?)\z"
 
 
-def repair_tree(root: str, feed: DataFrame) -> DataFrame:
-    """Reload from the feed each game whose file is broken or unfinished, and report on all games.
+def repair_unreadable_games(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Restore the game files, and reload from the feed each game that is broken or unfinished.
 
-    Readable games are not touched. Broken and unfinished files move to a folder beside the tree,
-    `<root>_repairs/<run>/removed`, where they stay for inspection. A stopped repair is finished
-    by running it again.
+    The mended tree is `<output>/tree`, which must not exist yet, so the job only ever moves files
+    that it wrote itself. Readable games are not touched. Broken and unfinished files are kept for
+    inspection in `<output>/quarantine`.
     """
-    spark = feed.sparkSession
-    files = _game_files(spark, root)
+    output = output or new_folder(spark, "repair")
+    feed = PLAY_FEED.read(spark, data_dir)
+    files = _game_files(spark, restore_tree(spark, data_dir, paths.join(output, TREE)))
     games = materialize(_game_status(files, feed), "game-status")
     repaired = games.where(F.col("status") == "repaired")
+    _stage_games(feed, repaired, paths.join(output, STAGED))
 
-    run = paths.join(f"{paths.join(root)}_repairs", uuid.uuid4().hex)
-    _stage_games(feed, repaired, paths.join(run, "staged"))
-
-    uris = paths.to_uri(spark, root), paths.to_uri(spark, run)
+    uri = paths.to_uri(spark, output)
     in_order = F.col("sound") & (F.col("status") == "kept")
     debris = files.join(games.drop("folder"), list(GAME_KEY)).where(~in_order)
-    debris.select("file_path").foreachPartition(partial(_set_aside, *uris))
-    repaired.select("folder", *GAME_KEY).foreachPartition(partial(_publish, *uris))
+    debris.select("file_path").foreachPartition(partial(_quarantine, uri))
+    repaired.select("folder", *GAME_KEY).foreachPartition(partial(_publish, uri))
     return games.drop("folder")
 
 
@@ -90,29 +94,22 @@ def _stage_games(feed: DataFrame, games: DataFrame, folder: str) -> None:
     staged.withColumnRenamed("season", "Season").write.partitionBy("game").parquet(folder)
 
 
-def _set_aside(tree_uri: str, run_uri: str, files: Iterable[Row]) -> None:
+def _quarantine(uri: str, files: Iterable[Row]) -> None:
     """Move files out of the tree. A repeated task passes over what is already moved."""
-    tree, run = open_folder(tree_uri), open_folder(run_uri)
+    output = open_folder(uri)
     for (path,) in files:
-        target = posixpath.join("removed", path)
-        if not run.get_file_info(target).is_file:
-            run.create_dir(posixpath.dirname(target))
-            tree.base_fs.move(tree.base_path + path, run.base_path + target)
+        target = posixpath.join(QUARANTINE, path)
+        if not output.get_file_info(target).is_file:
+            output.create_dir(posixpath.dirname(target))
+            output.move(posixpath.join(TREE, path), target)
 
 
-def _publish(tree_uri: str, run_uri: str, games: Iterable[Row]) -> None:
+def _publish(uri: str, games: Iterable[Row]) -> None:
     """Move staged games into the tree, the main file last. A repeated task moves the rest."""
-    tree, run = open_folder(tree_uri), open_folder(run_uri)
+    output = open_folder(uri)
     for folder, season, game_id in games:
-        staged = run.get_file_info(fs.FileSelector(f"staged/game={season}-{game_id}"))
+        staged = output.get_file_info(fs.FileSelector(f"{STAGED}/game={season}-{game_id}"))
         parts = sorted(info.path for info in staged if info.extension == "parquet")
         for index, part in reversed(list(enumerate(parts))):
             name = f"part-0-{index}.parquet" if index else MAIN_FILE
-            tree.base_fs.move(run.base_path + part, tree.base_path + posixpath.join(folder, name))
-
-
-def repair_unreadable_games(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Find the games whose file is broken or unfinished, and reload them from the feed."""
-    return repair_tree(restore_tree(spark, data_dir, output), PLAY_FEED.read(spark, data_dir))
+            output.move(part, posixpath.join(TREE, folder, name))

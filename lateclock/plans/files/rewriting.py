@@ -1,21 +1,21 @@
-"""Read a tree of drifting game files as one table, and turn it into a play store."""
+"""Read a tree of drifting game files as one table, and pack plays into a few large files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.functions.identifiers import season_of_path
 from lateclock.schemas import GAME_KEY, LONG, STRING, schema
-from lateclock.sources.batch_log import BatchLog, Table
+from lateclock.sources.batch_log import Table
 from lateclock.sources.file_tree import read_tree, unpack_archive
 from lateclock.sources.inputs import GAME_FILES
-from lateclock.sources.play_store import PlayStore
+from lateclock.sources.play_store import PlayStore, open_store
 from lateclock.workspace import new_folder
 
 SKIPPED_FILES = Table("skipped_files", schema(file_path=STRING, n_bytes=LONG, problem=STRING))
 
 
 def restore_tree(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
-    """Lay the files archived in `game_files` out as a folder tree, and return its root."""
+    """Lay the files archived in `game_files` out as a new folder tree, and return its root."""
     return unpack_archive(GAME_FILES.read(spark, data_dir), root or new_folder(spark, "tree"))
 
 
@@ -24,22 +24,40 @@ def read_drifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tree(spark, restore_tree(spark, data_dir)).plays
 
 
-def compact_tree(root: str, store: PlayStore) -> None:
-    """Copy a tree's readable files into a store, and list the others. The tree stays as it is.
+def compact_tree(root: str, target: PlayStore) -> None:
+    """Copy a tree's readable files into a new store, and list the others. The tree stays as it is.
 
     Rows without a season take the one in their file's path.
     """
-    tree = read_tree(store.log.spark, root)
+    _require_new(target)
+    tree = read_tree(target.log.spark, root)
     season = F.coalesce("season", season_of_path(F.col("file_path")))
     plays = tree.plays.withColumn("season", season).drop("file_path")
-    with store.log.batch() as batch:
-        batch.upsert(store.table, store.arrange(plays))
+    with target.log.batch() as batch:
+        batch.append(target.table, _packed(plays))
         batch.append(SKIPPED_FILES, tree.files.where(~F.col("readable")).hint("rebalance"))
 
 
+def compact_store(source: PlayStore, target: PlayStore) -> None:
+    """Copy a store's current plays into a new store, leaving replaced and narrowed ones behind."""
+    _require_new(target)
+    target.import_plays(_packed(source.read()))
+
+
+def _require_new(store: PlayStore) -> None:
+    if store.log.numbers():
+        raise FileExistsError(f"there is a store at {store.log.root} already")
+
+
+def _packed(plays: DataFrame) -> DataFrame:
+    """Shape plays into well-sized, sorted files; Spark splits large seasons and merges small."""
+    balanced = plays.hint("rebalance", "season")
+    return balanced.sortWithinPartitions(*GAME_KEY, "period", "action_number")
+
+
 def compact_file_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite many small game files into a few of one schema, and describe each stored game."""
-    store = PlayStore(BatchLog(spark, output or new_folder(spark, "store")))
+    store = open_store(spark, output)
     compact_tree(restore_tree(spark, data_dir), store)
     return (
         store.read()

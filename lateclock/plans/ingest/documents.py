@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lateclock.notices import warn_each
 from lateclock.schemas import GAME_KEY, PLAYS
+from lateclock.session import reading_large_rows
 from lateclock.sources.batch_log import BatchLog
 from lateclock.sources.inputs import FEED_RESPONSES
 from lateclock.sources.play_store import PlayStore
@@ -37,7 +38,22 @@ def game_outcomes(assessed: DataFrame) -> DataFrame:
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which games were fetched, came back empty, or were skipped after their attempts."""
-    return game_outcomes(assess_responses(FEED_RESPONSES.read(spark, data_dir)))
+    with reading_large_rows(spark):
+        return game_outcomes(assess_responses(FEED_RESPONSES.read(spark, data_dir)))
+
+
+def load_documents(store: PlayStore, responses: DataFrame) -> None:
+    """Commit the plays of each game's first full document together with the failed responses."""
+    assessed = assess_responses(responses)
+    outcomes = materialize(game_outcomes(assessed), "game-outcomes")
+    warn_each(
+        outcomes.where(F.col("outcome") == "skipped").select("game_id", "season", "n_failed"),
+        "game %s of season %s skipped after %s failed attempts",
+    )
+    fetched = outcomes.where(F.col("outcome") == "fetched")
+    with store.log.batch() as batch:
+        batch.upsert(FAILED_RESPONSES, assessed.where(F.col("failure").isNotNull()))
+        batch.upsert(store.table, response_plays(responses, fetched))
 
 
 def ingest_json_responses(
@@ -46,16 +62,6 @@ def ingest_json_responses(
     """Store the plays of each game's first full document, and set failed responses aside."""
     log = BatchLog(spark, output or new_folder(spark, "store"))
     store = PlayStore(log, folder_per_game=True, columns=FETCHED_PLAYS)
-    responses = FEED_RESPONSES.read(spark, data_dir)
-    assessed = materialize(assess_responses(responses), "assessed-responses")
-    outcomes = game_outcomes(assessed)
-
-    warn_each(
-        outcomes.where(F.col("outcome") == "skipped").select("game_id", "season", "n_failed"),
-        "game %s of season %s skipped after %s failed attempts",
-    )
-    with log.batch() as batch:
-        batch.append(FAILED_RESPONSES, assessed.where(F.col("failure").isNotNull()))
-        fetched = outcomes.where(F.col("outcome") == "fetched")
-        batch.upsert(store.table, response_plays(responses, fetched))
+    with reading_large_rows(spark):
+        load_documents(store, FEED_RESPONSES.read(spark, data_dir))
     return store.read().select("play_no", *PLAYS.names)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateclock.functions.parsing import clock_seconds, decimal_number, is_blank, is_clock
+from lateclock.functions.parsing import clock_seconds, is_blank, is_clock, is_number
 from lateclock.functions.shots import has_side, is_shot_type
 from lateclock.operators.normalize import normalize_plays
 from lateclock.schemas import FEED, GAME_KEY, STRING, schema
@@ -49,14 +49,10 @@ def carry_scores_across_periods(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _is_number(text: Column) -> Column:
-    return decimal_number(text).isNotNull()
-
-
 def feed_coercion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per season and column the raw values that loading would silently turn into null."""
     value, count = F.col("value"), F.col("count")
-    parses = F.when(F.col("column_name") == "clock", is_clock(value)).otherwise(_is_number(value))
+    parses = F.when(F.col("column_name") == "clock", is_clock(value)).otherwise(is_number(value))
     fate = (
         F.when(value.isNull(), "null")
         .when(is_blank(value), "blank")
@@ -85,11 +81,11 @@ def failed_checks() -> Column:
     """The names of the checks that a feed row fails, joined by commas; empty if it is sound."""
 
     def is_garbled(score: Column) -> Column:
-        return ~is_blank(score) & ~_is_number(score)
+        return ~is_blank(score) & ~is_number(score)
 
     failures = {
-        "action_number": ~_is_number(F.col("actionnumber")),
-        "period": ~_is_number(F.col("period")),
+        "action_number": ~is_number(F.col("actionnumber")),
+        "period": ~is_number(F.col("period")),
         "clock": ~is_clock(F.col("clock")),
         "score": is_garbled(F.col("scorehome")) | is_garbled(F.col("scoreaway")),
         "location": is_shot_type("actiontype") & ~has_side().eqNullSafe(True),

@@ -7,7 +7,7 @@ from lateclock.functions.identifiers import season_of_label
 from lateclock.functions.numeric import clamp
 from lateclock.functions.shots import in_window, lead_band
 from lateclock.operators.joins import lookup
-from lateclock.operators.labeling import late_shots, with_prior_lead
+from lateclock.operators.labeling import late_shots_with_prior_lead
 from lateclock.operators.least_squares import effect, fit_effects
 from lateclock.operators.listing import team_results
 from lateclock.operators.summary import side_by_side
@@ -53,7 +53,7 @@ def matchups(listing: DataFrame) -> DataFrame:
 
 def situated_shots(plays: DataFrame, listing: DataFrame, rules: ClockRules) -> DataFrame:
     """Late shots with the situation before the shot, and the `swing` from then to the buzzer."""
-    shots = with_prior_lead(late_shots(plays, rules), plays).where(F.col("team_id") != 0)
+    shots = late_shots_with_prior_lead(plays, rules).where(F.col("team_id") != 0)
     return lookup(shots, matchups(listing), ["game_id", "team_id"], "left").select(
         "season",
         "team_id",

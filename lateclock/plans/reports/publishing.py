@@ -52,9 +52,11 @@ def report_on_plays(
     seasons: SeasonRange = DEFAULT_SEASONS,
     exact_median: bool = True,
 ) -> DataFrame:
-    """Write the report on all given plays to `path`; return the summary with its coverage."""
-    summarizer = summarize if exact_median else summarize_approximately
-    summary = summarizer(late_shots(plays, rules))
+    """Write the report on all given plays to `path`; return the summary with its coverage.
+
+    `seasons` filters nothing. The report shows it beside the seasons found, so gaps stand out.
+    """
+    summary = _compare_buckets(plays, rules, exact_median)
     return _publish(summary, coverage_of_plays(plays), path, rules, seasons)
 
 
@@ -64,18 +66,24 @@ def report_on_tree(
     path: str,
     rules: ClockRules = DEFAULT_RULES,
     seasons: SeasonRange = DEFAULT_SEASONS,
+    exact_median: bool = True,
 ) -> DataFrame:
     """Like `report_on_plays` for a tree of game files, in which a readable file is a game."""
     columns = ("game_id", *ANALYSIS_COLUMNS, "shot_distance")
     tree = read_tree(spark, root, columns, required=ANALYSIS_COLUMNS)
-    summary = summarize(late_shots(tree.plays, rules))
+    summary = _compare_buckets(tree.plays, rules, exact_median)
     return _publish(summary, coverage_of_files(tree.files), path, rules, seasons)
 
 
+def _compare_buckets(plays: DataFrame, rules: ClockRules, exact_median: bool = True) -> DataFrame:
+    """The summary of the two buckets, computed once for both the text and the caller."""
+    summarizer = summarize if exact_median else summarize_approximately
+    return materialize(summarizer(late_shots(plays, rules)), "summary")
+
+
 def _publish(
     summary: DataFrame, coverage: DataFrame, path: str, rules: ClockRules, seasons: SeasonRange
 ) -> DataFrame:
-    summary = materialize(summary, "summary")
     results = display_table(summary, rules).collect()
     covered = Coverage(**coverage.first().asDict())
     paths.write_text(summary.sparkSession, path, render_report(results, covered, rules, seasons))
@@ -133,7 +141,6 @@ def report_table(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: ClockRules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish the result table alone, with display labels and four-decimal figures."""
-    summary = summarize(late_shots(LANDED_PLAYS.read(spark, data_dir), rules))
-    table = display_table(materialize(summary, "summary"), rules)
+    table = display_table(_compare_buckets(LANDED_PLAYS.read(spark, data_dir), rules), rules)
     paths.write_text(spark, _output_file(spark, output, TABLE_FILE), results_table(table.collect()))
     return table

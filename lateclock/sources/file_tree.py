@@ -25,6 +25,7 @@ _ENTRY = schema(file_path=STRING, n_bytes=LONG, is_folder=BOOLEAN)
 # The root's folders and theirs (seasons, games) are dealt out anew; below that a task walks on.
 _LEVELS_DEALT_OUT = 2
 _ROWS_PER_TASK = 2_000_000
+_ROWS_PER_BATCH = 20_000
 
 
 def open_folder(uri: str) -> fs.SubTreeFileSystem:
@@ -145,25 +146,38 @@ def _decode_row_groups(files: DataFrame, root: str, columns: Sequence[str]) -> D
     uri = paths.to_uri(spark, root)
     target = to_arrow_schema(pick(PLAYS, columns))
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         tree = open_folder(uri)
         for batch in batches:
             for path, row_group in zip(*batch.to_pydict().values(), strict=True):
                 with tree.open_input_file(path) as source:
-                    yield from parquet_files.decode(source, path, row_group, target).to_batches()
+                    yield parquet_files.decode(source, path, row_group, target)
 
     n_rows = files.agg(F.sum("n_rows")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
     row_group = F.explode(F.sequence(F.lit(0), F.col("n_row_groups") - 1)).alias("row_group")
+    decoded = schema(schema(file_path=STRING, problem=STRING), pick(PLAYS, columns))
     return (
         files.select("file_path", row_group)
         .repartition(tasks, "file_path", "row_group")
-        .mapInArrow(
-            decode_batches, schema(schema(file_path=STRING, problem=STRING), pick(PLAYS, columns))
-        )
+        .mapInArrow(lambda batches: _in_even_batches(decode_each(batches)), decoded)
     )
 
 
+def _in_even_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Join small tables and split large ones, as each batch handed to Spark has a fixed cost."""
+    waiting, n_rows = [], 0
+    for table in tables:
+        for batch in table.to_batches(_ROWS_PER_BATCH):
+            waiting.append(batch)
+            n_rows += batch.num_rows
+            if n_rows >= _ROWS_PER_BATCH:
+                yield pa.concat_batches(waiting)
+                waiting, n_rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _check_usable(files: DataFrame, root: str, required: Sequence[str]) -> None:
     readable = F.col("readable")
     n_files, n_readable, *present = files.agg(

@@ -8,7 +8,8 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, for which PySpark has no interface of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
@@ -16,23 +17,23 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def to_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, which means the same on every machine."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
@@ -40,20 +41,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a UTF-8 file, creating its folders."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     stream = filesystem.create(location)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a path that is not in use yet."""
-    filesystem, origin = _resolve(spark, source)
-    _, destination = _resolve(spark, target)
-    if filesystem.exists(destination):
-        raise FileExistsError(target)
-    filesystem.mkdirs(destination.getParent())
-    if not filesystem.rename(origin, destination):
-        raise OSError(f"could not move {source} to {target}")

@@ -8,6 +8,7 @@ from lateclock.operators.normalize import normalize_plays
 from lateclock.operators.ordered import GroupSizes
 from lateclock.schemas import BOOLEAN, GAME_KEY, INT, LONG, PLAYS, RESPONSES, STRING, pick, schema
 from lateclock.sources.batch_log import Table
+from lateclock.workspace import materialize
 
 MAX_ATTEMPTS = 5
 HTTP_OK = 200
@@ -35,6 +36,7 @@ FETCHED_PLAYS = schema(PLAYS, play_no=INT, response_id=LONG)
 FAILED_RESPONSES = Table(
     "failed_responses",
     schema(pick(RESPONSES, (name for name in RESPONSES.names if name != "body")), failure=STRING),
+    key=("response_id",),
 )
 
 _STRICT_JSON = {
@@ -64,16 +66,20 @@ def actions(body: Column, action: StructType = ACTION) -> Column:
 
 
 def assess_responses(responses: DataFrame) -> DataFrame:
-    """Replace each body by its `n_plays`, or by the `failure` that makes the response useless."""
+    """Replace each body by its `n_plays`, or by the `failure` that makes the response useless.
+
+    The result is written down, so that choosing among responses parses and shuffles no body.
+    """
     delivery_failure = F.when(F.col("attempt") > MAX_ATTEMPTS, "too_many_attempts").when(
         ~F.col("http_status").eqNullSafe(HTTP_OK), "http_error"
     )
     n_plays = F.array_size(actions(F.col("body"), pick(ACTION, ["period"]))).cast("long")
-    return (
+    assessed = (
         responses.withColumn("n_plays", F.when(delivery_failure.isNull(), n_plays))
         .withColumn("failure", delivery_failure.when(F.col("n_plays").isNull(), "malformed_body"))
         .drop("body")
     )
+    return materialize(assessed, "assessed-responses")
 
 
 def response_plays(responses: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.schemas import GAME_KEY
+from lateclock.session import reading_large_rows
 from lateclock.sources.batch_log import Batch
 from lateclock.sources.inputs import FEED_RESPONSES
 from lateclock.sources.play_store import PlayStore
@@ -18,7 +19,7 @@ from lateclock.workspace import materialize
 
 
 def _store_newer_games(batch: Batch, arrived: DataFrame) -> None:
-    assessed = materialize(assess_responses(arrived), "assessed-responses")
+    assessed = assess_responses(arrived)
     batch.append(FAILED_RESPONSES, assessed.where(F.col("failure").isNotNull()))
 
     plays = PlayStore(batch.log, columns=FETCHED_PLAYS).table
@@ -37,7 +38,7 @@ def _store_newer_games(batch: Batch, arrived: DataFrame) -> None:
     )
     is_newer = F.col("stored_id").isNull() | (F.col("response_id") > F.col("stored_id"))
     newer = offered.join(stored, list(GAME_KEY), "left").where(is_newer)
-    batch.upsert(plays, response_plays(arrived, newer))
+    batch.upsert(plays, response_plays(arrived, materialize(newer, "newer-games")))
 
 
 def stream_ingest_responses(
@@ -45,7 +46,8 @@ def stream_ingest_responses(
 ) -> DataFrame:
     """Keep each game's newest full document in the store, and describe the stored games."""
     responses = FEED_RESPONSES.stream(spark, data_dir, pace.files_per_batch)
-    log = run_stream(responses, _store_newer_games, output, pace)
+    with reading_large_rows(spark):
+        log = run_stream(responses, _store_newer_games, output, pace)
     return (
         PlayStore(log, columns=FETCHED_PLAYS)
         .read()

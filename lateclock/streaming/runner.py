@@ -1,17 +1,14 @@
 """Run a stream into a batch log, exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lateclock.session import state_on_disk
 from lateclock.sources import paths
 from lateclock.sources.batch_log import Batch, BatchLog, Table
-from lateclock.workspace import new_folder
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from lateclock.workspace import new_folder, scratch_space
 
 
 @dataclass(frozen=True)
@@ -40,12 +37,12 @@ def run_stream(
             # Spark saves its own state only if the micro-batch is consumed.
             arrived.write.save(format="noop", mode="append")
             return
-        with log.batch(number) as batch:
+        with scratch_space(spark), log.batch(number) as batch:
             apply(batch, arrived)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _state_on_disk(spark):
+    with state_on_disk(spark):
         query = writer.start(checkpointLocation=paths.join(log.root, "_checkpoint"))
     query.awaitTermination()
     return log
@@ -55,16 +52,3 @@ def maintain(aggregates: DataFrame, table: Table, output: str | None, pace: Pace
     """Upsert the changed groups of a streaming aggregation into a table, and return the table."""
     log = run_stream(aggregates, lambda batch, changed: batch.upsert(table, changed), output, pace)
     return log.read(table)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows the heap, so use RocksDB unless a store was chosen."""
-    if spark.conf.get(STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE)

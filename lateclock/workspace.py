@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -11,6 +14,8 @@ from lateclock.sources import paths
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -29,7 +34,8 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return paths.join(shared_folder(spark), "lateclock", f"{purpose}-{uuid.uuid4().hex}")
+    parent = _scratch_folder.get() or paths.join(shared_folder(spark), "lateclock")
+    return paths.join(parent, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -41,3 +47,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new folder for its working tables, and delete that folder when it ends.
+
+    DataFrames made in the block must be used up in it. Output at a path that the caller names is
+    not affected.
+    """
+    folder = new_folder(spark, "scratch")
+    token = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        filesystem, location = paths.resolve(spark, folder)
+        filesystem.delete(location, True)
