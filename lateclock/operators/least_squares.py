@@ -59,7 +59,8 @@ def _solve_with_joins(entries: DataFrame) -> DataFrame:
 
     norms = entries.groupBy("unknown").agg(F.sqrt(dot("factor", "factor")).alias("norm"))
     entries = lookup(entries, norms, ["unknown"])
-    entries = materialize(entries.withColumn("factor", F.col("factor") / F.col("norm")), "equations")
+    scaled = entries.withColumn("factor", F.col("factor") / F.col("norm"))
+    entries = materialize(scaled, "equations")
 
     state = (
         entries.groupBy("unknown", "norm")
@@ -91,8 +92,8 @@ def _solve_with_joins(entries: DataFrame) -> DataFrame:
 
 def effect(*name: Column | str, penalty: float) -> Column:
     """A term for `fit_effects`, named by its parts joined with colons, such as `team:17`."""
-    parts = [F.lit(part).cast("string") for part in name]
-    return F.struct(F.concat_ws(":", *parts).alias("unknown"), F.lit(float(penalty)).alias("penalty"))
+    unknown = F.concat_ws(":", *(F.lit(part).cast("string") for part in name))
+    return F.struct(unknown.alias("unknown"), F.lit(float(penalty)).alias("penalty"))
 
 
 def fit_effects(cells: DataFrame) -> DataFrame:

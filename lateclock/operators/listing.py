@@ -1,10 +1,13 @@
 """Facts from the game listing, which has one row per game and team, some of them repeated."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.functions.identifiers import canonical_game_id, in_seasons, season_of_label
 from lateclock.functions.shots import is_home
+from lateclock.schemas import GAME_KEY
 from lateclock.settings import DEFAULT_SEASONS, SeasonRange
 
 
@@ -53,6 +56,19 @@ def team_results(listing: DataFrame) -> DataFrame:
     )
 
 
+def game_census(**tables: DataFrame) -> DataFrame:
+    """One row per game in any of the tables, with its number of rows in each under that name.
+
+    This is one aggregation over all tables, instead of one for each and a chain of joins.
+    """
+    sightings = (
+        rows.select(*GAME_KEY, F.lit(index).alias("table"))
+        for index, rows in enumerate(tables.values())
+    )
+    counts = (F.count_if(F.col("table") == index).alias(name) for index, name in enumerate(tables))
+    return reduce(DataFrame.union, sightings).groupBy(*GAME_KEY).agg(*counts)
+
+
 def every_season(spark: SparkSession, seasons: SeasonRange) -> DataFrame:
     """One row per season of the range, so that seasons without data can be reported too."""
     return spark.range(seasons.first, seasons.last + 1, numPartitions=1).toDF("season")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateclock.functions.parsing import clock_seconds, decimal_number, whole_number
-from lateclock.operators.ordered import GroupSizes, OrderedGroups, latest, nulls_last
+from lateclock.operators.ordered import OrderedGroups, latest, nulls_last
 from lateclock.schemas import DOUBLE, GAME_KEY, LONG, PLAYS, require_columns
 
 _DERIVED = ("seconds_remaining", "score_home_ff", "score_away_ff")
@@ -12,13 +12,14 @@ _SIDES = ("home", "away")
 
 
 def normalize_plays(
-    raw: DataFrame, arrival: str = "feed_row", sizes: GroupSizes | None = None
+    raw: DataFrame, arrival: str = "feed_row", largest: int | None = None
 ) -> DataFrame:
     """Give raw rows the columns of stored plays. No row is added or dropped.
 
-    `arrival` is unique within a game and orders plays that share a number.
+    `arrival` is unique within a game and orders plays that share a number. Giving the number of
+    rows of the `largest` game spares the search for hot games.
     """
-    return with_running_scores(typed_plays(raw), arrival, sizes)
+    return with_running_scores(typed_plays(raw), arrival, largest)
 
 
 def typed_plays(raw: DataFrame) -> DataFrame:
@@ -51,9 +52,7 @@ def typed_plays(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_running_scores(
-    plays: DataFrame, arrival: str, sizes: GroupSizes | None = None
-) -> DataFrame:
+def with_running_scores(plays: DataFrame, arrival: str, largest: int | None = None) -> DataFrame:
     """Carry each side's last shown score forward, in one pass over each game.
 
     `home_carried` and `away_carried` run through the whole game. `score_home_ff` and
@@ -66,7 +65,7 @@ def with_running_scores(
         score = F.when(period.isNotNull(), F.col(f"score_{side}"))
         running[f"{side}_carried"] = latest(score)
         running[f"{side}_shown_in"] = latest(F.when(score.isNotNull(), period))
-    carried = OrderedGroups(plays, GAME_KEY, order, sizes).scan(plays, **running)
+    carried = OrderedGroups(plays, GAME_KEY, order, largest).scan(plays, **running)
     within_period = {
         f"score_{side}_ff": F.when(F.col(f"{side}_shown_in") == period, F.col(f"{side}_carried"))
         for side in _SIDES

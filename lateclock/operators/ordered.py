@@ -1,12 +1,13 @@
 """Running values over ordered groups, however large a single group is.
 
 A window sends each group to one task. That is ideal for games of a few hundred plays, and fatal
-when a stuck feed files a third of all rows under one game. `OrderedGroups` is a plain window as
-long as all groups are small. Otherwise it cuts groups into consecutive pieces at sampled
-positions, runs the window on each piece, and hands every piece the total of the pieces before
-it. The results are the same either way, wherever the cuts fall.
+when a stuck feed files a third of all rows under one game. `OrderedGroups` uses a plain window
+for the small groups. It range-partitions the hot ones into consecutive pieces, runs the window on
+each piece, and hands every piece the total of the pieces before it. The results are the same
+either way, wherever the cuts fall.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -18,37 +19,21 @@ from lateclock.workspace import materialize
 MAX_GROUP_ROWS = "spark.lateclock.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
-# Bounds both broadcasts below: there are at most this many cuts, and twice as many pieces.
-MAX_CUTS = 2**18
+# Bounds the broadcast of hot keys. Any further group has under 0.01% of the rows, and stays whole.
+MAX_HOT_GROUPS = 10_000
 
-_PIECES_PER_FULL_GROUP = 4
 _SAMPLES_PER_FULL_GROUP = 100
+_PIECES_PER_TASK = 4
 
 
-def _max_group_rows(spark: SparkSession) -> int:
+def max_group_rows(spark: SparkSession) -> int:
+    """A group with more rows than this is hot."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-@dataclass(frozen=True)
-class GroupSizes:
-    """About how many rows the largest group has, and all groups together."""
-
-    largest: int
-    total: int
-
-    @classmethod
-    def of_counts(cls, groups: DataFrame, count: str) -> "GroupSizes":
-        """Take the sizes from a table with one row per group."""
-        largest, total = groups.agg(F.max(count), F.sum(count)).first()
-        return cls(largest or 0, total or 0)
-
-    @classmethod
-    def estimate(cls, rows: DataFrame, keys: Sequence[str]) -> "GroupSizes":
-        """Estimate the sizes from a sample of the key columns."""
-        fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / _max_group_rows(rows.sparkSession))
-        sample = rows.select(*keys).sample(fraction, seed=0)
-        seen = cls.of_counts(sample.groupBy(*keys).count(), "count")
-        return cls(int(seen.largest / fraction), int(seen.total / fraction))
+def largest_group(groups: DataFrame, count: str) -> int:
+    """The greatest count in a table with one row per group."""
+    return groups.agg(F.max(count)).first()[0] or 0
 
 
 @dataclass(frozen=True)
@@ -111,9 +96,10 @@ def nulls_last(value: Column) -> list[Column]:
 class OrderedGroups:
     """Groups of rows with the same `keys`, each sorted by `order`: ascending, nulls first.
 
-    Group sizes and cuts are learned from `rows`. `scan` may then be given any DataFrame with the
-    same keys and order, so `rows` can be the cheap input that the scanned rows are derived from.
-    In the scanned rows the order must have no ties; aggregate copies first.
+    Hot groups are found in a sample of the keys of `rows`, unless the size of the `largest` group
+    is known and rules them out. `scan` may then be given any DataFrame with the same keys, so
+    `rows` can be the cheap input that the scanned rows are derived from. In the scanned rows the
+    order must have no ties; aggregate copies first.
     """
 
     def __init__(
@@ -121,39 +107,29 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[Column | str],
-        sizes: GroupSizes | None = None,
+        largest: int | None = None,
     ):
         self._keys = list(keys)
         self._order = [F.col(column) if isinstance(column, str) else column for column in order]
-        self._position = F.struct(*(c.alias(f"by_{i}") for i, c in enumerate(self._order)))
-        self._cuts, self._max_cuts = None, 0
-
-        sizes = sizes or GroupSizes.estimate(rows, keys)
-        limit = _max_group_rows(rows.sparkSession)
-        piece_rows = max(1, limit / _PIECES_PER_FULL_GROUP, 2 * sizes.total / MAX_CUTS)
-        if sizes.largest > max(limit, piece_rows):
-            self._max_cuts = int(2 * sizes.total / piece_rows)
-            self._cuts = self._draw_cuts(rows, 1 / piece_rows)
+        self._limit = max_group_rows(rows.sparkSession)
+        self._hot_keys, self._n_pieces = None, 0
+        if largest is None or largest > self._limit:
+            self._find_hot_groups(rows)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
-        """If all groups are small, bring each together, so that steps after this share a shuffle."""
-        return rows.repartition(*self._keys) if self._cuts is None else rows
+        """If all groups are small, bring each together, so that later steps share a shuffle."""
+        return rows.repartition(*self._keys) if self._hot_keys is None else rows
 
     def scan(self, rows: DataFrame, **outputs: Running) -> DataFrame:
         """Add one column per running value."""
-        if self._cuts is None:
-            return rows.withColumns(
-                {name: run.over(self._keys, self._order) for name, run in outputs.items()}
-            )
-        piece_key = [*self._keys, "_piece"]
-        inherited = F.broadcast(self._inherited(rows, outputs))
-        pieces = self._with_piece(rows, "left").repartition(*piece_key)
-        columns = {
-            name: run.combine(run.over(piece_key, self._order), F.col("_before")[name])
-            for name, run in outputs.items()
-        }
-        scanned = pieces.join(inherited, piece_key, "left").withColumns(columns)
-        return scanned.select(*dict.fromkeys([*rows.columns, *outputs]))
+        columns = {name: run.over(self._keys, self._order) for name, run in outputs.items()}
+        if self._hot_keys is None:
+            return rows.withColumns(columns)
+        small, hot = (
+            rows.join(F.broadcast(self._hot_keys), self._keys, how).select(rows.columns)
+            for how in ("left_anti", "left_semi")
+        )
+        return small.withColumns(columns).unionByName(self._scan_in_pieces(hot, outputs))
 
     def trailing_sums(self, rows: DataFrame, span: int, **values: Column) -> DataFrame:
         """Add one column per value with its sum over the row and the `span - 1` rows before."""
@@ -162,11 +138,11 @@ class OrderedGroups:
             frame = group.orderBy(*self._order).rowsBetween(1 - span, 0)
             return {name: F.sum(value).over(frame) for name, value in values.items()}
 
-        if self._cuts is None:
+        if self._hot_keys is None:
             return rows.withColumns(sums(Window.partitionBy(*self._keys)))
         # A piece can be shorter than the span, so rows are numbered and dealt into equal blocks.
         # The last rows of a block also visit the next one, whose first sums include them.
-        block_rows = max(span, _max_group_rows(rows.sparkSession))
+        block_rows = max(span, self._limit)
         home, visited = (F.floor((F.col("_place") + ahead) / block_rows) for ahead in (0, span - 1))
         return (
             self.scan(rows, _place=running_total(F.lit(1)))
@@ -176,38 +152,42 @@ class OrderedGroups:
             .drop("_place", "_block")
         )
 
-    def _draw_cuts(self, rows: DataFrame, fraction: float) -> DataFrame:
-        """Random positions to cut at, as one sorted array per group that drew any."""
-        drawn = rows.select(*self._keys, self._position.alias("position")).sample(fraction, seed=0)
-        cuts = (
-            drawn.limit(self._max_cuts)
-            .groupBy(*self._keys)
-            .agg(F.sort_array(F.collect_set("position")).alias("_cuts"))
+    def _find_hot_groups(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / self._limit)
+        hottest = (
+            rows.select(self._keys)
+            .sample(fraction, seed=0)
+            .groupBy(self._keys)
+            .agg((F.count("*") / fraction).alias("_size"))
+            .where(F.col("_size") > self._limit)
+            .orderBy(F.desc("_size"))
         )
-        return materialize(cuts, "cuts")
-
-    def _with_piece(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add `_piece`, the number of the group's cuts at or before the row, by binary search."""
-        rows = rows.join(F.broadcast(self._cuts), self._keys, how)
-        rows = rows.withColumns({"_position": self._position, "_piece": F.lit(0)})
-        for bit in reversed(range(self._max_cuts.bit_length())):
-            further = F.col("_piece") + 2**bit
-            reached = F.get("_cuts", further - 1) <= F.col("_position")
-            rows = rows.withColumn("_piece", F.when(reached, further).otherwise(F.col("_piece")))
-        return rows.drop("_cuts", "_position")
-
-    def _inherited(self, rows: DataFrame, outputs: dict[str, Running]) -> DataFrame:
-        """For each piece of a cut group, `_before`: what the other pieces hand over to it."""
-        totals = (
-            self._with_piece(rows, "inner")
-            .groupBy(*self._keys, "_piece")
-            .agg(*(run.of_piece(self._position).alias(name) for name, run in outputs.items()))
+        if found := hottest.take(MAX_HOT_GROUPS):
+            tasks_wanted = math.ceil(sum(group["_size"] for group in found) / self._limit)
+            tasks = min(tasks_wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            self._hot_keys = spark.createDataFrame(found, hottest.schema)
+            self._n_pieces = tasks * _PIECES_PER_TASK
+
+    def _scan_in_pieces(self, rows: DataFrame, outputs: dict[str, Running]) -> DataFrame:
+        # Range bounds are sampled. Writing the pieces down fixes them for both passes below.
+        ranges = rows.repartitionByRange(self._n_pieces, *self._keys, *self._order)
+        pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()), "pieces")
+        piece_key = [*self._keys, "_piece"]
+
+        position = F.struct(*self._order)
+        totals = pieces.groupBy(piece_key).agg(
+            *(run.of_piece(position).alias(name) for name, run in outputs.items())
         )
-        handed_over = [
+        handed_over = (
             replace(run, value=F.col(name), with_own_row=False)
             .over(self._keys, [F.col("_piece")])
             .alias(name)
             for name, run in outputs.items()
-        ]
-        before = totals.select(*self._keys, "_piece", F.struct(*handed_over).alias("_before"))
-        return materialize(before, "piece-totals")
+        )
+        inherited = totals.select(*piece_key, F.struct(*handed_over).alias("_inherited"))
+        columns = {
+            name: run.combine(run.over(piece_key, self._order), F.col("_inherited")[name])
+            for name, run in outputs.items()
+        }
+        return pieces.join(inherited, piece_key).withColumns(columns).drop("_piece", "_inherited")

@@ -35,10 +35,13 @@ def possessions(plays: DataFrame) -> DataFrame:
     trip to the line. Repeated rows count once, and case and padding of text are forgiven.
     """
     seconds, action = F.col("seconds_remaining"), F.col("action_type")
-    logged = plays.withColumns(
-        {"action_type": F.initcap(F.trim(action)), "location": F.lower(F.trim("location"))}
-    ).where(action.isin(*BALL_ACTIONS) & has_side() & is_known("seconds_remaining") & (seconds >= 0))
-    logged = logged.dropna(subset=[*PERIOD_KEY, "action_number"])
+    logged = (
+        plays.withColumn("action_type", F.initcap(F.trim(action)))
+        .withColumn("location", F.lower(F.trim("location")))
+        .where(action.isin(*BALL_ACTIONS) & has_side())
+        .where(is_known("seconds_remaining") & (seconds >= 0))
+        .dropna(subset=[*PERIOD_KEY, "action_number"])
+    )
 
     order = [F.col("action_number"), -seconds, F.col("location"), action]
     periods = OrderedGroups(logged, PERIOD_KEY, order)

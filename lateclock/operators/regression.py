@@ -20,7 +20,7 @@ class LinearModel:
     n_rows: int
 
     def score(self) -> Column:
-        terms = (F.lit(self.coefficients[name]) * x.cast("double") for name, x in self.features.items())
+        terms = (x.cast("double") * self.coefficients[name] for name, x in self.features.items())
         return sum(terms, F.lit(self.intercept))
 
 
@@ -38,7 +38,8 @@ def fit_ridge(
         return LinearModel(features, 0.0, dict.fromkeys(features, 0.0), 0)
     ridge = np.diag([0.0] + [penalty] * len(features))
     intercept, *slopes = np.linalg.solve(sums[:, :-1] + ridge, sums[:, -1]).tolist()
-    return LinearModel(features, intercept, dict(zip(features, slopes, strict=True)), int(sums[0, 0]))
+    coefficients = dict(zip(features, slopes, strict=True))
+    return LinearModel(features, intercept, coefficients, n_rows=int(sums[0, 0]))
 
 
 def fit_logistic(cells: DataFrame, features: Mapping[str, Column], penalty: float) -> LinearModel:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lateclock.functions.shots import is_player, is_shot
 from lateclock.operators.joins import lookup
 from lateclock.operators.labeling import usable_shots
-from lateclock.operators.ordered import GroupSizes, OrderedGroups, running_total
+from lateclock.operators.ordered import OrderedGroups, largest_group, running_total
 from lateclock.schemas import BINARY, GAME_KEY, LONG, schema
 from lateclock.sources.batch_log import BatchLog, Table
 from lateclock.sources.inputs import LANDED_PLAYS
@@ -79,7 +79,7 @@ def frequent_shooters_approx(
 ) -> DataFrame:
     """Find everyone with a given share of all shots, in one pass with a frequent-items sketch."""
     if min_share <= 2 * COUNT_ERROR:
-        raise ValueError(f"min_share must exceed {2 * COUNT_ERROR}, or the sketch could miss people")
+        raise ValueError(f"min_share must exceed {2 * COUNT_ERROR}, or people could be missed")
     cutoff = min_share - COUNT_ERROR
     leaders = F.call_function(
         "approx_top_k", F.col("person_id"), F.lit(int(2 / cutoff)), F.lit(TRACKED_SHOOTERS)
@@ -101,7 +101,7 @@ def draw_games(plays: DataFrame, one_in: int, seed: int) -> DataFrame:
     games = materialize(plays.groupBy(*GAME_KEY).agg(F.count("*").alias("n_plays")), "games")
     seasons = games.groupBy("season").agg(F.count("*").alias("n_games"))
     lots = [F.xxhash64(F.lit(seed), *GAME_KEY), "game_id"]
-    by_season = OrderedGroups(games, ["season"], lots, GroupSizes.of_counts(seasons, "n_games"))
+    by_season = OrderedGroups(games, ["season"], lots, largest_group(seasons, "n_games"))
     quota = F.ceil(F.col("n_games") / one_in)
     return (
         lookup(by_season.scan(games, place=running_total(F.lit(1))), seasons, ["season"])

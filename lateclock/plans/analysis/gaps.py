@@ -77,7 +77,9 @@ def matched_shot_gap(
         cells, shorter=previous(F.col("patient")), longer=upcoming(F.col("patient"))
     )
 
-    offsets = {side: F.abs(F.col(side)["shot_distance"] - distance) for side in ("shorter", "longer")}
+    offsets = {
+        side: F.abs(F.col(side)["shot_distance"] - distance) for side in ("shorter", "longer")
+    }
 
     def of_matches(name: str) -> Column:
         return sum(

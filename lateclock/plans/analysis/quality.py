@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lateclock.functions.numeric import is_known, nan_to_null
+from lateclock.functions.numeric import is_known
 from lateclock.functions.shots import (
     has_running_score,
     has_side,
@@ -147,4 +147,5 @@ def final_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(home_agrees & away_agrees, "match")
         .otherwise("mismatch")
     )
-    return finals.join(listed, "game_id", "left").withColumn("status", status).drop("n_listing_rows")
+    games = finals.join(listed, "game_id", "left")
+    return games.withColumn("status", status).drop("n_listing_rows")

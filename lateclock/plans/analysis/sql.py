@@ -123,7 +123,8 @@ finals AS (
     ) = 1
 )
 SELECT finals.*,
-    max(pts) FILTER (location = 'h') AS listed_home, max(pts) FILTER (location = 'v') AS listed_away,
+    max(pts) FILTER (location = 'h') AS listed_home,
+    max(pts) FILTER (location = 'v') AS listed_away,
     CASE
         WHEN count(listing.game_id) = 0 THEN 'unlisted'
         WHEN final_home + final_away + listed_home + listed_away IS NULL THEN 'incomplete'

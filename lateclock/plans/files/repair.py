@@ -8,15 +8,16 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lateclock.operators.joins import rows_matching
 from lateclock.operators.normalize import normalize_plays
-from lateclock.operators.ordered import GroupSizes
+from lateclock.operators.ordered import largest_group
 from lateclock.plans.files.rewriting import restore_tree
 from lateclock.schemas import GAME_KEY, PLAYS
 from lateclock.sources import paths
 from lateclock.sources.file_tree import list_files, open_folder, probe_files
 from lateclock.sources.inputs import PLAY_FEED
 from lateclock.sources.parquet_files import is_parquet_path
-from lateclock.workspace import materialize
+from lateclock.workspace import materialize, new_folder
 
 TREE = "tree"
 STAGED = "staged"
@@ -88,8 +89,8 @@ def _game_status(files: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _stage_games(feed: DataFrame, games: DataFrame, folder: str) -> None:
     """Write the games outside the tree. As in all game files, the ids are in the file itself."""
-    raw = feed.join(games, list(GAME_KEY), "left_semi")
-    plays = normalize_plays(raw, sizes=GroupSizes.of_counts(games, "n_plays"))
+    raw = rows_matching(feed, games, GAME_KEY)
+    plays = normalize_plays(raw, largest=largest_group(games, "n_plays"))
     staged = plays.select(*PLAYS.names, F.concat_ws("-", *GAME_KEY).alias("game"))
     staged.withColumnRenamed("season", "Season").write.partitionBy("game").parquet(folder)
 

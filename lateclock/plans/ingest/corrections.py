@@ -24,7 +24,8 @@ def apply_load(log: BatchLog, load: DataFrame) -> None:
     Only the stored plays of the load's games are read, and only changed plays are written, so
     applying a load again writes no row.
     """
-    incoming = load.select(*PLAY_KEY, "feed_row", F.col("feed_row").alias("first_feed_row"), *_CONTENT)
+    first_feed_row = F.col("feed_row").alias("first_feed_row")
+    incoming = load.select(*PLAY_KEY, "feed_row", first_feed_row, *_CONTENT)
     stored = log.read_matching(CURRENT_PLAYS, incoming, GAME_KEY)
     merged = current_versions(incoming.unionByName(stored))
     with log.batch() as batch:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.functions.identifiers import in_seasons, season_label
-from lateclock.operators.listing import every_season, playoff_games
-from lateclock.schemas import GAME_KEY
+from lateclock.operators.listing import every_season, game_census, playoff_games
 from lateclock.settings import DEFAULT_SEASONS, SeasonRange
 from lateclock.sources.inputs import GAME_LISTING, LANDED_PLAYS, PLAY_FEED
 
@@ -21,19 +20,12 @@ def season_ingest_status(
     spark: SparkSession, data_dir: str, seasons: SeasonRange = DEFAULT_SEASONS
 ) -> DataFrame:
     """Count per season the listed games that are landed, waiting in the feed, or in neither."""
-
-    def seen_in(source: str, rows: DataFrame) -> DataFrame:
-        return rows.where(in_seasons(seasons)).select(*GAME_KEY, F.lit(source).alias("source"))
-
-    sightings = (
-        seen_in("listed", playoff_game_ids(spark, data_dir, seasons))
-        .union(seen_in("landed", LANDED_PLAYS.read(spark, data_dir)))
-        .union(seen_in("fed", PLAY_FEED.read(spark, data_dir)))
-    )
-    games = sightings.groupBy(*GAME_KEY).agg(
-        *(F.bool_or(F.col("source") == name).alias(name) for name in ("listed", "landed", "fed"))
-    )
-    listed, landed, fed = F.col("listed"), F.col("landed"), F.col("fed")
+    games = game_census(
+        n_listed=playoff_game_ids(spark, data_dir, seasons),
+        n_landed=LANDED_PLAYS.read(spark, data_dir),
+        n_fed=PLAY_FEED.read(spark, data_dir),
+    ).where(in_seasons(seasons))
+    listed, landed, fed = F.col("n_listed") > 0, F.col("n_landed") > 0, F.col("n_fed") > 0
     return (
         games.unionByName(every_season(spark, seasons), allowMissingColumns=True)
         .groupBy("season", season_label(F.col("season")).alias("season_label"))

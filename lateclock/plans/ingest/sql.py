@@ -139,7 +139,9 @@ GROUP BY season, game_id
 
 INGEST_JSON_RESPONSES = f"""
 WITH {DOCUMENTS},
-earliest AS (FROM actions QUALIFY response_id = min(response_id) OVER (PARTITION BY season, game_id))
+earliest AS (
+    FROM actions QUALIFY response_id = min(response_id) OVER (PARTITION BY season, game_id)
+)
 {normalized("earliest", "play_no")}
 """
 

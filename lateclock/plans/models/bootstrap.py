@@ -46,7 +46,8 @@ def resample_games(
     def resample(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         block = key[0].as_py()
         random = np.random.default_rng([seed, block + 1])
-        totals = np.array([column.to_numpy() for column in members.sort_by("game_id").select(_TOTALS)])
+        in_order = members.sort_by("game_id")
+        totals = np.array([in_order[name].to_numpy() for name in _TOTALS])
         picks = (random.integers(members.num_rows, size=count) for count in draws[:, block])
         sums = np.array([totals[:, picked].sum(axis=1) for picked in picks])
         return pa.table([np.arange(n_resamples), *sums.T], ["resample", *_TOTALS])

@@ -28,7 +28,9 @@ def shot_transitions(plays: DataFrame) -> DataFrame:
     return (
         kept.withColumn("next", successor)
         .groupBy("clock_second", F.col("next.clock_second").alias("next_second"))
-        .agg(F.count("*").alias("n_shots"), F.sum(gain).alias("points"), F.sum(sign).alias("balance"))
+        .agg(
+            F.count("*").alias("n_shots"), F.sum(gain).alias("points"), F.sum(sign).alias("balance")
+        )
     )
 
 
@@ -62,5 +64,6 @@ def clock_state_values(spark: SparkSession, data_dir: str) -> DataFrame:
         seconds.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("chain"))
         .withColumn("values", values)
         .select(F.inline("chain"), "values")
-        .select("clock_second", "n_shots", F.col("values")[F.col("clock_second")].alias("state_value"))
+        .withColumn("state_value", F.col("values")[F.col("clock_second")])
+        .select("clock_second", "n_shots", "state_value")
     )

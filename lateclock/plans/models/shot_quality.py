@@ -58,8 +58,12 @@ def fit_shot_quality(shots: DataFrame) -> ShotQuality:
         "shot-cells",
     )
     feet = F.col("feet")
-    features = {f"beyond_{knot}": F.greatest(feet - knot, F.lit(0)) / 10 for knot in DISTANCE_KNOTS_FT}
-    features |= {"unmeasured": feet.isNull(), "at_buzzer": F.col("at_buzzer"), "at_home": F.col("at_home")}
+    features = {
+        **{f"beyond_{knot}": F.greatest(feet - knot, F.lit(0)) / 10 for knot in DISTANCE_KNOTS_FT},
+        "unmeasured": feet.isNull(),
+        "at_buzzer": F.col("at_buzzer"),
+        "at_home": F.col("at_home"),
+    }
     curve = fit_logistic(cells, features, penalty=1.0)
 
     attempts, chance = F.col("successes") + F.col("failures"), logistic(curve.score())

@@ -36,7 +36,8 @@ def matchups(listing: DataFrame) -> DataFrame:
     """
     season = season_of_label(F.col("season_label"))
     ratings = rate_teams(listing).select((season + 1).alias("season"), "team_id", "rating")
-    games = lookup(team_results(listing).withColumn("season", season), ratings, ["season", "team_id"])
+    results = team_results(listing).withColumn("season", season)
+    games = lookup(results, ratings, ["season", "team_id"])
     opposing = ratings.toDF("season", "opponent_id", "opposing")
     edge = F.avg(F.col("rating") - F.col("opposing"))
     matchup = (
@@ -98,8 +99,11 @@ def recommend(shots: DataFrame) -> DataFrame:
     The effect is an overall gap plus shrunken shifts for the team, the lead and the matchup, so
     a situation with few shots of its own borrows from those that share a part with it.
     """
-    situations = shots.groupBy(*SITUATION).agg(*side_by_side("swing"))
-    situations = situations.select(*SITUATION, "n_window", "n_patient", F.col("gap").alias("raw_gap"))
+    situations = (
+        shots.groupBy(*SITUATION)
+        .agg(*side_by_side("swing"))
+        .select(*SITUATION, "n_window", "n_patient", F.col("gap").alias("raw_gap"))
+    )
     advice = F.when(F.col("early_effect") > 0, "early").otherwise("patient")
     learned = _with_total(situations, _early_effects(), _fit(shots), "early_effect")
     return learned.withColumn("recommendation", advice)

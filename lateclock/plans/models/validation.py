@@ -19,7 +19,8 @@ def report_held_out(
 ) -> None:
     """Log the model's mean loss beside the constant baseline's, and write both as JSON."""
     spark = rows.sparkSession
-    n_rows, model, baseline = rows.agg(F.count("*"), F.avg(model_loss), F.avg(baseline_loss)).first()
+    losses = rows.agg(F.count("*"), F.avg(model_loss), F.avg(baseline_loss))
+    n_rows, model, baseline = losses.first()
     logger.info("held-out %s on %d rows: model %s, constant %s", measure, n_rows, model, baseline)
     figures = {"measure": measure, "n_rows": n_rows, "model": model, "constant_baseline": baseline}
     path = paths.join(output or new_folder(spark, "validation"), "held_out.json")

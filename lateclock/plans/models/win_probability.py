@@ -50,7 +50,8 @@ class WinProbability:
     def chance(self, home_lead: Column, seconds: Column) -> Column:
         """The home side's chance at this lead, with these seconds left in the row's period."""
         x = _features(home_lead, seconds)
-        return logistic(self.intercept + self.safety * x["safety"] + self.home_court * x["home_court"])
+        advantage = self.safety * x["safety"] + self.home_court * x["home_court"]
+        return logistic(self.intercept + advantage)
 
 
 def _home_lead() -> Column:
@@ -59,8 +60,8 @@ def _home_lead() -> Column:
 
 def game_states(plays: DataFrame, listing: DataFrame) -> DataFrame:
     """The distinct moments of regulation in games with a listed result, with `home_won`."""
-    known = F.col("period").between(1, QUARTERS) & is_known("seconds_remaining") & has_running_score()
-    states = plays.where(known).select(
+    known = is_known("seconds_remaining") & has_running_score()
+    states = plays.where(F.col("period").between(1, QUARTERS) & known).select(
         *GAME_KEY, "period", "seconds_remaining", _home_lead().alias("home_lead")
     )
     results = home_margins(listing).select("game_id", (F.col("home_margin") > 0).alias("home_won"))

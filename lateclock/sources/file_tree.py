@@ -106,7 +106,7 @@ def probe_files(files: DataFrame, root: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TreeContent:
-    """The `plays` of a tree with their `file_path`, and its `files` with `readable` and `problem`."""
+    """A tree's `plays` with their `file_path`, and its `files` with `readable` and `problem`."""
 
     plays: DataFrame
     files: DataFrame

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lateclock.operators.normalize import normalize_plays
-from lateclock.operators.ordered import GroupSizes
+from lateclock.operators.ordered import largest_group
 from lateclock.schemas import BOOLEAN, GAME_KEY, INT, LONG, PLAYS, RESPONSES, STRING, pick, schema
 from lateclock.sources.batch_log import Table
 from lateclock.workspace import materialize
@@ -89,4 +89,4 @@ def response_plays(responses: DataFrame, chosen: DataFrame) -> DataFrame:
         .select(*GAME_KEY, "response_id", F.posexplode(actions(F.col("body"))))
         .select(*GAME_KEY, "response_id", (F.col("pos") + 1).alias("play_no"), "col.*")
     )
-    return normalize_plays(raw, "play_no", GroupSizes.of_counts(chosen, "n_plays"))
+    return normalize_plays(raw, "play_no", largest_group(chosen, "n_plays"))

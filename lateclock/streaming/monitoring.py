@@ -170,4 +170,5 @@ def stream_file_coverage(
 ) -> DataFrame:
     """Probe files as they land, recording the unreadable ones and each season's coverage."""
     probed = probe_archive(GAME_FILES.stream(spark, data_dir, pace.files_per_batch))
-    return run_stream(probed.drop("columns"), _update_coverage, output, pace).read_last(FILE_COVERAGE)
+    log = run_stream(probed.drop("columns"), _update_coverage, output, pace)
+    return log.read_last(FILE_COVERAGE)

@@ -44,7 +44,10 @@ FROM periods LEFT JOIN scored USING (season, game_id, period)
 WHERE period IS NOT NULL
 """
 
-STREAM_BUCKET_SUMMARY = f"WITH {LATE_SHOTS} SELECT shot_bucket, {NET_SUMMARY} FROM late GROUP BY ALL"
+STREAM_BUCKET_SUMMARY = f"""
+WITH {LATE_SHOTS}
+SELECT shot_bucket, {NET_SUMMARY} FROM late GROUP BY ALL
+"""
 
 STREAM_FEED_HEALTH = f"""
 WITH windowed AS (

@@ -14,7 +14,16 @@ from lateclock.operators.labeling import (
     with_period_end,
 )
 from lateclock.operators.summary import SUMMARY, TALLY, summarize_tally
-from lateclock.schemas import ANALYSIS_COLUMNS, DOUBLE, LONG, PERIOD_KEY, PLAYS, STRING, pick, schema
+from lateclock.schemas import (
+    ANALYSIS_COLUMNS,
+    DOUBLE,
+    LONG,
+    PERIOD_KEY,
+    PLAYS,
+    STRING,
+    pick,
+    schema,
+)
 from lateclock.settings import DEFAULT_RULES, ClockRules
 from lateclock.sources.batch_log import Batch, Table
 from lateclock.sources.inputs import LANDED_PLAYS
