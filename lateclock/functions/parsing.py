@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Spark's casts also take `NaN`, `Infinity`, `12d` and hexadecimal, so text is matched first.
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _DECIMAL = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+_EXACT_DOUBLE_DIGITS = 15
 
 # The game clock is an ISO 8601 duration of optional minutes, and seconds: `PT07M12.00S`.
 _CLOCK = r"\A\s*PT(?:(\d+)M)?(\d+(?:\.\d*)?|\.\d+)S"
@@ -15,15 +16,21 @@ _FIXED_WIDTH_CLOCK = r"\APT\d\dM\d\d\.\d\dS"
 def decimal_number(text: Column) -> Column:
     """The finite decimal number that the trimmed text spells, as a double."""
     value = text.try_cast("double")
-    finite = F.when(F.abs(value) < float("inf"), value)
-    # Most scores are empty, and that is cheaper to see without the pattern.
-    return F.when((text != "") & text.rlike(_DECIMAL), finite)
+    is_finite_decimal = text.rlike(_DECIMAL) & (F.abs(value) < float("inf"))
+    # Nearly all values are empty or short, and both are much cheaper to tell without the pattern.
+    return F.when((text != "") & (_is_short_numeral(text) | is_finite_decimal), value)
 
 
 def whole_number(text: Column) -> Column:
     """Like `decimal_number`, as a bigint without the fraction. Long ids keep every digit."""
+    is_long_id = (F.octet_length(text) > _EXACT_DOUBLE_DIGITS) & text.rlike(_INTEGER)
     truncated = decimal_number(text).try_cast("long")
-    return F.when(text.rlike(_INTEGER), text.try_cast("long")).otherwise(truncated)
+    return F.when(is_long_id, text.try_cast("long")).otherwise(truncated)
+
+
+def _is_short_numeral(text: Column) -> Column:
+    """At most four bytes with a digit at either end: too few for any of the cast's extra forms."""
+    return (F.octet_length(text) <= 4) & (text >= "0") & F.substring(text, -1, 1).between("0", "9")
 
 
 def is_number(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateclock.schemas import LONG, STRING
+from lateclock.workspace import materialize
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,12 +25,13 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
 def rows_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that agree with some wanted row in the `on` columns.
 
-    The range of the wanted ids is pushed into the scan first, so looking up a few recent games
-    in a large table skips the files of all other seasons and games.
+    The range of the wanted ids is pushed into the scan, so looking up a few recent games in a
+    large table skips the files of all other seasons and games. The keys are written down first:
+    knowing their size, Spark broadcasts them if they are few, and leaves the rows where they are.
     """
-    ids = [name for name in on if wanted.schema[name].dataType in (LONG, STRING)]
-    if ids:
-        ranges = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in ids)).first()
+    keys = materialize(wanted.select(*on).distinct(), "wanted-keys")
+    if ids := [name for name in on if keys.schema[name].dataType in (LONG, STRING)]:
+        ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in ids)).first()
         for name, (low, high) in zip(ids, ranges, strict=True):
             rows = rows.where(F.col(name).between(F.lit(low), F.lit(high)))
-    return lookup(rows, wanted.select(*on).distinct(), on, "left_semi").select(rows.columns)
+    return lookup(rows, keys, on, "left_semi").select(rows.columns)

@@ -16,8 +16,8 @@ from lateclock.functions.shots import (
     shot_bucket,
 )
 from lateclock.operators.joins import lookup
-from lateclock.operators.ordered import OrderedGroups, previous
-from lateclock.schemas import ANALYSIS_COLUMNS, DOUBLE, PERIOD_KEY, require_columns
+from lateclock.operators.ordered import OrderedGroups, Scan, previous
+from lateclock.schemas import ANALYSIS_COLUMNS, DOUBLE, PERIOD_KEY, STEP_KEY, require_columns
 from lateclock.settings import DEFAULT_RULES, ClockRules
 
 
@@ -117,22 +117,22 @@ def late_shots_with_prior_lead(plays: DataFrame, rules: ClockRules = DEFAULT_RUL
 
     Shots without such a play, or whose prior play has no running score, are left out.
     """
-    step_key = [*PERIOD_KEY, "action_number"]
     is_late = is_shot() & (F.col("seconds_remaining") <= rules.horizon)
     numbered = (
         plays.where(in_scope(rules))
-        .dropna(subset=step_key)
-        .select(*step_key, score_state().alias("state"), is_late.alias("is_late"))
+        .dropna(subset=STEP_KEY)
+        .select(*STEP_KEY, score_state().alias("state"), is_late.alias("is_late"))
     )
-    periods = OrderedGroups(numbered, PERIOD_KEY, ["action_number"])
-    steps = (
-        periods.colocate(numbered)
-        .groupBy(*step_key)
-        .agg(F.max("state").alias("state"), F.bool_or("is_late").alias("is_late"))
-    )
-    priors = periods.scan(steps, prior=previous(F.col("state"))).where("is_late")
+
+    def with_prior(rows: DataFrame, scan: Scan) -> DataFrame:
+        steps = rows.groupBy(*STEP_KEY).agg(
+            F.max("state").alias("state"), F.bool_or("is_late").alias("is_late")
+        )
+        return scan(steps, prior=previous(F.col("state"))).where("is_late")
+
+    priors = OrderedGroups(numbered, PERIOD_KEY, ["action_number"]).transform(with_prior)
     return (
-        lookup(late_shots(plays, rules), priors.select(*step_key, "prior"), step_key)
+        lookup(late_shots(plays, rules), priors.select(*STEP_KEY, "prior"), STEP_KEY)
         .withColumn("prior_lead", lead(F.col("prior.home"), F.col("prior.away")))
         .where(F.col("prior_lead").isNotNull())
         .drop("prior")

@@ -65,7 +65,7 @@ def with_running_scores(plays: DataFrame, arrival: str, largest: int | None = No
         score = F.when(period.isNotNull(), F.col(f"score_{side}"))
         running[f"{side}_carried"] = latest(score)
         running[f"{side}_shown_in"] = latest(F.when(score.isNotNull(), period))
-    carried = OrderedGroups(plays, GAME_KEY, order, largest).scan(plays, **running)
+    carried = OrderedGroups(plays, GAME_KEY, order, largest).scan(**running)
     within_period = {
         f"score_{side}_ff": F.when(F.col(f"{side}_shown_in") == period, F.col(f"{side}_carried"))
         for side in _SIDES

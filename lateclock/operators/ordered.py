@@ -8,7 +8,7 @@ either way, wherever the cuts fall.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -19,7 +19,7 @@ from lateclock.workspace import materialize
 MAX_GROUP_ROWS = "spark.lateclock.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
-# Bounds the broadcast of hot keys. Any further group has under 0.01% of the rows, and stays whole.
+# Bounds the list of hot keys. Any further group has under 0.01% of the rows, and stays whole.
 MAX_HOT_GROUPS = 10_000
 
 _SAMPLES_PER_FULL_GROUP = 100
@@ -93,13 +93,15 @@ def nulls_last(value: Column) -> list[Column]:
     return [value.isNull(), value]
 
 
+# Called as `scan(rows, name=running, ...)`, it adds one column per running value.
+Scan = Callable[..., DataFrame]
+
+
 class OrderedGroups:
-    """Groups of rows with the same `keys`, each sorted by `order`: ascending, nulls first.
+    """Rows in groups with the same `keys`, each sorted by `order`: ascending, nulls first.
 
-    Hot groups are found in a sample of the keys of `rows`, unless the size of the `largest` group
-    is known and rules them out. `scan` may then be given any DataFrame with the same keys, so
-    `rows` can be the cheap input that the scanned rows are derived from. In the scanned rows the
-    order must have no ties; aggregate copies first.
+    Hot groups are found in a sample of the keys, unless the size of the `largest` group is known
+    and rules them out. Where rows are scanned, the order must have no ties.
     """
 
     def __init__(
@@ -109,85 +111,95 @@ class OrderedGroups:
         order: Sequence[Column | str],
         largest: int | None = None,
     ):
+        self._rows = rows
         self._keys = list(keys)
         self._order = [F.col(column) if isinstance(column, str) else column for column in order]
         self._limit = max_group_rows(rows.sparkSession)
-        self._hot_keys, self._n_pieces = None, 0
-        if largest is None or largest > self._limit:
-            self._find_hot_groups(rows)
-
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """If all groups are small, bring each together, so that later steps share a shuffle."""
-        return rows.repartition(*self._keys) if self._hot_keys is None else rows
-
-    def scan(self, rows: DataFrame, **outputs: Running) -> DataFrame:
-        """Add one column per running value."""
-        columns = {name: run.over(self._keys, self._order) for name, run in outputs.items()}
-        if self._hot_keys is None:
-            return rows.withColumns(columns)
-        small, hot = (
-            rows.join(F.broadcast(self._hot_keys), self._keys, how).select(rows.columns)
-            for how in ("left_anti", "left_semi")
-        )
-        return small.withColumns(columns).unionByName(self._scan_in_pieces(hot, outputs))
+        all_small = largest is not None and largest <= self._limit
+        self._hot_sizes = {} if all_small else self._sample_hot_sizes()
+
+    def scan(self, **outputs: Running) -> DataFrame:
+        """The rows with one more column per running value."""
+        return self.transform(lambda rows, scan: scan(rows, **outputs))
 
-    def trailing_sums(self, rows: DataFrame, span: int, **values: Column) -> DataFrame:
-        """Add one column per value with its sum over the row and the `span - 1` rows before."""
+    def transform(self, steps: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+        """Apply `steps(rows, scan)`, which treats each group on its own and may scan repeatedly.
+
+        The small groups take all steps, aggregations too, on a single shuffle.
+        """
+        if not self._hot_sizes:
+            return steps(self._rows.repartition(*self._keys), self._scan_whole)
+        is_hot = F.xxhash64(*self._keys).isin(*self._hot_sizes)
+        small = steps(self._rows.where(~is_hot).repartition(*self._keys), self._scan_whole)
+        hot = steps(self._rows.where(is_hot), self._scan_in_pieces)
+        return small.unionByName(hot.drop("_piece"))
+
+    def trailing_sums(self, span: int, **values: Column) -> DataFrame:
+        """The rows with each value's sum over the row and the `span - 1` rows before it."""
 
         def sums(group: WindowSpec) -> dict[str, Column]:
             frame = group.orderBy(*self._order).rowsBetween(1 - span, 0)
             return {name: F.sum(value).over(frame) for name, value in values.items()}
 
-        if self._hot_keys is None:
-            return rows.withColumns(sums(Window.partitionBy(*self._keys)))
+        if not self._hot_sizes:
+            return self._rows.withColumns(sums(Window.partitionBy(*self._keys)))
         # A piece can be shorter than the span, so rows are numbered and dealt into equal blocks.
         # The last rows of a block also visit the next one, whose first sums include them.
         block_rows = max(span, self._limit)
         home, visited = (F.floor((F.col("_place") + ahead) / block_rows) for ahead in (0, span - 1))
         return (
-            self.scan(rows, _place=running_total(F.lit(1)))
+            self.scan(_place=running_total(F.lit(1)))
             .withColumn("_block", F.explode(F.sequence(home, visited)))
             .withColumns(sums(Window.partitionBy(*self._keys, "_block")))
             .where(F.col("_block") == home)
             .drop("_place", "_block")
         )
 
-    def _find_hot_groups(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
+    def _sample_hot_sizes(self) -> dict[int, float]:
+        """The estimated number of rows of each hot group, by the hash of its keys."""
         fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / self._limit)
         hottest = (
-            rows.select(self._keys)
+            self._rows.select(self._keys)
             .sample(fraction, seed=0)
-            .groupBy(self._keys)
-            .agg((F.count("*") / fraction).alias("_size"))
-            .where(F.col("_size") > self._limit)
-            .orderBy(F.desc("_size"))
+            .groupBy(F.xxhash64(*self._keys))
+            .agg((F.count("*") / fraction).alias("size"))
+            .where(F.col("size") > self._limit)
+            .orderBy(F.desc("size"))
+        )
+        return dict(hottest.take(MAX_HOT_GROUPS))
+
+    def _scan_whole(self, rows: DataFrame, **outputs: Running) -> DataFrame:
+        return rows.withColumns(
+            {name: run.over(self._keys, self._order) for name, run in outputs.items()}
         )
-        if found := hottest.take(MAX_HOT_GROUPS):
-            tasks_wanted = math.ceil(sum(group["_size"] for group in found) / self._limit)
-            tasks = min(tasks_wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-            self._hot_keys = spark.createDataFrame(found, hottest.schema)
-            self._n_pieces = tasks * _PIECES_PER_TASK
-
-    def _scan_in_pieces(self, rows: DataFrame, outputs: dict[str, Running]) -> DataFrame:
-        # Range bounds are sampled. Writing the pieces down fixes them for both passes below.
-        ranges = rows.repartitionByRange(self._n_pieces, *self._keys, *self._order)
-        pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()), "pieces")
-        piece_key = [*self._keys, "_piece"]
 
+    def _scan_in_pieces(self, rows: DataFrame, **outputs: Running) -> DataFrame:
+        pieces = rows if "_piece" in rows.columns else self._cut(rows)
         position = F.struct(*self._order)
-        totals = pieces.groupBy(piece_key).agg(
+        totals = pieces.groupBy("_piece").agg(
             *(run.of_piece(position).alias(name) for name, run in outputs.items())
         )
         handed_over = (
             replace(run, value=F.col(name), with_own_row=False)
-            .over(self._keys, [F.col("_piece")])
+            .over([f"_piece.{key}" for key in self._keys], [F.col("_piece._number")])
             .alias(name)
             for name, run in outputs.items()
         )
-        inherited = totals.select(*piece_key, F.struct(*handed_over).alias("_inherited"))
-        columns = {
-            name: run.combine(run.over(piece_key, self._order), F.col("_inherited")[name])
+        # One row per piece: at most the number of ranges plus `MAX_HOT_GROUPS`.
+        inherited = F.broadcast(totals.select("_piece", F.struct(*handed_over).alias("_inherited")))
+        own = {name: run.over(["_piece"], self._order) for name, run in outputs.items()}
+        combined = {
+            name: run.combine(F.col(name), F.col("_inherited")[name])
             for name, run in outputs.items()
         }
-        return pieces.join(inherited, piece_key).withColumns(columns).drop("_piece", "_inherited")
+        scanned = pieces.withColumns(own).join(inherited, "_piece")
+        return scanned.withColumns(combined).drop("_inherited")
+
+    def _cut(self, rows: DataFrame) -> DataFrame:
+        """Add `_piece`: the row's group, and the number of the sorted range that it falls into."""
+        tasks_wanted = math.ceil(sum(self._hot_sizes.values()) / self._limit)
+        tasks = min(tasks_wanted, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        ranges = rows.repartitionByRange(tasks * _PIECES_PER_TASK, *self._keys, *self._order)
+        piece = F.struct(F.spark_partition_id().alias("_number"), *self._keys)
+        # Range bounds are sampled. Writing the pieces down fixes them for all passes that follow.
+        return materialize(ranges.withColumn("_piece", piece), "pieces")

@@ -1,11 +1,11 @@
 """Rebuild who had the ball, from when, and with how much time on the shot clock."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateclock.functions.numeric import is_known
 from lateclock.functions.shots import has_side, in_regulation, is_shot_type
-from lateclock.operators.ordered import OrderedGroups, latest, previous, running_total
+from lateclock.operators.ordered import OrderedGroups, Scan, latest, previous, running_total
 from lateclock.schemas import PERIOD_KEY
 from lateclock.settings import (
     FREE_THROW,
@@ -42,15 +42,20 @@ def possessions(plays: DataFrame) -> DataFrame:
         .where(is_known("seconds_remaining") & (seconds >= 0))
         .dropna(subset=[*PERIOD_KEY, "action_number"])
     )
+    return OrderedGroups(logged, PERIOD_KEY, _play_order()).transform(_chain_plays)
 
-    order = [F.col("action_number"), -seconds, F.col("location"), action]
-    periods = OrderedGroups(logged, PERIOD_KEY, order)
-    events = (
-        periods.colocate(logged)
-        .groupBy(*PERIOD_KEY, "action_number", seconds, "location", action)
-        .agg(F.max("season").alias("season"))
+
+def _play_order() -> list[Column]:
+    number, seconds = F.col("action_number"), F.col("seconds_remaining")
+    return [number, -seconds, F.col("location"), F.col("action_type")]
+
+
+def _chain_plays(logged: DataFrame, scan: Scan) -> DataFrame:
+    seconds, action = F.col("seconds_remaining"), F.col("action_type")
+    events = logged.groupBy(*PERIOD_KEY, "action_number", seconds, "location", action).agg(
+        F.max("season").alias("season")
     )
-    events = periods.scan(events, before=previous(F.struct("location", action, seconds)))
+    events = scan(events, before=previous(F.struct("location", action, seconds)))
 
     before = F.col("before")
     gave_ball_up = before["action_type"].isin(MADE_SHOT, TURNOVER) & (action != FREE_THROW)
@@ -63,7 +68,7 @@ def possessions(plays: DataFrame) -> DataFrame:
     runs_out_at = F.when(begins, gained_at - SHOT_CLOCK_SECONDS).when(
         action == REBOUND, seconds - reset.otherwise(SHOT_CLOCK_SECONDS)
     )
-    events = periods.scan(
+    events = scan(
         events.withColumn("gained_at", F.when(begins, gained_at)),
         possession_no=running_total(begins.cast("int")),
         runs_out_at=latest(runs_out_at),
@@ -71,13 +76,14 @@ def possessions(plays: DataFrame) -> DataFrame:
 
     shot_clock = F.greatest(seconds - F.col("runs_out_at"), F.lit(0)).alias("shot_clock")
     is_attempt = is_shot_type() | (action == FREE_THROW)
-    attempt = F.min(F.when(is_attempt, F.struct(F.struct(*order), seconds, shot_clock)))
+    position = F.struct(*_play_order())
+    attempt = F.min(F.when(is_attempt, F.struct(position, seconds, shot_clock)))
     return events.groupBy(*PERIOD_KEY, "possession_no", "location").agg(
         F.max("season").alias("season"),
         F.max("gained_at").alias("gained_at"),
         attempt["seconds_remaining"].alias("attempt_at"),
         attempt["shot_clock"].alias("attempt_shot_clock"),
         F.min(seconds).alias("last_play_at"),
-        F.max_by(action, F.struct(*order)).alias("last_action"),
+        F.max_by(action, position).alias("last_action"),
         F.count_if(is_shot_type()).alias("n_shots"),
     )

@@ -1,35 +1,47 @@
 """The current version of each play, in a feed that resends and corrects plays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateclock.sources.batch_log import Batch, Table
+
 PLAY_KEY = ("season", "game_id", "actionid")
 
 _RECENCY = ("logged_at", "feed_row")
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """Reduce to one row per play: the version logged last, and of its copies the last to arrive.
+def merge_versions(arrived: DataFrame, stored: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """One row per play: the version logged last, and of its copies the last to arrive.
 
-    `first_feed_row` is where the play first appeared. The result can be reduced again together
-    with more versions, so neither the split into loads nor their order matters.
+    `first_arrived` is the play's least `feed_row` among the arrived rows. `before` holds the
+    `tracked` columns as they are stored, and is null for a new play. The choice is a maximum, so
+    neither the split into loads nor their order matters, and it takes one shuffle and no join.
     """
-    if "first_feed_row" not in versions.columns:
-        versions = versions.withColumn("first_feed_row", F.col("feed_row"))
-    fixed = (*PLAY_KEY, *_RECENCY, "first_feed_row")
-    content = [name for name in versions.columns if name not in fixed]
+    content = [name for name in arrived.columns if name not in (*PLAY_KEY, *_RECENCY)]
+    version = F.struct(*_RECENCY, *content).alias("version")
+    new = arrived.select(*PLAY_KEY, version, F.col("feed_row").alias("first_arrived"))
+    old = stored.select(*PLAY_KEY, version, F.struct(*tracked).alias("before"))
     return (
-        versions.groupBy(*PLAY_KEY)
+        new.unionByName(old, allowMissingColumns=True)
+        .groupBy(*PLAY_KEY)
         .agg(
-            F.max(F.struct(*_RECENCY, *content)).alias("current"),
-            F.min("first_feed_row").alias("first_feed_row"),
+            F.max("version").alias("version"),
+            F.min("first_arrived").alias("first_arrived"),
+            F.max("before").alias("before"),
         )
-        .select(*PLAY_KEY, "current.*", "first_feed_row")
+        .select(*PLAY_KEY, "version.*", "first_arrived", "before")
     )
 
 
-def changed_rows(after: DataFrame, before: DataFrame, compared: list[str]) -> DataFrame:
-    """The plays in `after` that are new, or differ from `before` in a compared column."""
-    state = F.struct(*compared).alias("state")
-    unchanged = before.select(*PLAY_KEY, state)
-    return after.select("*", state).join(unchanged, [*PLAY_KEY, "state"], "left_anti").drop("state")
+def write_changes(batch: Batch, table: Table, merged: DataFrame) -> None:
+    """Insert the new plays, and update those whose tracked columns differ from `before`.
+
+    The table's column `is_update` tells the two apart.
+    """
+    before = F.col("before")
+    now = F.struct(*merged.schema["before"].dataType.names)
+    changed = merged.where(~before.eqNullSafe(now))
+    batch.append(table, changed.withColumn("is_update", before.isNotNull()))
+    batch.retire(table, batch.written(table).where("is_update"))

@@ -62,7 +62,8 @@ def distinct_coverage_approx(
         )
     )
     with BatchLog(spark, output or new_folder(spark, "sketches")).batch() as batch:
-        seasons = batch.append(SEASON_SKETCHES, sketches)
+        batch.append(SEASON_SKETCHES, sketches)
+    seasons = batch.written(SEASON_SKETCHES)
     overall = seasons.agg(
         F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
         *(F.hll_union_agg(name, True).alias(name) for name in SKETCHED),
@@ -104,7 +105,7 @@ def draw_games(plays: DataFrame, one_in: int, seed: int) -> DataFrame:
     by_season = OrderedGroups(games, ["season"], lots, largest_group(seasons, "n_games"))
     quota = F.ceil(F.col("n_games") / one_in)
     return (
-        lookup(by_season.scan(games, place=running_total(F.lit(1))), seasons, ["season"])
+        lookup(by_season.scan(place=running_total(F.lit(1))), seasons, ["season"])
         .where(F.col("place") <= quota)
         .select(*GAME_KEY, "n_plays", (F.col("n_games") / quota).alias("weight"))
     )

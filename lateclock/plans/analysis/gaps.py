@@ -74,7 +74,7 @@ def matched_shot_gap(
         "distance-cells",
     )
     neighbors = OrderedGroups(cells, situation, [distance]).scan(
-        cells, shorter=previous(F.col("patient")), longer=upcoming(F.col("patient"))
+        shorter=previous(F.col("patient")), longer=upcoming(F.col("patient"))
     )
 
     offsets = {

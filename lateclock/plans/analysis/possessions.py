@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lateclock.functions.shots import for_side, has_side, in_scope, is_home, is_shot_type
 from lateclock.operators.joins import lookup
 from lateclock.operators.labeling import late_shots, without_nan
-from lateclock.operators.ordered import OrderedGroups, nulls_last, previous, running_total
+from lateclock.operators.ordered import OrderedGroups, Scan, nulls_last, previous, running_total
 from lateclock.operators.possessions import BALL_ACTIONS, SHOT_CLOCK_SECONDS, possessions
 from lateclock.schemas import PERIOD_KEY
 from lateclock.settings import AWAY, DEFAULT_RULES, HOME, ClockRules
@@ -57,22 +57,24 @@ def ball_back_rate(
 
 def possession_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each period into spells: unbroken runs of one side's plays with the ball."""
-    seconds = F.col("seconds_remaining")
     plays = (
         without_nan(LANDED_PLAYS.read(spark, data_dir))
         .where(has_side() & F.col("action_type").isin(*BALL_ACTIONS))
         .dropna(subset=[*PERIOD_KEY, "action_number"])
     )
-    periods = OrderedGroups(plays, PERIOD_KEY, ["action_number", *nulls_last(-seconds), "location"])
-    moments = (
-        periods.colocate(plays)
-        .groupBy(*PERIOD_KEY, "action_number", seconds, "location")
-        .agg(F.count("*").alias("n_plays"), F.count_if(is_shot_type()).alias("n_shots"))
+    order = ["action_number", *nulls_last(-F.col("seconds_remaining")), "location"]
+    return OrderedGroups(plays, PERIOD_KEY, order).transform(_cut_into_spells)
+
+
+def _cut_into_spells(plays: DataFrame, scan: Scan) -> DataFrame:
+    seconds = F.col("seconds_remaining")
+    moments = plays.groupBy(*PERIOD_KEY, "action_number", seconds, "location").agg(
+        F.count("*").alias("n_plays"), F.count_if(is_shot_type()).alias("n_shots")
     )
-    moments = periods.scan(moments, side_before=previous(F.col("location")))
+    moments = scan(moments, side_before=previous(F.col("location")))
     side_changes = ~F.col("location").eqNullSafe(F.col("side_before"))
     return (
-        periods.scan(moments, spell_no=running_total(side_changes.cast("int")))
+        scan(moments, spell_no=running_total(side_changes.cast("int")))
         .groupBy(*PERIOD_KEY, F.col("spell_no").cast("int").alias("spell_no"), "location")
         .agg(
             F.min("action_number").alias("first_action"),

@@ -15,8 +15,8 @@ from lateclock.functions.shots import (
 from lateclock.operators.joins import lookup
 from lateclock.operators.labeling import period_ends, without_nan
 from lateclock.operators.listing import with_canonical_ids
-from lateclock.operators.ordered import OrderedGroups, previous
-from lateclock.schemas import PERIOD_KEY
+from lateclock.operators.ordered import OrderedGroups, Scan, previous
+from lateclock.schemas import PERIOD_KEY, STEP_KEY
 from lateclock.settings import AWAY, DEFAULT_RULES, HOME, ClockRules
 from lateclock.sources.inputs import GAME_LISTING, LANDED_PLAYS
 
@@ -59,24 +59,22 @@ def shot_filter_funnel(
 
 def play_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per period the shared and skipped numbers, rising clocks and falling scores."""
-    step_key = [*PERIOD_KEY, "action_number"]
-    plays = without_nan(LANDED_PLAYS.read(spark, data_dir)).dropna(subset=step_key)
-    periods = OrderedGroups(plays, PERIOD_KEY, ["action_number"])
+    plays = without_nan(LANDED_PLAYS.read(spark, data_dir)).dropna(subset=STEP_KEY)
+    return OrderedGroups(plays, PERIOD_KEY, ["action_number"]).transform(_count_anomalies)
+
+
+def _count_anomalies(plays: DataFrame, scan: Scan) -> DataFrame:
     state = F.struct(
         F.min("seconds_remaining").alias("seconds"),
         F.max("score_home_ff").alias("home"),
         F.max("score_away_ff").alias("away"),
     )
-    steps = (
-        periods.colocate(plays)
-        .groupBy(*step_key)
-        .agg(state.alias("now"), F.count("*").alias("n_rows"))
-    )
+    steps = plays.groupBy(*STEP_KEY).agg(state.alias("now"), F.count("*").alias("n_rows"))
     now, before = F.col("now"), F.col("before")
     span = F.max("action_number") - F.min("action_number") + 1
     score_dropped = (now["home"] < before["home"]) | (now["away"] < before["away"])
     return (
-        periods.scan(steps, before=previous(now))
+        scan(steps, before=previous(now))
         .groupBy(*PERIOD_KEY)
         .agg(
             F.count("*").alias("n_steps"),

@@ -76,7 +76,7 @@ def team_rolling_window_use(
         "team-games",
     )
     recent = OrderedGroups(games, ["team_id"], ["game_date", "game_id"]).trailing_sums(
-        games, n_games, recent_window=F.col("n_window"), recent_late=F.col("n_late")
+        n_games, recent_window=F.col("n_window"), recent_late=F.col("n_late")
     )
     share = (F.col("recent_window") / F.col("recent_late")).alias("rolling_share")
     return recent.select("team_id", "game_id", "game_date", "n_late", "n_window", share)

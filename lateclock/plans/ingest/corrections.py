@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateclock.operators.versions import PLAY_KEY, changed_rows, current_versions
-from lateclock.schemas import FEED, GAME_KEY, LONG, pick, schema
+from lateclock.operators.versions import PLAY_KEY, merge_versions, write_changes
+from lateclock.schemas import BOOLEAN, FEED, GAME_KEY, LONG, pick, schema
 from lateclock.sources.batch_log import BatchLog, Table
 from lateclock.sources.inputs import PLAY_FEED
 from lateclock.workspace import new_folder
 
 _CONTENT = ("logged_at", "clock", "actiontype", "scorehome", "scoreaway", "shotdistance")
+_VERSION = pick(FEED, [*PLAY_KEY, "feed_row", *_CONTENT])
 
 CURRENT_PLAYS = Table(
-    "current_plays",
-    schema(pick(FEED, PLAY_KEY), schema(feed_row=LONG, first_feed_row=LONG), pick(FEED, _CONTENT)),
-    key=PLAY_KEY,
+    "current_plays", schema(_VERSION, first_feed_row=LONG, is_update=BOOLEAN), key=PLAY_KEY
 )
 
 
@@ -24,12 +23,11 @@ def apply_load(log: BatchLog, load: DataFrame) -> None:
     Only the stored plays of the load's games are read, and only changed plays are written, so
     applying a load again writes no row.
     """
-    first_feed_row = F.col("feed_row").alias("first_feed_row")
-    incoming = load.select(*PLAY_KEY, "feed_row", first_feed_row, *_CONTENT)
-    stored = log.read_matching(CURRENT_PLAYS, incoming, GAME_KEY)
-    merged = current_versions(incoming.unionByName(stored))
+    stored = log.read_matching(CURRENT_PLAYS, load, GAME_KEY)
+    merged = merge_versions(load.select(_VERSION.names), stored, ["feed_row", "first_feed_row"])
+    first_feed_row = F.least("first_arrived", "before.first_feed_row")
     with log.batch() as batch:
-        batch.upsert(CURRENT_PLAYS, changed_rows(merged, stored, ["feed_row", "first_feed_row"]))
+        write_changes(batch, CURRENT_PLAYS, merged.withColumn("first_feed_row", first_feed_row))
 
 
 def split_by_arrival(feed: DataFrame, n_loads: int) -> list[DataFrame]:
@@ -51,4 +49,4 @@ def merge_play_corrections(
     log = BatchLog(spark, output or new_folder(spark, "current-plays"))
     for load in split_by_arrival(PLAY_FEED.read(spark, data_dir), n_loads):
         apply_load(log, load)
-    return log.read(CURRENT_PLAYS)
+    return log.read(CURRENT_PLAYS).select(*PLAY_KEY, "feed_row", "first_feed_row", *_CONTENT)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lateclock.functions.parsing import clock_seconds, is_blank, is_clock, is_number
 from lateclock.functions.shots import has_side, is_shot_type
-from lateclock.operators.normalize import normalize_plays
+from lateclock.operators.normalize import typed_plays, with_running_scores
 from lateclock.schemas import FEED, GAME_KEY, STRING, schema
 from lateclock.sources.batch_log import BatchLog, Table
 from lateclock.sources.inputs import PLAY_FEED
@@ -32,9 +32,16 @@ def parse_game_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     return PLAY_FEED.read(spark, data_dir).select("feed_row", "clock", seconds)
 
 
+def _running_scores(feed: DataFrame) -> DataFrame:
+    scores = typed_plays(feed).select(
+        "feed_row", *GAME_KEY, "period", "action_number", "score_home", "score_away"
+    )
+    return with_running_scores(scores, arrival="feed_row")
+
+
 def forward_fill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feed row the last score shown so far in its period."""
-    return normalize_plays(PLAY_FEED.read(spark, data_dir)).select(
+    return _running_scores(PLAY_FEED.read(spark, data_dir)).select(
         "feed_row", "game_id", "period", "action_number", "score_home_ff", "score_away_ff"
     )
 
@@ -43,7 +50,7 @@ def carry_scores_across_periods(spark: SparkSession, data_dir: str) -> DataFrame
     """Recover the score of plays before their period's first one, from earlier periods."""
     unscored = F.col("score_home_ff").isNull() | F.col("score_away_ff").isNull()
     return (
-        normalize_plays(PLAY_FEED.read(spark, data_dir))
+        _running_scores(PLAY_FEED.read(spark, data_dir))
         .where(F.col("period").isNotNull() & unscored)
         .select("feed_row", "game_id", "period", "home_carried", "away_carried")
     )
@@ -101,5 +108,6 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
     result = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
     feed = PLAY_FEED.read(spark, data_dir).withColumn("reasons", failed_checks())
     with BatchLog(spark, output or new_folder(spark, "quarantine")).batch() as batch:
-        checked = batch.append(CHECKED_FEED, feed.withColumn("result", result))
-    return checked.where(F.col("result") == "quarantined").select("feed_row", *GAME_KEY, "reasons")
+        batch.append(CHECKED_FEED, feed.withColumn("result", result))
+    quarantined = batch.written(CHECKED_FEED).where(F.col("result") == "quarantined")
+    return quarantined.select("feed_row", *GAME_KEY, "reasons")

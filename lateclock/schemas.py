@@ -55,6 +55,7 @@ def empty(spark: SparkSession, target: T.StructType) -> DataFrame:
 
 GAME_KEY = ("season", "game_id")
 PERIOD_KEY = ("game_id", "period")
+STEP_KEY = (*PERIOD_KEY, "action_number")
 
 FEED = schema(
     feed_row=LONG,

@@ -9,6 +9,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 READER_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
@@ -21,6 +22,11 @@ def reading_large_rows(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, READER_BATCH_ROWS, "64")
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """For opening a folder per game: Spark would start a task for each, to list a single file."""
+    return _unless_set(spark, LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     if spark.conf.get(key, None):

@@ -1,5 +1,6 @@
 """The parameters of the study and the vocabulary of the play logs."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 # The two buckets that the study compares.
@@ -57,8 +58,8 @@ class SeasonRange:
         if self.first > self.last:
             raise ValueError(f"not a season range: {self.first} to {self.last}")
 
-    def __contains__(self, season: int) -> bool:
-        return self.first <= season <= self.last
+    def __iter__(self) -> Iterator[int]:
+        return iter(range(self.first, self.last + 1))
 
     def portions(self, size: int | None) -> list["SeasonRange"]:
         """Cut the range into runs of `size` seasons, newest first; None keeps it in one."""

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from lateclock.operators.joins import lookup, rows_matching
 from lateclock.schemas import LONG, STRING, empty, pick, schema
+from lateclock.session import listing_in_bulk
 from lateclock.sources import paths
 
 
@@ -105,12 +106,13 @@ class BatchLog:
         """All rows in some of the table's folders, with the number of their `batch`."""
         if not folders:
             return empty(self.spark, schema(table.schema, batch=LONG))
-        rows = self.spark.read.load(
-            list(folders),
-            table.file_format,
-            schema(table.schema, batch=STRING),
-            basePath=paths.join(self.root, table.name),
-        )
+        with listing_in_bulk(self.spark):
+            rows = self.spark.read.load(
+                list(folders),
+                table.file_format,
+                schema(table.schema, batch=STRING),
+                basePath=paths.join(self.root, table.name),
+            )
         number = F.substring_index("batch", "-", 1).cast("long")
         return rows.select(*table.schema.names, number.alias("batch"))
 
@@ -126,17 +128,26 @@ class Batch:
         self.number = number
         self.name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as read back from the written files."""
-        folder = paths.join(self.log.root, table.name, f"batch={self.name}")
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table."""
         writer = rows.select(table.schema.names).write.partitionBy(*table.partition_by)
-        writer.save(folder, table.file_format)
-        return self.log.scan(table, [folder]).drop("batch")
+        writer.save(self._folder(table), table.file_format)
+
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this batch has added to a table, read back from their files."""
+        return self.log.scan(table, [self._folder(table)]).drop("batch")
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Like `append`, but the rows take the place of stored rows with the same key."""
-        written = self.append(table, rows)
+    def retire(self, table: Table, keys: DataFrame) -> None:
+        """Hide the rows that earlier batches stored under these keys."""
         if self.log.folders(table):
-            outdated = self.log.read_matching(table, written, table.key)
-            self.append(table.replacements, outdated.select(*table.key).distinct())
-        return written
+            self.append(table.replacements, keys)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Add rows in the place of any stored rows with the same key."""
+        self.append(table, rows)
+        if self.log.folders(table):
+            outdated = self.log.read_matching(table, self.written(table), table.key)
+            self.retire(table, outdated.select(*table.key).distinct())
+
+    def _folder(self, table: Table) -> str:
+        return paths.join(self.log.root, table.name, f"batch={self.name}")

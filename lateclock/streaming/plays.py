@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lateclock.functions.shots import for_side, has_side, is_shot_type
 from lateclock.operators.normalize import typed_plays, with_running_scores
-from lateclock.operators.versions import PLAY_KEY, changed_rows, current_versions
-from lateclock.schemas import DOUBLE, FEED, GAME_KEY, LONG, PLAYS, STRING, pick, schema
+from lateclock.operators.versions import PLAY_KEY, merge_versions, write_changes
+from lateclock.schemas import BOOLEAN, DOUBLE, FEED, GAME_KEY, LONG, PLAYS, STRING, pick, schema
 from lateclock.settings import AWAY, DEFAULT_RULES, HOME, ClockRules
 from lateclock.sources.batch_log import Batch, Table
 from lateclock.sources.inputs import PLAY_FEED
@@ -30,7 +30,9 @@ _SCORED_VERSION = schema(
     pick(PLAYS, ["period", "action_number", "score_home", "score_away"]),
 )
 _RUNNING = ["score_home_ff", "score_away_ff"]
-RUNNING_SCORES = Table("running_scores", schema(_SCORED_VERSION, pick(PLAYS, _RUNNING)), PLAY_KEY)
+RUNNING_SCORES = Table(
+    "running_scores", schema(_SCORED_VERSION, pick(PLAYS, _RUNNING), is_update=BOOLEAN), PLAY_KEY
+)
 
 SHOTS = Table(
     "shots",
@@ -75,9 +77,8 @@ def stream_dedup_plays(
 
 def _revise_running_scores(batch: Batch, arrived: DataFrame) -> None:
     stored = batch.log.read_matching(RUNNING_SCORES, arrived, GAME_KEY)
-    plays = materialize(current_versions(arrived.unionByName(stored.drop(*_RUNNING))), "versions")
-    revised = with_running_scores(plays, arrival="actionid")
-    batch.upsert(RUNNING_SCORES, changed_rows(revised, stored, ["feed_row", *_RUNNING]))
+    plays = materialize(merge_versions(arrived, stored, ["feed_row", *_RUNNING]), "versions")
+    write_changes(batch, RUNNING_SCORES, with_running_scores(plays, arrival="actionid"))
 
 
 def stream_running_scores(
@@ -125,7 +126,8 @@ def stream_shot_replies(
     """Append each pair of a window shot and a reply to it, as soon as both have arrived."""
 
     def add_pairs(batch: Batch, arrived: DataFrame) -> None:
-        new = batch.append(SHOTS, arrived)
+        batch.append(SHOTS, arrived)
+        new = batch.written(SHOTS)
         old = batch.log.read_matching(SHOTS, new, GAME_KEY)
         with_new_shot = pair_with_replies(new, new.unionByName(old), rules)
         batch.append(SHOT_REPLIES, with_new_shot.union(pair_with_replies(old, new, rules)))

@@ -54,8 +54,9 @@ def update_summary(batch: Batch, plays: DataFrame, rules: ClockRules = DEFAULT_R
         .groupBy(*PERIOD_KEY, "location", "lead", "shot_bucket")
         .agg(F.count("*").alias("fga_count"))
     )
-    new_last = batch.append(LAST_PLAYS, last_plays)
-    new_counts = batch.append(SHOT_COUNTS, shot_counts)
+    batch.append(LAST_PLAYS, last_plays)
+    batch.append(SHOT_COUNTS, shot_counts)
+    new_last, new_counts = batch.written(LAST_PLAYS), batch.written(SHOT_COUNTS)
     old_last = batch.log.read_matching(LAST_PLAYS, new_last, PERIOD_KEY)
     old_counts = batch.log.read_matching(SHOT_COUNTS, new_last, PERIOD_KEY)
 
@@ -68,7 +69,8 @@ def update_summary(batch: Batch, plays: DataFrame, rules: ClockRules = DEFAULT_R
         .agg(F.sum("fga_count").alias("fga_count"))
         .where(F.col("fga_count") > 0)
     )
-    batch.append(BUCKET_SUMMARY, summarize_tally(batch.append(NET_TALLY, tally)))
+    batch.append(NET_TALLY, tally)
+    batch.append(BUCKET_SUMMARY, summarize_tally(batch.written(NET_TALLY)))
 
 
 def stream_bucket_summary(
