@@ -41,6 +41,7 @@ JOBS = {
         playoffs.ingest_incremental,
         playoffs.ingest_forced_refresh,
         playoffs.ingest_capped_backfill,
+        playoffs.resume_load,
         playoffs.ingest_audit_records,
         playoffs.narrow_season_range,
         schedule.playoff_game_ids,

@@ -11,15 +11,27 @@ from pyspark.sql import SparkSession
 
 from lateclock.catalog import JOBS
 from lateclock.operators.loading import DEFAULT_LOAD, LoadOptions, load_games
+from lateclock.plans.files.repair import repair_tree
 from lateclock.plans.files.rewriting import compact_store, compact_tree
+from lateclock.plans.ingest.download import fetch_games, games_to_fetch
 from lateclock.plans.reports.publishing import report_on_plays, report_on_tree
 from lateclock.settings import DEFAULT_RULES, DEFAULT_SEASONS, ClockRules, SeasonRange
-from lateclock.sources.inputs import GAME_LISTING, LANDED_PLAYS, PLAY_FEED
+from lateclock.sources.fetching import Service
+from lateclock.sources.inputs import FEED_RESPONSES, GAME_LISTING, LANDED_PLAYS, PLAY_FEED
 from lateclock.sources.play_store import PlayStore, open_store
 from lateclock.streaming.runner import CATCH_UP, Pace
 from lateclock.workspace import scratch_space
 
 
+def fetch(spark: SparkSession, args: Namespace) -> None:
+    """Download the documents of the listed playoff games, with pauses and retries."""
+    service = Service(args.url, args.connections, args.pause)
+    store = open_store(spark, args.store) if args.store else None
+    listing = GAME_LISTING.read_path(spark, args.listing)
+    games = games_to_fetch(listing, store, _seasons(args), args.max_games)
+    print(f"games fetched: {fetch_games(games, service, FEED_RESPONSES.path(args.data))}")
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the listed playoff games that the store lacks."""
     feed = PLAY_FEED.read_path(spark, args.feed)
@@ -57,6 +69,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     print(f"plays in {args.output}: {target.read().count()}")
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Copy a tree of game files, with its broken and unfinished games reloaded from the feed."""
+    games = repair_tree(args.tree, PLAY_FEED.read_path(spark, args.feed), args.output)
+    for status, n_games in games.groupBy("status").count().orderBy("status").collect():
+        print(f"games {status}: {n_games}")
+
+
 def narrow(spark: SparkSession, args: Namespace) -> None:
     """Take the seasons outside a range out of a store."""
     store = _existing_store(spark, args.store)
@@ -127,6 +146,17 @@ def _add_seasons(command: ArgumentParser, required: bool = False) -> None:
     )
 
 
+def _add_fetch_options(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("--listing", required=True, help="the schedule: Parquet, or a .json or .csv path")
+    add("--url", required=True, help="address of a game's document, with {game_id} in it")
+    add("--data", required=True, help="folder of the input tables; feed_responses is added to")
+    add("--store", help="a play store whose games need no fetching")
+    add("--max-games", type=int, metavar="N", help="ask for at most N games, newest season first")
+    add("--connections", type=int, default=Service.connections, metavar="N")
+    add("--pause", type=float, default=Service.pause_seconds, help="seconds before each request")
+
+
 def _add_load_options(command: ArgumentParser) -> None:
     add = command.add_argument_group("load options").add_argument
     add("--max-games", type=int, metavar="N", help="write at most N games, newest season first")
@@ -187,6 +217,10 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(action=action)
         return command
 
+    command = add_command(fetch)
+    _add_fetch_options(command)
+    _add_seasons(command)
+
     command = add_command(load)
     _add_load_paths(command)
     _add_seasons(command)
@@ -213,6 +247,11 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--tree", help="a folder tree of per-game Parquet files")
     command.add_argument("--output", required=True, help="folder of the new store")
 
+    command = add_command(repair)
+    command.add_argument("--tree", required=True, help="a folder tree of per-game Parquet files")
+    command.add_argument("--feed", required=True, help="raw plays to reload games from")
+    command.add_argument("--output", required=True, help="folder for the new tree and quarantine")
+
     command = add_command(narrow)
     command.add_argument("--store", required=True, help="a play store")
     _add_seasons(command, required=True)

@@ -29,6 +29,11 @@ def playoff_games(listing: DataFrame, seasons: SeasonRange = DEFAULT_SEASONS) ->
     )
 
 
+def newest_games(games: DataFrame, cap: int | None) -> DataFrame:
+    """The first `cap` games, newest season first. None, zero or less keeps them all."""
+    return games.orderBy(F.desc("season"), "game_id").limit(cap) if (cap or 0) > 0 else games
+
+
 def home_margins(listing: DataFrame) -> DataFrame:
     """Each game's final `home_margin`, the greatest if it was amended, where one is listed."""
     return (

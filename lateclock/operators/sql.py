@@ -6,10 +6,8 @@ statement; no job runs them.
 
 
 def number(text: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match(trim({text}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')"
-        f" THEN trim({text})::DOUBLE END"
-    )
+    decimal = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]{1,2})?"
+    return f"CASE WHEN regexp_full_match(trim({text}), '{decimal}') THEN trim({text})::DOUBLE END"
 
 
 def whole(text: str) -> str:

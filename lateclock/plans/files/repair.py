@@ -1,4 +1,9 @@
-"""Mend a tree of per-game files after interrupted writes."""
+"""Mend a tree of per-game files after interrupted writes.
+
+The mended tree is `<output>/tree`, which must not exist yet, so a repair only ever moves files
+that it wrote itself. Readable games stay byte for byte as they were. Broken and unfinished files
+are kept for inspection in `<output>/quarantine`.
+"""
 
 import posixpath
 from collections.abc import Iterable
@@ -14,7 +19,7 @@ from lateclock.operators.ordered import largest_group
 from lateclock.plans.files.rewriting import restore_tree
 from lateclock.schemas import GAME_KEY, PLAYS
 from lateclock.sources import paths
-from lateclock.sources.file_tree import list_files, open_folder, probe_files
+from lateclock.sources.file_tree import copy_tree, list_files, open_folder, probe_files
 from lateclock.sources.inputs import PLAY_FEED
 from lateclock.sources.parquet_files import is_parquet_path
 from lateclock.workspace import materialize, new_folder
@@ -32,15 +37,22 @@ _GAME_FILE = r"\A(Season=(\d+)/Game_ID=(\d+))/(part-0(?:-\d+)?\.parquet(?:\.part
 def repair_unreadable_games(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Restore the game files, and reload from the feed each game that is broken or unfinished.
-
-    The mended tree is `<output>/tree`, which must not exist yet, so the job only ever moves files
-    that it wrote itself. Readable games are not touched. Broken and unfinished files are kept for
-    inspection in `<output>/quarantine`.
-    """
+    """Restore the archived game files, and reload each broken or unfinished game from the feed."""
     output = output or new_folder(spark, "repair")
     feed = PLAY_FEED.read(spark, data_dir)
-    files = _game_files(spark, restore_tree(spark, data_dir, paths.join(output, TREE)))
+    restore_tree(spark, data_dir, paths.join(output, TREE))
+    return _mend_own_tree(feed, output)
+
+
+def repair_tree(source: str, feed: DataFrame, output: str) -> DataFrame:
+    """Make a mended copy of the tree at `source`, and tell what became of each game."""
+    copy_tree(feed.sparkSession, source, paths.join(output, TREE))
+    return _mend_own_tree(feed, output)
+
+
+def _mend_own_tree(feed: DataFrame, output: str) -> DataFrame:
+    spark = feed.sparkSession
+    files = _game_files(spark, paths.join(output, TREE))
     games = materialize(_game_status(files, feed), "game-status")
     repaired = games.where(F.col("status") == "repaired")
     _stage_games(feed, repaired, paths.join(output, STAGED))

@@ -91,6 +91,14 @@ FROM queue
 WHERE turn <= 50
 """
 
+RESUME_LOAD = f"""
+WITH {LOADED}
+SELECT season, game_id, count(*) AS n_plays, count(*) FILTER (is_field_goal = 1) AS n_field_goals,
+    count(seconds_remaining) AS n_timed
+FROM loaded
+GROUP BY ALL
+"""
+
 INGEST_AUDIT_RECORDS = f"""
 WITH {LISTED}
 SELECT season, game_id, count(*) AS row_count

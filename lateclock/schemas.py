@@ -1,4 +1,4 @@
-"""Declared schemas of the tables, and the helpers that hold a DataFrame to one."""
+"""Declared schemas of the tables, and helpers to build and check them."""
 
 from collections.abc import Iterable
 
@@ -35,22 +35,10 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
         raise ValueError(f"required column missing from {source}: {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, target: T.StructType) -> DataFrame:
-    """Select the target's columns in its types. Absent ones become null; others are dropped."""
-    present = {name.lower() for name in rows.columns}
-    return rows.select(
-        [
-            (F.col(field.name) if field.name.lower() in present else F.lit(None))
-            .try_cast(field.dataType)
-            .alias(field.name)
-            for field in target
-        ]
-    )
-
-
 def empty(spark: SparkSession, target: T.StructType) -> DataFrame:
     """A table without rows. The optimizer knows that it is empty, and drops joins with it."""
-    return conform(spark.range(0), target).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in target)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 GAME_KEY = ("season", "game_id")

@@ -50,6 +50,10 @@ class BatchLog:
         """The numbers of the committed batches, in order."""
         return [int(commit.partition("-")[0]) for commit in self._commits()]
 
+    def labels(self) -> set[str]:
+        """The labels of the committed batches."""
+        return {commit.split("-", 2)[2] for commit in self._commits() if commit.count("-") > 1}
+
     def folders(self, table: Table) -> list[str]:
         """The table's committed folders, oldest first."""
         committed = {f"batch={commit}" for commit in self._commits()}
@@ -58,11 +62,12 @@ class BatchLog:
         return [paths.join(home, name) for name in names if name in committed]
 
     @contextmanager
-    def batch(self, number: int | None = None) -> Iterator["Batch"]:
-        """Open the next batch, or the given one. It commits unless the block raises."""
-        if number is None:
-            number = max(self.numbers(), default=-1) + 1
-        batch = Batch(self, number)
+    def batch(self, label: str | None = None) -> Iterator["Batch"]:
+        """Open the next batch, which commits unless the block raises.
+
+        By its `label` a writer that was stopped can tell later whether the batch got through.
+        """
+        batch = Batch(self, max(self.numbers(), default=-1) + 1, label)
         yield batch
         self.commit(batch)
 
@@ -123,10 +128,10 @@ class BatchLog:
 class Batch:
     """One attempt at writing a batch. Each table can be written once."""
 
-    def __init__(self, log: BatchLog, number: int):
+    def __init__(self, log: BatchLog, number: int, label: str | None):
         self.log = log
         self.number = number
-        self.name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        self.name = f"{number:010d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""

@@ -5,6 +5,7 @@ grows with the number of files exists anywhere. Paths in the results are relativ
 """
 
 import posixpath
+import shutil
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -34,12 +35,15 @@ def open_folder(uri: str) -> fs.SubTreeFileSystem:
     return fs.SubTreeFileSystem(folder, filesystem)
 
 
+def _new_tree(spark: SparkSession, root: str) -> str:
+    if paths.exists(spark, root):
+        raise FileExistsError(f"{root} exists already")
+    return paths.to_uri(spark, root)
+
+
 def unpack_archive(archive: DataFrame, root: str) -> str:
     """Restore a table of `file_path` and `file_bytes` as a tree in a new folder; return it."""
-    spark = archive.sparkSession
-    if paths.exists(spark, root):
-        raise FileExistsError(root)
-    uri = paths.to_uri(spark, root)
+    uri = _new_tree(archive.sparkSession, root)
 
     def write_files(files: Iterable[Row]) -> None:
         tree = open_folder(uri)
@@ -54,6 +58,23 @@ def unpack_archive(archive: DataFrame, root: str) -> str:
     return root
 
 
+def copy_tree(spark: SparkSession, source: str, root: str) -> str:
+    """Copy every file of a tree, byte for byte, into a new folder; return that folder."""
+    if not paths.exists(spark, source):
+        raise FileNotFoundError(f"there is no tree at {source}")
+    source_uri, uri = paths.to_uri(spark, source), _new_tree(spark, root)
+
+    def copy_files(files: Iterable[Row]) -> None:
+        old, new = open_folder(source_uri), open_folder(uri)
+        for (path,) in files:
+            new.create_dir(posixpath.dirname(path) or ".")
+            with old.open_input_file(path) as original, new.open_output_stream(path, None) as copy:
+                shutil.copyfileobj(original, copy)
+
+    list_files(spark, source).select("file_path").foreachPartition(copy_files)
+    return root
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """`file_path` and `n_bytes` of every file at any depth, empty and hidden ones too."""
     uri = paths.to_uri(spark, root)

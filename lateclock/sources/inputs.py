@@ -3,10 +3,12 @@
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lateclock import schemas
+from lateclock.functions.parsing import whole_number
 from lateclock.sources import paths
 
 # Text formats are read as strings, so that `12`, `"12"` and `n/a` all reach the same parser.
@@ -36,13 +38,10 @@ class Input:
         A missing required column is an error; any other missing column reads as null.
         """
         extension = posixpath.splitext(path.rstrip("/"))[1]
-        if extension not in _TEXT_FORMATS:
-            self._check(spark.read.parquet(path), path)
-            return spark.read.schema(self.schema).parquet(path).select(self.schema.names)
-        file_format, options = _TEXT_FORMATS[extension]
-        text = spark.read.load(path, file_format, **options)
-        self._check(text, path)
-        return schemas.conform(text, self.schema)
+        file_format, options = _TEXT_FORMATS.get(extension, ("parquet", {}))
+        stored = spark.read.load(path, file_format, **options)
+        schemas.require_columns(stored.columns, self.required, path)
+        return _conform(stored, self.schema)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """Read the table as a stream that takes up each of its Parquet files once."""
@@ -50,11 +49,25 @@ class Input:
         if paths.is_file(spark, path):
             # The file source accepts a folder or a pattern, but not a plain file.
             path = paths.join(data_dir, f"{{{posixpath.basename(path)}}}")
-        reader = spark.readStream.schema(self.schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        # By default Spark ignores a new file that is dated a week before the newest one.
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.schema(self.schema).parquet(path)
 
-    def _check(self, found: DataFrame, path: str) -> None:
-        schemas.require_columns(found.columns, self.required, path)
+
+def _conform(rows: DataFrame, declared: StructType) -> DataFrame:
+    """The declared columns in their declared types. Absent ones become null; others are dropped."""
+    stored_types = {field.name.lower(): field.dataType for field in rows.schema}
+
+    def column(field: StructField) -> Column | str:
+        stored_type = stored_types.get(field.name)
+        if stored_type == field.dataType:
+            return field.name
+        value = F.lit(None) if stored_type is None else F.col(field.name)
+        if stored_type == schemas.STRING and field.dataType in (schemas.INT, schemas.LONG):
+            value = whole_number(value)
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(column, declared))
 
 
 PLAY_FEED = Input("play_feed", schemas.FEED, ("feed_row", *schemas.GAME_KEY, "isfieldgoal"))
