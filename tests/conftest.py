@@ -5,11 +5,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from lateclock.operators.ordered import MAX_GROUP_ROWS
+from tests.odd_tables import write_odd_tables
+from tests.support import settings
+
+# Tests plan many queries over few rows, which the JVM's quick compiler serves best.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
@@ -30,6 +39,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with the tables of `tests.odd_tables`."""
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(folder)
+    return folder
+
+
 @pytest.fixture
 def data_dir(tmp_path: Path) -> str:
     """An empty data folder for tables that the test builds."""
@@ -41,3 +58,10 @@ def data_dir(tmp_path: Path) -> str:
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def hot_groups(spark: SparkSession) -> Iterator[None]:
+    """Make groups of more than a dozen rows count as hot."""
+    with settings(spark, {MAX_GROUP_ROWS: 12}):
+        yield

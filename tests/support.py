@@ -1,4 +1,4 @@
-"""Comparing results, and reading plans."""
+"""Comparing results, reading plans, and stopping jobs midway."""
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -6,12 +6,14 @@ from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lateclock.catalog import JOBS
+from lateclock.sources.batch_log import Batch, BatchLog
 
 
 def _statement_of(name: str) -> str | None:
@@ -38,7 +40,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, int | float)]
+    exact = ["" if isinstance(value, int | float) else repr(value) for value in row]
     return exact, [float(f"{value:.6f}") for value in row if isinstance(value, int | float)]
 
 
@@ -79,9 +81,28 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for a killed process."""
+
+
+@contextmanager
+def stopping(at_batch: int, committed: bool = False) -> Iterator[None]:
+    """Stop whatever runs in the block once it has written that batch, or also committed it."""
+    commit = BatchLog.commit
+
+    def commit_or_stop(log: BatchLog, batch: Batch) -> None:
+        if committed or batch.number != at_batch:
+            commit(log, batch)
+        if batch.number == at_batch:
+            raise Stopped
+
+    with patch.object(BatchLog, "commit", commit_or_stop):
+        yield
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stood after running."""
-    rows.collect()
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        rows.collect()
         plan = rows._jdf.queryExecution().executedPlan().toString()
     return plan.partition("+- == Initial Plan ==")[0]

@@ -1,12 +1,52 @@
-"""Every job that SQL can state agrees with that statement on the sample tables."""
+"""What holds for all jobs: agreement with their SQL statement, and grace with empty tables."""
+
+import inspect
 
 import pytest
 
 from lateclock.catalog import JOBS
-from tests.support import STATEMENTS, assert_matches_sql
+from lateclock.sources import inputs
+from tests.builders import add_rows
+from tests.support import STATEMENTS, assert_matches_sql, final_plan
+
+NEED_A_FILE = {"read_drifted_files", "compact_file_tree", "file_tree_report"}
+
+# Of the jobs without a statement, these report even on nothing, in so many rows.
+ROWS_ON_NOTHING = {"file_coverage": 1, "required_column_check": 8, "distinct_coverage_approx": 1}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for _, table in inspect.getmembers(inputs, lambda member: isinstance(member, inputs.Input)):
+        add_rows(folder, table, [])
+    return folder
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, data_root, name):
+def test_matches_statement_on_sample_tables(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
+    plan = final_plan(result)
+    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_matches_statement_on_odd_tables_with_hot_groups(spark, odd_dir, hot_groups, name):
+    assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_A_FILE])
+def test_copes_with_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], empty_dir)
+    else:
+        assert len(result.collect()) == ROWS_ON_NOTHING.get(name, 0)
+
+
+@pytest.mark.parametrize("name", sorted(NEED_A_FILE))
+def test_empty_tree_is_an_error(spark, empty_dir, name):
+    with pytest.raises(FileNotFoundError, match="no readable Parquet file"):
+        JOBS[name](spark, empty_dir)
