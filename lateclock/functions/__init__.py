@@ -1 +1,5 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All of them are built from Spark's own functions and run in the JVM.
+
+Building an expression takes several calls into the JVM per operator, which a live job would pay
+in every micro-batch. Columns are immutable, so the fixed ones are built once and cached.
+"""

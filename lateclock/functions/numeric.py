@@ -1,14 +1,18 @@
 """Arithmetic on columns."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@cache
 def nan_to_null(name: str) -> Column:
     """A numeric column as a double, with null as its only way of being missing."""
     return F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double"))
 
 
+@cache
 def is_known(name: str) -> Column:
     """Neither null nor NaN. Unlike a test on `nan_to_null`, its null check reaches the scan."""
     return F.col(name).isNotNull() & ~F.isnan(name)

@@ -1,6 +1,8 @@
 """What a play means: whether it is a shot, whose it is, and which bucket it belongs to."""
 
+from collections.abc import Mapping
 from dataclasses import asdict
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from lateclock.settings import (
 CLOSE_GAME_POINTS = 5
 
 
+@cache
 def in_regulation() -> Column:
     return F.col("period") <= QUARTERS
 
@@ -29,36 +32,44 @@ def in_scope(rules: ClockRules) -> Column:
     return in_regulation() if rules.regulation_only else F.col("period").isNotNull()
 
 
+@cache
 def is_shot_type(action_type: str = "action_type") -> Column:
     return F.col(action_type).isin(MADE_SHOT, MISSED_SHOT)
 
 
+@cache
 def is_shot() -> Column:
     """A field-goal attempt by both its flag and its action type."""
     return (F.col("is_field_goal") == 1) & is_shot_type()
 
 
+@cache
 def is_made() -> Column:
     return F.col("action_type") == MADE_SHOT
 
 
+@cache
 def is_player() -> Column:
     """True where a person acted; the feed writes 0 for the team or nobody."""
     return F.col("person_id") != 0
 
 
+@cache
 def has_side() -> Column:
     return F.col("location").isin(HOME, AWAY)
 
 
+@cache
 def is_home() -> Column:
     return F.col("location") == HOME
 
 
+@cache
 def in_window() -> Column:
     return F.col("shot_bucket") == WINDOW
 
 
+@cache
 def has_running_score() -> Column:
     return is_known("score_home_ff") & is_known("score_away_ff")
 
@@ -82,6 +93,7 @@ def lead_band(points: Column) -> Column:
     )
 
 
+@cache
 def score_state() -> Column:
     """A play's (number, home, away). Of several plays, the one with the greatest is the last.
 
@@ -95,12 +107,14 @@ def score_state() -> Column:
     )
 
 
-def shot_bucket(rules: ClockRules | Column) -> Column:
-    """The bucket of a shot, or null if it is too early, a heave, or has no usable clock.
+@cache
+def shot_bucket(rules: ClockRules) -> Column:
+    """The bucket of a shot, or null if it is too early, a heave, or has no usable clock."""
+    return bucket_within(asdict(rules))
 
-    The rules are either fixed, or a struct column with their fields that varies by row.
-    """
-    limits = asdict(rules) if isinstance(rules, ClockRules) else rules
+
+def bucket_within(limits: Mapping[str, float] | Column) -> Column:
+    """Like `shot_bucket`. Given as a struct with the fields of the rules, limits vary by row."""
     seconds = F.col("seconds_remaining")
     from_afar = F.coalesce(nan_to_null("shot_distance") > limits["heave_ft"], F.lit(False))
     return (

@@ -1,7 +1,11 @@
 """From raw feed rows to typed plays with running scores."""
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from lateclock.functions.parsing import clock_seconds, decimal_number, whole_number
 from lateclock.operators.ordered import OrderedGroups, latest, nulls_last
@@ -11,15 +15,9 @@ _DERIVED = ("seconds_remaining", "score_home_ff", "score_away_ff")
 _SIDES = ("home", "away")
 
 
-def normalize_plays(
-    raw: DataFrame, arrival: str = "feed_row", largest: int | None = None
-) -> DataFrame:
-    """Give raw rows the columns of stored plays. No row is added or dropped.
-
-    `arrival` is unique within a game and orders plays that share a number. Giving the number of
-    rows of the `largest` game spares the search for hot games.
-    """
-    return with_running_scores(typed_plays(raw), arrival, largest)
+def normalize_plays(feed: DataFrame, largest: int | None = None) -> DataFrame:
+    """Give feed rows the columns of stored plays. No row is added or dropped."""
+    return with_running_scores(typed_plays(feed), "feed_row", largest)
 
 
 def typed_plays(raw: DataFrame) -> DataFrame:
@@ -30,7 +28,12 @@ def typed_plays(raw: DataFrame) -> DataFrame:
     it is unreadable it is 0. Columns that are not part of a play pass through.
     """
     require_columns(raw.columns, (*GAME_KEY, "isfieldgoal"), "the raw plays")
-    unused = {field.name.lower().replace("_", ""): field for field in raw.schema}
+    return raw.select(*_typed_columns(tuple(raw.schema)))
+
+
+@cache
+def _typed_columns(raw_fields: tuple[StructField, ...]) -> tuple[Column | str, ...]:
+    unused = {field.name.lower().replace("_", ""): field for field in raw_fields}
     columns: dict[str, Column] = {}
     for target in PLAYS:
         if target.name in _DERIVED:
@@ -46,17 +49,20 @@ def typed_plays(raw: DataFrame) -> DataFrame:
             columns[target.name] = F.col(source.name).cast(target.dataType)
     columns["is_field_goal"] = F.coalesce(columns["is_field_goal"], F.lit(0))
     columns["seconds_remaining"] = clock_seconds(columns["clock"])
-    return raw.select(
-        *(field.name for field in unused.values()),
-        *(column.alias(name) for name, column in columns.items()),
-    )
+    passing = (field.name for field in unused.values())
+    return (*passing, *(column.alias(name) for name, column in columns.items()))
 
 
-def with_running_scores(plays: DataFrame, arrival: str, largest: int | None = None) -> DataFrame:
+def with_running_scores(
+    plays: DataFrame, arrival: str, largest: int | None = None, game: Sequence[str] = GAME_KEY
+) -> DataFrame:
     """Carry each side's last shown score forward, in one pass over each game.
 
     `home_carried` and `away_carried` run through the whole game. `score_home_ff` and
     `score_away_ff` start anew in each period, and are null for plays without a period.
+
+    `arrival` is unique within a game and orders plays that share a number. Giving the number of
+    rows of the `largest` game spares the search for hot games.
     """
     period = F.col("period")
     order = [period, *nulls_last(F.col("action_number")), arrival]
@@ -65,7 +71,7 @@ def with_running_scores(plays: DataFrame, arrival: str, largest: int | None = No
         score = F.when(period.isNotNull(), F.col(f"score_{side}"))
         running[f"{side}_carried"] = latest(score)
         running[f"{side}_shown_in"] = latest(F.when(score.isNotNull(), period))
-    carried = OrderedGroups(plays, GAME_KEY, order, largest).scan(**running)
+    carried = OrderedGroups(plays, game, order, largest).scan(**running)
     within_period = {
         f"score_{side}_ff": F.when(F.col(f"{side}_shown_in") == period, F.col(f"{side}_carried"))
         for side in _SIDES

@@ -111,28 +111,30 @@ class OrderedGroups:
         order: Sequence[Column | str],
         largest: int | None = None,
     ):
-        self._rows = rows
         self._keys = list(keys)
         self._order = [F.col(column) if isinstance(column, str) else column for column in order]
         self._limit = max_group_rows(rows.sparkSession)
         all_small = largest is not None and largest <= self._limit
-        self._hot_sizes = {} if all_small else self._sample_hot_sizes()
+        self._hot_sizes = {} if all_small else self._sample_hot_sizes(rows)
+        is_hot = F.xxhash64(*keys).isin(*self._hot_sizes)
+        self._small, self._hot = rows.where(~is_hot), rows.where(is_hot)
 
     def scan(self, **outputs: Running) -> DataFrame:
         """The rows with one more column per running value."""
-        return self.transform(lambda rows, scan: scan(rows, **outputs))
+        small = self._scan_whole(self._small, **outputs)
+        if not self._hot_sizes:
+            return small
+        return small.unionByName(self._scan_in_pieces(self._hot, **outputs).drop("_piece"))
 
     def transform(self, steps: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
         """Apply `steps(rows, scan)`, which treats each group on its own and may scan repeatedly.
 
         The small groups take all steps, aggregations too, on a single shuffle.
         """
+        small = steps(self._small.repartition(*self._keys), self._scan_whole)
         if not self._hot_sizes:
-            return steps(self._rows.repartition(*self._keys), self._scan_whole)
-        is_hot = F.xxhash64(*self._keys).isin(*self._hot_sizes)
-        small = steps(self._rows.where(~is_hot).repartition(*self._keys), self._scan_whole)
-        hot = steps(self._rows.where(is_hot), self._scan_in_pieces)
-        return small.unionByName(hot.drop("_piece"))
+            return small
+        return small.unionByName(steps(self._hot, self._scan_in_pieces).drop("_piece"))
 
     def trailing_sums(self, span: int, **values: Column) -> DataFrame:
         """The rows with each value's sum over the row and the `span - 1` rows before it."""
@@ -142,7 +144,7 @@ class OrderedGroups:
             return {name: F.sum(value).over(frame) for name, value in values.items()}
 
         if not self._hot_sizes:
-            return self._rows.withColumns(sums(Window.partitionBy(*self._keys)))
+            return self._small.withColumns(sums(Window.partitionBy(*self._keys)))
         # A piece can be shorter than the span, so rows are numbered and dealt into equal blocks.
         # The last rows of a block also visit the next one, whose first sums include them.
         block_rows = max(span, self._limit)
@@ -155,11 +157,11 @@ class OrderedGroups:
             .drop("_place", "_block")
         )
 
-    def _sample_hot_sizes(self) -> dict[int, float]:
+    def _sample_hot_sizes(self, rows: DataFrame) -> dict[int, float]:
         """The estimated number of rows of each hot group, by the hash of its keys."""
         fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / self._limit)
         hottest = (
-            self._rows.select(self._keys)
+            rows.select(self._keys)
             .sample(fraction, seed=0)
             .groupBy(F.xxhash64(*self._keys))
             .agg((F.count("*") / fraction).alias("size"))

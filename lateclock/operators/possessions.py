@@ -1,14 +1,18 @@
 """Rebuild who had the ball, from when, and with how much time on the shot clock."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateclock.functions.numeric import is_known
-from lateclock.functions.shots import has_side, in_regulation, is_shot_type
+from lateclock.functions.shots import in_regulation, is_shot_type
 from lateclock.operators.ordered import OrderedGroups, Scan, latest, previous, running_total
-from lateclock.schemas import PERIOD_KEY
+from lateclock.schemas import PERIOD_KEY, STEP_KEY
 from lateclock.settings import (
+    AWAY,
     FREE_THROW,
+    HOME,
     MADE_SHOT,
     MISSED_SHOT,
     OVERTIME_SECONDS,
@@ -34,17 +38,28 @@ def possessions(plays: DataFrame) -> DataFrame:
     the one before. `attempt_at` and `attempt_shot_clock` are both clocks at its first shot or
     trip to the line. Repeated rows count once, and case and padding of text are forgiven.
     """
-    seconds, action = F.col("seconds_remaining"), F.col("action_type")
+    seconds = F.col("seconds_remaining")
     logged = (
-        plays.withColumn("action_type", F.initcap(F.trim(action)))
-        .withColumn("location", F.lower(F.trim("location")))
-        .where(action.isin(*BALL_ACTIONS) & has_side())
+        plays.select(
+            "season",
+            *STEP_KEY,
+            seconds,
+            _respelled("action_type", BALL_ACTIONS),
+            _respelled("location", (HOME, AWAY)),
+        )
         .where(is_known("seconds_remaining") & (seconds >= 0))
-        .dropna(subset=[*PERIOD_KEY, "action_number"])
+        .dropna(subset=[*STEP_KEY, "action_type", "location"])
     )
     return OrderedGroups(logged, PERIOD_KEY, _play_order()).transform(_chain_plays)
 
 
+def _respelled(name: str, spellings: Sequence[str]) -> Column:
+    """The spelling that a column's text matches but for case and padding, else null."""
+    text = F.col(name)
+    proper = F.create_map(*(F.lit(form) for word in spellings for form in (word.lower(), word)))
+    return F.when(text.isin(*spellings), text).otherwise(proper[F.lower(F.trim(text))]).alias(name)
+
+
 def _play_order() -> list[Column]:
     number, seconds = F.col("action_number"), F.col("seconds_remaining")
     return [number, -seconds, F.col("location"), F.col("action_type")]
@@ -52,7 +67,7 @@ def _play_order() -> list[Column]:
 
 def _chain_plays(logged: DataFrame, scan: Scan) -> DataFrame:
     seconds, action = F.col("seconds_remaining"), F.col("action_type")
-    events = logged.groupBy(*PERIOD_KEY, "action_number", seconds, "location", action).agg(
+    events = logged.groupBy(*STEP_KEY, seconds, "location", action).agg(
         F.max("season").alias("season")
     )
     events = scan(events, before=previous(F.struct("location", action, seconds)))

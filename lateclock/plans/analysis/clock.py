@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lateclock.functions.numeric import clamp, nan_to_null
-from lateclock.functions.shots import in_scope, in_window, is_made, is_shot, shot_bucket
+from lateclock.functions.shots import bucket_within, in_scope, in_window, is_made, is_shot
 from lateclock.operators.joins import lookup
 from lateclock.operators.labeling import last_minute_shots, usable_shots
 from lateclock.operators.summary import summarize_tally, tally
@@ -56,7 +56,7 @@ def settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (
         lookup(cells, covering, ["second"])
         .where(~(F.col("overtime") & F.col("rules.regulation_only")))
-        .withColumn("shot_bucket", shot_bucket(F.col("rules")))
+        .withColumn("shot_bucket", bucket_within(F.col("rules")))
         .dropna(subset="shot_bucket")
     )
     return summarize_tally(counts, ["setting_id", "shot_bucket"])
@@ -92,7 +92,7 @@ def best_window_search(
     return (
         slots.withColumn("window_low", F.explode(F.sequence(*map(F.lit, WINDOW_LOWS))))
         .withColumn("window_high", F.explode(F.sequence(*(low + width for width in WINDOW_WIDTHS))))
-        .withColumn("shot_bucket", shot_bucket(candidate))
+        .withColumn("shot_bucket", bucket_within(candidate))
         .groupBy("window_low", "window_high")
         .agg(n_window.alias("n_window"), n_patient.alias("n_patient"), gap.alias("gap"))
         .where(F.col("n_window") >= MIN_SHOTS_PER_BUCKET)

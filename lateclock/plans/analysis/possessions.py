@@ -8,7 +8,7 @@ from lateclock.operators.joins import lookup
 from lateclock.operators.labeling import late_shots, without_nan
 from lateclock.operators.ordered import OrderedGroups, Scan, nulls_last, previous, running_total
 from lateclock.operators.possessions import BALL_ACTIONS, SHOT_CLOCK_SECONDS, possessions
-from lateclock.schemas import PERIOD_KEY
+from lateclock.schemas import PERIOD_KEY, STEP_KEY
 from lateclock.settings import AWAY, DEFAULT_RULES, HOME, ClockRules
 from lateclock.sources.inputs import LANDED_PLAYS
 
@@ -60,7 +60,7 @@ def possession_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = (
         without_nan(LANDED_PLAYS.read(spark, data_dir))
         .where(has_side() & F.col("action_type").isin(*BALL_ACTIONS))
-        .dropna(subset=[*PERIOD_KEY, "action_number"])
+        .dropna(subset=STEP_KEY)
     )
     order = ["action_number", *nulls_last(-F.col("seconds_remaining")), "location"]
     return OrderedGroups(plays, PERIOD_KEY, order).transform(_cut_into_spells)
@@ -68,7 +68,7 @@ def possession_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cut_into_spells(plays: DataFrame, scan: Scan) -> DataFrame:
     seconds = F.col("seconds_remaining")
-    moments = plays.groupBy(*PERIOD_KEY, "action_number", seconds, "location").agg(
+    moments = plays.groupBy(*STEP_KEY, seconds, "location").agg(
         F.count("*").alias("n_plays"), F.count_if(is_shot_type()).alias("n_shots")
     )
     moments = scan(moments, side_before=previous(F.col("location")))

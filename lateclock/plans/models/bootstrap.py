@@ -16,56 +16,58 @@ from lateclock.workspace import materialize
 
 INTERVAL = schema(n_games=LONG, gap=DOUBLE, ci_low=DOUBLE, ci_high=DOUBLE)
 
-GAMES_PER_BLOCK = 2_000
+KINDS_PER_BLOCK = 2_000
 MAX_BLOCKS = 4_096
 
 _TOTALS = ("window_shots", "window_points", "patient_shots", "patient_points")
 
 
-def _gap() -> Column:
-    window_shots, window_points, patient_shots, patient_points = map(F.sum, _TOTALS)
+def _gap(times: Column | int = 1) -> Column:
+    totals = (F.sum(F.col(name) * times) for name in _TOTALS)
+    window_shots, window_points, patient_shots, patient_points = totals
     return F.try_divide(window_points, window_shots) - F.try_divide(patient_points, patient_shots)
 
 
+def game_kinds(shots: DataFrame) -> DataFrame:
+    """Count the games, as `n_games`, that agree in the shots and summed net of both buckets."""
+    parts = [
+        F.sum(F.when(bucket, value).otherwise(0.0))
+        for bucket in (in_window(), ~in_window())
+        for value in (F.lit(1.0), F.col("net"))
+    ]
+    games = shots.groupBy("game_id").agg(*parts).toDF("game_id", *_TOTALS)
+    return games.groupBy(*_TOTALS).agg(F.count("*").alias("n_games"))
+
+
 def resample_games(
-    games: DataFrame, n_resamples: int, seed: int, games_per_block: int = GAMES_PER_BLOCK
+    kinds: DataFrame, n_resamples: int, seed: int, kinds_per_block: int = KINDS_PER_BLOCK
 ) -> DataFrame:
     """Draw as many games as there are, with replacement, many times; give partial totals.
 
-    Games are dealt into blocks. Each resample first divides its draws among the blocks, and
-    each block then makes its own in a task. That is exactly a draw from all games, although no
-    task sees more than a block and only the at most 4,096 block sizes are collected.
+    Games of a kind are interchangeable, so a resample only decides how often each kind comes up,
+    and its cost levels off as games are added. It first divides its draws among blocks of kinds,
+    and each block then makes its own in a task. That is exactly a draw from all games, although
+    no task sees more than a block and only the at most 4,096 block sizes are collected.
     """
-    n_blocks = min(MAX_BLOCKS, math.ceil(games.count() / games_per_block))
-    blocks = games.withColumn("block", F.pmod(F.xxhash64("game_id"), F.lit(n_blocks)))
+    n_blocks = min(MAX_BLOCKS, math.ceil(kinds.count() / kinds_per_block))
+    blocks = kinds.withColumn("block", F.pmod(F.xxhash64(*_TOTALS), F.lit(n_blocks)))
     sizes = np.zeros(n_blocks, dtype=np.int64)
-    for block, size in blocks.groupBy("block").count().collect():
+    for block, size in blocks.groupBy("block").sum("n_games").collect():
         sizes[block] = size
     draws = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), n_resamples)
 
     def resample(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         block = key[0].as_py()
-        random = np.random.default_rng([seed, block + 1])
-        in_order = members.sort_by("game_id")
-        totals = np.array([in_order[name].to_numpy() for name in _TOTALS])
-        picks = (random.integers(members.num_rows, size=count) for count in draws[:, block])
-        sums = np.array([totals[:, picked].sum(axis=1) for picked in picks])
-        return pa.table([np.arange(n_resamples), *sums.T], ["resample", *_TOTALS])
+        in_order = members.sort_by([(name, "ascending") for name in _TOTALS])
+        chances = in_order["n_games"].to_numpy() / sizes[block]
+        times_drawn = np.random.default_rng([seed, block + 1]).multinomial(draws[:, block], chances)
+        sums = (times_drawn @ in_order[name].to_numpy() for name in _TOTALS)
+        return pa.table([np.arange(n_resamples), *sums], ["resample", *_TOTALS])
 
     result = schema(resample=LONG, **dict.fromkeys(_TOTALS, DOUBLE))
     return blocks.repartition(n_blocks, "block").groupBy("block").applyInArrow(resample, result)
 
 
-def game_totals(shots: DataFrame) -> DataFrame:
-    """Per game, the number of shots and the summed net of each bucket."""
-    parts = [
-        F.sum(F.when(bucket, value).otherwise(0.0))
-        for bucket in (in_window(), ~in_window())
-        for value in (F.lit(1.0), F.col("net"))
-    ]
-    return shots.groupBy("game_id").agg(*parts).toDF("game_id", *_TOTALS)
-
-
 def bootstrap_gap_interval(
     spark: SparkSession,
     data_dir: str,
@@ -75,12 +77,12 @@ def bootstrap_gap_interval(
 ) -> DataFrame:
     """Put a 95 percent interval on the gap by resampling whole games."""
     shots = late_shots(LANDED_PLAYS.read(spark, data_dir), rules)
-    games = materialize(game_totals(shots), "game-totals")
-    n_games, gap = games.agg(F.count("*"), _gap()).first()
+    kinds = materialize(game_kinds(shots), "game-kinds")
+    n_games, gap = kinds.agg(F.sum("n_games"), _gap(times=F.col("n_games"))).first()
     if gap is None:
         return empty(spark, INTERVAL)
     return (
-        resample_games(games, n_resamples, seed)
+        resample_games(kinds, n_resamples, seed)
         .groupBy("resample")
         .agg(_gap().alias("gap"))
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from lateclock.operators.normalize import normalize_plays
+from lateclock.operators.normalize import typed_plays, with_running_scores
 from lateclock.operators.ordered import largest_group
 from lateclock.schemas import BOOLEAN, GAME_KEY, INT, LONG, PLAYS, RESPONSES, STRING, pick, schema
 from lateclock.sources.batch_log import Table
@@ -89,4 +89,6 @@ def response_plays(responses: DataFrame, chosen: DataFrame) -> DataFrame:
         .select(*GAME_KEY, "response_id", F.posexplode(actions(F.col("body"))))
         .select(*GAME_KEY, "response_id", (F.col("pos") + 1).alias("play_no"), "col.*")
     )
-    return normalize_plays(raw, "play_no", largest_group(chosen, "n_plays"))
+    # With the response in its key, the window reuses the join's shuffle if there is one.
+    largest, game = largest_group(chosen, "n_plays"), (*GAME_KEY, "response_id")
+    return with_running_scores(typed_plays(raw), "play_no", largest, game)

@@ -119,24 +119,25 @@ def test_the_bootstrap_interval_is_near_the_clustered_normal_one(spark, sample_d
 
 
 def test_resampling_in_blocks_is_a_draw_from_all_games(spark):
-    games = spark.range(200).selectExpr(
-        "string(id) AS game_id",
+    kinds = spark.range(100).selectExpr(
+        "1 + id % 2 * 2 AS n_games",
         "1d AS window_shots",
         "double(id) AS window_points",
         "0d AS patient_shots",
         "0d AS patient_points",
     )
+    games = np.repeat(np.arange(100), [1, 3] * 50)
 
-    def totals(games) -> np.ndarray:
-        parts = bootstrap.resample_games(games, n_resamples=2000, seed=3, games_per_block=30)
+    def totals(kinds) -> np.ndarray:
+        parts = bootstrap.resample_games(kinds, n_resamples=2000, seed=3, kinds_per_block=15)
         sums = parts.groupBy("resample").sum("window_shots", "window_points")
         return np.array(sorted(sums.collect()))
 
-    _, n_drawn, points = totals(games).T
-    assert set(n_drawn) == {200}
-    assert points.mean() == pytest.approx(sum(range(200)), rel=0.01)
-    assert points.std() == pytest.approx(np.arange(200).std() * 200**0.5, rel=0.05)
-    assert (totals(games.repartition(3))[:, 2] == points).all()
+    _, n_drawn, points = totals(kinds).T
+    assert set(n_drawn) == {len(games)}
+    assert points.mean() == pytest.approx(games.sum(), rel=0.003)
+    assert points.std() == pytest.approx(games.std() * len(games) ** 0.5, rel=0.05)
+    assert (totals(kinds.repartition(3))[:, 2] == points).all()
 
 
 def test_shot_quality_beats_the_make_rate_on_later_seasons(spark, sample_dir, output):
