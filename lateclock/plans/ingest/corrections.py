@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.operators.versions import PLAY_KEY, merge_versions, write_changes
-from lateclock.schemas import BOOLEAN, FEED, GAME_KEY, LONG, pick, schema
+from lateclock.schemas import BOOLEAN, BY_SEASON, FEED, GAME_KEY, LONG, pick, schema
 from lateclock.sources.batch_log import BatchLog, Table
 from lateclock.sources.inputs import PLAY_FEED
 from lateclock.workspace import new_folder
@@ -13,7 +13,10 @@ _CONTENT = ("logged_at", "clock", "actiontype", "scorehome", "scoreaway", "shotd
 _VERSION = pick(FEED, [*PLAY_KEY, "feed_row", *_CONTENT])
 
 CURRENT_PLAYS = Table(
-    "current_plays", schema(_VERSION, first_feed_row=LONG, is_update=BOOLEAN), key=PLAY_KEY
+    "current_plays",
+    schema(_VERSION, first_feed_row=LONG, is_update=BOOLEAN),
+    key=PLAY_KEY,
+    partition_by=BY_SEASON,
 )
 
 

@@ -41,6 +41,7 @@ def empty(spark: SparkSession, target: T.StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+BY_SEASON = ("season",)
 GAME_KEY = ("season", "game_id")
 PERIOD_KEY = ("game_id", "period")
 STEP_KEY = (*PERIOD_KEY, "action_number")

@@ -35,12 +35,18 @@ class Input:
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table from any path: Parquet, or JSON lines or CSV if the path ends that way.
 
-        A missing required column is an error; any other missing column reads as null.
+        A missing required column is an error; any other missing column reads as null. Columns
+        that are stored in another type are converted.
         """
         extension = posixpath.splitext(path.rstrip("/"))[1]
         file_format, options = _TEXT_FORMATS.get(extension, ("parquet", {}))
         stored = spark.read.load(path, file_format, **options)
         schemas.require_columns(stored.columns, self.required, path)
+        if file_format == "parquet":
+            # Only one file has been looked at, and others may have columns that it lacks.
+            seen = {field.name.lower(): field for field in stored.schema}
+            layout = StructType([seen.get(field.name, field) for field in self.schema])
+            stored = spark.read.schema(layout).parquet(path)
         return _conform(stored, self.schema)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:

@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 from lateclock.functions.shots import for_side, has_side, is_shot_type
 from lateclock.operators.normalize import typed_plays, with_running_scores
 from lateclock.operators.versions import PLAY_KEY, merge_versions, write_changes
-from lateclock.schemas import BOOLEAN, DOUBLE, FEED, GAME_KEY, LONG, PLAYS, STRING, pick, schema
+from lateclock.schemas import (
+    BOOLEAN,
+    BY_SEASON,
+    DOUBLE,
+    FEED,
+    GAME_KEY,
+    LONG,
+    PLAYS,
+    STRING,
+    pick,
+    schema,
+)
 from lateclock.settings import AWAY, DEFAULT_RULES, HOME, ClockRules
 from lateclock.sources.batch_log import Batch, Table
 from lateclock.sources.inputs import PLAY_FEED
@@ -22,7 +33,7 @@ REPLY_SECONDS = 180
 _VERSION_KEY = [*PLAY_KEY, "logged_at"]
 _COPY = ("feed_row", "clock", "actiontype")
 
-PLAY_VERSIONS = Table("play_versions", pick(FEED, [*_VERSION_KEY, *_COPY]))
+PLAY_VERSIONS = Table("play_versions", pick(FEED, [*_VERSION_KEY, *_COPY]), partition_by=BY_SEASON)
 UNDATED_ROWS = Table("undated_rows", FEED)
 
 _SCORED_VERSION = schema(
@@ -31,7 +42,10 @@ _SCORED_VERSION = schema(
 )
 _RUNNING = ["score_home_ff", "score_away_ff"]
 RUNNING_SCORES = Table(
-    "running_scores", schema(_SCORED_VERSION, pick(PLAYS, _RUNNING), is_update=BOOLEAN), PLAY_KEY
+    "running_scores",
+    schema(_SCORED_VERSION, pick(PLAYS, _RUNNING), is_update=BOOLEAN),
+    key=PLAY_KEY,
+    partition_by=BY_SEASON,
 )
 
 SHOTS = Table(
@@ -40,6 +54,7 @@ SHOTS = Table(
         pick(FEED, [*GAME_KEY, "feed_row", "logged_at", "location"]),
         pick(PLAYS, ["period", "seconds_remaining"]),
     ),
+    partition_by=BY_SEASON,
 )
 SHOT_REPLIES = Table(
     "shot_replies",

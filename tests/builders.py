@@ -132,7 +132,8 @@ def without_row_group() -> bytes:
 def damaged(content: bytes, row_group: int, column: int) -> bytes:
     """The Parquet file with one column chunk overwritten, and its footer intact."""
     chunk = pq.read_metadata(io.BytesIO(content)).row_group(row_group).column(column)
-    start, size = chunk.dictionary_page_offset or chunk.data_page_offset, chunk.total_compressed_size
+    start = chunk.dictionary_page_offset or chunk.data_page_offset
+    size = chunk.total_compressed_size
     return content[:start] + b"\xff" * size + content[start + size :]
 
 

@@ -18,7 +18,8 @@ EDGE_SECONDS = (None, NAN, -0.1, 0.0, 2.99, 3.0, 27.99, 28.0, 38.0, 38.1, 60.0,
 DISTANCES = (None, NAN, 0.0, 2.0, 4.0, 5.0, 6.0, 10.0, 22.5, 23.0, 26.0, 35.0, 35.1, 70.0)
 NO_NUMBERS = (None, "", " ", "NaN", "-", "n/a", "24 ft", "Infinity", "12d", "0x1p3")
 BAD_CLOCKS = (None, "", "PT0H4M9S", "PT3.1.0S", "PT02M", "PT-0.40S", "0:31", "pt00m30.00s")
-ACTIONS = (*["Made Shot", "Missed Shot"] * 5, "Rebound", "Free Throw", "Turnover", "made shot", None)
+SHOTS = ("Made Shot", "Missed Shot")
+ACTIONS = (*SHOTS * 5, "Rebound", "Free Throw", "Turnover", "made shot", None)
 SIDES = (*"hv" * 6, "H", " v", "", None)
 
 

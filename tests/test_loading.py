@@ -35,7 +35,11 @@ def feed(spark):
 def load(spark, feed):
     rows = [listed(game_id(game).lstrip("0"), SEASON_OF[game]) for game in (1, 2, 3, 4, 5)]
     listing = frame(spark, GAME_LISTING, rows * 2)
-    return lambda store, **options: load_games(store, feed, listing, LoadOptions(SEASONS, **options))
+
+    def run(store, **options) -> int:
+        return load_games(store, feed, listing, LoadOptions(SEASONS, **options))
+
+    return run
 
 
 @pytest.fixture
@@ -90,7 +94,7 @@ def test_force_replaces_games_whole_and_spares_their_neighbors(spark, load, stor
 
 
 @pytest.mark.parametrize(("stop_at", "finished"), [(0, {}), (2, {4: 4, 3: 3, 2: 2})])
-def test_a_stopped_load_shows_finished_games_only_and_resumes(spark, load, store, stop_at, finished):
+def test_a_stopped_load_hides_unfinished_games_and_resumes(spark, load, store, stop_at, finished):
     with pytest.raises(Stopped), stopping(stop_at):
         load(store, seasons_per_commit=1)
     assert plays_per_game(store) == finished
@@ -144,8 +148,9 @@ def test_running_scores_follow_the_play_numbers_within_a_period(spark):
         raw(5, period="2", scorehome="", scoreaway="4"),
         raw(6, period="OT", scorehome="7", scoreaway="7"),
     ]
+    plays = normalize_plays(frame(spark, PLAY_FEED, rows))
     assert_rows(
-        normalize_plays(frame(spark, PLAY_FEED, rows))["feed_row", "score_home_ff", "score_away_ff"],
+        plays["feed_row", "score_home_ff", "score_away_ff"],
         [(1, 1, 3), (2, 1, 3), (3, 5, 3), (4, None, None), (5, None, 4), (6, None, None)],
     )
 

@@ -22,7 +22,8 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, set
 
 
 def late_shots_of(data_dir: str) -> pd.DataFrame:
-    return run_sql(f"WITH {LATE_SHOTS} FROM late", data_dir).to_pandas()
+    shots = run_sql(f"WITH {LATE_SHOTS} FROM late", data_dir).to_pandas()
+    return shots.assign(at_home=shots.location == "h", in_fourth=shots.period == 4)
 
 
 def design(*features: pd.Series) -> np.ndarray:
@@ -64,7 +65,7 @@ def test_least_squares(spark, limit):
 
 def test_net_regression_finds_the_ridge_optimum(spark, tables):
     shots = late_shots_of(tables).dropna(subset="shot_distance")
-    x = design(shots.early, shots.location == "h", shots.period == 4, shots.lead, shots.shot_distance)
+    x = design(shots.early, shots.at_home, shots.in_fourth, shots.lead, shots.shot_distance)
     best = np.linalg.solve(x.T @ x + penalties(x, 1), x.T @ shots.net)
     terms = ["intercept", "is_window", "is_home", "is_fourth", "lead", "distance"]
     expected = [(term, value, len(shots)) for term, value in zip(terms, best, strict=True)]
@@ -86,7 +87,7 @@ def test_shooter_effects_are_the_ridge_optimum(spark, tables):
 
 def test_propensity_weights_follow_from_the_logistic_optimum(spark, tables):
     shots = late_shots_of(tables)
-    x = design(shots.location == "h", shots.period == 4, shots.lead / 10, (shots.season - 2018) / 10)
+    x = design(shots.at_home, shots.in_fourth, shots.lead / 10, (shots.season - 2018) / 10)
     best = np.zeros(x.shape[1])
     for _ in range(100):
         p = 1 / (1 + np.exp(-x @ best))
@@ -160,7 +161,8 @@ def test_shot_quality_covers_odd_shots_and_never_sees_their_results(spark, odd_d
         WITH {PLAYS}
         SELECT game_id, period, action_number, shot_distance, action_type = 'Made Shot' AS made
         FROM plays WHERE {IS_SHOT} AND season > 2021"""
-    assert_matches_sql(predicted.where("0 < p_make AND p_make < 1").drop("p_make"), statement, odd_dir)
+    uncertain = predicted.where("0 < p_make AND p_make < 1")
+    assert_matches_sql(uncertain.drop("p_make"), statement, odd_dir)
 
     def all_made_later(row: dict) -> dict:
         is_later_miss = row["season"] > 2021 and row["action_type"] == MISSED_SHOT
@@ -202,7 +204,8 @@ def test_the_same_points_are_worth_more_wins_in_the_fourth_quarter(spark, data_d
             plays.append(play(2, 0, 50 + margin, 50, **where))
     add_rows(data_dir, LANDED_PLAYS, plays)
     add_rows(data_dir, GAME_LISTING, listing)
-    gain = {row[:2]: row.mean_win_chance_gain for row in late_shot_win_value(spark, data_dir).collect()}
+    values = late_shot_win_value(spark, data_dir).collect()
+    gain = {(row.period, row.shot_bucket): row.mean_win_chance_gain for row in values}
     assert gain[4, PATIENT] < gain[1, PATIENT] < 0 < gain[1, WINDOW] < gain[4, WINDOW]
 
 
@@ -239,8 +242,8 @@ def test_two_kinds_of_shooters_make_two_clusters_with_a_gap_each(spark, data_dir
 
 def test_matchups_rest_on_the_season_before(spark):
     listing = [
-        listed(game_id(season), season, team_id=team, opponent_id=3 - team, plus_minus=margin * sign)
-        for season, margin in [(2019, 20), (2020, -30)]
+        listed(game_id(year), year, team_id=team, opponent_id=3 - team, plus_minus=margin * sign)
+        for year, margin in [(2019, 20), (2020, -30)]
         for team, sign in [(1, 1), (2, -1)]
     ]
     assert_rows(

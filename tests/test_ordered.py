@@ -57,7 +57,8 @@ def test_running_values(ordered, groups):
         for rows in groups.values()
         for i, row in enumerate(rows)
     ]
-    runs = {run.__name__: run(F.col("value")) for run in (latest, previous, upcoming, running_total)}
+    kinds = (latest, previous, upcoming, running_total)
+    runs = {kind.__name__: kind(F.col("value")) for kind in kinds}
     scanned = ordered.scan(**runs)
     assert scanned.columns == ["key", "rank", "serial", "value", *runs]
     assert_rows(scanned.select("serial", *runs), expected)

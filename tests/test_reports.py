@@ -44,9 +44,10 @@ def without(column: str) -> pa.Table:
 def test_the_report_states_coverage_parameters_and_results(spark, data_dir, output):
     overtime_only = play(1, 0, 0, 0, game_id=game_id(2), season=2012, period=5)
     add_rows(data_dir, LANDED_PLAYS, [*PLAYS, overtime_only])
+    coverage = (3, 2, 2012, 2020, 2)
     assert_rows(
         publishing.late_shot_report(spark, data_dir, output, ClockRules(window_low=25)),
-        [(PATIENT, 2, -0.5, 0.5, -1, 3, 2, 2012, 2020, 2), (WINDOW, 1, 2, 0, 2, 3, 2, 2012, 2020, 2)],
+        [(PATIENT, 2, -0.5, 0.5, -1, *coverage), (WINDOW, 1, 2, 0, 2, *coverage)],
     )
     report = text_of(output)
     for passage in ("Games: 2", "2012 to 2020 (2 distinct)", "25 to 38 seconds", "compared: 3"):
