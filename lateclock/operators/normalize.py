@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from lateclock.functions.parsing import clock_seconds, decimal_number, whole_number
+from lateclock.operators.hot_groups import HotGroups
 from lateclock.operators.ordered import OrderedGroups, latest, nulls_last
 from lateclock.schemas import DOUBLE, GAME_KEY, LONG, PLAYS, require_columns
 
@@ -15,9 +16,9 @@ _DERIVED = ("seconds_remaining", "score_home_ff", "score_away_ff")
 _SIDES = ("home", "away")
 
 
-def normalize_plays(feed: DataFrame, largest: int | None = None) -> DataFrame:
+def normalize_plays(feed: DataFrame, hot: HotGroups | None = None) -> DataFrame:
     """Give feed rows the columns of stored plays. No row is added or dropped."""
-    return with_running_scores(typed_plays(feed), "feed_row", largest)
+    return with_running_scores(typed_plays(feed), "feed_row", hot)
 
 
 def typed_plays(raw: DataFrame) -> DataFrame:
@@ -54,15 +55,15 @@ def _typed_columns(raw_fields: tuple[StructField, ...]) -> tuple[Column | str, .
 
 
 def with_running_scores(
-    plays: DataFrame, arrival: str, largest: int | None = None, game: Sequence[str] = GAME_KEY
+    plays: DataFrame, arrival: str, hot: HotGroups | None = None, game: Sequence[str] = GAME_KEY
 ) -> DataFrame:
     """Carry each side's last shown score forward, in one pass over each game.
 
     `home_carried` and `away_carried` run through the whole game. `score_home_ff` and
     `score_away_ff` start anew in each period, and are null for plays without a period.
 
-    `arrival` is unique within a game and orders plays that share a number. Giving the number of
-    rows of the `largest` game spares the search for hot games.
+    `arrival` is unique within a game and orders plays that share a number. Giving the `hot` games
+    spares the search for them.
     """
     period = F.col("period")
     order = [period, *nulls_last(F.col("action_number")), arrival]
@@ -71,7 +72,7 @@ def with_running_scores(
         score = F.when(period.isNotNull(), F.col(f"score_{side}"))
         running[f"{side}_carried"] = latest(score)
         running[f"{side}_shown_in"] = latest(F.when(score.isNotNull(), period))
-    carried = OrderedGroups(plays, game, order, largest).scan(**running)
+    carried = OrderedGroups(plays, game, order, hot).scan(**running)
     within_period = {
         f"score_{side}_ff": F.when(F.col(f"{side}_shown_in") == period, F.col(f"{side}_carried"))
         for side in _SIDES

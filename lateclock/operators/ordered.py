@@ -11,31 +11,15 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lateclock.operators.hot_groups import HotGroups, max_group_rows
 from lateclock.workspace import materialize
 
-MAX_GROUP_ROWS = "spark.lateclock.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 50_000
-
-# Bounds the list of hot keys. Any further group has under 0.01% of the rows, and stays whole.
-MAX_HOT_GROUPS = 10_000
-
-_SAMPLES_PER_FULL_GROUP = 100
 _PIECES_PER_TASK = 4
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """A group with more rows than this is hot."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def largest_group(groups: DataFrame, count: str) -> int:
-    """The greatest count in a table with one row per group."""
-    return groups.agg(F.max(count)).first()[0] or 0
-
-
 @dataclass(frozen=True)
 class Running:
     """A value accumulated along a group: its sum, or the nearest one that is not null."""
@@ -100,8 +84,8 @@ Scan = Callable[..., DataFrame]
 class OrderedGroups:
     """Rows in groups with the same `keys`, each sorted by `order`: ascending, nulls first.
 
-    Hot groups are found in a sample of the keys, unless the size of the `largest` group is known
-    and rules them out. Where rows are scanned, the order must have no ties.
+    Unless the `hot` groups are known, they are found in a sample of the keys. Where rows are
+    scanned, the order must have no ties.
     """
 
     def __init__(
@@ -109,32 +93,30 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[Column | str],
-        largest: int | None = None,
+        hot: HotGroups | None = None,
     ):
         self._keys = list(keys)
         self._order = [F.col(column) if isinstance(column, str) else column for column in order]
-        self._limit = max_group_rows(rows.sparkSession)
-        all_small = largest is not None and largest <= self._limit
-        self._hot_sizes = {} if all_small else self._sample_hot_sizes(rows)
-        is_hot = F.xxhash64(*keys).isin(*self._hot_sizes)
-        self._small, self._hot = rows.where(~is_hot), rows.where(is_hot)
+        self._hot = HotGroups.sampled(rows, keys) if hot is None else hot
+        self._hot_rows = rows.where(self._hot.has_row())
+        self._other_rows = rows.where(~self._hot.has_row())
 
     def scan(self, **outputs: Running) -> DataFrame:
         """The rows with one more column per running value."""
-        small = self._scan_whole(self._small, **outputs)
-        if not self._hot_sizes:
+        small = self._scan_whole(self._other_rows, **outputs)
+        if not self._hot:
             return small
-        return small.unionByName(self._scan_in_pieces(self._hot, **outputs).drop("_piece"))
+        return small.unionByName(self._scan_in_pieces(self._hot_rows, **outputs).drop("_piece"))
 
     def transform(self, steps: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
         """Apply `steps(rows, scan)`, which treats each group on its own and may scan repeatedly.
 
         The small groups take all steps, aggregations too, on a single shuffle.
         """
-        small = steps(self._small.repartition(*self._keys), self._scan_whole)
-        if not self._hot_sizes:
+        small = steps(self._other_rows.repartition(*self._keys), self._scan_whole)
+        if not self._hot:
             return small
-        return small.unionByName(steps(self._hot, self._scan_in_pieces).drop("_piece"))
+        return small.unionByName(steps(self._hot_rows, self._scan_in_pieces).drop("_piece"))
 
     def trailing_sums(self, span: int, **values: Column) -> DataFrame:
         """The rows with each value's sum over the row and the `span - 1` rows before it."""
@@ -143,11 +125,11 @@ class OrderedGroups:
             frame = group.orderBy(*self._order).rowsBetween(1 - span, 0)
             return {name: F.sum(value).over(frame) for name, value in values.items()}
 
-        if not self._hot_sizes:
-            return self._small.withColumns(sums(Window.partitionBy(*self._keys)))
+        if not self._hot:
+            return self._other_rows.withColumns(sums(Window.partitionBy(*self._keys)))
         # A piece can be shorter than the span, so rows are numbered and dealt into equal blocks.
         # The last rows of a block also visit the next one, whose first sums include them.
-        block_rows = max(span, self._limit)
+        block_rows = max(span, max_group_rows(self._hot_rows.sparkSession))
         home, visited = (F.floor((F.col("_place") + ahead) / block_rows) for ahead in (0, span - 1))
         return (
             self.scan(_place=running_total(F.lit(1)))
@@ -157,19 +139,6 @@ class OrderedGroups:
             .drop("_place", "_block")
         )
 
-    def _sample_hot_sizes(self, rows: DataFrame) -> dict[int, float]:
-        """The estimated number of rows of each hot group, by the hash of its keys."""
-        fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / self._limit)
-        hottest = (
-            rows.select(self._keys)
-            .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*self._keys))
-            .agg((F.count("*") / fraction).alias("size"))
-            .where(F.col("size") > self._limit)
-            .orderBy(F.desc("size"))
-        )
-        return dict(hottest.take(MAX_HOT_GROUPS))
-
     def _scan_whole(self, rows: DataFrame, **outputs: Running) -> DataFrame:
         return rows.withColumns(
             {name: run.over(self._keys, self._order) for name, run in outputs.items()}
@@ -199,8 +168,9 @@ class OrderedGroups:
 
     def _cut(self, rows: DataFrame) -> DataFrame:
         """Add `_piece`: the row's group, and the number of the sorted range that it falls into."""
-        tasks_wanted = math.ceil(sum(self._hot_sizes.values()) / self._limit)
-        tasks = min(tasks_wanted, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        spark = rows.sparkSession
+        tasks_wanted = math.ceil(sum(self._hot.sizes.values()) / max_group_rows(spark))
+        tasks = min(tasks_wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
         ranges = rows.repartitionByRange(tasks * _PIECES_PER_TASK, *self._keys, *self._order)
         piece = F.struct(F.spark_partition_id().alias("_number"), *self._keys)
         # Range bounds are sampled. Writing the pieces down fixes them for all passes that follow.

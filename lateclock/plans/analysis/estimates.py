@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.functions.shots import is_player, is_shot
+from lateclock.operators.hot_groups import HotGroups
 from lateclock.operators.joins import lookup
 from lateclock.operators.labeling import usable_shots
-from lateclock.operators.ordered import OrderedGroups, largest_group, running_total
+from lateclock.operators.ordered import OrderedGroups, running_total
 from lateclock.schemas import BINARY, GAME_KEY, LONG, schema
 from lateclock.sources.batch_log import BatchLog, Table
 from lateclock.sources.inputs import LANDED_PLAYS
@@ -102,7 +103,8 @@ def draw_games(plays: DataFrame, one_in: int, seed: int) -> DataFrame:
     games = materialize(plays.groupBy(*GAME_KEY).agg(F.count("*").alias("n_plays")), "games")
     seasons = games.groupBy("season").agg(F.count("*").alias("n_games"))
     lots = [F.xxhash64(F.lit(seed), *GAME_KEY), "game_id"]
-    by_season = OrderedGroups(games, ["season"], lots, largest_group(seasons, "n_games"))
+    hot = HotGroups.counted(seasons, ["season"], "n_games")
+    by_season = OrderedGroups(games, ["season"], lots, hot)
     quota = F.ceil(F.col("n_games") / one_in)
     return (
         lookup(by_season.scan(place=running_total(F.lit(1))), seasons, ["season"])

@@ -13,11 +13,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lateclock.operators.hot_groups import HotGroups
 from lateclock.operators.joins import rows_matching
 from lateclock.operators.normalize import normalize_plays
-from lateclock.operators.ordered import largest_group
 from lateclock.plans.files.rewriting import restore_tree
 from lateclock.schemas import GAME_KEY, PLAYS
+from lateclock.session import compilable_code
 from lateclock.sources import paths
 from lateclock.sources.file_tree import copy_tree, list_files, open_folder, probe_files
 from lateclock.sources.inputs import PLAY_FEED
@@ -102,9 +103,10 @@ def _game_status(files: DataFrame, feed: DataFrame) -> DataFrame:
 def _stage_games(feed: DataFrame, games: DataFrame, folder: str) -> None:
     """Write the games outside the tree. As in all game files, the ids are in the file itself."""
     raw = rows_matching(feed, games, GAME_KEY)
-    plays = normalize_plays(raw, largest=largest_group(games, "n_plays"))
+    plays = normalize_plays(raw, HotGroups.counted(games, GAME_KEY, "n_plays"))
     staged = plays.select(*PLAYS.names, F.concat_ws("-", *GAME_KEY).alias("game"))
-    staged.withColumnRenamed("season", "Season").write.partitionBy("game").parquet(folder)
+    with compilable_code(feed.sparkSession):
+        staged.withColumnRenamed("season", "Season").write.partitionBy("game").parquet(folder)
 
 
 def _quarantine(uri: str, files: Iterable[Row]) -> None:

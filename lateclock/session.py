@@ -10,6 +10,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 READER_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit"
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
@@ -27,6 +28,14 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
 
 
+def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
+    """For wide stages: fused with a join, parsing a play outgrows what the JVM will compile.
+
+    Such a method would be interpreted for every row. Under this limit Spark splits it instead.
+    """
+    return _unless_set(spark, METHOD_BYTES, "8000")
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     if spark.conf.get(key, None):

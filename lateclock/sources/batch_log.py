@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from lateclock.operators.joins import lookup, rows_matching
 from lateclock.schemas import LONG, STRING, empty, pick, schema
-from lateclock.session import listing_in_bulk
+from lateclock.session import compilable_code, listing_in_bulk
 from lateclock.sources import paths
 
 
@@ -136,7 +136,8 @@ class Batch:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
         writer = rows.select(table.schema.names).write.partitionBy(*table.partition_by)
-        writer.save(self._folder(table), table.file_format)
+        with compilable_code(rows.sparkSession):
+            writer.save(self._folder(table), table.file_format)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this batch has added to a table, read back from their files."""

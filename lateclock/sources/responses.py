@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from lateclock.operators.hot_groups import HotGroups
 from lateclock.operators.normalize import typed_plays, with_running_scores
-from lateclock.operators.ordered import largest_group
 from lateclock.schemas import BOOLEAN, GAME_KEY, INT, LONG, PLAYS, RESPONSES, STRING, pick, schema
 from lateclock.sources.batch_log import Table
 from lateclock.workspace import materialize
@@ -83,12 +83,16 @@ def assess_responses(responses: DataFrame) -> DataFrame:
 
 
 def response_plays(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The normalized plays of the chosen responses, given as `response_id` and `n_plays`."""
+    """The normalized plays of the chosen responses, given by their ids and `n_plays`.
+
+    One shuffle by response serves the join, spreads the parsing and serves the running scores.
+    """
     raw = (
         responses.join(chosen, "response_id", "left_semi")
+        .repartition("response_id")
         .select(*GAME_KEY, "response_id", F.posexplode(actions(F.col("body"))))
         .select(*GAME_KEY, "response_id", (F.col("pos") + 1).alias("play_no"), "col.*")
     )
-    # With the response in its key, the window reuses the join's shuffle if there is one.
-    largest, game = largest_group(chosen, "n_plays"), (*GAME_KEY, "response_id")
-    return with_running_scores(typed_plays(raw), "play_no", largest, game)
+    game = (*GAME_KEY, "response_id")
+    hot = HotGroups.counted(chosen, game, "n_plays")
+    return with_running_scores(typed_plays(raw), "play_no", hot, game)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lateclock.operators.ordered import MAX_GROUP_ROWS
+from lateclock.operators.hot_groups import MAX_GROUP_ROWS
 from tests.odd_tables import write_odd_tables
 from tests.support import settings
 

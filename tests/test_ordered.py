@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lateclock.operators.hot_groups import MAX_GROUP_ROWS
 from lateclock.operators.ordered import (
-    MAX_GROUP_ROWS,
     OrderedGroups,
     latest,
     nulls_last,

@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lateclock.catalog import JOBS
+from lateclock.operators.hot_groups import MAX_GROUP_ROWS, HotGroups
 from lateclock.operators.joins import lookup, rows_matching
+from lateclock.operators.listing import game_census
+from lateclock.operators.loading import plays_of_games
 from lateclock.schemas import GAME_KEY
-from lateclock.sources.inputs import LANDED_PLAYS
+from lateclock.sources.inputs import LANDED_PLAYS, PLAY_FEED
+from lateclock.workspace import materialize
 from tests.odd_tables import HOT_GAME
 from tests.support import final_plan, settings
 
@@ -57,6 +61,18 @@ def test_one_scan_and_so_many_shuffles(plan_of, name, shuffles):
     assert "description" not in plan
 
 
+@pytest.mark.parametrize("max_group_rows", [10_000, 300], ids=["no hot game", "hot game unwanted"])
+def test_a_load_shuffles_the_feed_once(spark, odd_dir, max_group_rows):
+    feed = PLAY_FEED.read(spark, odd_dir)
+    census = materialize(game_census(n_fed=feed), "census")
+    with settings(spark, AS_IF_LARGE | {MAX_GROUP_ROWS: max_group_rows}):
+        hot = HotGroups.counted(census, GAME_KEY, "n_fed")
+        plan = final_plan(plays_of_games(feed, census.where("n_fed <= 300"), hot))
+    assert (plan.count("Exchange"), plan.count("SortMergeJoin")) == (2, 1)
+    assert len(hot.sizes) == (max_group_rows == 300)
+    assert all(re.search(f"Filter .*{key_hash}", plan) for key_hash in hot.sizes)
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
     rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))

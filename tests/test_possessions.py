@@ -1,6 +1,6 @@
 """Possessions, shot clocks and the early-shot audit, on made-up ends of quarters."""
 
-from lateclock.operators.ordered import MAX_GROUP_ROWS
+from lateclock.operators.hot_groups import MAX_GROUP_ROWS
 from lateclock.operators.possessions import possessions
 from lateclock.plans.analysis.possessions import audit_early_shots, true_possessions
 from lateclock.settings import FREE_THROW, MADE_SHOT, MISSED_SHOT, REBOUND, TURNOVER
