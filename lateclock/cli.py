@@ -42,7 +42,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compare window shots with patient shots, and write the markdown report."""
-    settings = args.output, _rules(args), _seasons(args), not args.approximate_median
+    settings = args.output, _rules(args), _seasons(args), args.lower_median
     if args.tree:
         summary = report_on_tree(spark, args.tree, *settings)
     elif args.plays:
@@ -188,7 +188,7 @@ def _add_rules(command: ArgumentParser) -> None:
 
 def _add_report_options(command: ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="path of the markdown report")
-    command.add_argument("--approximate-median", action="store_true", help="use a sketch")
+    command.add_argument("--lower-median", action="store_true", help="don't average the middle two")
     _add_rules(command)
 
 

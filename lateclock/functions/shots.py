@@ -74,6 +74,21 @@ def has_running_score() -> Column:
     return is_known("score_home_ff") & is_known("score_away_ff")
 
 
+@cache
+def is_timed_shot() -> Column:
+    """A shot with a side, a clock and a running score."""
+    return is_shot() & has_side() & is_known("seconds_remaining") & has_running_score()
+
+
+def in_last_minute() -> Column:
+    """True if 0 to 60 whole seconds are left."""
+    return (F.col("seconds_remaining") >= 0) & (F.col("seconds_remaining") < 61)
+
+
+def clock_second() -> Column:
+    return F.floor("seconds_remaining").cast("int").alias("clock_second")
+
+
 def for_side(home: Column, away: Column) -> Column:
     """Of two values, the one that belongs to the row's side."""
     return F.when(is_home(), home).otherwise(away)
@@ -84,6 +99,12 @@ def lead(home_score: Column, away_score: Column) -> Column:
     return for_side(home_score - away_score, away_score - home_score)
 
 
+@cache
+def running_lead() -> Column:
+    """The lead at the row's running score, which includes a made shot's own points."""
+    return lead(F.col("score_home_ff"), F.col("score_away_ff")).cast("double")
+
+
 def lead_band(points: Column) -> Column:
     """`behind`, `close` or `ahead`; a game within five points is close."""
     return (

@@ -1,21 +1,23 @@
-"""From plays to labeled shots: how each period ended, and how the shooter's lead moved."""
+"""From plays to labeled shots: how each period ended, and how the shooter's lead moved.
 
-from collections.abc import Sequence
+These operators keep one row per shot. Statistics are cheaper to take from `shot_counts`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateclock.functions.numeric import is_known, nan_to_null
+from lateclock.functions.numeric import nan_to_null
 from lateclock.functions.shots import (
-    has_running_score,
-    has_side,
     in_scope,
     is_shot,
+    is_timed_shot,
     lead,
+    running_lead,
     score_state,
     shot_bucket,
 )
 from lateclock.operators.joins import lookup
+from lateclock.operators.last_plays import last_plays
 from lateclock.operators.ordered import OrderedGroups, Scan, previous
 from lateclock.schemas import ANALYSIS_COLUMNS, DOUBLE, PERIOD_KEY, STEP_KEY, require_columns
 from lateclock.settings import DEFAULT_RULES, ClockRules
@@ -27,57 +29,44 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(name) for name in doubles})
 
 
-def period_ends(plays: DataFrame, key: Sequence[str] = PERIOD_KEY) -> DataFrame:
+def period_ends(plays: DataFrame) -> DataFrame:
     """One row per period with the number and running scores of its last play.
 
     All three come from that one play, so the end scores are null if it has none.
     """
-    return (
-        plays.where(F.col("period").isNotNull())
-        .groupBy(*key)
-        .agg(F.max(score_state()).alias("last"), F.count("*").alias("n_plays"))
-        .select(
-            *key,
-            F.col("last.number").alias("last_action_number"),
-            F.col("last.home").alias("end_home"),
-            F.col("last.away").alias("end_away"),
-            "n_plays",
-        )
+    return last_plays(plays.where(F.col("period").isNotNull()), PERIOD_KEY).select(
+        *PERIOD_KEY,
+        F.col("last.number").alias("last_action_number"),
+        F.col("last.home").alias("end_home"),
+        F.col("last.away").alias("end_away"),
+        "n_plays",
     )
 
 
-def with_period_end(
-    rows: DataFrame, plays: DataFrame, key: Sequence[str] = PERIOD_KEY
-) -> DataFrame:
+def with_period_end(rows: DataFrame, plays: DataFrame) -> DataFrame:
     """Add `end_home` and `end_away`, found among the plays, to the rows that have a period.
 
     A window would save a scan, but shuffle every play and send a hot period to one task. Here
     the plays shrink to one row per period before the shuffle.
     """
-    return lookup(rows, period_ends(plays, key).select(*key, "end_home", "end_away"), key)
-
+    return lookup(rows, period_ends(plays).select(*PERIOD_KEY, "end_home", "end_away"), PERIOD_KEY)
 
-def timed_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:
-    """Shots with a side, a clock and a running score, with the shooter's `lead` at the shot.
 
-    The running score includes a made shot's own points, and so does the lead.
-    """
+def ready_for_labeling(plays: DataFrame, rules: ClockRules) -> DataFrame:
+    """The plays of the periods in scope, with a `shot_distance` that is null where unknown."""
     require_columns(plays.columns, ("game_id", *ANALYSIS_COLUMNS), "the plays")
     measured = "shot_distance" in plays.columns
-    usable = is_shot() & has_side() & is_known("seconds_remaining") & has_running_score()
-    return plays.where(in_scope(rules) & usable).withColumns(
-        {
-            "shot_distance": nan_to_null("shot_distance") if measured else F.lit(None).cast(DOUBLE),
-            "lead": lead(F.col("score_home_ff"), F.col("score_away_ff")).cast(DOUBLE),
-        }
-    )
+    distance = nan_to_null("shot_distance") if measured else F.lit(None).cast(DOUBLE)
+    return plays.where(in_scope(rules)).withColumn("shot_distance", distance)
 
 
-def in_buckets(shots: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:
-    """The shots that fall into a bucket, with their `shot_bucket`."""
-    # The bucket implies this range, but only a plain comparison is pushed into the scan.
-    late = shots.where(F.col("seconds_remaining").between(0, rules.horizon))
-    return late.withColumn("shot_bucket", shot_bucket(rules)).dropna(subset="shot_bucket")
+def timed_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:
+    """Shots with a side, a clock and a running score, with the shooter's `lead` at the shot.
+
+    Each has an `fga_count` of 1, so that whatever takes counts of shots takes single shots too.
+    """
+    shots = ready_for_labeling(plays, rules).where(is_timed_shot())
+    return shots.withColumns({"lead": running_lead(), "fga_count": F.lit(1)})
 
 
 def with_net(shots: DataFrame) -> DataFrame:
@@ -94,22 +83,11 @@ def usable_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFra
     return with_net(with_period_end(timed_shots(plays, rules), plays))
 
 
-def late_shots(
-    plays: DataFrame, rules: ClockRules = DEFAULT_RULES, period_key: Sequence[str] = PERIOD_KEY
-) -> DataFrame:
-    """The usable shots of the two buckets: the table that the whole study rests on."""
-    shots = in_buckets(timed_shots(plays, rules), rules)
-    return with_net(with_period_end(shots, plays, period_key))
-
-
-def last_minute_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:
-    """The usable shots whose `clock_second`, the whole seconds left, is 0 to 60."""
-    seconds = F.col("seconds_remaining")
-    return (
-        usable_shots(plays, rules)
-        .where((seconds >= 0) & (seconds < 61))
-        .withColumn("clock_second", F.floor(seconds).cast("int"))
-    )
+def late_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:
+    """The usable shots of the two buckets, with their `shot_bucket`."""
+    # The bucket implies this range, but only a plain comparison is pushed into the scan.
+    late = usable_shots(plays, rules).where(F.col("seconds_remaining").between(0, rules.horizon))
+    return late.withColumn("shot_bucket", shot_bucket(rules)).dropna(subset="shot_bucket")
 
 
 def late_shots_with_prior_lead(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:

@@ -25,14 +25,15 @@ class LinearModel:
 
 
 def fit_ridge(
-    rows: DataFrame, features: Mapping[str, Column], target: Column, penalty: float
+    rows: DataFrame, features: Mapping[str, Column], target: Column, times: Column, penalty: float
 ) -> LinearModel:
     """Minimize the squared errors plus `penalty` times the squared coefficients, exactly.
 
-    One aggregation gives the normal equations, whose size depends only on the features.
+    Each row counts so many `times`. One aggregation gives the normal equations, whose size
+    depends only on the features.
     """
     terms = [F.lit(1.0), *(feature.cast("double") for feature in features.values())]
-    products = [F.array(*(F.sum(a * b) for b in [*terms, target])) for a in terms]
+    products = [F.array(*(F.sum(times * a * b) for b in [*terms, target])) for a in terms]
     sums = np.array(rows.agg(*products).first(), dtype=float)
     if np.isnan(sums[0, 0]):
         return LinearModel(features, 0.0, dict.fromkeys(features, 0.0), 0)

@@ -1,4 +1,7 @@
-"""Statistics of the net change, per bucket or per any other grouping."""
+"""Statistics of the net change, per bucket or per any other grouping.
+
+Everything here takes rows that each stand for `fga_count` shots.
+"""
 
 from collections.abc import Sequence
 
@@ -21,6 +24,22 @@ SUMMARY = schema(
 )
 
 
+def shots_where(condition: Column) -> Column:
+    """The aggregate that counts the shots that meet a condition."""
+    return F.sum(F.when(condition, F.col("fga_count")).otherwise(0))
+
+
+def total_of(value: Column, where: Column | None = None) -> Column:
+    """The aggregate that sums a value over all shots or some; null if there is none."""
+    weighted = value * F.col("fga_count")
+    return F.sum(weighted if where is None else F.when(where, weighted))
+
+
+def mean_of(value: Column, where: Column | None = None) -> Column:
+    """The aggregate that averages a value over all shots or some; null if there is none."""
+    return total_of(value, where) / total_of(F.lit(1), where)
+
+
 def tally(shots: DataFrame, by: Sequence[str | Column] = BUCKET) -> DataFrame:
     """Count the shots of each group per `net`.
 
@@ -28,11 +47,18 @@ def tally(shots: DataFrame, by: Sequence[str | Column] = BUCKET) -> DataFrame:
     billion shots as for a thousand. Tallies add up and lose nothing that a summary needs, which
     gives exact medians without ever bringing a group's shots together.
     """
-    return shots.groupBy(*by, "net").agg(F.count("*").alias("fga_count"))
+    return shots.groupBy(*by, "net").agg(F.sum("fga_count").alias("fga_count"))
+
+
+def also_under(counts: DataFrame, column: str, total: str | None) -> DataFrame:
+    """Count each row of a tally a second time, under a value that stands for all values."""
+    return counts.withColumn(column, F.explode(F.array(column, F.lit(total))))
 
 
-def summarize_tally(counts: DataFrame, by: Sequence[str] = BUCKET) -> DataFrame:
-    """Count, mean, population deviation and exact median per group of one or more tallies."""
+def summarize_tally(
+    counts: DataFrame, by: Sequence[str] = BUCKET, lower_median: bool = False
+) -> DataFrame:
+    """Like `summarize`, for one or more tallies."""
     net, count = F.col("net"), F.col("fga_count")
     group = Window.partitionBy(*by)
     ascending = group.orderBy("net").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -46,37 +72,35 @@ def summarize_tally(counts: DataFrame, by: Sequence[str] = BUCKET) -> DataFrame:
     past_half = 2 * F.col("reached") - F.col("total")
     lower_middle = F.min(F.when(past_half >= 0, net))
     upper_middle = F.min(F.when(past_half > 0, net))
-    variance = F.sum(count * (net - F.col("mean")) ** 2) / F.sum(count)
+    median = lower_middle if lower_median else (lower_middle + upper_middle) / 2
+    # Equal nets have no spread at all, even where their mean is rounded.
+    deviation = F.when(F.min(net) < F.max(net), F.sqrt(mean_of((net - F.col("mean")) ** 2)))
     return ranked.groupBy(*by).agg(
         F.sum(count).alias("fga_count"),
         F.max("mean").alias("mean_net_margin_delta"),
-        F.sqrt(variance).alias("std_net_margin_delta"),
-        ((lower_middle + upper_middle) / 2).alias("median_net_margin_delta"),
+        deviation.otherwise(0.0).alias("std_net_margin_delta"),
+        median.alias("median_net_margin_delta"),
     )
 
 
-def summarize(shots: DataFrame, by: Sequence[str] = BUCKET) -> DataFrame:
-    """Summarize `net` per group, with the exact median: the middle two values averaged."""
-    return summarize_tally(tally(shots, by), by)
+def summarize(
+    shots: DataFrame, by: Sequence[str] = BUCKET, lower_median: bool = False
+) -> DataFrame:
+    """Count, mean, population deviation and exact median of `net` per group.
 
-
-def summarize_approximately(shots: DataFrame, by: Sequence[str] = BUCKET) -> DataFrame:
-    """Summarize `net` in one aggregation. The median is a net within 0.01% of the middle rank."""
-    return shots.groupBy(*by).agg(
-        F.count("*").alias("fga_count"),
-        F.avg("net").alias("mean_net_margin_delta"),
-        F.stddev_pop("net").alias("std_net_margin_delta"),
-        F.percentile_approx("net", 0.5).alias("median_net_margin_delta"),
-    )
+    The middle two nets are averaged. With `lower_median` the lesser is taken: a net that occurred,
+    and the one that `percentile_approx` estimates.
+    """
+    return summarize_tally(tally(shots, by), by, lower_median)
 
 
 def side_by_side(outcome: str = "net") -> list[Column]:
     """Aggregates that set a group's two buckets beside each other, with the `gap` in means."""
-    window_mean = F.avg(F.when(in_window(), F.col(outcome)))
-    patient_mean = F.avg(F.when(~in_window(), F.col(outcome)))
+    window_mean = mean_of(F.col(outcome), in_window())
+    patient_mean = mean_of(F.col(outcome), ~in_window())
     return [
-        F.count_if(in_window()).alias("n_window"),
-        F.count_if(~in_window()).alias("n_patient"),
+        shots_where(in_window()).alias("n_window"),
+        shots_where(~in_window()).alias("n_patient"),
         window_mean.alias("mean_net_window"),
         patient_mean.alias("mean_net_patient"),
         (window_mean - patient_mean).alias("gap"),

@@ -4,11 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lateclock.functions.numeric import clamp, nan_to_null
-from lateclock.functions.shots import bucket_within, in_scope, in_window, is_made, is_shot
+from lateclock.functions.shots import (
+    bucket_within,
+    clock_second,
+    in_last_minute,
+    in_regulation,
+    in_scope,
+    in_window,
+    is_made,
+    is_shot,
+)
 from lateclock.operators.joins import lookup
-from lateclock.operators.labeling import last_minute_shots, usable_shots
-from lateclock.operators.summary import summarize_tally, tally
-from lateclock.settings import DEFAULT_RULES, QUARTER_SECONDS, QUARTERS, ClockRules
+from lateclock.operators.shot_counts import shot_counts
+from lateclock.operators.summary import mean_of, summarize_tally, tally, total_of
+from lateclock.settings import DEFAULT_RULES, QUARTER_SECONDS, ClockRules
 from lateclock.sources.inputs import CLOCK_SETTINGS, LANDED_PLAYS
 
 SMOOTHING_SECONDS = 2
@@ -20,16 +29,17 @@ WINDOW_WIDTHS = (4, 15)
 MIN_SHOTS_PER_BUCKET = 10
 
 
-def _coarse_tally(shots: DataFrame, min_late: int, *also_by: Column) -> DataFrame:
+def _coarse_tally(plays: DataFrame, rules: ClockRules, within: Column) -> DataFrame:
     """Count shots in cells that no rules with whole-second limits can tell apart.
 
-    Times between two whole seconds become the half second, and distances are kept only where a
-    heave rule can look at them. Rules are then tried on these cells and not on the shots.
+    Times between two whole seconds become the half second, and distances are kept only below the
+    given `min_late`. Rules are then tried on these cells and not on the shots.
     """
     seconds = F.col("seconds_remaining")
     slot = ((F.floor(seconds) + F.ceil(seconds)) / 2).alias("seconds_remaining")
-    distance = F.when(seconds < min_late, F.col("shot_distance")).alias("shot_distance")
-    return tally(shots, [slot, distance, *also_by])
+    distance = F.when(seconds < rules.min_late, F.col("shot_distance")).alias("shot_distance")
+    counts = shot_counts(plays, rules, within, [slot, distance])
+    return tally(counts, [seconds, "shot_distance", in_regulation().alias("in_regulation")])
 
 
 def settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +49,9 @@ def settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     highest = F.greatest("window_low", "window_high", "min_late")
     low, high, min_late = settings.agg(F.min(lowest), F.max(highest), F.max("min_late")).first()
 
-    shots = usable_shots(LANDED_PLAYS.read(spark, data_dir), ClockRules(regulation_only=False))
-    shots = shots.where(F.col("seconds_remaining").between(low, high))
-    cells = _coarse_tally(shots, min_late, (F.col("period") > QUARTERS).alias("overtime"))
+    widest = ClockRules(min_late=max(min_late or 0, 0), regulation_only=False)
+    within = F.col("seconds_remaining").between(low, high)
+    cells = _coarse_tally(LANDED_PLAYS.read(spark, data_dir), widest, within)
 
     # A range join by binning: each setting is listed under the whole seconds that it covers.
     def second_of(time: Column) -> Column:
@@ -55,7 +65,7 @@ def settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = cells.withColumn("second", second_of(F.col("seconds_remaining")))
     counts = (
         lookup(cells, covering, ["second"])
-        .where(~(F.col("overtime") & F.col("rules.regulation_only")))
+        .where(F.col("in_regulation") | ~F.col("rules.regulation_only"))
         .withColumn("shot_bucket", bucket_within(F.col("rules")))
         .dropna(subset="shot_bucket")
     )
@@ -66,14 +76,14 @@ def best_window_search(
     spark: SparkSession, data_dir: str, rules: ClockRules = DEFAULT_RULES, top: int = 20
 ) -> DataFrame:
     """Rank all plausible windows by their advantage over patient shots, and return the best."""
-    shots = usable_shots(LANDED_PLAYS.read(spark, data_dir), rules)
     reach = max(WINDOW_LOWS[1] + WINDOW_WIDTHS[1], rules.min_late)
-    cells = _coarse_tally(shots.where(F.col("seconds_remaining").between(0, reach)), rules.min_late)
+    within = F.col("seconds_remaining").between(0, reach)
+    cells = _coarse_tally(LANDED_PLAYS.read(spark, data_dir), rules, within)
 
     # Only the side of the heave limit matters now, which leaves at most 242 slots.
     far = F.when(F.col("shot_distance") > rules.heave_ft, float("inf")).alias("shot_distance")
     slots = cells.groupBy("seconds_remaining", far).agg(
-        F.sum("fga_count").alias("shots"), F.sum(F.col("fga_count") * F.col("net")).alias("points")
+        F.sum("fga_count").alias("shots"), total_of(F.col("net")).alias("points")
     )
     low = F.col("window_low")
     candidate = F.struct(
@@ -88,6 +98,7 @@ def best_window_search(
 
     n_window, n_patient = total("shots", in_window()), total("shots", ~in_window())
     gap = total("points", in_window()) / n_window - total("points", ~in_window()) / n_patient
+    # There are 312 candidates, so one task can rank them.
     ranking = [F.round("gap", 9).desc(), low, F.col("window_high")]
     return (
         slots.withColumn("window_low", F.explode(F.sequence(*map(F.lit, WINDOW_LOWS))))
@@ -105,15 +116,17 @@ def best_window_search(
 
 def net_by_clock_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the net change second by second through the last minute, raw and smoothed."""
+    plays, by = LANDED_PLAYS.read(spark, data_dir), [clock_second(), "action_type"]
+    # The smoothing runs over one row per second: 61 at most.
     nearby = Window.orderBy("clock_second").rangeBetween(-SMOOTHING_SECONDS, SMOOTHING_SECONDS)
     return (
-        last_minute_shots(LANDED_PLAYS.read(spark, data_dir))
+        shot_counts(plays, DEFAULT_RULES, in_last_minute(), by)
         .groupBy("clock_second")
         .agg(
-            F.count("*").alias("fga_count"),
-            F.avg(is_made().cast("int")).alias("make_rate"),
-            F.avg("net").alias("mean_net"),
-            F.sum("net").alias("points"),
+            F.sum("fga_count").alias("fga_count"),
+            mean_of(is_made().cast("int")).alias("make_rate"),
+            mean_of(F.col("net")).alias("mean_net"),
+            total_of(F.col("net")).alias("points"),
         )
         .withColumn("smoothed_net", F.sum("points").over(nearby) / F.sum("fga_count").over(nearby))
         .drop("points")

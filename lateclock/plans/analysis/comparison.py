@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lateclock.functions.shots import in_regulation
 from lateclock.operators.labeling import late_shots, late_shots_with_prior_lead, usable_shots
-from lateclock.operators.summary import summarize_tally, tally
+from lateclock.operators.shot_counts import late_shot_counts
+from lateclock.operators.summary import also_under, summarize_tally, tally
 from lateclock.settings import DEFAULT_RULES, ClockRules
 from lateclock.sources.inputs import LANDED_PLAYS
 
@@ -52,28 +53,24 @@ def label_late_shots(
     ).withColumnsRenamed(_MARGIN_NAMES)
 
 
-def _also_under(counts: DataFrame, column: str, total: str | None) -> DataFrame:
-    """Count each row of a tally a second time, under a value that stands for all values."""
-    return counts.withColumn(column, F.explode(F.array(column, F.lit(total))))
-
-
 def bucket_summary_exact(
     spark: SparkSession, data_dir: str, rules: ClockRules = DEFAULT_RULES
 ) -> DataFrame:
     """Summarize the net change per bucket and over both (`all`), with exact medians."""
-    counts = tally(late_shots(LANDED_PLAYS.read(spark, data_dir), rules))
-    return summarize_tally(_also_under(counts, "shot_bucket", "all"))
+    counts = tally(late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules))
+    return summarize_tally(also_under(counts, "shot_bucket", "all"))
 
 
 def bucket_summary_with_overtime(
     spark: SparkSession, data_dir: str, rules: ClockRules = DEFAULT_RULES
 ) -> DataFrame:
     """Summarize the buckets for regulation, for overtime, and for `all` periods."""
-    shots = late_shots(LANDED_PLAYS.read(spark, data_dir), replace(rules, regulation_only=False))
+    plays = LANDED_PLAYS.read(spark, data_dir)
+    shots = late_shot_counts(plays, replace(rules, regulation_only=False))
     scope = F.when(in_regulation(), "regulation").otherwise("overtime")
     by = ["period_scope", "shot_bucket"]
     counts = tally(shots.withColumn("period_scope", scope), by)
-    return summarize_tally(_also_under(counts, "period_scope", "all"), by)
+    return summarize_tally(also_under(counts, "period_scope", "all"), by)
 
 
 def season_period_cube(
@@ -81,8 +78,8 @@ def season_period_cube(
 ) -> DataFrame:
     """Break the summary down by season and quarter. A null stands for all of them."""
     by = ["shot_bucket", "season", "period"]
-    counts = tally(late_shots(LANDED_PLAYS.read(spark, data_dir), rules), by)
-    return summarize_tally(_also_under(_also_under(counts, "season", None), "period", None), by)
+    counts = tally(late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules, ["season"]), by)
+    return summarize_tally(also_under(also_under(counts, "season", None), "period", None), by)
 
 
 def net_distribution(
@@ -91,7 +88,7 @@ def net_distribution(
     """Show how often each net occurs in each bucket, and how often that net or less."""
     bucket = Window.partitionBy("shot_bucket")
     total = F.sum("fga_count").over(bucket)
-    return tally(late_shots(LANDED_PLAYS.read(spark, data_dir), rules)).withColumns(
+    return tally(late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules)).withColumns(
         {
             "share": F.col("fga_count") / total,
             "cumulative_share": F.sum("fga_count").over(bucket.orderBy("net")) / total,

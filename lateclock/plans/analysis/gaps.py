@@ -4,9 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lateclock.functions.shots import in_window, lead_band
-from lateclock.operators.labeling import late_shots
 from lateclock.operators.ordered import OrderedGroups, previous, upcoming
-from lateclock.operators.summary import side_by_side
+from lateclock.operators.shot_counts import late_shot_counts
+from lateclock.operators.summary import (
+    also_under,
+    shots_where,
+    side_by_side,
+    summarize_tally,
+    tally,
+    total_of,
+)
 from lateclock.settings import DEFAULT_RULES, ClockRules
 from lateclock.sources.inputs import LANDED_PLAYS
 from lateclock.workspace import materialize
@@ -16,15 +23,14 @@ def bucket_gap_test(
     spark: SparkSession, data_dir: str, rules: ClockRules = DEFAULT_RULES
 ) -> DataFrame:
     """Weigh the gap against its noise with Welch's t, per season and (null season) overall."""
-
-    def variance_of_mean(bucket: Column) -> Column:
-        return F.try_divide(F.var_samp(F.when(bucket, F.col("net"))), F.count_if(bucket))
-
-    std_error = F.sqrt(variance_of_mean(in_window()) + variance_of_mean(~in_window()))
+    by = ["season", "shot_bucket"]
+    counts = tally(late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules, ["season"]), by)
+    variance_of_mean = F.try_divide(F.col("std_net_margin_delta") ** 2, F.col("fga_count") - 1)
+    std_error = F.sqrt(F.sum(variance_of_mean))
     return (
-        late_shots(LANDED_PLAYS.read(spark, data_dir), rules)
-        .rollup("season")
-        .agg(*side_by_side(), std_error.alias("std_error"))
+        summarize_tally(also_under(counts, "season", None), by)
+        .groupBy("season")
+        .agg(*side_by_side("mean_net_margin_delta"), std_error.alias("std_error"))
         .where(F.least("n_window", "n_patient") >= 2)
         .select("season", "n_window", "n_patient", "gap", "std_error")
         .withColumn("t_value", F.try_divide("gap", "std_error"))
@@ -39,7 +45,7 @@ def game_script_adjusted_gap(
     strata = Window.partitionBy()
     adjusted = F.sum(F.col("gap") * weight).over(strata) / F.sum(weight).over(strata)
     return (
-        late_shots(LANDED_PLAYS.read(spark, data_dir), rules)
+        late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules)
         .groupBy("period", lead_band(F.col("lead")).alias("lead_band"))
         .agg(*side_by_side())
         .where(F.col("gap").isNotNull())
@@ -58,17 +64,17 @@ def matched_shot_gap(
     """
     situation = ["period", "location", "lead"]
     distance, net = F.col("shot_distance"), F.col("net")
-    n_patient = F.count_if(~in_window())
+    n_patient = shots_where(~in_window())
     patient = F.struct(
-        distance, n_patient.alias("shots"), F.sum(F.when(~in_window(), net)).alias("points")
+        distance, n_patient.alias("shots"), total_of(net, ~in_window()).alias("points")
     )
     cells = materialize(
-        late_shots(LANDED_PLAYS.read(spark, data_dir), rules)
+        late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules, [distance])
         .where(distance.isNotNull())
         .groupBy(*situation, distance)
         .agg(
-            F.count_if(in_window()).alias("n_window"),
-            F.sum(F.when(in_window(), net)).alias("window_points"),
+            shots_where(in_window()).alias("n_window"),
+            total_of(net, in_window()).alias("window_points"),
             F.when(n_patient > 0, patient).alias("patient"),
         ),
         "distance-cells",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lateclock.functions.numeric import is_known
 from lateclock.functions.shots import has_running_score, in_regulation, score_state
 from lateclock.operators.labeling import period_ends, with_period_end, without_nan
+from lateclock.operators.last_plays import last_play_candidates
 from lateclock.schemas import PERIOD_KEY
 from lateclock.settings import AWAY, DEFAULT_RULES, HOME, QUARTERS, ClockRules
 from lateclock.sources.inputs import LANDED_PLAYS
@@ -72,19 +73,18 @@ def period_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     period = F.col("period")
 
     def line(location: str, side: str) -> Column:
-        score = F.col("last")[side]
-        totals = [F.lit(0), *(F.max(F.when(period == q, score)) for q in range(1, QUARTERS + 1))]
-        final = F.max_by(score, F.when(period > QUARTERS, period))
+        def end_of(periods: Column) -> Column:
+            return F.max(F.when(periods, F.struct(period, "last")))["last"][side]
+
+        totals = [F.lit(0), *(end_of(period == q) for q in range(1, QUARTERS + 1))]
         return F.struct(
             F.lit(location).alias("location"),
             *((totals[q] - totals[q - 1]).alias(f"q{q}") for q in range(1, QUARTERS + 1)),
-            (final - totals[QUARTERS]).alias("overtime"),
+            (end_of(period > QUARTERS) - totals[QUARTERS]).alias("overtime"),
         )
 
     return (
-        LANDED_PLAYS.read(spark, data_dir)
-        .groupBy(*PERIOD_KEY)
-        .agg(F.max(score_state()).alias("last"))
+        last_play_candidates(LANDED_PLAYS.read(spark, data_dir), PERIOD_KEY)
         .groupBy("game_id")
         .agg(F.array(line(HOME, "home"), line(AWAY, "away")).alias("lines"))
         .select("game_id", F.inline("lines"))

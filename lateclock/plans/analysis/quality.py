@@ -12,8 +12,8 @@ from lateclock.functions.shots import (
     score_state,
     shot_bucket,
 )
-from lateclock.operators.joins import lookup
-from lateclock.operators.labeling import period_ends, without_nan
+from lateclock.operators.labeling import without_nan
+from lateclock.operators.last_plays import last_play_candidates, with_end_among_cells
 from lateclock.operators.listing import with_canonical_ids
 from lateclock.operators.ordered import OrderedGroups, Scan, previous
 from lateclock.schemas import PERIOD_KEY, STEP_KEY
@@ -40,19 +40,15 @@ def shot_filter_funnel(
         F.when((seconds >= 0) & (seconds < rules.min_late), "heave").otherwise("outside_clock"),
     )
 
-    # Only the rule on end scores needs other rows, so plays are counted before that join.
-    plays = LANDED_PLAYS.read(spark, data_dir)
-    counts = plays.groupBy(
-        "season",
-        F.coalesce(unmet, by_clock).alias("outcome"),
-        *(F.when(unmet.isNull(), F.col(name)).alias(name) for name in PERIOD_KEY),
-    ).count()
-    unended = period_ends(plays).where(F.col("end_home").isNull() | F.col("end_away").isNull())
-    unended = unended.select(*PERIOD_KEY, F.lit("no_end_score").alias("overruled"))
+    # Only the rule on end scores needs other rows, so plays are counted before it is applied.
+    judged = LANDED_PLAYS.read(spark, data_dir).withColumn("outcome", F.coalesce(unmet, by_clock))
+    cells = with_end_among_cells(last_play_candidates(judged, [*PERIOD_KEY, "season", "outcome"]))
+    unended = F.col("end_home").isNull() | F.col("end_away").isNull()
+    outcome = F.col("outcome")
+    overruled = F.when(unended & ~outcome.isin(*requirements), "no_end_score").otherwise(outcome)
     return (
-        lookup(counts, unended, PERIOD_KEY, "left")
-        .groupBy("season", F.coalesce("overruled", "outcome").alias("outcome"))
-        .agg(F.sum("count").alias("n_plays"))
+        cells.groupBy("season", overruled.alias("outcome"))
+        .agg(F.sum("n_plays").alias("n_plays"))
         .withColumn("share", F.col("n_plays") / F.sum("n_plays").over(Window.partitionBy("season")))
     )
 
@@ -122,9 +118,9 @@ def doubtful_period_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold each stored game's last score against the listing, to find games worth reloading."""
-    last = F.max(F.struct("period", score_state().alias("score")))["score"]
+    last = F.max(F.struct("period", "last"))["last"]
     finals = (
-        LANDED_PLAYS.read(spark, data_dir)
+        last_play_candidates(LANDED_PLAYS.read(spark, data_dir), PERIOD_KEY)
         .groupBy("game_id")
         .agg(last["home"].alias("final_home"), last["away"].alias("final_away"))
     )

@@ -9,7 +9,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lateclock.operators.labeling import late_shots
+from lateclock.operators.shot_counts import late_shot_counts
 from lateclock.operators.summary import TALLY, summarize_tally, tally
 from lateclock.schemas import LONG, PERIOD_KEY, schema
 from lateclock.settings import DEFAULT_RULES, ClockRules
@@ -25,7 +25,7 @@ def load_seasons(state: BatchLog, plays: DataFrame, rules: ClockRules = DEFAULT_
 
     Each season is labeled on its own, so it makes no difference which seasons come together.
     """
-    shots = late_shots(plays, rules, period_key=("season", *PERIOD_KEY))
+    shots = late_shot_counts(plays, rules, period_key=("season", *PERIOD_KEY))
     # A row without a bucket marks a season as loaded, even if it has no late shot at all.
     loaded = plays.select("season").distinct()
     shares = tally(shots, ["season", "shot_bucket"]).unionByName(loaded, allowMissingColumns=True)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from lateclock.functions.numeric import clamp
 from lateclock.functions.shots import for_side, in_window, is_made, is_player
-from lateclock.operators.labeling import late_shots
 from lateclock.operators.listing import game_dates, home_margins
 from lateclock.operators.ordered import OrderedGroups
-from lateclock.operators.summary import side_by_side
+from lateclock.operators.shot_counts import late_shot_counts
+from lateclock.operators.summary import mean_of, shots_where, side_by_side, total_of
 from lateclock.settings import DEFAULT_RULES, ClockRules
 from lateclock.sources.inputs import GAME_LISTING, LANDED_PLAYS, PLAYERS, TEAMS
 from lateclock.workspace import materialize
@@ -22,7 +22,7 @@ def team_window_usage(
     """Show per season how often each team shoots in the window, and its mean net either way."""
     share = F.col("n_window") / (F.col("n_window") + F.col("n_patient"))
     return (
-        late_shots(LANDED_PLAYS.read(spark, data_dir), rules)
+        late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules, ["season", "team_id"])
         .groupBy("season", "team_id")
         .agg(*side_by_side())
         .join(TEAMS.read(spark, data_dir), "team_id", "left")
@@ -47,12 +47,13 @@ def top_late_shooters(
         F.desc("fga_count"), F.desc("made_count"), "person_id"
     )
     figures = {
-        "fga_count": F.count("*"),
-        "made_count": F.count_if(is_made()),
-        "mean_net": F.avg("net"),
+        "fga_count": F.sum("fga_count"),
+        "made_count": shots_where(is_made()),
+        "mean_net": mean_of(F.col("net")),
     }
+    traits = ["season", "person_id", "action_type"]
     return (
-        late_shots(LANDED_PLAYS.read(spark, data_dir), rules)
+        late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules, traits)
         .where(is_player())
         .groupBy("season", "shot_bucket", "person_id")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -68,10 +69,10 @@ def team_rolling_window_use(
 ) -> DataFrame:
     """Follow the window's share of each team's late shots over its most recent games."""
     games = materialize(
-        late_shots(LANDED_PLAYS.read(spark, data_dir), rules)
+        late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules, ["team_id"])
         .where(F.col("team_id").isNotNull())
         .groupBy("team_id", "game_id")
-        .agg(F.count("*").alias("n_late"), F.count_if(in_window()).alias("n_window"))
+        .agg(F.sum("fga_count").alias("n_late"), shots_where(in_window()).alias("n_window"))
         .join(game_dates(GAME_LISTING.read(spark, data_dir)), "game_id"),
         "team-games",
     )
@@ -88,10 +89,10 @@ def win_rate_by_window_use(
     """Relate the home side's surplus of window shots in a game to how often it wins."""
     plays = LANDED_PLAYS.read(spark, data_dir)
     surplus = (
-        late_shots(plays, rules)
+        late_shot_counts(plays, rules)
         .where(in_window())
         .groupBy("game_id")
-        .agg(F.sum(for_side(F.lit(1), F.lit(-1))).alias("surplus"))
+        .agg(total_of(for_side(F.lit(1), F.lit(-1))).alias("surplus"))
     )
     edge = clamp(F.zeroifnull("surplus"), -MAX_WINDOW_EDGE, MAX_WINDOW_EDGE)
     home_won = F.col("home_margin") > 0

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from lateclock.functions.numeric import logistic
 from lateclock.functions.shots import in_window, is_home
-from lateclock.operators.labeling import late_shots
 from lateclock.operators.least_squares import effect, fit_effects
 from lateclock.operators.regression import fit_logistic, fit_ridge
+from lateclock.operators.shot_counts import late_shot_counts
+from lateclock.operators.summary import mean_of, shots_where, total_of
 from lateclock.settings import DEFAULT_RULES, QUARTERS, ClockRules
 from lateclock.sources.inputs import LANDED_PLAYS
 from lateclock.workspace import materialize
@@ -20,7 +21,8 @@ def net_regression(
     spark: SparkSession, data_dir: str, rules: ClockRules = DEFAULT_RULES, penalty: float = 1.0
 ) -> DataFrame:
     """Regress net on the window, the side, the fourth quarter, the lead and the distance."""
-    shots = late_shots(LANDED_PLAYS.read(spark, data_dir), rules).dropna(subset="shot_distance")
+    shots = late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules, ["shot_distance"])
+    shots = shots.dropna(subset="shot_distance")
     features = {
         "is_window": in_window(),
         "is_home": is_home(),
@@ -28,7 +30,7 @@ def net_regression(
         "lead": F.col("lead"),
         "distance": F.col("shot_distance"),
     }
-    model = fit_ridge(shots, features, F.col("net"), penalty)
+    model = fit_ridge(shots, features, F.col("net"), F.col("fga_count"), penalty)
     terms = {"intercept": model.intercept, **model.coefficients}
     return (
         spark.createDataFrame(pa.table({"term": list(terms), "coefficient": list(terms.values())}))
@@ -48,10 +50,10 @@ def shooter_adjusted_gap(
         effect("team", F.col("team_id"), penalty=penalty),
     )
     cells = (
-        late_shots(LANDED_PLAYS.read(spark, data_dir), rules)
+        late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules, ["person_id", "team_id"])
         .dropna(subset=["person_id", "team_id"])
         .groupBy("person_id", "team_id", "shot_bucket")
-        .agg(F.count("*").alias("n_shots"), F.avg("net").alias("mean"))
+        .agg(F.sum("fga_count").alias("n_shots"), mean_of(F.col("net")).alias("mean"))
     )
     cells = materialize(cells, "shooter-cells").withColumn("effects", F.array_compact(effects))
     name = F.split("unknown", ":")
@@ -65,12 +67,12 @@ def propensity_weighted_gap(
 ) -> DataFrame:
     """Learn when teams choose the window, and weigh both buckets to the same mix of situations."""
     cells = materialize(
-        late_shots(LANDED_PLAYS.read(spark, data_dir), rules)
+        late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules, ["season"])
         .groupBy("shot_bucket", "location", "period", "lead", "season")
         .agg(
-            F.count_if(in_window()).alias("successes"),
-            F.count_if(~in_window()).alias("failures"),
-            F.sum("net").alias("points"),
+            shots_where(in_window()).alias("successes"),
+            shots_where(~in_window()).alias("failures"),
+            total_of(F.col("net")).alias("points"),
         ),
         "situations",
     )

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.functions.shots import in_window
-from lateclock.operators.labeling import late_shots
+from lateclock.operators.shot_counts import late_shot_counts
+from lateclock.operators.summary import total_of
 from lateclock.schemas import DOUBLE, LONG, empty, schema
 from lateclock.settings import DEFAULT_RULES, ClockRules
 from lateclock.sources.inputs import LANDED_PLAYS
@@ -31,7 +32,7 @@ def _gap(times: Column | int = 1) -> Column:
 def game_kinds(shots: DataFrame) -> DataFrame:
     """Count the games, as `n_games`, that agree in the shots and summed net of both buckets."""
     parts = [
-        F.sum(F.when(bucket, value).otherwise(0.0))
+        F.zeroifnull(total_of(value, bucket))
         for bucket in (in_window(), ~in_window())
         for value in (F.lit(1.0), F.col("net"))
     ]
@@ -76,7 +77,7 @@ def bootstrap_gap_interval(
     seed: int = 0,
 ) -> DataFrame:
     """Put a 95 percent interval on the gap by resampling whole games."""
-    shots = late_shots(LANDED_PLAYS.read(spark, data_dir), rules)
+    shots = late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules)
     kinds = materialize(game_kinds(shots), "game-kinds")
     n_games, gap = kinds.agg(F.sum("n_games"), _gap(times=F.col("n_games"))).first()
     if gap is None:

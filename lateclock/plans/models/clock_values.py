@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lateclock.functions.shots import score_state
-from lateclock.operators.labeling import last_minute_shots
+from lateclock.functions.shots import clock_second, in_last_minute, score_state
+from lateclock.operators.labeling import timed_shots, with_net, with_period_end
 from lateclock.schemas import PERIOD_KEY
 from lateclock.sources.inputs import LANDED_PLAYS
 
@@ -16,17 +16,19 @@ def shot_transitions(plays: DataFrame) -> DataFrame:
     over the steps; `balance` counts steps to its own shot minus steps to the opponent's.
     """
     kept = (
-        last_minute_shots(plays)
-        .groupBy(*PERIOD_KEY, "clock_second")
-        .agg(F.max(F.struct(score_state(), "location", "lead", "end_lead")).alias("shot"))
-        .select(*PERIOD_KEY, "clock_second", "shot.location", "shot.lead", "shot.end_lead")
+        timed_shots(plays)
+        .where(in_last_minute())
+        .groupBy(*PERIOD_KEY, clock_second())
+        .agg(F.max(F.struct(score_state(), "location", "lead")).alias("shot"))
+        .select(*PERIOD_KEY, "clock_second", "shot.location", "shot.lead")
     )
     period = Window.partitionBy(*PERIOD_KEY).orderBy("clock_second")
     successor = F.lag(F.struct("clock_second", "location", "lead")).over(period)
     sign = F.when(F.col("next.location") == F.col("location"), 1).otherwise(-1)
     gain = F.coalesce(sign * F.col("next.lead"), F.col("end_lead")) - F.col("lead")
     return (
-        kept.withColumn("next", successor)
+        with_net(with_period_end(kept, plays))
+        .withColumn("next", successor)
         .groupBy("clock_second", F.col("next.clock_second").alias("next_second"))
         .agg(
             F.count("*").alias("n_shots"), F.sum(gain).alias("points"), F.sum(sign).alias("balance")

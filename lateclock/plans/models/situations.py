@@ -61,6 +61,7 @@ def situated_shots(plays: DataFrame, listing: DataFrame, rules: ClockRules) -> D
         lead_band(F.col("prior_lead")).alias("lead_band"),
         F.coalesce("matchup", F.lit("unrated")).alias("matchup"),
         "shot_bucket",
+        "fga_count",
         clamp(F.col("end_lead") - F.col("prior_lead"), -MAX_SWING, MAX_SWING).alias("swing"),
     )
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lateclock.functions.numeric import clamp, is_known, logistic
 from lateclock.functions.shots import for_side, has_running_score
 from lateclock.operators.joins import lookup
-from lateclock.operators.labeling import late_shots
 from lateclock.operators.listing import home_margins
 from lateclock.operators.regression import fit_logistic
+from lateclock.operators.shot_counts import late_shot_counts
+from lateclock.operators.summary import mean_of
 from lateclock.plans.models.validation import LAST_TRAINING_SEASON, report_held_out
 from lateclock.schemas import GAME_KEY
 from lateclock.settings import DEFAULT_RULES, QUARTER_SECONDS, QUARTERS, ClockRules
@@ -54,18 +55,15 @@ class WinProbability:
         return logistic(self.intercept + advantage)
 
 
-def _home_lead() -> Column:
-    return F.col("score_home_ff") - F.col("score_away_ff")
-
-
 def game_states(plays: DataFrame, listing: DataFrame) -> DataFrame:
     """The distinct moments of regulation in games with a listed result, with `home_won`."""
     known = is_known("seconds_remaining") & has_running_score()
+    home_lead = F.col("score_home_ff") - F.col("score_away_ff")
     states = plays.where(F.col("period").between(1, QUARTERS) & known).select(
-        *GAME_KEY, "period", "seconds_remaining", _home_lead().alias("home_lead")
+        *GAME_KEY, "period", "seconds_remaining", home_lead.alias("home_lead")
     )
     results = home_margins(listing).select("game_id", (F.col("home_margin") > 0).alias("home_won"))
-    return lookup(states, results, ["game_id"]).select(*states.columns, "home_won").distinct()
+    return lookup(states.distinct(), results, ["game_id"]).select(*states.columns, "home_won")
 
 
 def fit_win_probability(states: DataFrame) -> WinProbability:
@@ -119,16 +117,16 @@ def late_shot_win_value(
     """Restate net in wins: how the shooter's chance of winning moves from shot to buzzer."""
     plays = LANDED_PLAYS.read(spark, data_dir)
     model = fit_win_probability(game_states(plays, GAME_LISTING.read(spark, data_dir)))
-    at_shot = model.chance(_home_lead(), F.col("seconds_remaining"))
-    at_buzzer = model.chance(F.col("end_home") - F.col("end_away"), F.lit(0))
-    gain = (at_buzzer - at_shot) * for_side(F.lit(1), F.lit(-1))
+    sign = for_side(F.lit(1), F.lit(-1))
+    at_shot = model.chance(sign * F.col("lead"), F.col("seconds_remaining"))
+    at_buzzer = model.chance(sign * F.col("end_lead"), F.lit(0))
     return (
-        late_shots(plays, rules)
+        late_shot_counts(plays, rules, ["seconds_remaining"])
         .where(F.col("period").between(1, QUARTERS))
         .groupBy("period", "shot_bucket")
         .agg(
-            F.count("*").alias("fga_count"),
-            F.avg("net").alias("mean_net"),
-            F.avg(gain).alias("mean_win_chance_gain"),
+            F.sum("fga_count").alias("fga_count"),
+            mean_of(F.col("net")).alias("mean_net"),
+            mean_of(sign * (at_buzzer - at_shot)).alias("mean_win_chance_gain"),
         )
     )

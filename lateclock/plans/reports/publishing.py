@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.functions.display import bucket_label, four_decimals
-from lateclock.operators.labeling import late_shots
 from lateclock.operators.loading import DEFAULT_LOAD, LoadOptions
-from lateclock.operators.summary import SUMMARY, summarize, summarize_approximately
+from lateclock.operators.shot_counts import late_shot_counts
+from lateclock.operators.summary import SUMMARY, summarize
 from lateclock.plans.files.inspection import coverage_of_files
 from lateclock.plans.files.rewriting import restore_tree
 from lateclock.plans.ingest.playoffs import load_feed, open_landed_store
@@ -50,13 +50,13 @@ def report_on_plays(
     path: str,
     rules: ClockRules = DEFAULT_RULES,
     seasons: SeasonRange = DEFAULT_SEASONS,
-    exact_median: bool = True,
+    lower_median: bool = False,
 ) -> DataFrame:
     """Write the report on all given plays to `path`; return the summary with its coverage.
 
     `seasons` filters nothing. The report shows it beside the seasons found, so gaps stand out.
     """
-    summary = _compare_buckets(plays, rules, exact_median)
+    summary = _compare_buckets(plays, rules, lower_median)
     return _publish(summary, coverage_of_plays(plays), path, rules, seasons)
 
 
@@ -66,19 +66,19 @@ def report_on_tree(
     path: str,
     rules: ClockRules = DEFAULT_RULES,
     seasons: SeasonRange = DEFAULT_SEASONS,
-    exact_median: bool = True,
+    lower_median: bool = False,
 ) -> DataFrame:
     """Like `report_on_plays` for a tree of game files, in which a readable file is a game."""
     columns = ("game_id", *ANALYSIS_COLUMNS, "shot_distance")
     tree = read_tree(spark, root, columns, required=ANALYSIS_COLUMNS)
-    summary = _compare_buckets(tree.plays, rules, exact_median)
+    summary = _compare_buckets(tree.plays, rules, lower_median)
     return _publish(summary, coverage_of_files(tree.files), path, rules, seasons)
 
 
-def _compare_buckets(plays: DataFrame, rules: ClockRules, exact_median: bool = True) -> DataFrame:
+def _compare_buckets(plays: DataFrame, rules: ClockRules, lower_median: bool = False) -> DataFrame:
     """The summary of the two buckets, computed once for both the text and the caller."""
-    summarizer = summarize if exact_median else summarize_approximately
-    return materialize(summarizer(late_shots(plays, rules)), "summary")
+    summary = summarize(late_shot_counts(plays, rules), lower_median=lower_median)
+    return materialize(summary, "summary")
 
 
 def _publish(
@@ -109,7 +109,7 @@ def late_shot_report(
     """Compare how the lead moves until the buzzer after window shots and after patient shots."""
     plays = LANDED_PLAYS.read(spark, data_dir)
     path = _output_file(spark, output, REPORT_FILE)
-    return report_on_plays(plays, path, rules, exact_median=False).drop("skipped_corrupt_parquet")
+    return report_on_plays(plays, path, rules, lower_median=True).drop("skipped_corrupt_parquet")
 
 
 def file_tree_report(

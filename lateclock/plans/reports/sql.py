@@ -3,7 +3,6 @@
 from lateclock.operators.sql import ENDS, LATE, LATE_SHOTS, NET_SUMMARY, usable_shots
 from lateclock.plans.ingest.sql import INGEST_INCREMENTAL
 
-# The job's median is approximate. It is this one unless the middle rank is next to another net.
 LATE_SHOT_REPORT = f"""
 WITH {LATE_SHOTS}
 SELECT shot_bucket, count(*) AS fga_count, avg(net) AS mean_net_margin_delta,

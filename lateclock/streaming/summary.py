@@ -6,70 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.functions.shots import in_scope
-from lateclock.operators.labeling import (
-    in_buckets,
-    period_ends,
-    timed_shots,
-    with_net,
-    with_period_end,
-)
-from lateclock.operators.summary import SUMMARY, TALLY, summarize_tally
-from lateclock.schemas import (
-    ANALYSIS_COLUMNS,
-    DOUBLE,
-    LONG,
-    PERIOD_KEY,
-    PLAYS,
-    STRING,
-    pick,
-    schema,
-)
+from lateclock.operators.last_plays import SCORE_STATE
+from lateclock.operators.shot_counts import late_shot_cells, settle_cells
+from lateclock.operators.summary import SUMMARY, TALLY, summarize_tally, tally
+from lateclock.schemas import ANALYSIS_COLUMNS, DOUBLE, LONG, PERIOD_KEY, STRING, schema
 from lateclock.settings import DEFAULT_RULES, ClockRules
 from lateclock.sources.batch_log import Batch, Table
 from lateclock.sources.inputs import LANDED_PLAYS
 from lateclock.streaming.runner import CATCH_UP, Pace, run_stream
 
-# What each micro-batch leaves behind of a period: its last play, and counts of its late shots.
-LAST_PLAYS = Table(
-    "last_plays", pick(PLAYS, [*PERIOD_KEY, "action_number", "score_home_ff", "score_away_ff"])
-)
-SHOT_COUNTS = Table(
-    "shot_counts",
-    schema(pick(PLAYS, [*PERIOD_KEY, "location"]), lead=DOUBLE, shot_bucket=STRING, fga_count=LONG),
+# What each micro-batch leaves behind of a period: counts of its late shots, and its last plays.
+PERIOD_CELLS = Table(
+    "period_cells",
+    schema(
+        game_id=STRING,
+        period=LONG,
+        location=STRING,
+        lead=DOUBLE,
+        shot_bucket=STRING,
+        n_plays=LONG,
+        last=SCORE_STATE,
+    ),
 )
 
 NET_TALLY = Table("net_tally", TALLY)
 BUCKET_SUMMARY = Table("bucket_summary", SUMMARY)
 
 
-def _nets(shot_counts: DataFrame, last_plays: DataFrame) -> DataFrame:
-    return with_net(with_period_end(shot_counts, last_plays)).select(TALLY.names)
-
-
 def update_summary(batch: Batch, plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> None:
     """Take the touched periods' old nets out of the tally, put their new ones in, and publish."""
-    last_plays = period_ends(plays).drop("n_plays").toDF(*LAST_PLAYS.schema.names)
-    shot_counts = (
-        in_buckets(timed_shots(plays, rules), rules)
-        .groupBy(*PERIOD_KEY, "location", "lead", "shot_bucket")
-        .agg(F.count("*").alias("fga_count"))
-    )
-    batch.append(LAST_PLAYS, last_plays)
-    batch.append(SHOT_COUNTS, shot_counts)
-    new_last, new_counts = batch.written(LAST_PLAYS), batch.written(SHOT_COUNTS)
-    old_last = batch.log.read_matching(LAST_PLAYS, new_last, PERIOD_KEY)
-    old_counts = batch.log.read_matching(SHOT_COUNTS, new_last, PERIOD_KEY)
-
-    retracted = _nets(old_counts, old_last).withColumn("fga_count", -F.col("fga_count"))
-    revised = _nets(new_counts.union(old_counts), new_last.union(old_last))
-    tally = (
-        revised.union(retracted)
-        .union(batch.log.read_last(NET_TALLY))
-        .groupBy("shot_bucket", "net")
-        .agg(F.sum("fga_count").alias("fga_count"))
-        .where(F.col("fga_count") > 0)
-    )
-    batch.append(NET_TALLY, tally)
+    batch.append(PERIOD_CELLS, late_shot_cells(plays, rules))
+    new = batch.written(PERIOD_CELLS)
+    old = batch.log.read_matching(PERIOD_CELLS, new, PERIOD_KEY)
+
+    retracted = settle_cells(old).withColumn("fga_count", -F.col("fga_count"))
+    changes = settle_cells(new.union(old)).union(retracted).select(TALLY.names)
+    counts = tally(changes.union(batch.log.read_last(NET_TALLY)))
+    batch.append(NET_TALLY, counts.where(F.col("fga_count") > 0))
     batch.append(BUCKET_SUMMARY, summarize_tally(batch.written(NET_TALLY)))
 
 

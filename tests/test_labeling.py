@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lateclock.operators.labeling import late_shots, late_shots_with_prior_lead, period_ends
-from lateclock.operators.summary import summarize, summarize_approximately
+from lateclock.operators.shot_counts import late_shot_counts
+from lateclock.operators.summary import TALLY, summarize
 from lateclock.settings import PATIENT, WINDOW, ClockRules
 from lateclock.sources.inputs import LANDED_PLAYS
 from tests.builders import GAME, NAN, frame, play, shot
@@ -36,6 +37,26 @@ def test_the_last_play_gives_the_end_score(spark):
     )
 
 
+def test_numbers_and_scores_of_any_size_are_ranked_exactly(spark):
+    random = Random(0)
+    numbers = [None, -(2**63), -1, 0, 1, 2**31 - 2, 2**31 - 1, 2**63 - 1]
+    scores = [None, -1.0, 0.0, 0.5, 1.0, 65534.0, 65535.0, 1e300]
+    periods = [
+        [(random.choice(numbers), random.choice(scores), random.choice(scores)) for _ in range(3)]
+        for _ in range(2000)
+    ]
+    plays = [
+        play(number, 0, home, away, period=period)
+        for period, states in enumerate(periods)
+        for number, home, away in states
+    ]
+    expected = [
+        (GAME, period, *max(states, key=lambda state: [(x is not None, x) for x in state]), 3)
+        for period, states in enumerate(periods)
+    ]
+    assert_rows(period_ends(frame(spark, LANDED_PLAYS, plays)), expected)
+
+
 def test_net_is_seen_from_the_shooters_side(spark):
     plays = [shot(1, 30, 10, 8), shot(2, 10, 10, 11, location="v"), play(3, 0, 15, 11)]
     assert_rows(
@@ -104,16 +125,23 @@ def test_a_game_is_labeled_alike_alone_and_among_others(spark, odd_dir):
         assert_rows(alone, [row for row in together if row[0] == game])
 
 
+def test_counting_shots_equals_labeling_and_then_counting(spark, odd_dir):
+    plays = LANDED_PLAYS.read(spark, odd_dir)
+    plays = plays.union(plays.withColumn("game_id", F.lit(None)))
+    cell = ["game_id", "period", "location", "lead", "shot_bucket", "team_id", "net"]
+    expected = rows_of(late_shots(plays).groupBy(cell).count())
+    assert_rows(late_shot_counts(plays, by=["team_id"]).select(*cell, "fga_count"), expected)
+
+
 def test_summaries_agree_with_plain_statistics(spark):
     random = Random(0)
     nets = {str(n): [float(random.randrange(-6, 7)) for _ in range(n)] for n in range(1, 30)}
     nets |= {"pair": [-1.0, 0.0], "far from zero": [1e9 + 1, 1e9 + 2, 1e9 + 6]}
-    rows = [(name, net) for name, values in nets.items() for net in values]
-    shots = spark.createDataFrame(rows, "shot_bucket string, net double")
-    medians = {summarize: statistics.median, summarize_approximately: statistics.median_low}
-    for summarizer, median in medians.items():
+    rows = [(name, net, 1) for name, values in nets.items() for net in values]
+    shots = spark.createDataFrame(rows, TALLY)
+    for lower_median, median in [(False, statistics.median), (True, statistics.median_low)]:
         expected = [
             (name, len(values), statistics.mean(values), statistics.pstdev(values), median(values))
             for name, values in nets.items()
         ]
-        assert_rows(summarizer(shots), expected)
+        assert_rows(summarize(shots, lower_median=lower_median), expected)

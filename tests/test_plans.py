@@ -31,16 +31,23 @@ def plan_of(spark, odd_dir):
         yield lambda name: final_plan(JOBS[name](spark, odd_dir))
 
 
-def test_the_comparison_filters_and_prunes_in_the_scan(plan_of):
+def test_the_comparison_is_one_pruned_scan_without_a_join(plan_of):
     plan = plan_of("bucket_summary_exact")
+    assert plan.count("FileScan") == plan.count("LessThanOrEqual(period,4)") == 1
+    assert re.search(r"Exchange.*\n.*HashAggregate.*partial_max", plan)
+    assert not re.search("description|team_id|Join|Python|Arrow", plan)
+
+
+def test_labeling_filters_shots_in_the_scan(plan_of):
+    plan = plan_of("label_late_shots")
     assert plan.count("LessThanOrEqual(period,4)") == 2
     assert "EqualTo(is_field_goal,1)" in plan
     assert "LessThanOrEqual(seconds_remaining,38.0)" in plan
-    assert not re.search("description|team_id|Broadcast|Python|Arrow", plan)
+    assert not re.search("description|Broadcast|Python|Arrow", plan)
 
 
 def test_periods_are_reduced_before_they_are_shuffled(plan_of):
-    assert re.search(r"Exchange.*\n.*partial_max", plan_of("period_end_scores"))
+    assert re.search(r"Exchange.*\n.*HashAggregate.*partial_max", plan_of("period_end_scores"))
 
 
 @pytest.mark.parametrize(
