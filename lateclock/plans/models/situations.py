@@ -1,5 +1,8 @@
 """For which teams, leads and matchups shooting early pays."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +27,9 @@ EVEN_MATCHUP_POINTS = 3
 # More than this can hardly happen in the last seconds; beyond it a score is mistyped.
 MAX_SWING = 10
 
-# Each effect is shrunk as if this many further shots had shown none.
-GAP_PRIOR_SHOTS = 10
-SITUATION_PRIOR_SHOTS = 150
+# An effect is shrunk as if so many further shots had shown none: a learned number in this range.
+FEWEST_PRIOR_SHOTS = 10
+MOST_PRIOR_SHOTS = 10_000
 
 
 def matchups(listing: DataFrame) -> DataFrame:
@@ -66,58 +69,113 @@ def situated_shots(plays: DataFrame, listing: DataFrame, rules: ClockRules) -> D
     )
 
 
-def _effects(kind: str, overall_penalty: float) -> Column:
-    """An overall effect, plus one for each part of the situation."""
-    parts = (effect(kind, name, F.col(name), penalty=SITUATION_PRIOR_SHOTS) for name in SITUATION)
-    return F.array(effect(kind, penalty=overall_penalty), *parts)
+@dataclass(frozen=True)
+class Shrinkage:
+    """The `noise` variance of a swing, and the prior shots per kind of effect and situation part.
+
+    The `usual` effects apply to every shot; the `early` ones come on top for window shots.
+    """
 
+    noise: float
+    prior_shots: Mapping[tuple[str, str], float]
 
-def _early_effects() -> Column:
-    return _effects("early", GAP_PRIOR_SHOTS)
+    def effects(self, kind: str) -> Column:
+        """An overall effect, plus one for each part of the situation."""
+        overall = effect(kind, penalty=FEWEST_PRIOR_SHOTS if kind == "early" else 0)
+        priors = {part: self.prior_shots.get((kind, part), MOST_PRIOR_SHOTS) for part in SITUATION}
+        parts = (effect(kind, part, F.col(part), penalty=prior) for part, prior in priors.items())
+        return F.array(overall, *parts)
 
+    def effects_of_shot(self) -> Column:
+        usual = self.effects("usual")
+        return F.when(in_window(), F.concat(usual, self.effects("early"))).otherwise(usual)
 
-def _all_effects() -> Column:
-    usual = _effects("usual", 0)
-    return F.when(in_window(), F.concat(usual, _early_effects())).otherwise(usual)
 
+def learn_shrinkage(shots: DataFrame) -> Shrinkage:
+    """Measure how much teams, leads and matchups differ beyond what noise would make them.
 
-def _fit(shots: DataFrame) -> DataFrame:
+    This is the moment estimate of a random-effects model. A part whose levels only scatter as
+    noise does is shrunk to nearly nothing, instead of being fitted.
+    """
+    noise = shots.agg(F.var_pop("swing")).first()[0] or 1.0
+    levels = (
+        shots.withColumn("team_id", F.col("team_id").cast("string"))
+        .unpivot(["shot_bucket", "fga_count", "swing"], list(SITUATION), "part", "level")
+        .groupBy("part", "level")
+        .agg(*side_by_side("swing"))
+    )
+    n_window, n_patient = F.col("n_window"), F.col("n_patient").cast("double")
+    usual = F.lit("usual"), F.col("mean_net_patient"), n_patient
+    early = F.lit("early"), F.col("gap"), n_window * n_patient / (n_window + n_patient)
+    readings = levels.select("part", F.stack(F.lit(2), *usual, *early).alias("kind", "x", "n"))
+
+    x, n = F.col("x"), F.col("n")
+    excess = F.sum(n * x**2) - F.sum(n * x) ** 2 / F.sum(n) - (F.count("*") - 1) * noise
+    true_variance = F.try_divide(excess, F.sum(n) - F.sum(n**2) / F.sum(n))
+    prior = clamp(F.try_divide(F.lit(noise), true_variance), FEWEST_PRIOR_SHOTS, MOST_PRIOR_SHOTS)
+    priors = (
+        readings.where(n > 0)
+        .groupBy("kind", "part")
+        .agg(F.when((F.count("*") > 1) & (true_variance > 0), prior).alias("prior"))
+        .dropna()
+    )
+    return Shrinkage(noise, {(row.kind, row.part): row.prior for row in priors.collect()})
+
+
+def _fit(shots: DataFrame, shrinkage: Shrinkage) -> DataFrame:
     cells = shots.groupBy(*SITUATION, "shot_bucket").agg(
         F.count("*").alias("n_shots"), F.avg("swing").alias("mean")
     )
-    return fit_effects(materialize(cells, "situation-cells").withColumn("effects", _all_effects()))
+    cells = materialize(cells, "situation-cells")
+    return fit_effects(cells.withColumn("effects", shrinkage.effects_of_shot()))
+
 
+def _add_up(rows: DataFrame, effects: Column, fitted: DataFrame) -> DataFrame:
+    """Give distinct rows the `total` of their effects, and its rough `variance` in units of noise.
 
-def _with_total(rows: DataFrame, effects: Column, fitted: DataFrame, name: str) -> DataFrame:
-    """Add to distinct rows the sum of their effects; one that was never seen counts as 0."""
+    An effect that was never seen counts as 0.
+    """
     terms = lookup(rows.select("*", F.inline(effects)), fitted, ["unknown"], "left")
-    return terms.groupBy(*rows.columns).agg(F.zeroifnull(F.sum("estimate")).alias(name))
+    evidence = F.zeroifnull("n_shots") + F.col("penalty")
+    return terms.groupBy(*rows.columns).agg(
+        F.zeroifnull(F.sum("estimate")).alias("total"),
+        # A gap is a difference of two means, and as a rule the patient one rests on more shots.
+        F.sum(F.try_divide(F.lit(2), evidence)).alias("variance"),
+    )
 
 
 def recommend(shots: DataFrame) -> DataFrame:
     """Per situation, the learned `early_effect` in points and the advice that follows from it.
 
     The effect is an overall gap plus shrunken shifts for the team, the lead and the matchup, so
-    a situation with few shots of its own borrows from those that share a part with it.
+    a situation with few shots of its own borrows from those that share a part with it. The advice
+    `is_clear` if the effect exceeds twice its `std_error`, which errs on the large side.
     """
     situations = (
         shots.groupBy(*SITUATION)
         .agg(*side_by_side("swing"))
         .select(*SITUATION, "n_window", "n_patient", F.col("gap").alias("raw_gap"))
     )
-    advice = F.when(F.col("early_effect") > 0, "early").otherwise("patient")
-    learned = _with_total(situations, _early_effects(), _fit(shots), "early_effect")
-    return learned.withColumn("recommendation", advice)
+    shrinkage = learn_shrinkage(shots)
+    gain, std_error = F.col("total"), F.sqrt(F.col("variance") * shrinkage.noise)
+    return _add_up(situations, shrinkage.effects("early"), _fit(shots, shrinkage)).select(
+        *situations.columns,
+        gain.alias("early_effect"),
+        std_error.alias("std_error"),
+        F.when(gain > 0, "early").otherwise("patient").alias("recommendation"),
+        (F.abs(gain) > 2 * std_error).alias("is_clear"),
+    )
 
 
 def _validate(shots: DataFrame, last_training_season: int, output: str | None) -> None:
     earlier = shots.where(F.col("season") <= last_training_season)
     later = shots.where(F.col("season") > last_training_season)
-    cell = [*SITUATION, "shot_bucket"]
-    expected = _with_total(later.select(cell).distinct(), _all_effects(), _fit(earlier), "expected")
+    shrinkage = learn_shrinkage(earlier)
+    cells = later.select(*SITUATION, "shot_bucket").distinct()
+    expected = _add_up(cells, shrinkage.effects_of_shot(), _fit(earlier, shrinkage))
     constant = earlier.agg(F.avg("swing")).first()[0] or 0.0
-    errors = ((F.col("swing") - guess) ** 2 for guess in (F.col("expected"), constant))
-    report_held_out(lookup(later, expected, cell), "squared error", *errors, output)
+    errors = ((F.col("swing") - guess) ** 2 for guess in (F.col("total"), constant))
+    report_held_out(lookup(later, expected, cells.columns), "squared error", *errors, output)
 
 
 def situational_window_effect(

@@ -268,5 +268,16 @@ def test_a_planted_effect_is_learned_for_each_team(spark, data_dir, output):
 
     advice = situations.situational_window_effect(spark, data_dir, output).collect()
     assert {(row.team_id, row.recommendation) for row in advice} == {(1, "early"), (2, "patient")}
-    assert all(abs(row.early_effect - planted[row.team_id]) < 1 for row in advice)
+    assert all(abs(row.early_effect - planted[row.team_id]) < 0.4 for row in advice)
+    assert all(row.is_clear for row in advice)
     assert held_out(output)["model"] < 0.8 * held_out(output)["constant_baseline"]
+
+
+def test_noise_alone_gives_no_clear_advice(spark):
+    random = Random(0)
+    cells = product(range(30), ("behind", "ahead"), ("even",), (WINDOW, PATIENT))
+    rows = [(*cell, 1, float(random.randint(-3, 3))) for cell in cells for _ in range(30)]
+    columns = [*situations.SITUATION, "shot_bucket", "fga_count", "swing"]
+    advice = situations.recommend(spark.createDataFrame(rows, columns)).toPandas()
+    assert advice.early_effect.std() < advice.raw_gap.std() / 5
+    assert not advice.is_clear.any()
