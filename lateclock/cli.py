@@ -16,6 +16,7 @@ from lateclock.plans.files.rewriting import compact_store, compact_tree
 from lateclock.plans.ingest.download import fetch_games, games_to_fetch
 from lateclock.plans.reports.publishing import report_on_plays, report_on_tree
 from lateclock.settings import DEFAULT_RULES, DEFAULT_SEASONS, ClockRules, SeasonRange
+from lateclock.sources import paths
 from lateclock.sources.fetching import Service
 from lateclock.sources.inputs import FEED_RESPONSES, GAME_LISTING, LANDED_PLAYS, PLAY_FEED
 from lateclock.sources.play_store import PlayStore, open_store
@@ -44,12 +45,12 @@ def report(spark: SparkSession, args: Namespace) -> None:
     """Compare window shots with patient shots, and write the markdown report."""
     settings = args.output, _rules(args), _seasons(args), args.lower_median
     if args.tree:
-        summary = report_on_tree(spark, args.tree, *settings)
+        report_on_tree(spark, args.tree, *settings)
     elif args.plays:
-        summary = report_on_plays(LANDED_PLAYS.read_path(spark, args.plays), *settings)
+        report_on_plays(LANDED_PLAYS.read_path(spark, args.plays), *settings)
     else:
-        summary = report_on_plays(_existing_store(spark, args.store).read(), *settings)
-    summary.orderBy("shot_bucket").show(truncate=False, vertical=True)
+        report_on_plays(_existing_store(spark, args.store).read(), *settings)
+    print(paths.read_text(spark, args.output))
     print(f"report written to {args.output}")
 
 

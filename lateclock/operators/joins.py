@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateclock.operators.hot_groups import HotGroups
 from lateclock.schemas import LONG, STRING
 from lateclock.workspace import materialize
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to facts about their key, such as an aggregate of the same rows.
+    """Join rows to facts about their key.
 
     Adaptive execution broadcasts the facts if they turn out small, and otherwise splits a hot
     key's rows over many tasks. It only splits joins whose two sides come straight out of a
@@ -22,6 +23,22 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     return left.join(right, ["key_hash", *on], how).drop("key_hash")
 
 
+def attach_totals(rows: DataFrame, totals: DataFrame, on: Sequence[str], size: str) -> DataFrame:
+    """Join rows to the one row of totals of their group, whose `size` tells which groups are hot.
+
+    Adaptive execution judges skew by bytes, and underrates a flood of identical rows. Here the
+    rows of hot groups are not shuffled at all: their totals, a bounded few, are broadcast.
+    """
+    totals = materialize(totals, "group-totals")
+    hot = HotGroups.counted(totals, on, size)
+    totals = totals.drop(size)
+    others = lookup(rows.where(~hot.has_row()), totals, on)
+    if not hot:
+        return others
+    hot_totals = F.broadcast(totals.where(hot.has_row()))
+    return others.unionByName(rows.where(hot.has_row()).join(hot_totals, list(on)))
+
+
 def rows_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that agree with some wanted row in the `on` columns.
 

@@ -16,7 +16,7 @@ from lateclock.functions.shots import (
     score_state,
     shot_bucket,
 )
-from lateclock.operators.joins import lookup
+from lateclock.operators.joins import attach_totals
 from lateclock.operators.last_plays import last_plays
 from lateclock.operators.ordered import OrderedGroups, Scan, previous
 from lateclock.schemas import ANALYSIS_COLUMNS, DOUBLE, PERIOD_KEY, STEP_KEY, require_columns
@@ -49,7 +49,8 @@ def with_period_end(rows: DataFrame, plays: DataFrame) -> DataFrame:
     A window would save a scan, but shuffle every play and send a hot period to one task. Here
     the plays shrink to one row per period before the shuffle.
     """
-    return lookup(rows, period_ends(plays).select(*PERIOD_KEY, "end_home", "end_away"), PERIOD_KEY)
+    ends = period_ends(plays).drop("last_action_number")
+    return attach_totals(rows, ends, PERIOD_KEY, size="n_plays")
 
 
 def ready_for_labeling(plays: DataFrame, rules: ClockRules) -> DataFrame:
@@ -80,7 +81,7 @@ def with_net(shots: DataFrame) -> DataFrame:
 
 def usable_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:
     """Shots at any time of the period, with `net`: the shooter's gain from there to the buzzer."""
-    return with_net(with_period_end(timed_shots(plays, rules), plays))
+    return with_net(with_period_end(timed_shots(plays, rules), plays.where(in_scope(rules))))
 
 
 def late_shots(plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> DataFrame:
@@ -104,13 +105,14 @@ def late_shots_with_prior_lead(plays: DataFrame, rules: ClockRules = DEFAULT_RUL
 
     def with_prior(rows: DataFrame, scan: Scan) -> DataFrame:
         steps = rows.groupBy(*STEP_KEY).agg(
-            F.max("state").alias("state"), F.bool_or("is_late").alias("is_late")
+            F.max("state").alias("state"),
+            F.count_if("is_late").alias("n_late"),
         )
-        return scan(steps, prior=previous(F.col("state"))).where("is_late")
+        return scan(steps, prior=previous(F.col("state"))).drop("state")
 
-    priors = OrderedGroups(numbered, PERIOD_KEY, ["action_number"]).transform(with_prior)
+    steps = OrderedGroups(numbered, PERIOD_KEY, ["action_number"]).transform(with_prior)
     return (
-        lookup(late_shots(plays, rules), priors.select(*STEP_KEY, "prior"), STEP_KEY)
+        attach_totals(late_shots(plays, rules), steps.where("n_late > 0"), STEP_KEY, size="n_late")
         .withColumn("prior_lead", lead(F.col("prior.home"), F.col("prior.away")))
         .where(F.col("prior_lead").isNotNull())
         .drop("prior")

@@ -3,20 +3,52 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lateclock.functions.shots import for_side, has_side, in_scope, is_home, is_shot_type
-from lateclock.operators.joins import lookup
-from lateclock.operators.labeling import late_shots, without_nan
+from lateclock.functions.shots import (
+    for_side,
+    has_side,
+    in_scope,
+    is_home,
+    is_shot_type,
+    is_timed_shot,
+    running_lead,
+    shot_bucket,
+)
+from lateclock.operators.joins import attach_totals, lookup
+from lateclock.operators.labeling import ready_for_labeling, with_net, without_nan
+from lateclock.operators.last_plays import last_play_candidates
 from lateclock.operators.ordered import OrderedGroups, Scan, nulls_last, previous, running_total
 from lateclock.operators.possessions import BALL_ACTIONS, SHOT_CLOCK_SECONDS, possessions
+from lateclock.operators.summary import mean_of
 from lateclock.schemas import PERIOD_KEY, STEP_KEY
 from lateclock.settings import AWAY, DEFAULT_RULES, HOME, ClockRules
 from lateclock.sources.inputs import LANDED_PLAYS
+from lateclock.workspace import materialize
 
 # A side needs this long to get a shot up, and has hurried if this much shot clock is left.
 SECONDS_TO_SHOOT = 2
 HURRIED_SHOT_CLOCK = 10
 
 
+def _attempts_with_period_facts(plays: DataFrame) -> DataFrame:
+    """All attempts, with their period's end scores and the number of the `opponents_last` one."""
+    is_attempt = (F.col("is_field_goal") == 1) & has_side()
+    by_side = plays.withColumn("location", F.when(is_attempt, F.col("location")))
+    last = F.col("last")
+    periods = (
+        last_play_candidates(by_side, [*PERIOD_KEY, "location"])
+        .groupBy(*PERIOD_KEY)
+        .agg(
+            F.sum("n_plays").alias("n_plays"),
+            F.max(last)["home"].alias("end_home"),
+            F.max(last)["away"].alias("end_away"),
+            F.max(F.when(is_home(), last["number"])).alias("last_home"),
+            F.max(F.when(~is_home(), last["number"])).alias("last_away"),
+        )
+    )
+    attempts = attach_totals(plays.where(is_attempt), periods, PERIOD_KEY, size="n_plays")
+    return attempts.withColumn("opponents_last", for_side(F.col("last_away"), F.col("last_home")))
+
+
 def ball_back_rate(
     spark: SparkSession, data_dir: str, rules: ClockRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -25,32 +57,35 @@ def ball_back_rate(
     No shot is paired with other attempts. A shot got a reply if it precedes the opponent's last
     attempt, and the ball back if it precedes the last one that its own side answered.
     """
-    plays = LANDED_PLAYS.read(spark, data_dir)
-    number = F.col("action_number")
-    attempts = plays.where(in_scope(rules) & (F.col("is_field_goal") == 1) & has_side())
-    last = attempts.groupBy(*PERIOD_KEY).agg(
-        F.max(F.when(is_home(), number)).alias("last_home"),
-        F.max(F.when(~is_home(), number)).alias("last_away"),
-    )
-    opponents_last = for_side(F.col("last_away"), F.col("last_home"))
-    answered = (
-        lookup(attempts, last, PERIOD_KEY)
-        .groupBy(*last.columns)
+    plays = ready_for_labeling(LANDED_PLAYS.read(spark, data_dir), rules)
+    number, bucket = F.col("action_number"), shot_bucket(rules).alias("shot_bucket")
+    traits = [number, "location", bucket, running_lead().alias("lead"), "end_home", "end_away"]
+    late_shot = F.when(is_timed_shot() & bucket.isNotNull(), F.struct(*traits, "opponents_last"))
+    answered = F.when(number < F.col("opponents_last"), number)
+    cells = materialize(
+        _attempts_with_period_facts(plays)
+        .groupBy(*PERIOD_KEY, late_shot.alias("shot"))
         .agg(
-            F.max(F.when(is_home() & (number < opponents_last), number)).alias("answered_home"),
-            F.max(F.when(~is_home() & (number < opponents_last), number)).alias("answered_away"),
-        )
+            F.count("*").alias("fga_count"),
+            F.max(F.when(is_home(), answered)).alias("home"),
+            F.max(F.when(~is_home(), answered)).alias("away"),
+        ),
+        "attempt-cells",
+    )
+    last_answered = cells.groupBy(*PERIOD_KEY).agg(
+        F.max("home").alias("answered_home"), F.max("away").alias("answered_away")
     )
+    shots = with_net(cells.select(*PERIOD_KEY, "shot.*", "fga_count").where(number.isNotNull()))
     outcome = (
         F.when(number < for_side(F.col("answered_away"), F.col("answered_home")), "ball_back")
-        .when(number < opponents_last, "reply_only")
+        .when(number < F.col("opponents_last"), "reply_only")
         .otherwise("no_reply")
     )
     share = F.col("fga_count") / F.sum("fga_count").over(Window.partitionBy("shot_bucket"))
     return (
-        lookup(late_shots(plays, rules).where(number.isNotNull()), answered, PERIOD_KEY)
+        lookup(shots, last_answered, PERIOD_KEY)
         .groupBy("shot_bucket", outcome.alias("outcome"))
-        .agg(F.count("*").alias("fga_count"), F.avg("net").alias("mean_net"))
+        .agg(F.sum("fga_count").alias("fga_count"), mean_of(F.col("net")).alias("mean_net"))
         .select("shot_bucket", "outcome", "fga_count", share.alias("share"), "mean_net")
     )
 

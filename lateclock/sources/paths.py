@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark's Hadoop configuration can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -39,11 +41,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode("utf-8")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a UTF-8 file, creating its folders."""
     filesystem, location = resolve(spark, path)
-    stream = filesystem.create(location)
-    try:
+    with closing(filesystem.create(location)) as stream:
         stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()

@@ -230,6 +230,21 @@ def test_repair_reloads_broken_and_unfinished_games_only(spark, archive, output)
     assert tree == {path: content for path, content in FILES.items() if path not in debris}
 
 
+def test_tasks_that_move_files_can_be_retried(spark, tmp_path, output, monkeypatch):
+    feed = frame(spark, PLAY_FEED, [raw(1)])
+    run_tasks = type(feed).foreachPartition
+
+    def run_tasks_twice(rows, task):
+        run_tasks(rows, task)
+        run_tasks(rows, task)
+
+    monkeypatch.setattr(type(feed), "foreachPartition", run_tasks_twice)
+    repair.repair_tree(write_tree(tmp_path / "source", {game_path(1): b"torn"}), feed, output)
+    assert files_under(Path(output, repair.QUARANTINE)) == {game_path(1): b"torn"}
+    ((path, content),) = files_under(Path(output, repair.TREE)).items()
+    assert path == game_path(1) and probe(pa.BufferReader(content), path)["n_rows"] == 1
+
+
 def test_repair_copies_a_tree_and_spreads_a_hot_game_over_files(spark, tmp_path, hot_groups):
     source = write_tree(tmp_path / "source", {game_path(1): b""})
     feed = frame(spark, PLAY_FEED, map(raw, range(200)))
