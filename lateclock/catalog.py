@@ -83,6 +83,7 @@ JOBS = {
         possessions.possession_spells,
         possessions.true_possessions,
         possessions.deliberate_early_shot_audit,
+        possessions.two_for_one_payoff,
         quality.shot_filter_funnel,
         quality.play_sequence_anomalies,
         quality.doubtful_period_ends,

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lateclock.functions.numeric import is_known
-from lateclock.functions.shots import in_regulation, is_shot_type
+from lateclock.functions.numeric import is_known, nan_to_null
+from lateclock.functions.shots import for_side, in_regulation, is_shot_type
 from lateclock.operators.ordered import OrderedGroups, Scan, latest, previous, running_total
 from lateclock.schemas import PERIOD_KEY, STEP_KEY
 from lateclock.settings import (
@@ -35,8 +35,9 @@ def possessions(plays: DataFrame) -> DataFrame:
 
     A possession lasts through offensive rebounds and through the free throw after a basket.
     `gained_at` is the game clock when it began: at its own rebound, else at the play that ended
-    the one before. `attempt_at` and `attempt_shot_clock` are both clocks at its first shot or
-    trip to the line. Repeated rows count once, and case and padding of text are forgiven.
+    the one before. `lead` is the side's lead then, if known. `attempt_at` and `attempt_shot_clock`
+    are both clocks at its first shot or trip to the line. Repeated rows count once, and case and
+    padding of text are forgiven.
     """
     seconds = F.col("seconds_remaining")
     logged = (
@@ -44,6 +45,7 @@ def possessions(plays: DataFrame) -> DataFrame:
             "season",
             *STEP_KEY,
             seconds,
+            (nan_to_null("score_home_ff") - nan_to_null("score_away_ff")).alias("home_lead"),
             _respelled("action_type", BALL_ACTIONS),
             _respelled("location", (HOME, AWAY)),
         )
@@ -68,9 +70,9 @@ def _play_order() -> list[Column]:
 def _chain_plays(logged: DataFrame, scan: Scan) -> DataFrame:
     seconds, action = F.col("seconds_remaining"), F.col("action_type")
     events = logged.groupBy(*STEP_KEY, seconds, "location", action).agg(
-        F.max("season").alias("season")
+        F.max("season").alias("season"), F.max("home_lead").alias("home_lead")
     )
-    events = scan(events, before=previous(F.struct("location", action, seconds)))
+    events = scan(events, before=previous(F.struct("location", action, seconds, "home_lead")))
 
     before = F.col("before")
     gave_ball_up = before["action_type"].isin(MADE_SHOT, TURNOVER) & (action != FREE_THROW)
@@ -83,8 +85,9 @@ def _chain_plays(logged: DataFrame, scan: Scan) -> DataFrame:
     runs_out_at = F.when(begins, gained_at - SHOT_CLOCK_SECONDS).when(
         action == REBOUND, seconds - reset.otherwise(SHOT_CLOCK_SECONDS)
     )
+    lead = for_side(before["home_lead"], 0 - before["home_lead"])
     events = scan(
-        events.withColumn("gained_at", F.when(begins, gained_at)),
+        events.withColumns({"gained_at": F.when(begins, gained_at), "lead": F.when(begins, lead)}),
         possession_no=running_total(begins.cast("int")),
         runs_out_at=latest(runs_out_at),
     )
@@ -96,6 +99,7 @@ def _chain_plays(logged: DataFrame, scan: Scan) -> DataFrame:
     return events.groupBy(*PERIOD_KEY, "possession_no", "location").agg(
         F.max("season").alias("season"),
         F.max("gained_at").alias("gained_at"),
+        F.max("lead").alias("lead"),
         attempt["seconds_remaining"].alias("attempt_at"),
         attempt["shot_clock"].alias("attempt_shot_clock"),
         F.min(seconds).alias("last_play_at"),

@@ -42,6 +42,7 @@ def game_script_adjusted_gap(
 ) -> DataFrame:
     """Take the gap within each quarter and lead band, and average these gaps by their shots."""
     weight = F.col("n_window") + F.col("n_patient")
+    # There are three strata per quarter, so one task can average them.
     strata = Window.partitionBy()
     adjusted = F.sum(F.col("gap") * weight).over(strata) / F.sum(weight).over(strata)
     return (

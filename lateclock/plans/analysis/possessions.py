@@ -14,7 +14,7 @@ from lateclock.functions.shots import (
     shot_bucket,
 )
 from lateclock.operators.joins import attach_totals, lookup
-from lateclock.operators.labeling import ready_for_labeling, with_net, without_nan
+from lateclock.operators.labeling import ready_for_labeling, with_net, with_period_end, without_nan
 from lateclock.operators.last_plays import last_play_candidates
 from lateclock.operators.ordered import OrderedGroups, Scan, nulls_last, previous, running_total
 from lateclock.operators.possessions import BALL_ACTIONS, SHOT_CLOCK_SECONDS, possessions
@@ -143,7 +143,7 @@ def audit_early_shots(held: DataFrame, rules: ClockRules = DEFAULT_RULES) -> Dat
 
     def view_of(location: str) -> Column:
         own, playable = F.col("location") == location, gained_at >= rules.min_late
-        chance = F.struct(number, gained_at, "attempt_at", "attempt_shot_clock")
+        chance = F.struct(number, gained_at, "lead", "attempt_at", "attempt_shot_clock")
         return F.struct(
             F.lit(location).alias("location"),
             F.max(F.when(own & is_chance, chance)).alias("chance"),
@@ -174,6 +174,7 @@ def audit_early_shots(held: DataFrame, rules: ClockRules = DEFAULT_RULES) -> Dat
         *PERIOD_KEY,
         "location",
         "chance.gained_at",
+        "chance.lead",
         "chance.attempt_at",
         "chance.attempt_shot_clock",
         chance.isNotNull().alias("had_chance"),
@@ -189,3 +190,30 @@ def deliberate_early_shot_audit(
 ) -> DataFrame:
     """Tell for each period whether a side had, sought and completed the two-for-one."""
     return audit_early_shots(true_possessions(spark, data_dir), rules)
+
+
+def two_for_one_payoff(
+    spark: SparkSession, data_dir: str, rules: ClockRules = DEFAULT_RULES
+) -> DataFrame:
+    """Among sides that had the chance, compare those that shot early with those that waited.
+
+    Net runs here from gaining the ball to the buzzer, so both start from like positions and the
+    shot's own points count. Possessions lost without a shot show no choice, and stand apart.
+    """
+    plays = LANDED_PLAYS.read(spark, data_dir).where(in_scope(rules))
+    chances = audit_early_shots(possessions(plays), rules).where(F.col("lead").isNotNull())
+    choice = (
+        F.when(F.col("sought"), "early")
+        .when(F.col("attempt_at").isNull(), "no_shot")
+        .otherwise("waited")
+    )
+    return (
+        with_net(with_period_end(materialize(chances, "chances"), plays))
+        .groupBy(choice.alias("choice"))
+        .agg(
+            F.count("*").alias("n_chances"),
+            F.avg(F.col("got_ball_back").cast("int")).alias("ball_back_share"),
+            F.avg("net").alias("mean_net"),
+            F.sqrt(F.var_samp("net") / F.count("*")).alias("std_error"),
+        )
+    )

@@ -46,6 +46,7 @@ def current_summary(state: BatchLog) -> DataFrame:
 
 def summary_history(state: BatchLog) -> DataFrame:
     """For each loaded season, the summary over that season and the newer ones."""
+    # The whole state is a few dozen rows per season, so one task can order it.
     this_and_older = F.collect_set("season").over(Window.orderBy("season"))
     counts = (
         _current_shares(state)

@@ -1,6 +1,7 @@
 """What holds for all jobs: agreement with their SQL statement, and grace with empty tables."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -23,6 +24,12 @@ def empty_dir(tmp_path_factory):
     return folder
 
 
+def test_the_readme_states_the_purpose_of_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, job in JOBS.items():
+        assert f"| `{name}` | {inspect.getdoc(job).splitlines()[0]} |" in readme
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_matches_statement_on_sample_tables(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")

@@ -2,10 +2,14 @@
 
 from lateclock.operators.hot_groups import MAX_GROUP_ROWS
 from lateclock.operators.possessions import possessions
-from lateclock.plans.analysis.possessions import audit_early_shots, true_possessions
+from lateclock.plans.analysis.possessions import (
+    audit_early_shots,
+    true_possessions,
+    two_for_one_payoff,
+)
 from lateclock.settings import FREE_THROW, MADE_SHOT, MISSED_SHOT, REBOUND, TURNOVER
 from lateclock.sources.inputs import LANDED_PLAYS
-from tests.builders import NAN, frame, play
+from tests.builders import NAN, add_rows, frame, play
 from tests.support import assert_rows, rows_of, settings
 
 
@@ -36,7 +40,7 @@ def test_a_possession_lasts_through_rebounds_and_free_throws(spark):
     )
     held = possessions(frame(spark, LANDED_PLAYS, plays * 2))
     assert_rows(
-        held.drop("game_id", "period", "season"),
+        held.drop("game_id", "period", "season", "lead"),
         [
             (1, "h", 720, 705, 9, 695, FREE_THROW, 2),
             (2, "v", 695, 680, 9, 680, MISSED_SHOT, 1),
@@ -72,6 +76,18 @@ def test_the_audit_tells_how_the_home_sides_two_for_one_went(spark):
     assert_rows(audit.where("location = 'h'")["game_id", "finding"], endings)
 
 
+def test_the_payoff_runs_from_gaining_the_ball_to_the_buzzer(spark, data_dir):
+    def scored(game: str, *seconds: float) -> list[dict]:
+        return [
+            row | {"score_home_ff": 2 * ((turn + 1) // 2), "score_away_ff": 2 * (turn // 2 + 1)}
+            for turn, row in enumerate(log(*baskets(*seconds), game_id=game))
+        ]
+
+    add_rows(data_dir, LANDED_PLAYS, scored("early", 42, 29, 12, 2) + scored("waits", 42, 21, 1))
+    expected = [("early", 1, 1, 2, None), ("waited", 1, 0, 0, None)]
+    assert_rows(two_for_one_payoff(spark, data_dir), expected)
+
+
 def test_each_step_of_the_audit_implies_the_one_before(spark, data_root):
     audit = audit_early_shots(true_possessions(spark, str(data_root / "sf0.01"))).collect()
     assert len({(row.game_id, row.period, row.location) for row in audit}) == len(audit)
