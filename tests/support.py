@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lateclock.catalog import JOBS
 from lateclock.sources.batch_log import Batch, BatchLog
 
+Rows = DataFrame | pa.Table
+
 
 def _statement_of(name: str) -> str | None:
     module = JOBS[name].__module__.rpartition(".")[0] + ".sql"
@@ -34,7 +36,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(table: Rows) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
@@ -50,18 +52,18 @@ def _agree(actual: object, expected: object, tolerance: float) -> bool:
     return actual == expected
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_rows(actual: Rows, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """The same rows, as often, in any order. NaN equals nothing, so none can slip through."""
     found, wanted = sorted(rows_of(actual), key=_sort_key), sorted(expected, key=_sort_key)
     for got, want in zip(found, wanted, strict=False):
         same = all(_agree(a, b, tolerance) for a, b in zip(got, want, strict=True))
-        assert same, f"columns  {actual.columns}\nfound    {got}\nexpected {tuple(want)}"
+        assert same, f"columns  {actual.schema.names}\nfound    {got}\nexpected {tuple(want)}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(actual: Rows, statement: str, data_dir: str | Path) -> None:
     expected = run_sql(statement, data_dir)
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.schema.names
     assert_rows(actual, rows_of(expected))
 
 
@@ -100,9 +102,12 @@ def stopping(at_batch: int, committed: bool = False) -> Iterator[None]:
         yield
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stood after running."""
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
         rows.collect()
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-    return plan.partition("+- == Initial Plan ==")[0]
+        return physical_plan(rows).partition("+- == Initial Plan ==")[0]

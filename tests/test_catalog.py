@@ -1,14 +1,16 @@
 """What holds for all jobs: agreement with their SQL statement, and grace with empty tables."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from lateclock.catalog import JOBS
 from lateclock.sources import inputs
 from tests.builders import add_rows
-from tests.support import STATEMENTS, assert_matches_sql, final_plan
+from tests.support import STATEMENTS, assert_matches_sql, physical_plan
 
 NEED_A_FILE = {"read_drifted_files", "compact_file_tree", "file_tree_report"}
 
@@ -24,6 +26,34 @@ def empty_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def finished_runs() -> dict[tuple[str, str], Future]:
+    return {}
+
+
+@pytest.fixture
+def run_job(spark, request, finished_runs):
+    """Gives a job's rows and plan.
+
+    On small tables a job mostly waits for its planning. So the first case of a test runs the jobs
+    of all selected cases side by side, and each case picks up its own result or error.
+    """
+
+    def run(name: str, data_dir: str) -> tuple[pa.Table, str]:
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), physical_plan(result)
+
+    def pick_up(name: str, data_dir: str) -> tuple[pa.Table, str]:
+        if (name, data_dir) not in finished_runs:
+            cases = (item for item in request.session.items if item.function is request.function)
+            with ThreadPoolExecutor(4) as pool:
+                for job in (case.callspec.params["name"] for case in cases):
+                    finished_runs[job, data_dir] = pool.submit(run, job, data_dir)
+        return finished_runs.pop((name, data_dir)).result()
+
+    return pick_up
+
+
 def test_the_readme_states_the_purpose_of_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     for name, job in JOBS.items():
@@ -31,26 +61,26 @@ def test_the_readme_states_the_purpose_of_every_job():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_statement_on_sample_tables(spark, data_root, name):
+def test_matches_statement_on_sample_tables(run_job, data_root, name):
     data_dir = str(data_root / "sf0.01")
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
-    plan = final_plan(result)
+    rows, plan = run_job(name, data_dir)
+    assert_matches_sql(rows, STATEMENTS[name], data_dir)
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_statement_on_odd_tables_with_hot_groups(spark, odd_dir, hot_groups, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+def test_matches_statement_on_odd_tables_with_hot_groups(run_job, odd_dir, hot_groups, name):
+    rows, _ = run_job(name, odd_dir)
+    assert_matches_sql(rows, STATEMENTS[name], odd_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_A_FILE])
-def test_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_copes_with_empty_tables(run_job, empty_dir, name):
+    rows, _ = run_job(name, empty_dir)
     if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
+        assert_matches_sql(rows, STATEMENTS[name], empty_dir)
     else:
-        assert len(result.collect()) == ROWS_ON_NOTHING.get(name, 0)
+        assert rows.num_rows == ROWS_ON_NOTHING.get(name, 0)
 
 
 @pytest.mark.parametrize("name", sorted(NEED_A_FILE))
