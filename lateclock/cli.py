@@ -197,7 +197,7 @@ def _add_job_options(command: ArgumentParser) -> None:
     add = command.add_argument
     add("name", choices=JOBS, metavar="NAME", help="one of those that `lateclock jobs` lists")
     add("--data", required=True, help="folder of the input tables")
-    add("--output", help="folder for what the job keeps: its store, state or report")
+    add("--output", help="folder for the job's store, state or report; else these are discarded")
     add("--result", help="new folder for the whole result as Parquet; else a few rows are shown")
     add = command.add_argument_group("pace of live jobs").add_argument
     add("--files-per-batch", type=int, default=CATCH_UP.files_per_batch, metavar="N")

@@ -105,14 +105,14 @@ def frame(spark: SparkSession, table: Input, rows: Iterable[dict]) -> DataFrame:
 
 
 def add_rows(data_dir: str, table: Input, rows: Iterable[dict]) -> Path:
-    """Add a file to an input table, dated after those that it has."""
+    """Add a file to an input table, in one step and dated after those that it has."""
     folder = Path(table.path(data_dir))
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    file = folder / f"part-{number}.parquet"
+    file = folder / "_unfinished"
     pq.write_table(to_arrow(table.schema, rows), file)
     os.utime(file, (TIP_OFF.timestamp() + number,) * 2)
-    return file
+    return file.rename(folder / f"part-{number}.parquet")
 
 
 def parquet_bytes(rows: list[dict] | pa.Table, **options) -> bytes:

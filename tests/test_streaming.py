@@ -1,6 +1,8 @@
 """Live jobs end with the same tables however their input is batched and wherever they stop."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from random import Random
 
@@ -133,6 +135,29 @@ def test_replies_come_within_three_minutes_from_the_other_side(spark, data_dir):
     assert_rows(pairs["shot_row", "reply_row"], [(1, 3), (1, 4)])
 
 
+def test_a_following_job_takes_up_files_as_they_land(spark, data_dir, output):
+    log, following = BatchLog(spark, output), Pace(interval="200 milliseconds")
+
+    def wait_for_batches(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(log.numbers()) < count:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    add_rows(data_dir, PLAY_FEED, [raw(1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(plays.stream_dedup_plays, spark, data_dir, output, following)
+        try:
+            wait_for_batches(1)
+            add_rows(data_dir, PLAY_FEED, [raw(2)])
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_rows(job.result().select("feed_row"), [(1,), (2,)])
+
+
 def test_joins_within_a_micro_batch_can_split_hot_keys(spark, data_dir):
     add_rows(data_dir, PLAY_FEED, [raw(1)])
     adaptive = []
