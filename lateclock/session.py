@@ -1,12 +1,13 @@
 """Session settings that single steps need. The caller's own choices always win."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SAVE_CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 READER_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -15,17 +16,17 @@ METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit"
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """For starting streams: state without a watermark outgrows the heap, so it goes to RocksDB."""
-    return _unless_set(spark, STATE_STORE, ROCKSDB)
+    return _unless_set(spark, {STATE_STORE: ROCKSDB, SAVE_CHANGES_ONLY: "true"})
 
 
 def reading_large_rows(spark: SparkSession) -> AbstractContextManager[None]:
     """For reading whole documents, of which Spark's usual 4,096 at a time take half a gigabyte."""
-    return _unless_set(spark, READER_BATCH_ROWS, "64")
+    return _unless_set(spark, {READER_BATCH_ROWS: "64"})
 
 
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """For opening a folder per game: Spark would start a task for each, to list a single file."""
-    return _unless_set(spark, LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+    return _unless_set(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
 
 
 def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
@@ -33,16 +34,16 @@ def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
 
     Such a method would be interpreted for every row. Under this limit Spark splits it instead.
     """
-    return _unless_set(spark, METHOD_BYTES, "8000")
+    return _unless_set(spark, {METHOD_BYTES: "8000"})
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    if spark.conf.get(key, None):
-        yield
-        return
-    spark.conf.set(key, value)
+def _unless_set(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    unset = [key for key in values if not spark.conf.get(key, None)]
+    for key in unset:
+        spark.conf.set(key, values[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
