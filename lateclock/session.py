@@ -1,5 +1,11 @@
-"""Session settings that single steps need. The caller's own choices always win."""
+"""Session settings that single steps need. The caller's own choices always win.
 
+Each setting changes how a step runs, never what it returns. Jobs that share a session share the
+settings too: one stays in force until the last step that asked for it has ended.
+"""
+
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -12,6 +18,10 @@ SAVE_CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointi
 READER_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_lock = threading.Lock()
+_steps_using: Counter[tuple[str, str]] = Counter()
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
@@ -37,13 +47,25 @@ def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, {METHOD_BYTES: "8000"})
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a series of large writes: each one's shuffle files go as soon as it has committed."""
+    return _unless_set(spark, {SHUFFLE_CLEANUP: "true"})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in values if not spark.conf.get(key, None)]
-    for key in unset:
-        spark.conf.set(key, values[key])
+    session = spark._jsparkSession.sessionUUID()
+    with _lock:
+        ours = [k for k in values if _steps_using[session, k] or not spark.conf.get(k, None)]
+        for key in ours:
+            _steps_using[session, key] += 1
+            spark.conf.set(key, values[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _lock:
+            for key in ours:
+                _steps_using[session, key] -= 1
+                if not _steps_using[session, key]:
+                    del _steps_using[session, key]
+                    spark.conf.unset(key)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from lateclock.sources import paths
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return Path(_local_folder().name).as_uri()
 
@@ -47,8 +49,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     with compilable_code(spark):
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        rows.write.parquet(folder, compression="zstd")
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` returned, once everything that reads them has run."""
+    for table in tables:
+        _delete(table.sparkSession, _table_folders.pop(table))
 
 
 @contextmanager
@@ -64,5 +74,9 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_folder.reset(token)
-        filesystem, location = paths.resolve(spark, folder)
-        filesystem.delete(location, True)
+        _delete(spark, folder)
+
+
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = paths.resolve(spark, own_folder)
+    filesystem.delete(location, True)
