@@ -68,7 +68,7 @@ def tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoder.load()
-        may_cut = _safe_cuts(tokenizer)
+        may_cut = safe_cuts(tokenizer)
         ids_of = WordMemo(lambda words: _encode_each(tokenizer, words, encoder.dtype))
         for batch in row_portions(batches, "text"):
             words, word_bounds = cut_words(batch["text"], may_cut)
@@ -119,7 +119,7 @@ def line_up(tokens: DataFrame, amounts: Sequence[Column]) -> Lineup:
     return Lineup(rows, sums.sum(axis=0), table)
 
 
-def _safe_cuts(tokenizer: tokenizers.Tokenizer) -> np.ndarray:
+def safe_cuts(tokenizer: tokenizers.Tokenizer) -> np.ndarray:
     """Between which two bytes a text can be cut without changing its ids.
 
     The byte-level pattern always starts anew between an ASCII letter and any other ASCII
