@@ -37,7 +37,9 @@ class Dictionaries:
     def figures(self, texts: Iterable[bytes]) -> np.ndarray:
         """Per text, the bytes that the good dictionary saves per byte, and how short the text is.
 
-        With the second figure the calibration draws a very short text toward the usual score.
+        A long text would soon be its own best dictionary, so it is compressed passage by passage,
+        and its end counts as much as its beginning. With the second figure the calibration draws
+        a very short text toward the usual score.
         """
         bad, good = (
             zstandard.ZstdCompressor(
@@ -45,7 +47,12 @@ class Dictionaries:
             ).compress
             for content in (self.bad, self.good)
         )
-        sizes = [(len(bad(text)) - len(good(text)), len(text) + SHORT_BYTES) for text in texts]
+
+        def saving(text: bytes) -> int:
+            passages = (text[at : at + PASSAGE_BYTES] for at in range(0, len(text), PASSAGE_BYTES))
+            return sum(len(bad(passage)) - len(good(passage)) for passage in passages)
+
+        sizes = [(saving(text), len(text) + SHORT_BYTES) for text in texts]
         saved, length = np.array(sizes, float).reshape(-1, 2).T
         return np.column_stack([saved / length, SHORT_BYTES / length])
 
