@@ -1,93 +1,17 @@
-"""Sparse least squares, for models with an unknown per team or player."""
+"""Ridge regression on indicators, from normal equations that Spark aggregates."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateclock.operators.joins import lookup
-from lateclock.workspace import materialize
-
-MAX_LOCAL_ENTRIES = "spark.lateclock.maxLocalEntries"
-DEFAULT_MAX_LOCAL_ENTRIES = 1_000_000
-
-_TOLERANCE = 1e-14
-_MAX_STEPS = 50_000
+# The normal equations are dense in the effects, such as teams, that are not absorbed.
+MAX_EFFECTS = 2_000
 
-
-def solve(entries: DataFrame) -> DataFrame:
-    """Find the `estimate` of each `unknown` that fits a linear system best.
-
-    Each entry puts a `factor` on one `unknown` in one `equation`, and repeats that equation's
-    `target`. The method is conjugate gradients on the normal equations. The size of a system
-    follows the number of teams and players, not of plays, so it nearly always fits in memory.
-    That is checked, and a larger one is solved by the same steps as joins.
-    """
-    spark = entries.sparkSession
-    entries = materialize(entries.select("equation", "unknown", "factor", "target"), "equations")
-    limit = int(spark.conf.get(MAX_LOCAL_ENTRIES, str(DEFAULT_MAX_LOCAL_ENTRIES)))
-    if entries.count() > limit:
-        return _solve_with_joins(entries)
-    return spark.createDataFrame(_solve_in_memory(entries.toArrow()))
-
-
-def _solve_in_memory(entries: pa.Table) -> pa.Table:
-    row = entries["equation"].combine_chunks().dictionary_encode().indices.to_numpy()
-    unknowns = entries["unknown"].combine_chunks().dictionary_encode()
-    column = unknowns.indices.to_numpy()
-    # Scaling every unknown's column to length 1 makes the method converge much sooner.
-    norm = np.sqrt(np.bincount(column, entries["factor"].to_numpy() ** 2))
-    factor = entries["factor"].to_numpy() / norm[column]
-
-    estimate = np.zeros(len(norm))
-    residual = direction = np.bincount(column, factor * entries["target"].to_numpy())
-    error = first_error = residual @ residual
-    for _ in range(_MAX_STEPS):
-        if error <= _TOLERANCE**2 * first_error:
-            return pa.table({"unknown": unknowns.dictionary, "estimate": estimate / norm})
-        change = np.bincount(column, factor * np.bincount(row, factor * direction[column])[row])
-        step = error / (direction @ change)
-        estimate, residual = estimate + step * direction, residual - step * change
-        error, error_before = residual @ residual, error
-        direction = residual + error / error_before * direction
-    raise ArithmeticError("the least-squares system did not converge")
-
-
-def _solve_with_joins(entries: DataFrame) -> DataFrame:
-    def dot(left: str, right: str) -> Column:
-        return F.sum(F.col(left) * F.col(right))
-
-    norms = entries.groupBy("unknown").agg(F.sqrt(dot("factor", "factor")).alias("norm"))
-    entries = lookup(entries, norms, ["unknown"])
-    scaled = entries.withColumn("factor", F.col("factor") / F.col("norm"))
-    entries = materialize(scaled, "equations")
-
-    state = (
-        entries.groupBy("unknown", "norm")
-        .agg(dot("factor", "target").alias("residual"))
-        .withColumns({"direction": F.col("residual"), "estimate": F.lit(0.0)})
-    )
-    error = first_error = state.agg(dot("residual", "residual")).first()[0]
-    for _ in range(_MAX_STEPS):
-        if error <= _TOLERANCE**2 * first_error:
-            return state.select("unknown", (F.col("estimate") / F.col("norm")).alias("estimate"))
-        moved = lookup(entries, state.select("unknown", "direction"), ["unknown"])
-        moved = moved.groupBy("equation").agg(dot("factor", "direction").alias("moved"))
-        changes = lookup(entries, moved, ["equation"])
-        changes = changes.groupBy("unknown").agg(dot("factor", "moved").alias("change"))
-        state = materialize(state.join(changes, "unknown"), "solver-state")
-
-        step = error / state.agg(dot("direction", "change")).first()[0]
-        state = state.withColumns(
-            {
-                "estimate": F.col("estimate") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("change"),
-            }
-        ).drop("change")
-        error, error_before = state.agg(dot("residual", "residual")).first()[0], error
-        direction = F.col("residual") + error / error_before * F.col("direction")
-        state = state.withColumn("direction", direction)
-    raise ArithmeticError("the least-squares system did not converge")
+_OUTCOME = "outcome"
 
 
 def effect(*name: Column | str, penalty: float) -> Column:
@@ -96,27 +20,87 @@ def effect(*name: Column | str, penalty: float) -> Column:
     return F.struct(unknown.alias("unknown"), F.lit(float(penalty)).alias("penalty"))
 
 
-def fit_effects(cells: DataFrame) -> DataFrame:
-    """Ridge regression on indicators; gives each `unknown` its `estimate` and `n_shots`.
+@dataclass(frozen=True)
+class Effects:
+    """The fitted effects, by their `places`, and their `covariance` in units of the noise."""
+
+    places: Mapping[str, int]
+    n_shots: np.ndarray
+    estimates: np.ndarray
+    covariance: np.ndarray
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """A row of `unknown`, `n_shots` and `estimate` for each effect."""
+        columns = [pa.array(list(self.places), pa.string()), self.n_shots, self.estimates]
+        return spark.createDataFrame(pa.table(columns, ["unknown", "n_shots", "estimate"]))
 
-    A cell holds `n_shots` shots with a `mean` outcome, modeled as the sum of its `effects`. No
-    two cells may have the same effects.
+    def add_up(self, effects: Column) -> Column:
+        """The `total` of an array of effects and its `variance`. One never seen counts as 0."""
+
+        def of_terms(terms: list[dict]) -> dict[str, float]:
+            penalties = {term["unknown"]: term["penalty"] for term in terms}
+            seen = [self.places[name] for name in penalties if name in self.places]
+            priors = [penalties[name] for name in penalties if name not in self.places]
+            variance = self.covariance[np.ix_(seen, seen)].sum() + sum(1 / p for p in priors if p)
+            return {"total": self.estimates[seen].sum(), "variance": variance}
+
+        @F.arrow_udf("total double, variance double")
+        def add_up(lists: pa.Array) -> pa.Array:
+            return pa.array([of_terms(terms) for terms in lists.to_pylist()])
+
+        return add_up(effects)
+
+
+def fit_effects(cells: DataFrame, absorb: str | None = None, penalty: float = 0.0) -> Effects:
+    """Find the exact optimum for cells of `n_shots` shots whose `mean` is the sum of `effects`.
+
+    Each value of the column `absorb`, such as a person, has one more effect, with that `penalty`.
+    No shot has two of those, so they drop out of the normal equations by a sum over each value's
+    own cells (the Schur complement), and there may be any number of them.
     """
-    terms = cells.select(
-        F.concat_ws("+", "effects.unknown").alias("cell"), "n_shots", "mean", F.inline("effects")
+    terms = cells.select("n_shots", F.inline("effects")).groupBy("unknown", "penalty")
+    terms = sorted(terms.sum("n_shots").take(MAX_EFFECTS + 1))
+    if len(terms) > MAX_EFFECTS:
+        raise ValueError(f"a model can have {MAX_EFFECTS} effects besides the absorbed ones")
+
+    def entry(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("name"), value.cast("double").alias("value"))
+
+    # The normal equations are a weighted sum of the outer products of these sparse vectors.
+    indicators = F.transform("effects", lambda term: entry(term["unknown"], F.lit(1)))
+    vector = F.concat(indicators, F.array(entry(F.lit(_OUTCOME), F.col("mean"))))
+    vectors = cells.select(F.col("n_shots").cast("double").alias("weight"), vector.alias("vector"))
+    if absorb:
+        sums = (
+            cells.select(absorb, "n_shots", F.inline(vector))
+            .groupBy(absorb, "name")
+            .agg(F.sum(F.col("n_shots") * F.col("value")).alias("sum"), F.sum("n_shots").alias("n"))
+            .groupBy(absorb)
+            .agg(-1 / (F.max("n") + penalty), F.collect_list(entry(F.col("name"), F.col("sum"))))
+        )
+        vectors = vectors.union(sums.drop(absorb))
+    products = (
+        vectors.withColumn("a", F.explode("vector"))
+        .withColumn("b", F.explode("vector"))
+        .groupBy("a.name", "b.name")
+        .agg(F.sum(F.col("weight") * F.col("a.value") * F.col("b.value")))
     )
-    unknowns = terms.groupBy("unknown", "penalty").agg(F.sum("n_shots").alias("n_shots"))
-    weight = F.sqrt("n_shots")
-    fit = terms.select(
-        F.concat(F.lit("fit "), "cell").alias("equation"),
-        "unknown",
-        weight.alias("factor"),
-        (weight * F.col("mean")).alias("target"),
-    )
-    shrinkage = unknowns.select(
-        F.concat(F.lit("shrink "), "unknown").alias("equation"),
-        "unknown",
-        F.sqrt("penalty").alias("factor"),
-        F.lit(0.0).alias("target"),
+
+    places = {term.unknown: place for place, term in enumerate(terms)}
+    system = np.zeros((len(terms) + 1, len(terms) + 1))
+    for a, b, product in products.collect():
+        system[places.get(a, -1), places.get(b, -1)] = product
+    normal = system[:-1, :-1] + np.diag([term.penalty for term in terms])
+    n_shots = np.array([n_shots for *_, n_shots in terms], np.int64)
+    return Effects(places, n_shots, np.linalg.solve(normal, system[:-1, -1]), np.linalg.inv(normal))
+
+
+def absorbed_effects(cells: DataFrame, fitted: Effects, absorb: str, penalty: float) -> DataFrame:
+    """The `n_shots` and `estimate` of each absorbed value: its shrunken mean residual."""
+    residual = F.col("mean") - fitted.add_up(F.col("effects"))["total"]
+    estimate = F.sum(F.col("n_shots") * F.col("residual")) / (F.sum("n_shots") + penalty)
+    return (
+        cells.withColumn("residual", residual)
+        .groupBy(absorb)
+        .agg(F.sum("n_shots").alias("n_shots"), estimate.alias("estimate"))
     )
-    return unknowns.join(solve(fit.union(shrinkage)), "unknown").drop("penalty")

@@ -5,9 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lateclock.functions.numeric import is_known, nan_to_null
+from lateclock.functions.numeric import nan_to_null
 from lateclock.functions.shots import for_side, in_regulation, is_shot_type
-from lateclock.operators.ordered import OrderedGroups, Scan, latest, previous, running_total
+from lateclock.operators.ordered import (
+    OrderedGroups,
+    Scan,
+    latest,
+    nulls_last,
+    previous,
+    running_total,
+)
 from lateclock.schemas import PERIOD_KEY, STEP_KEY
 from lateclock.settings import (
     AWAY,
@@ -33,25 +40,25 @@ SHORT_RESET_SINCE = 2019
 def possessions(plays: DataFrame) -> DataFrame:
     """One row per possession, numbered from 1 in each period.
 
-    A possession lasts through offensive rebounds and through the free throw after a basket.
-    `gained_at` is the game clock when it began: at its own rebound, else at the play that ended
-    the one before. `lead` is the side's lead then, if known. `attempt_at` and `attempt_shot_clock`
-    are both clocks at its first shot or trip to the line. Repeated rows count once, and case and
-    padding of text are forgiven.
+    Possessions are cut by the order of play numbers, and last through offensive rebounds and the
+    free throw after a basket. `gained_at` is the game clock when one began: at its own rebound,
+    else at the play that ended the one before. `lead` is the side's lead then. `attempt_at` and
+    `attempt_shot_clock` are both clocks at its first shot or trip to the line, if it `attempted`.
+
+    A clock is null where the play that it comes from has none, or a negative one. A rebuilt shot
+    clock below zero is a `shot_clock_overrun`: the log lacks a reset or a change of hands. Repeated
+    rows count once, and case and padding of text are forgiven. A play without a period, a number
+    or a side has no place in the order.
     """
-    seconds = F.col("seconds_remaining")
-    logged = (
-        plays.select(
-            "season",
-            *STEP_KEY,
-            seconds,
-            (nan_to_null("score_home_ff") - nan_to_null("score_away_ff")).alias("home_lead"),
-            _respelled("action_type", BALL_ACTIONS),
-            _respelled("location", (HOME, AWAY)),
-        )
-        .where(is_known("seconds_remaining") & (seconds >= 0))
-        .dropna(subset=[*STEP_KEY, "action_type", "location"])
-    )
+    seconds = nan_to_null("seconds_remaining")
+    logged = plays.select(
+        "season",
+        *STEP_KEY,
+        F.when(seconds >= 0, seconds).alias("seconds_remaining"),
+        (nan_to_null("score_home_ff") - nan_to_null("score_away_ff")).alias("home_lead"),
+        _respelled("action_type", BALL_ACTIONS),
+        _respelled("location", (HOME, AWAY)),
+    ).dropna(subset=[*STEP_KEY, "action_type", "location"])
     return OrderedGroups(logged, PERIOD_KEY, _play_order()).transform(_chain_plays)
 
 
@@ -64,7 +71,7 @@ def _respelled(name: str, spellings: Sequence[str]) -> Column:
 
 def _play_order() -> list[Column]:
     number, seconds = F.col("action_number"), F.col("seconds_remaining")
-    return [number, -seconds, F.col("location"), F.col("action_type")]
+    return [number, *nulls_last(-seconds), F.col("location"), F.col("action_type")]
 
 
 def _chain_plays(logged: DataFrame, scan: Scan) -> DataFrame:
@@ -78,9 +85,8 @@ def _chain_plays(logged: DataFrame, scan: Scan) -> DataFrame:
     gave_ball_up = before["action_type"].isin(MADE_SHOT, TURNOVER) & (action != FREE_THROW)
     begins = before.isNull() | (before["location"] != F.col("location")) | gave_ball_up
     tip_off = F.when(in_regulation(), QUARTER_SECONDS).otherwise(OVERTIME_SECONDS)
-    gained_at = F.when(action == REBOUND, seconds).otherwise(
-        F.greatest(F.coalesce(before["seconds_remaining"], tip_off), seconds)
-    )
+    lost_at = F.when(before.isNull(), tip_off).otherwise(before["seconds_remaining"])
+    gained_at = F.when((action == REBOUND) | (seconds > lost_at), seconds).otherwise(lost_at)
     reset = F.when(F.col("season") >= SHORT_RESET_SINCE, SHORT_RESET_SECONDS)
     runs_out_at = F.when(begins, gained_at - SHOT_CLOCK_SECONDS).when(
         action == REBOUND, seconds - reset.otherwise(SHOT_CLOCK_SECONDS)
@@ -89,10 +95,11 @@ def _chain_plays(logged: DataFrame, scan: Scan) -> DataFrame:
     events = scan(
         events.withColumns({"gained_at": F.when(begins, gained_at), "lead": F.when(begins, lead)}),
         possession_no=running_total(begins.cast("int")),
-        runs_out_at=latest(runs_out_at),
+        # In a struct, so that a reset at an unknown time does not fall back on the one before.
+        reset=latest(F.when(begins | (action == REBOUND), F.struct(runs_out_at.alias("until")))),
     )
 
-    shot_clock = F.greatest(seconds - F.col("runs_out_at"), F.lit(0)).alias("shot_clock")
+    shot_clock = (seconds - F.col("reset.until")).alias("shot_clock")
     is_attempt = is_shot_type() | (action == FREE_THROW)
     position = F.struct(*_play_order())
     attempt = F.min(F.when(is_attempt, F.struct(position, seconds, shot_clock)))
@@ -100,8 +107,10 @@ def _chain_plays(logged: DataFrame, scan: Scan) -> DataFrame:
         F.max("season").alias("season"),
         F.max("gained_at").alias("gained_at"),
         F.max("lead").alias("lead"),
+        attempt.isNotNull().alias("attempted"),
         attempt["seconds_remaining"].alias("attempt_at"),
         attempt["shot_clock"].alias("attempt_shot_clock"),
+        (attempt["shot_clock"] < 0).eqNullSafe(True).alias("shot_clock_overrun"),
         F.min(seconds).alias("last_play_at"),
         F.max_by(action, position).alias("last_action"),
         F.count_if(is_shot_type()).alias("n_shots"),

@@ -3,6 +3,7 @@
 Each period shrinks to a few cells before it is shuffled: one for each kind of shot, and one for
 all its other plays. Every cell remembers its last play, so the last of those ends the period. The
 number of cells depends on the kinds and not on the rows, so no period or flood of copies is hot.
+Raw distances and clocks would make a kind of every shot; jobs that need them use `labeling`.
 """
 
 from collections.abc import Sequence

@@ -1,5 +1,7 @@
 """How much the result depends on where the clock and distance limits are drawn."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,15 +31,19 @@ WINDOW_WIDTHS = (4, 15)
 MIN_SHOTS_PER_BUCKET = 10
 
 
-def _coarse_tally(plays: DataFrame, rules: ClockRules, within: Column) -> DataFrame:
-    """Count shots in cells that no rules with whole-second limits can tell apart.
+def _coarse_tally(
+    plays: DataFrame, rules: ClockRules, within: Column, heave_limits: Sequence[float]
+) -> DataFrame:
+    """Count shots in cells that no rules with whole seconds and these heave limits can tell apart.
 
-    Times between two whole seconds become the half second, and distances are kept only below the
-    given `min_late`. Rules are then tried on these cells and not on the shots.
+    Times between two whole seconds become the half second. Distances are kept only below the given
+    `min_late`, rounded up to the next limit. Rules are then tried on cells and not on shots.
     """
     seconds = F.col("seconds_remaining")
     slot = ((F.floor(seconds) + F.ceil(seconds)) / 2).alias("seconds_remaining")
-    distance = F.when(seconds < rules.min_late, F.col("shot_distance")).alias("shot_distance")
+    limits = [*heave_limits, float("inf")]
+    rounded = F.array_min(F.array(*(F.when(F.col("shot_distance") <= ft, ft) for ft in limits)))
+    distance = F.when(seconds < rules.min_late, rounded).alias("shot_distance")
     counts = shot_counts(plays, rules, within, [slot, distance])
     return tally(counts, [seconds, "shot_distance", in_regulation().alias("in_regulation")])
 
@@ -47,11 +53,13 @@ def settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = CLOCK_SETTINGS.read(spark, data_dir)
     lowest = F.least("window_low", "min_late", F.lit(0))
     highest = F.greatest("window_low", "window_high", "min_late")
-    low, high, min_late = settings.agg(F.min(lowest), F.max(highest), F.max("min_late")).first()
+    low, high, min_late, heave_limits = settings.agg(
+        F.min(lowest), F.max(highest), F.max("min_late"), F.collect_set("heave_ft")
+    ).first()
 
     widest = ClockRules(min_late=max(min_late or 0, 0), regulation_only=False)
     within = F.col("seconds_remaining").between(low, high)
-    cells = _coarse_tally(LANDED_PLAYS.read(spark, data_dir), widest, within)
+    cells = _coarse_tally(LANDED_PLAYS.read(spark, data_dir), widest, within, heave_limits)
 
     # A range join by binning: each setting is listed under the whole seconds that it covers.
     def second_of(time: Column) -> Column:
@@ -78,11 +86,8 @@ def best_window_search(
     """Rank all plausible windows by their advantage over patient shots, and return the best."""
     reach = max(WINDOW_LOWS[1] + WINDOW_WIDTHS[1], rules.min_late)
     within = F.col("seconds_remaining").between(0, reach)
-    cells = _coarse_tally(LANDED_PLAYS.read(spark, data_dir), rules, within)
-
-    # Only the side of the heave limit matters now, which leaves at most 242 slots.
-    far = F.when(F.col("shot_distance") > rules.heave_ft, float("inf")).alias("shot_distance")
-    slots = cells.groupBy("seconds_remaining", far).agg(
+    cells = _coarse_tally(LANDED_PLAYS.read(spark, data_dir), rules, within, [rules.heave_ft])
+    slots = cells.groupBy("seconds_remaining", "shot_distance").agg(
         F.sum("fga_count").alias("shots"), total_of(F.col("net")).alias("points")
     )
     low = F.col("window_low")

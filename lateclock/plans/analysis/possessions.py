@@ -10,6 +10,7 @@ from lateclock.functions.shots import (
     is_home,
     is_shot_type,
     is_timed_shot,
+    lead,
     running_lead,
     shot_bucket,
 )
@@ -131,10 +132,10 @@ def audit_early_shots(held: DataFrame, rules: ClockRules = DEFAULT_RULES) -> Dat
     """Tell from possessions, for each period and side, how the two-for-one went.
 
     A side `had_chance` if it gained the ball early enough to shoot in the window, yet so late
-    that using up the shot clock would have missed it; its last such possession counts. It
-    `sought` the play if it shot in the window with much of the shot clock unused. It `completed`
-    it if it then got the ball back and the opponent didn't have it again. A possession gained
-    with only time for a heave doesn't count as having the ball.
+    that using up the shot clock would have missed it; its last such possession counts. Its `choice`
+    tells when it shot. It `sought` the play if it shot before the window closed, with much of the
+    shot clock unused. It `completed` it if it then got the ball back and the opponent didn't have
+    it again. A possession known to be gained with only time for a heave doesn't count.
     """
     number, gained_at = F.col("possession_no"), F.col("gained_at")
     is_chance = (gained_at >= rules.window_low + SECONDS_TO_SHOOT) & (
@@ -142,8 +143,10 @@ def audit_early_shots(held: DataFrame, rules: ClockRules = DEFAULT_RULES) -> Dat
     )
 
     def view_of(location: str) -> Column:
-        own, playable = F.col("location") == location, gained_at >= rules.min_late
-        chance = F.struct(number, gained_at, "lead", "attempt_at", "attempt_shot_clock")
+        own = F.col("location") == location
+        playable = gained_at.isNull() | (gained_at >= rules.min_late)
+        attempt = ["attempted", "attempt_at", "attempt_shot_clock"]
+        chance = F.struct(number, gained_at, "lead", *attempt)
         return F.struct(
             F.lit(location).alias("location"),
             F.max(F.when(own & is_chance, chance)).alias("chance"),
@@ -158,13 +161,21 @@ def audit_early_shots(held: DataFrame, rules: ClockRules = DEFAULT_RULES) -> Dat
         .select("season", *PERIOD_KEY, F.inline("sides"))
     )
     chance = F.col("chance")
-    in_window = chance["attempt_at"].between(rules.window_low, rules.window_high)
-    sought = (in_window & (chance["attempt_shot_clock"] >= HURRIED_SHOT_CLOCK)).eqNullSafe(True)
+    shot_at, hurried = chance["attempt_at"], chance["attempt_shot_clock"] >= HURRIED_SHOT_CLOCK
+    choice = (
+        F.when(~chance["attempted"], "no_shot")
+        .when(shot_at > rules.window_high, "before_window")
+        .when(shot_at < rules.window_low, "waited")
+        .when(hurried, "early")
+        .when(~hurried, "unhurried_in_window")
+        .when(chance.isNotNull(), "unclocked")
+    )
+    sought = ((shot_at >= rules.window_low) & hurried).eqNullSafe(True)
     ball_back = (F.col("own_last") > chance["possession_no"]).eqNullSafe(True)
     completed = sought & ball_back & (F.col("own_last") > F.col("opponents_last"))
     finding = (
         F.when(chance.isNull(), "no_chance")
-        .when(chance["attempt_at"].isNull(), "no_shot")
+        .when(choice.isin("no_shot", "unclocked"), choice)
         .when(~sought, "not_sought")
         .when(completed, "completed")
         .otherwise("denied")
@@ -178,6 +189,7 @@ def audit_early_shots(held: DataFrame, rules: ClockRules = DEFAULT_RULES) -> Dat
         "chance.attempt_at",
         "chance.attempt_shot_clock",
         chance.isNotNull().alias("had_chance"),
+        choice.alias("choice"),
         sought.alias("sought"),
         ball_back.alias("got_ball_back"),
         completed.alias("completed"),
@@ -197,23 +209,21 @@ def two_for_one_payoff(
 ) -> DataFrame:
     """Among sides that had the chance, compare those that shot early with those that waited.
 
-    Net runs here from gaining the ball to the buzzer, so both start from like positions and the
-    shot's own points count. Possessions lost without a shot show no choice, and stand apart.
+    Every chance of the audit counts under its `choice`; only shots after the window have `waited`.
+    Net runs here from gaining the ball to the buzzer, so all start from like positions and the
+    shot's own points count. It leaves out the `n_unscored` chances that lack one of those scores.
     """
     plays = LANDED_PLAYS.read(spark, data_dir).where(in_scope(rules))
-    chances = audit_early_shots(possessions(plays), rules).where(F.col("lead").isNotNull())
-    choice = (
-        F.when(F.col("sought"), "early")
-        .when(F.col("attempt_at").isNull(), "no_shot")
-        .otherwise("waited")
-    )
+    chances = audit_early_shots(possessions(plays), rules).where("had_chance")
+    net = lead(F.col("end_home"), F.col("end_away")) - F.col("lead")
     return (
-        with_net(with_period_end(materialize(chances, "chances"), plays))
-        .groupBy(choice.alias("choice"))
+        with_period_end(materialize(chances, "chances"), plays)
+        .groupBy("choice")
         .agg(
             F.count("*").alias("n_chances"),
+            F.count_if(net.isNull()).alias("n_unscored"),
             F.avg(F.col("got_ball_back").cast("int")).alias("ball_back_share"),
-            F.avg("net").alias("mean_net"),
-            F.sqrt(F.var_samp("net") / F.count("*")).alias("std_error"),
+            F.avg(net).alias("mean_net"),
+            F.sqrt(F.try_divide(F.var_samp(net), F.count(net))).alias("std_error"),
         )
     )

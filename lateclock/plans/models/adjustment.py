@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from lateclock.functions.numeric import logistic
 from lateclock.functions.shots import in_window, is_home
-from lateclock.operators.least_squares import effect, fit_effects
+from lateclock.operators.labeling import late_shots
+from lateclock.operators.least_squares import absorbed_effects, effect, fit_effects
 from lateclock.operators.regression import fit_logistic, fit_ridge
 from lateclock.operators.shot_counts import late_shot_counts
 from lateclock.operators.summary import mean_of, shots_where, total_of
 from lateclock.settings import DEFAULT_RULES, QUARTERS, ClockRules
 from lateclock.sources.inputs import LANDED_PLAYS
-from lateclock.workspace import materialize
+from lateclock.workspace import materialize, scratch_space
 
 MIDDLE_SEASON = 2018
 
@@ -21,8 +22,6 @@ def net_regression(
     spark: SparkSession, data_dir: str, rules: ClockRules = DEFAULT_RULES, penalty: float = 1.0
 ) -> DataFrame:
     """Regress net on the window, the side, the fourth quarter, the lead and the distance."""
-    shots = late_shot_counts(LANDED_PLAYS.read(spark, data_dir), rules, ["shot_distance"])
-    shots = shots.dropna(subset="shot_distance")
     features = {
         "is_window": in_window(),
         "is_home": is_home(),
@@ -30,7 +29,9 @@ def net_regression(
         "lead": F.col("lead"),
         "distance": F.col("shot_distance"),
     }
-    model = fit_ridge(shots, features, F.col("net"), F.col("fga_count"), penalty)
+    with scratch_space(spark):
+        shots = late_shots(LANDED_PLAYS.read(spark, data_dir), rules).dropna(subset="shot_distance")
+        model = fit_ridge(shots, features, F.col("net"), F.col("fga_count"), penalty)
     terms = {"intercept": model.intercept, **model.coefficients}
     return (
         spark.createDataFrame(pa.table({"term": list(terms), "coefficient": list(terms.values())}))
@@ -46,7 +47,6 @@ def shooter_adjusted_gap(
     effects = F.array(
         effect("base", penalty=0),
         F.when(in_window(), effect("gap", penalty=penalty)),
-        effect("person", F.col("person_id"), penalty=penalty),
         effect("team", F.col("team_id"), penalty=penalty),
     )
     cells = (
@@ -56,10 +56,11 @@ def shooter_adjusted_gap(
         .agg(F.sum("fga_count").alias("n_shots"), mean_of(F.col("net")).alias("mean"))
     )
     cells = materialize(cells, "shooter-cells").withColumn("effects", F.array_compact(effects))
+    fitted = fit_effects(cells, "person_id", penalty)
+    people = absorbed_effects(cells, fitted, "person_id", penalty).select(F.lit("person"), "*")
     name = F.split("unknown", ":")
-    return fit_effects(cells).select(
-        name[0].alias("term"), F.get(name, 1).cast("long").alias("term_id"), "n_shots", "estimate"
-    )
+    term = name[0].alias("term"), F.get(name, 1).cast("long").alias("term_id")
+    return fitted.table(spark).select(*term, "n_shots", "estimate").union(people)
 
 
 def propensity_weighted_gap(

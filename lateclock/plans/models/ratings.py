@@ -1,57 +1,60 @@
 """Team ratings that credit a hard schedule."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateclock.operators.joins import lookup
-from lateclock.operators.least_squares import solve
 from lateclock.operators.listing import team_results
+from lateclock.schemas import DOUBLE, LONG, STRING, schema
 from lateclock.sources.inputs import GAME_LISTING
-from lateclock.workspace import materialize
 
 # Any weight below 1 gives the equations exactly one solution.
 SCHEDULE_WEIGHT = 0.9
 
-_TEAM = ("season_label", "team_id")
-
+RATINGS = schema(
+    season_label=STRING,
+    team_id=LONG,
+    n_results=LONG,
+    mean_margin=DOUBLE,
+    schedule_strength=DOUBLE,
+    rating=DOUBLE,
+)
 
-def _rating_of(team: str) -> Column:
-    return F.concat_ws(":", team, "season_label")
+# Each round shrinks the error by the weight. After so many it is below the precision of a double.
+_ROUNDS = math.ceil(math.log(2**-60, SCHEDULE_WEIGHT))
 
 
 def rate_teams(listing: DataFrame) -> DataFrame:
-    """Rate each team and season: its mean margin plus 0.9 times its opponents' mean rating."""
-    matchups = materialize(
+    """Rate each team and season: its mean margin plus 0.9 times its opponents' mean rating.
+
+    Results shrink to a row per pair of teams before each season is solved in a task of its own.
+    """
+    return (
         team_results(listing)
-        .groupBy(*_TEAM, "opponent_id")
-        .agg(F.count("*").alias("n_meetings"), F.sum("margin").alias("points")),
-        "matchups",
-    )
-    teams = matchups.groupBy(*_TEAM).agg(
-        F.sum("n_meetings").alias("n_results"),
-        (F.sum("points") / F.sum("n_meetings")).alias("mean_margin"),
+        .groupBy("season_label", "team_id", "opponent_id")
+        .agg(F.count("*").alias("n_meetings"), F.sum("margin").alias("points"))
+        .groupBy("season_label")
+        .applyInArrow(_rate_season, RATINGS)
     )
 
-    def entries(rows: DataFrame, team: str, factor: Column) -> DataFrame:
-        return rows.select(
-            _rating_of("team_id").alias("equation"),
-            _rating_of(team).alias("unknown"),
-            factor.alias("factor"),
-            F.col("mean_margin").alias("target"),
-        )
-
-    own = entries(teams, "team_id", F.lit(1.0))
-    share = F.col("n_meetings") / F.col("n_results")
-    opponents = entries(lookup(matchups, teams, _TEAM), "opponent_id", -SCHEDULE_WEIGHT * share)
-    # An opponent without results of its own is no unknown; its rating is taken as 0.
-    ratings = solve(own.unionByName(lookup(opponents, own, ["unknown"], "left_semi")))
-
-    rating = F.col("estimate")
-    return teams.join(ratings, _rating_of("team_id") == F.col("unknown")).select(
-        *teams.columns,
-        ((rating - F.col("mean_margin")) / SCHEDULE_WEIGHT).alias("schedule_strength"),
-        rating.alias("rating"),
-    )
+
+def _rate_season(matchups: pa.Table) -> pa.Table:
+    matchups = matchups.sort_by([("team_id", "ascending"), ("opponent_id", "ascending")])
+    teams, team = np.unique(matchups["team_id"].to_numpy(), return_inverse=True)
+    # An opponent without results of its own points past the teams, at a rating of 0.
+    opponent = pc.index_in(matchups["opponent_id"], pa.array(teams)).fill_null(-1).to_numpy()
+    meetings = matchups["n_meetings"].to_numpy()
+    n_results = np.bincount(team, meetings)
+    margin = rating = np.bincount(team, matchups["points"].to_numpy()) / n_results
+    for _ in range(_ROUNDS):
+        schedule = np.bincount(team, meetings * np.append(rating, 0)[opponent]) / n_results
+        rating = margin + SCHEDULE_WEIGHT * schedule
+    season = matchups["season_label"][: len(teams)]
+    return pa.table([season, teams, n_results.astype(int), margin, schedule, rating], RATINGS.names)
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

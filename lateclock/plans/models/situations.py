@@ -11,21 +11,21 @@ from lateclock.functions.numeric import clamp
 from lateclock.functions.shots import in_window, lead_band
 from lateclock.operators.joins import lookup
 from lateclock.operators.labeling import late_shots_with_prior_lead
-from lateclock.operators.least_squares import effect, fit_effects
+from lateclock.operators.least_squares import Effects, effect, fit_effects
 from lateclock.operators.listing import team_results
 from lateclock.operators.summary import side_by_side
 from lateclock.plans.models.ratings import rate_teams
 from lateclock.plans.models.validation import LAST_TRAINING_SEASON, report_held_out
 from lateclock.settings import DEFAULT_RULES, ClockRules
 from lateclock.sources.inputs import GAME_LISTING, LANDED_PLAYS
-from lateclock.workspace import materialize
+from lateclock.workspace import materialize, release
 
 SITUATION = ("team_id", "lead_band", "matchup")
 
 EVEN_MATCHUP_POINTS = 3
 
-# More than this can hardly happen in the last seconds; beyond it a score is mistyped.
-MAX_SWING = 10
+# A difference is clear if it exceeds so many standard errors.
+CLEAR_ERRORS = 2
 
 # An effect is shrunk as if so many further shots had shown none: a learned number in this range.
 FEWEST_PRIOR_SHOTS = 10
@@ -65,7 +65,7 @@ def situated_shots(plays: DataFrame, listing: DataFrame, rules: ClockRules) -> D
         F.coalesce("matchup", F.lit("unrated")).alias("matchup"),
         "shot_bucket",
         "fga_count",
-        clamp(F.col("end_lead") - F.col("prior_lead"), -MAX_SWING, MAX_SWING).alias("swing"),
+        (F.col("end_lead") - F.col("prior_lead")).alias("swing"),
     )
 
 
@@ -122,34 +122,23 @@ def learn_shrinkage(shots: DataFrame) -> Shrinkage:
     return Shrinkage(noise, {(row.kind, row.part): row.prior for row in priors.collect()})
 
 
-def _fit(shots: DataFrame, shrinkage: Shrinkage) -> DataFrame:
+def _fit(shots: DataFrame, shrinkage: Shrinkage) -> Effects:
     cells = shots.groupBy(*SITUATION, "shot_bucket").agg(
         F.count("*").alias("n_shots"), F.avg("swing").alias("mean")
     )
     cells = materialize(cells, "situation-cells")
-    return fit_effects(cells.withColumn("effects", shrinkage.effects_of_shot()))
-
-
-def _add_up(rows: DataFrame, effects: Column, fitted: DataFrame) -> DataFrame:
-    """Give distinct rows the `total` of their effects, and its rough `variance` in units of noise.
-
-    An effect that was never seen counts as 0.
-    """
-    terms = lookup(rows.select("*", F.inline(effects)), fitted, ["unknown"], "left")
-    evidence = F.zeroifnull("n_shots") + F.col("penalty")
-    return terms.groupBy(*rows.columns).agg(
-        F.zeroifnull(F.sum("estimate")).alias("total"),
-        # A gap is a difference of two means, and as a rule the patient one rests on more shots.
-        F.sum(F.try_divide(F.lit(2), evidence)).alias("variance"),
-    )
+    fitted = fit_effects(cells.withColumn("effects", shrinkage.effects_of_shot()))
+    release(cells)
+    return fitted
 
 
 def recommend(shots: DataFrame) -> DataFrame:
-    """Per situation, the learned `early_effect` in points and the advice that follows from it.
+    """Per situation, the `early_effect` in points and the advice that follows from it.
 
-    The effect is an overall gap plus shrunken shifts for the team, the lead and the matchup, so
-    a situation with few shots of its own borrows from those that share a part with it. The advice
-    `is_clear` if the effect exceeds twice its `std_error`, which errs on the large side.
+    A situation's `own_effect` is an overall gap plus shrunken shifts for the team, the lead and
+    the matchup, so one with few shots borrows from those that share a part with it. That is the
+    `basis` of the advice only if it clearly differs from the pooled gap of all shots; otherwise the
+    pooled gap is. The advice `is_clear` if the effect that it rests on clearly differs from zero.
     """
     situations = (
         shots.groupBy(*SITUATION)
@@ -157,13 +146,30 @@ def recommend(shots: DataFrame) -> DataFrame:
         .select(*SITUATION, "n_window", "n_patient", F.col("gap").alias("raw_gap"))
     )
     shrinkage = learn_shrinkage(shots)
-    gain, std_error = F.col("total"), F.sqrt(F.col("variance") * shrinkage.noise)
-    return _add_up(situations, shrinkage.effects("early"), _fit(shots, shrinkage)).select(
+    overall = shots.agg(*side_by_side("swing")).first()
+    spread = None if overall.gap is None else 1 / overall.n_window + 1 / overall.n_patient
+    pooled = F.struct(
+        F.lit(overall.gap or 0.0).alias("total"), F.lit(spread).cast("double").alias("variance")
+    )
+
+    def std_error(variance: Column) -> Column:
+        return F.sqrt(variance * shrinkage.noise)
+
+    def is_clear(difference: Column, variance: Column) -> Column:
+        return (F.abs(difference) > CLEAR_ERRORS * std_error(variance)).eqNullSafe(True)
+
+    own = F.col("own")
+    stands_out = is_clear(own["total"] - pooled["total"], own["variance"] + pooled["variance"])
+    used = F.when(stands_out, own).otherwise(pooled)
+    own_effects = _fit(shots, shrinkage).add_up(shrinkage.effects("early"))
+    return situations.withColumn("own", own_effects).select(
         *situations.columns,
-        gain.alias("early_effect"),
-        std_error.alias("std_error"),
-        F.when(gain > 0, "early").otherwise("patient").alias("recommendation"),
-        (F.abs(gain) > 2 * std_error).alias("is_clear"),
+        own["total"].alias("own_effect"),
+        F.when(stands_out, "situation").otherwise("pooled").alias("basis"),
+        used["total"].alias("early_effect"),
+        std_error(used["variance"]).alias("std_error"),
+        F.when(used["total"] > 0, "early").otherwise("patient").alias("recommendation"),
+        is_clear(used["total"], used["variance"]).alias("is_clear"),
     )
 
 
@@ -172,10 +178,11 @@ def _validate(shots: DataFrame, last_training_season: int, output: str | None) -
     later = shots.where(F.col("season") > last_training_season)
     shrinkage = learn_shrinkage(earlier)
     cells = later.select(*SITUATION, "shot_bucket").distinct()
-    expected = _add_up(cells, shrinkage.effects_of_shot(), _fit(earlier, shrinkage))
+    total = _fit(earlier, shrinkage).add_up(shrinkage.effects_of_shot())["total"]
+    expected = lookup(later, cells.withColumn("total", total), cells.columns)
     constant = earlier.agg(F.avg("swing")).first()[0] or 0.0
     errors = ((F.col("swing") - guess) ** 2 for guess in (F.col("total"), constant))
-    report_held_out(lookup(later, expected, cells.columns), "squared error", *errors, output)
+    report_held_out(expected, "squared error", *errors, output)
 
 
 def situational_window_effect(

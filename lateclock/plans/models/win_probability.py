@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from lateclock.functions.numeric import clamp, is_known, logistic
 from lateclock.functions.shots import for_side, has_running_score
 from lateclock.operators.joins import lookup
+from lateclock.operators.labeling import late_shots
 from lateclock.operators.listing import home_margins
 from lateclock.operators.regression import fit_logistic
-from lateclock.operators.shot_counts import late_shot_counts
 from lateclock.operators.summary import mean_of
 from lateclock.plans.models.validation import LAST_TRAINING_SEASON, report_held_out
 from lateclock.schemas import GAME_KEY
-from lateclock.settings import DEFAULT_RULES, QUARTER_SECONDS, QUARTERS, ClockRules
+from lateclock.settings import (
+    DEFAULT_RULES,
+    OVERTIME_SECONDS,
+    QUARTER_SECONDS,
+    QUARTERS,
+    ClockRules,
+)
 from lateclock.sources.inputs import GAME_LISTING, LANDED_PLAYS
 from lateclock.workspace import materialize
 
@@ -54,6 +60,12 @@ class WinProbability:
         advantage = self.safety * x["safety"] + self.home_court * x["home_court"]
         return logistic(self.intercept + advantage)
 
+    def chance_at_buzzer(self, home_lead: Column) -> Column:
+        """The same as the period ends. After the last one a lead has won, and a tie plays on."""
+        overtime = self.chance(home_lead, F.lit(OVERTIME_SECONDS))
+        final = F.when(home_lead > 0, 1.0).when(home_lead < 0, 0.0).otherwise(overtime)
+        return F.when(F.col("period") < QUARTERS, self.chance(home_lead, F.lit(0))).otherwise(final)
+
 
 def game_states(plays: DataFrame, listing: DataFrame) -> DataFrame:
     """The distinct moments of regulation in games with a listed result, with `home_won`."""
@@ -119,9 +131,9 @@ def late_shot_win_value(
     model = fit_win_probability(game_states(plays, GAME_LISTING.read(spark, data_dir)))
     sign = for_side(F.lit(1), F.lit(-1))
     at_shot = model.chance(sign * F.col("lead"), F.col("seconds_remaining"))
-    at_buzzer = model.chance(sign * F.col("end_lead"), F.lit(0))
+    at_buzzer = model.chance_at_buzzer(sign * F.col("end_lead"))
     return (
-        late_shot_counts(plays, rules, ["seconds_remaining"])
+        late_shots(plays, rules)
         .where(F.col("period").between(1, QUARTERS))
         .groupBy("period", "shot_bucket")
         .agg(

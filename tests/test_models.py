@@ -9,16 +9,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lateclock.operators.least_squares import MAX_LOCAL_ENTRIES, solve
 from lateclock.operators.sql import HOME_MARGINS, IS_SHOT, LATE_SHOTS, PLAYS
-from lateclock.plans.models import adjustment, bootstrap, situations, styles
+from lateclock.plans.models import adjustment, bootstrap, situations, styles, win_probability
 from lateclock.plans.models.shot_quality import shot_quality_model
-from lateclock.plans.models.win_probability import late_shot_win_value, win_probability_model
+from lateclock.plans.models.win_probability import (
+    WinProbability,
+    late_shot_win_value,
+    win_probability_model,
+)
 from lateclock.settings import MADE_SHOT, MISSED_SHOT, PATIENT, WINDOW
 from lateclock.sources.inputs import GAME_LISTING, LANDED_PLAYS
 from tests import odd_tables
 from tests.builders import add_rows, frame, game_id, listed, play, shot
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, settings
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
 def late_shots_of(data_dir: str) -> pd.DataFrame:
@@ -49,20 +52,6 @@ def tables(request, odd_dir, sample_dir) -> str:
     return odd_dir if request.param == "odd" else sample_dir
 
 
-@pytest.mark.parametrize("limit", [1000, 0], ids=["in memory", "with joins"])
-def test_least_squares(spark, limit):
-    factors, targets = np.array([[2, 0, 1], [1, 3, 0], [0, -1, 4], [1, 1, 1]]), [1, -2, 3, 5]
-    entries = [
-        (f"row {row}", f"x{column}", float(factor), float(targets[row]))
-        for (row, column), factor in np.ndenumerate(factors)
-        if factor
-    ]
-    entries = spark.createDataFrame(entries, ["equation", "unknown", "factor", "target"])
-    best = np.linalg.lstsq(factors, targets)[0]
-    with settings(spark, {MAX_LOCAL_ENTRIES: limit}):
-        assert_rows(solve(entries), [(f"x{column}", value) for column, value in enumerate(best)])
-
-
 def test_net_regression_finds_the_ridge_optimum(spark, tables):
     shots = late_shots_of(tables).dropna(subset="shot_distance")
     x = design(shots.early, shots.at_home, shots.in_fourth, shots.lead, shots.shot_distance)
@@ -209,6 +198,23 @@ def test_the_same_points_are_worth_more_wins_in_the_fourth_quarter(spark, data_d
     assert gain[4, PATIENT] < gain[1, PATIENT] < 0 < gain[1, WINDOW] < gain[4, WINDOW]
 
 
+def test_the_final_buzzer_settles_the_game(spark, data_dir, monkeypatch):
+    """Every shot is taken at a tie, to which this model gives an even chance."""
+    model = WinProbability(intercept=0, safety=0.5, home_court=0, win_rate=0.5)
+    monkeypatch.setattr(win_probability, "fit_win_probability", lambda _: model)
+    endings = [(4, 30, "h", 1), (4, 10, "v", 1), (4, 10, "h", 0), (3, 30, "h", 7)]
+    plays = []
+    for game, (period, seconds, side, margin) in enumerate(endings):
+        where = {"game_id": game_id(game), "period": period}
+        plays += [shot(1, seconds, 0, 0, location=side, **where), play(2, 0, margin, 0, **where)]
+    add_rows(data_dir, LANDED_PLAYS, plays)
+    add_rows(data_dir, GAME_LISTING, [])
+    assert_rows(
+        late_shot_win_value(spark, data_dir)["period", "shot_bucket", "mean_win_chance_gain"],
+        [(4, WINDOW, 0.5), (4, PATIENT, -0.25), (3, WINDOW, 1 / (1 + np.exp(-1)) - 0.5)],
+    )
+
+
 def test_shooters_lie_nearest_to_their_own_cluster(spark, tables):
     statement = f"""
         WITH {PLAYS}
@@ -269,15 +275,24 @@ def test_a_planted_effect_is_learned_for_each_team(spark, data_dir, output):
     advice = situations.situational_window_effect(spark, data_dir, output).collect()
     assert {(row.team_id, row.recommendation) for row in advice} == {(1, "early"), (2, "patient")}
     assert all(abs(row.early_effect - planted[row.team_id]) < 0.4 for row in advice)
-    assert all(row.is_clear for row in advice)
+    assert all(row.is_clear and row.basis == "situation" for row in advice)
     assert held_out(output)["model"] < 0.8 * held_out(output)["constant_baseline"]
 
 
-def test_noise_alone_gives_no_clear_advice(spark):
+def test_noise_alone_gives_the_pooled_advice_everywhere(spark):
     random = Random(0)
     cells = product(range(30), ("behind", "ahead"), ("even",), (WINDOW, PATIENT))
     rows = [(*cell, 1, float(random.randint(-3, 3))) for cell in cells for _ in range(30)]
     columns = [*situations.SITUATION, "shot_bucket", "fga_count", "swing"]
     advice = situations.recommend(spark.createDataFrame(rows, columns)).toPandas()
-    assert advice.early_effect.std() < advice.raw_gap.std() / 5
-    assert not advice.is_clear.any()
+    assert advice.own_effect.std() < advice.raw_gap.std() / 5
+    assert set(advice.basis) == {"pooled"} and not advice.is_clear.any()
+    assert list(advice.early_effect) == pytest.approx([advice.raw_gap.mean()] * 60)
+
+
+def test_a_large_swing_counts_in_full(spark, data_dir):
+    plays = [play(1, 45, 0, 0), shot(2, 30, 25, 0), shot(3, 10, 25, 0)]
+    add_rows(data_dir, LANDED_PLAYS, plays)
+    add_rows(data_dir, GAME_LISTING, [])
+    advice = situations.situational_window_effect(spark, data_dir)
+    assert_rows(advice["basis", "early_effect"].distinct(), [("pooled", 25)])

@@ -1,5 +1,7 @@
 """Possessions, shot clocks and the early-shot audit, on made-up ends of quarters."""
 
+from collections import Counter
+
 from lateclock.operators.hot_groups import MAX_GROUP_ROWS
 from lateclock.operators.possessions import possessions
 from lateclock.plans.analysis.possessions import (
@@ -33,7 +35,6 @@ def test_a_possession_lasts_through_rebounds_and_free_throws(spark):
         (695, "h", MADE_SHOT),
         (695, "v", "Foul"),
         (695, "h", FREE_THROW),
-        (NAN, "h", TURNOVER),
         (680, " V", "missed shot"),
         (678, "h", REBOUND),
         (670, "h", TURNOVER),
@@ -42,13 +43,29 @@ def test_a_possession_lasts_through_rebounds_and_free_throws(spark):
     assert_rows(
         held.drop("game_id", "period", "season", "lead"),
         [
-            (1, "h", 720, 705, 9, 695, FREE_THROW, 2),
-            (2, "v", 695, 680, 9, 680, MISSED_SHOT, 1),
-            (3, "h", 678, None, None, 670, TURNOVER, 0),
+            (1, "h", 720, True, 705, 9, False, 695, FREE_THROW, 2),
+            (2, "v", 695, True, 680, 9, False, 680, MISSED_SHOT, 1),
+            (3, "h", 678, False, None, None, False, 670, TURNOVER, 0),
         ],
     )
 
 
+def test_plays_without_a_clock_still_change_hands(spark):
+    plays = log(
+        (705, "h", MISSED_SHOT), (NAN, "v", REBOUND), (-1, "v", MADE_SHOT), (670, "h", MADE_SHOT)
+    )
+    held = possessions(frame(spark, LANDED_PLAYS, plays))
+    assert_rows(
+        held["possession_no", "location", "gained_at", "attempt_at", "attempt_shot_clock"],
+        [(1, "h", 720, 705, 9), (2, "v", None, None, None), (3, "h", None, 670, None)],
+    )
+
+
+def test_an_overrun_of_the_shot_clock_is_flagged(spark):
+    held = possessions(frame(spark, LANDED_PLAYS, log(*baskets(696, 666))))
+    assert_rows(held["attempt_shot_clock", "shot_clock_overrun"], [(0, False), (-6, True)])
+
+
 def test_cutting_hot_periods_changes_no_possession(spark, odd_dir):
     whole = rows_of(true_possessions(spark, odd_dir))
     with settings(spark, {MAX_GROUP_ROWS: 12}):
@@ -66,6 +83,8 @@ def test_the_audit_tells_how_the_home_sides_two_for_one_went(spark):
             (10, "v", REBOUND),
             (1, "v", MADE_SHOT),
         ],
+        ("even before the window", "completed"): baskets(50, 41, 20, 2),
+        ("shoots at an unknown time", "unclocked"): baskets(42, NAN, 12),
         ("waits", "not_sought"): baskets(42, 21, 1),
         ("in the window by chance", "not_sought"): baskets(51, 29, 9, 1),
         ("loses the ball", "no_shot"): [*baskets(42), (35, "h", TURNOVER), (14, "v", MADE_SHOT)],
@@ -83,14 +102,27 @@ def test_the_payoff_runs_from_gaining_the_ball_to_the_buzzer(spark, data_dir):
             for turn, row in enumerate(log(*baskets(*seconds), game_id=game))
         ]
 
-    add_rows(data_dir, LANDED_PLAYS, scored("early", 42, 29, 12, 2) + scored("waits", 42, 21, 1))
-    expected = [("early", 1, 1, 2, None), ("waited", 1, 0, 0, None)]
-    assert_rows(two_for_one_payoff(spark, data_dir), expected)
+    unscored = [row | {"score_home_ff": NAN} for row in scored("no score", 42, 20, 1)]
+    plays = scored("early", 42, 29, 12, 2) + scored("waits", 42, 27.9, 1) + unscored
+    plays += scored("unhurried", 51, 28, 9) + scored("even earlier", 51, 39)
+    add_rows(data_dir, LANDED_PLAYS, plays)
+    assert_rows(
+        two_for_one_payoff(spark, data_dir),
+        [
+            ("early", 1, 0, 1, 2, None),
+            ("waited", 2, 1, 0, 0, None),
+            ("unhurried_in_window", 1, 0, 0, 0, None),
+            ("before_window", 1, 0, 0, 2, None),
+        ],
+    )
 
 
 def test_each_step_of_the_audit_implies_the_one_before(spark, data_root):
     audit = audit_early_shots(true_possessions(spark, str(data_root / "sf0.01"))).collect()
     assert len({(row.game_id, row.period, row.location) for row in audit}) == len(audit)
     assert all(row.had_chance >= row.sought >= row.completed for row in audit)
-    assert all(28 <= row.attempt_at <= 38 for row in audit if row.sought)
+    assert all(row.attempt_at >= 28 for row in audit if row.sought)
+    assert all(row.attempt_at < 28 for row in audit if row.choice == "waited")
+    payoff = two_for_one_payoff(spark, str(data_root / "sf0.01"))["choice", "n_chances"]
+    assert_rows(payoff, Counter(row.choice for row in audit if row.had_chance).items())
     assert {"no_chance", "not_sought", "denied", "completed"} <= {row.finding for row in audit}
