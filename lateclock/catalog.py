@@ -1,6 +1,7 @@
 """All jobs by name, for the command line and for schedulers."""
 
 from lateclock.plans.analysis import (
+    box_scores,
     clock,
     comparison,
     estimates,
@@ -12,7 +13,7 @@ from lateclock.plans.analysis import (
     teams,
 )
 from lateclock.plans.files import inspection, repair, rewriting
-from lateclock.plans.ingest import corrections, documents, feed, playoffs, schedule
+from lateclock.plans.ingest import corrections, differences, documents, feed, playoffs, schedule
 from lateclock.plans.models import (
     adjustment,
     bootstrap,
@@ -23,15 +24,17 @@ from lateclock.plans.models import (
     styles,
     win_probability,
 )
-from lateclock.plans.reports import publishing
+from lateclock.plans.reports import publishing, recovery
 from lateclock.streaming import monitoring, plays, responses, summary
 
 JOBS = {
     job.__name__: job
     for job in (
         corrections.merge_play_corrections,
+        differences.store_feed_diff,
         documents.fetch_outcomes,
         documents.ingest_json_responses,
+        documents.sync_fetched_games,
         feed.parse_game_clock,
         feed.forward_fill_scores,
         feed.carry_scores_across_periods,
@@ -57,6 +60,8 @@ JOBS = {
         publishing.file_tree_report,
         publishing.feed_to_report,
         publishing.report_table,
+        recovery.repair_to_report,
+        box_scores.player_box_scores,
         clock.settings_sweep,
         clock.best_window_search,
         clock.net_by_clock_second,

@@ -10,16 +10,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from lateclock.catalog import JOBS
-from lateclock.operators.loading import DEFAULT_LOAD, LoadOptions, load_games
+from lateclock.operators.loading import DEFAULT_LOAD, FeedGames, LoadOptions, load_games
 from lateclock.plans.files.repair import repair_tree
 from lateclock.plans.files.rewriting import compact_store, compact_tree
+from lateclock.plans.ingest.documents import DocumentGames, load_documents
 from lateclock.plans.ingest.download import fetch_games, games_to_fetch
-from lateclock.plans.reports.publishing import report_on_plays, report_on_tree
+from lateclock.plans.reports.publishing import report_on_plays, report_on_store, report_on_tree
+from lateclock.session import reading_large_rows
 from lateclock.settings import DEFAULT_RULES, DEFAULT_SEASONS, ClockRules, SeasonRange
 from lateclock.sources import paths
 from lateclock.sources.fetching import Service
 from lateclock.sources.inputs import FEED_RESPONSES, GAME_LISTING, LANDED_PLAYS, PLAY_FEED
 from lateclock.sources.play_store import PlayStore, open_store
+from lateclock.sources.responses import FETCHED_PLAYS
 from lateclock.streaming.runner import CATCH_UP, Pace
 from lateclock.workspace import scratch_space
 
@@ -34,11 +37,18 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Load the listed playoff games that the store lacks."""
-    feed = PLAY_FEED.read_path(spark, args.feed)
-    listing = GAME_LISTING.read_path(spark, args.listing)
-    store = open_store(spark, args.store, args.folder_per_game)
-    print(f"games written: {load_games(store, feed, listing, _load_options(args))}")
+    """Load the listed playoff games that the store lacks, from the feed or from documents."""
+    listing, options = GAME_LISTING.read_path(spark, args.listing), _load_options(args)
+    if args.feed:
+        store = open_store(spark, args.store, args.folder_per_game)
+        feed = FeedGames(PLAY_FEED.read_path(spark, args.feed))
+        written = load_games(store, feed, listing, options)
+    else:
+        store = open_store(spark, args.store, args.folder_per_game, FETCHED_PLAYS)
+        with reading_large_rows(spark):
+            documents = DocumentGames(FEED_RESPONSES.read_path(spark, args.responses))
+            written = load_documents(store, documents, listing, options)
+    print(f"games written: {written}")
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -49,7 +59,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
     elif args.plays:
         report_on_plays(LANDED_PLAYS.read_path(spark, args.plays), *settings)
     else:
-        report_on_plays(_existing_store(spark, args.store).read(), *settings)
+        report_on_store(_existing_store(spark, args.store), *settings)
     print(paths.read_text(spark, args.output))
     print(f"report written to {args.output}")
 
@@ -71,8 +81,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Copy a tree of game files, with its broken and unfinished games reloaded from the feed."""
-    games = repair_tree(args.tree, PLAY_FEED.read_path(spark, args.feed), args.output)
+    """Reload the broken and unfinished games of a tree from the feed, into a new folder."""
+    games = repair_tree(args.tree, PLAY_FEED.read_path(spark, args.feed), args.output, args.whole)
     for status, n_games in games.groupBy("status").count().orderBy("status").collect():
         print(f"games {status}: {n_games}")
 
@@ -167,8 +177,10 @@ def _add_load_options(command: ArgumentParser) -> None:
 
 
 def _add_load_paths(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feed", help="raw plays: Parquet, or a .json or .csv path")
+    source.add_argument("--responses", help="fetched documents, as `fetch` logs them")
     add = command.add_argument
-    add("--feed", required=True, help="raw plays: Parquet, or a .json or .csv path")
     add("--listing", required=True, help="the schedule: Parquet, or a .json or .csv path")
     add("--store", required=True, help="folder of the play store; made if it is new")
     add("--folder-per-game", action="store_true", help="partition a new store by game too")
@@ -251,7 +263,8 @@ def build_parser() -> ArgumentParser:
     command = add_command(repair)
     command.add_argument("--tree", required=True, help="a folder tree of per-game Parquet files")
     command.add_argument("--feed", required=True, help="raw plays to reload games from")
-    command.add_argument("--output", required=True, help="folder for the new tree and quarantine")
+    command.add_argument("--output", required=True, help="folder in which to make the new tree")
+    command.add_argument("--whole", action="store_true", help="copy the sound files there too")
 
     command = add_command(narrow)
     command.add_argument("--store", required=True, help="a play store")

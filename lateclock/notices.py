@@ -1,27 +1,29 @@
 """Warnings about data, issued without moving the data to one place."""
 
 import logging
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lateclock.workspace import lasting_folder
 
 logger = logging.getLogger(__name__)
 
-SHOWN_IN_APPLICATION_LOG = 100
+EXAMPLES_LOGGED = 20
 
 
-def warn_each(rows: DataFrame, message: str) -> None:
-    """Log one warning per row, filling the message's `%s` fields from the row's columns.
+def warn_each(rows: DataFrame, message: str) -> str | None:
+    """Write one warning per row to a text table, filling the `%s` fields from the row's columns.
 
-    The application log shows the first hundred. If there are more, executors log all of them.
+    The log shows a few of them, their number and the table's folder, which is also returned.
     """
-
-    def warn(part: Iterable[Row]) -> None:
-        for row in part:
-            logger.warning(message, *row)
-
-    first = rows.take(SHOWN_IN_APPLICATION_LOG + 1)
-    warn(first[:SHOWN_IN_APPLICATION_LOG])
-    if len(first) > SHOWN_IN_APPLICATION_LOG:
-        logger.warning("more warnings of this kind follow in the executor logs")
-        rows.foreachPartition(warn)
+    if rows.isEmpty():
+        return None
+    spark = rows.sparkSession
+    folder = lasting_folder(spark, "warnings")
+    rows.select(F.format_string(message, *rows.columns)).write.text(folder)
+    warnings = spark.read.text(folder)
+    for (example,) in warnings.take(EXAMPLES_LOGGED):
+        logger.warning("%s", example)
+    logger.warning("warnings of this kind: %d, all listed in %s", warnings.count(), folder)
+    return folder

@@ -1,17 +1,19 @@
 """Find the groups that are too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lateclock.workspace import materialize
+
 MAX_GROUP_ROWS = "spark.lateclock.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
-# Bounds the list of hot keys. Any further group has under 0.01% of the rows, and stays whole.
-MAX_HOT_GROUPS = 10_000
+# A table with a narrow row for each of so many groups is small enough to broadcast.
+BROADCAST_GROUPS = 1_000_000
 
 _SAMPLES_PER_FULL_GROUP = 100
 
@@ -23,20 +25,22 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The number of rows of each hot group, by the hash of its `keys`. False if there is none."""
+    """All hot groups, as a working table of the hashes of their `keys`. False if there is none."""
 
     keys: Sequence[str]
-    sizes: Mapping[int, float]
+    hashes: DataFrame | None = None
+    n_groups: int = 0
+    n_rows: float = 0
 
     @classmethod
     def counted(cls, groups: DataFrame, keys: Sequence[str], size: str) -> Self:
         """From a table with one row per group, whose column `size` counts the group's rows."""
-        hottest = (
-            groups.where(F.col(size) > max_group_rows(groups.sparkSession))
-            .select(F.xxhash64(*keys).alias("key_hash"), size)
-            .orderBy(F.desc(size), "key_hash")
-        )
-        return cls(keys, dict(hottest.take(MAX_HOT_GROUPS)))
+        hot = groups.where(F.col(size) > max_group_rows(groups.sparkSession))
+        if hot.isEmpty():
+            return cls(keys)
+        hot = materialize(hot.select(F.xxhash64(*keys).alias("hot_hash"), size), "hot-groups")
+        totals = hot.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+        return cls(keys, hot.select("hot_hash"), *totals)
 
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -47,8 +51,20 @@ class HotGroups:
         return cls.counted(groups, keys, "estimate")
 
     def __bool__(self) -> bool:
-        return bool(self.sizes)
+        return self.n_groups > 0
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        """The rows of these groups."""
+        return self._join(rows, "left_semi") if self else rows.limit(0)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other groups."""
+        return self._join(rows, "left_anti") if self else rows
+
+    def broadcast_if_few(self, per_group: DataFrame) -> DataFrame:
+        """For a table with about a row per hot group. A join with a larger one is shuffled."""
+        return F.broadcast(per_group) if self.n_groups <= BROADCAST_GROUPS else per_group
 
-    def has_row(self) -> Column:
-        """True for the rows of these groups."""
-        return F.xxhash64(*self.keys).isin(*self.sizes)
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        is_hot = F.xxhash64(*self.keys) == F.col("hot_hash")
+        return rows.join(self.broadcast_if_few(self.hashes), is_hot, how)

@@ -1,14 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateclock.operators.hot_groups import HotGroups
-from lateclock.schemas import LONG, STRING
 from lateclock.workspace import materialize
 
+_KEY_RANGES = 32
+
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to facts about their key.
@@ -27,28 +30,52 @@ def attach_totals(rows: DataFrame, totals: DataFrame, on: Sequence[str], size: s
     """Join rows to the one row of totals of their group, whose `size` tells which groups are hot.
 
     Adaptive execution judges skew by bytes, and underrates a flood of identical rows. Here the
-    rows of hot groups are not shuffled at all: their totals, a bounded few, are broadcast.
+    rows of hot groups are not shuffled at all: their totals are broadcast, if they are few.
     """
     totals = materialize(totals, "group-totals")
     hot = HotGroups.counted(totals, on, size)
     totals = totals.drop(size)
-    others = lookup(rows.where(~hot.has_row()), totals, on)
+    others = lookup(hot.others(rows), totals, on)
     if not hot:
         return others
-    hot_totals = F.broadcast(totals.where(hot.has_row()))
-    return others.unionByName(rows.where(hot.has_row()).join(hot_totals, list(on)))
+    hot_totals = hot.broadcast_if_few(hot.members(totals))
+    return others.unionByName(hot.members(rows).join(hot_totals, list(on)))
 
 
-def rows_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that agree with some wanted row in the `on` columns.
+class WantedKeys:
+    """The distinct values of some columns, to look up in a much larger table.
 
-    The range of the wanted ids is pushed into the scan, so looking up a few recent games in a
-    large table skips the files of all other seasons and games. The keys are written down first:
-    knowing their size, Spark broadcasts them if they are few, and leaves the rows where they are.
+    The keys are written down first: knowing their size, Spark broadcasts them if they are few, and
+    leaves the table's rows where they are. `nearby` is a condition that reaches the scan: the
+    wanted seasons, and a few tight ranges of the first other column. One old game among recent
+    ones then costs its own files, and not all those in between.
     """
-    keys = materialize(wanted.select(*on).distinct(), "wanted-keys")
-    if ids := [name for name in on if keys.schema[name].dataType in (LONG, STRING)]:
-        ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in ids)).first()
-        for name, (low, high) in zip(ids, ranges, strict=True):
-            rows = rows.where(F.col(name).between(F.lit(low), F.lit(high)))
-    return lookup(rows, keys, on, "left_semi").select(rows.columns)
+
+    def __init__(self, wanted: DataFrame, on: Sequence[str]):
+        self._on = list(on)
+        self._keys = materialize(wanted.select(*on).distinct(), "wanted-keys")
+        self.nearby = self._ranges(next(name for name in on if name != "season"))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return lookup(rows, self._keys, self._on, "left_semi").select(rows.columns)
+
+    def _ranges(self, name: str) -> Column:
+        number = F.col(name).try_cast("double")
+        least, most = (self._keys.select(bound(number)).scalar() for bound in (F.min, F.max))
+        keys = self._keys.withColumn("stretch", F.width_bucket(number, least, most, _KEY_RANGES))
+        seasons = F.collect_set("season" if "season" in self._on else F.lit(None).cast("long"))
+        # Through Arrow a timestamp keeps its zone, and so means the same instant as a literal.
+        stretches = keys.groupBy("stretch").agg(F.min(name), F.max(name), seasons).toArrow()
+        found = [row.values() for row in stretches.to_pylist()]
+        ranges = (F.col(name).between(F.lit(low), F.lit(high)) for _, low, high, _ in found)
+        nearby = reduce(or_, ranges, F.lit(False))
+        if "season" in self._on:
+            nearby &= F.col("season").isin(sorted({one for *_, some in found for one in some}))
+        return nearby
+
+
+def rows_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that agree with some wanted row in the `on` columns."""
+    keys = WantedKeys(wanted, on)
+    return keys.matching(rows.where(keys.nearby))

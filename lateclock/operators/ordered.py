@@ -98,8 +98,8 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order = [F.col(column) if isinstance(column, str) else column for column in order]
         self._hot = HotGroups.sampled(rows, keys) if hot is None else hot
-        self._hot_rows = rows.where(self._hot.has_row())
-        self._other_rows = rows.where(~self._hot.has_row())
+        self._hot_rows = self._hot.members(rows)
+        self._other_rows = self._hot.others(rows)
 
     def scan(self, **outputs: Running) -> DataFrame:
         """The rows with one more column per running value."""
@@ -156,20 +156,20 @@ class OrderedGroups:
             .alias(name)
             for name, run in outputs.items()
         )
-        # One row per piece: at most the number of ranges plus `MAX_HOT_GROUPS`.
-        inherited = F.broadcast(totals.select("_piece", F.struct(*handed_over).alias("_inherited")))
+        # One row per piece: at most one for each hot group, and four for each shuffle partition.
+        inherited = totals.select("_piece", F.struct(*handed_over).alias("_inherited"))
         own = {name: run.over(["_piece"], self._order) for name, run in outputs.items()}
         combined = {
             name: run.combine(F.col(name), F.col("_inherited")[name])
             for name, run in outputs.items()
         }
-        scanned = pieces.withColumns(own).join(inherited, "_piece")
+        scanned = pieces.withColumns(own).join(self._hot.broadcast_if_few(inherited), "_piece")
         return scanned.withColumns(combined).drop("_inherited")
 
     def _cut(self, rows: DataFrame) -> DataFrame:
         """Add `_piece`: the row's group, and the number of the sorted range that it falls into."""
         spark = rows.sparkSession
-        tasks_wanted = math.ceil(sum(self._hot.sizes.values()) / max_group_rows(spark))
+        tasks_wanted = math.ceil(self._hot.n_rows / max_group_rows(spark))
         tasks = min(tasks_wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
         ranges = rows.repartitionByRange(tasks * _PIECES_PER_TASK, *self._keys, *self._order)
         piece = F.struct(F.spark_partition_id().alias("_number"), *self._keys)

@@ -4,73 +4,48 @@ The state is each season's share: its count of late shots per bucket and net. Sh
 exact summary, medians included, and are a few dozen rows each however many plays a season has.
 """
 
-from itertools import batched
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.operators.shot_counts import late_shot_counts
-from lateclock.operators.summary import TALLY, summarize_tally, tally
-from lateclock.schemas import LONG, PERIOD_KEY, schema
+from lateclock.operators.summary import SUMMARY, TALLY, summarize_tally, tally
+from lateclock.schemas import LONG, schema
 from lateclock.settings import DEFAULT_RULES, ClockRules
 from lateclock.sources.batch_log import BatchLog, Table
 from lateclock.sources.inputs import LANDED_PLAYS
 from lateclock.workspace import new_folder
 
+# Every load writes all the shares, and the summary as it stands after its season.
 SEASON_SHARES = Table("season_shares", schema(TALLY, season=LONG))
+SUMMARIES = Table("summaries", schema(schema(season=LONG), SUMMARY))
 
 
-def load_seasons(state: BatchLog, plays: DataFrame, rules: ClockRules = DEFAULT_RULES) -> None:
-    """Record the share of each season among the plays, in place of any that it had before.
-
-    Each season is labeled on its own, so it makes no difference which seasons come together.
-    """
-    shots = late_shot_counts(plays, rules, period_key=("season", *PERIOD_KEY))
-    # A row without a bucket marks a season as loaded, even if it has no late shot at all.
-    loaded = plays.select("season").distinct()
-    shares = tally(shots, ["season", "shot_bucket"]).unionByName(loaded, allowMissingColumns=True)
+def load_season(
+    state: BatchLog, plays: DataFrame, season: int, rules: ClockRules = DEFAULT_RULES
+) -> None:
+    """Commit one season's share, in place of any that it had, together with the new summary."""
+    this_season = F.lit(season).cast(LONG)
+    own = tally(late_shot_counts(plays.where(F.col("season") == season), rules))
+    others = state.read_last(SEASON_SHARES).where(F.col("season") != season)
     with state.batch() as batch:
-        batch.append(SEASON_SHARES, shares)
-
-
-def _current_shares(state: BatchLog) -> DataFrame:
-    shares = state.read_with_history(SEASON_SHARES)
-    newest = F.max("batch").over(Window.partitionBy("season"))
-    return shares.withColumn("newest", newest).where(F.col("batch") == F.col("newest"))
+        batch.append(SEASON_SHARES, own.withColumn("season", this_season).union(others).coalesce(1))
+        summary = summarize_tally(batch.written(SEASON_SHARES).coalesce(1))
+        batch.append(SUMMARIES, summary.withColumn("season", this_season))
 
 
 def current_summary(state: BatchLog) -> DataFrame:
     """The summary over all seasons loaded so far."""
-    return summarize_tally(_current_shares(state).dropna(subset="shot_bucket"))
-
-
-def summary_history(state: BatchLog) -> DataFrame:
-    """For each loaded season, the summary over that season and the newer ones."""
-    # The whole state is a few dozen rows per season, so one task can order it.
-    this_and_older = F.collect_set("season").over(Window.orderBy("season"))
-    counts = (
-        _current_shares(state)
-        .withColumn("counts_for", this_and_older)
-        .withColumn("season", F.explode("counts_for"))
-        .dropna(subset="shot_bucket")
-    )
-    return summarize_tally(counts, ["season", "shot_bucket"])
+    return state.read_last(SUMMARIES).drop("season")
 
 
 def incremental_summary_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    rules: ClockRules = DEFAULT_RULES,
-    seasons_per_commit: int = 10,
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: ClockRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Load the stored seasons newest first, and show the summary as it stands after each.
-
-    Seasons that are waiting together share a scan and a commit, up to `seasons_per_commit`.
-    """
+    """Load the stored seasons newest first, and show the summary as it stands after each."""
     state = BatchLog(spark, output or new_folder(spark, "summary-state"))
+    first_batch = len(state.numbers())
     plays = LANDED_PLAYS.read(spark, data_dir)
-    seasons = plays.select("season").distinct().orderBy(F.desc("season")).collect()
-    for waiting in batched((row.season for row in seasons), seasons_per_commit):
-        load_seasons(state, plays.where(F.col("season").isin(*waiting)), rules)
-    return summary_history(state)
+    for season in sorted(plays.agg(F.collect_set("season")).first()[0], reverse=True):
+        load_season(state, plays, season, rules)
+    summaries = state.read_with_history(SUMMARIES).where(F.col("batch") >= first_batch)
+    return summaries.select(SUMMARIES.schema.names)

@@ -408,3 +408,34 @@ SELECT game_id, period,
 FROM runs
 GROUP BY game_id, period, location, run
 """
+
+PLAYER_BOX_SCORES = f"""
+WITH {PLAYS},
+sided AS (
+    SELECT DISTINCT season, game_id, location, period, action_number,
+        if(location = 'h', score_home, score_away) AS score, action_type, person_id,
+        coalesce(score IS NOT NULL AND action_type IN ('Made Shot', 'Free Throw'), false) AS scoring
+    FROM plays
+    WHERE location IN ('h', 'v') AND period IS NOT NULL AND action_number IS NOT NULL
+),
+gains AS (
+    SELECT *, if(scoring, score - lag(score, 1, 0) OVER (
+        PARTITION BY season, game_id, location, scoring
+        ORDER BY period, action_number, score, action_type, person_id NULLS LAST
+    ), NULL) AS gain
+    FROM sided
+)
+SELECT season, game_id, location, person_id, player_name,
+    coalesce(sum(gain) FILTER (gain BETWEEN 1 AND 3), 0) AS points,
+    count(*) FILTER (gain NOT BETWEEN 1 AND 3)
+        + count(*) FILTER (action_type = 'Made Shot' AND score IS NULL) AS n_doubtful,
+    count(*) FILTER (action_type IN ('Made Shot', 'Missed Shot')) AS fga_count,
+    count(*) FILTER (action_type = 'Made Shot') AS made_count,
+    count(*) FILTER (action_type = 'Free Throw') AS free_throws,
+    count(*) FILTER (action_type = 'Rebound') AS rebounds,
+    count(*) FILTER (action_type = 'Turnover') AS turnovers,
+    count(*) FILTER (action_type = 'Foul') AS fouls
+FROM gains LEFT JOIN players USING (person_id)
+WHERE person_id <> 0
+GROUP BY ALL
+"""

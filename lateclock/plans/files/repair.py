@@ -1,16 +1,18 @@
 """Mend a tree of per-game files after interrupted writes.
 
-The mended tree is `<output>/tree`, which must not exist yet, so a repair only ever moves files
-that it wrote itself. Readable games stay byte for byte as they were. Broken and unfinished files
-are kept for inspection in `<output>/quarantine`.
+Only the broken games are written. A tree is mended in place only if the same run laid it out, as
+`<output>/tree`; what is taken out of it is kept for inspection in `<output>/quarantine`. Any other
+tree is only read, and its reloaded games become a patch to copy over it.
 """
 
 import posixpath
-from collections.abc import Iterable
+import re
+import uuid
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.operators.hot_groups import HotGroups
@@ -20,96 +22,135 @@ from lateclock.plans.files.rewriting import restore_tree
 from lateclock.schemas import GAME_KEY, PLAYS
 from lateclock.session import compilable_code
 from lateclock.sources import paths
-from lateclock.sources.file_tree import copy_tree, list_files, open_folder, probe_files
+from lateclock.sources.file_tree import (
+    CONTINUED,
+    copy_tree,
+    for_each_row,
+    list_files,
+    open_folder,
+    probe_files,
+    whole_file,
+)
 from lateclock.sources.inputs import PLAY_FEED
-from lateclock.sources.parquet_files import is_parquet_path
-from lateclock.workspace import materialize, new_folder
+from lateclock.workspace import materialize, new_folder, release, scratch_space
 
 TREE = "tree"
 STAGED = "staged"
 QUARANTINE = "quarantine"
 
-# A game is landed once this file is readable. A very large game goes on in `part-0-1.parquet`...
+# A game is landed once this file is readable.
 MAIN_FILE = "part-0.parquet"
+UNFINISHED = ".partial"
 
-_GAME_FILE = r"\A(Season=(\d+)/Game_ID=(\d+))/(part-0(?:-\d+)?\.parquet(?:\.partial)?)\z"
+_DATA_FILE = (
+    r"\A(Season=(\d+)/Game_ID=(\d+))/"
+    rf"([^/]*(?:\.parquet|{re.escape(UNFINISHED)})|{re.escape(MAIN_FILE + CONTINUED)}\d+)\z"
+)
+
+
+class OwnTree:
+    """A tree that this run has laid out in a new folder, and may therefore change."""
+
+    def __init__(self, output: str, lay_out: Callable[[str], str]):
+        self.output = output
+        self.root = lay_out(paths.join(output, TREE))
+
+    def mend(self, feed: DataFrame, tidy: bool) -> DataFrame:
+        """Replace the game files of broken games by their feed rows, and give each game's status.
+
+        If `tidy`, all other unreadable and unfinished files leave the games' folders too. A
+        readable Parquet file is never moved.
+        """
+        files, games = _survey(self.root, feed)
+        is_debris = F.col("is_game_file") & (F.col("status") != "kept")
+        if tidy:
+            is_debris |= ~F.col("sound")
+        debris = files.join(games.drop("folder"), list(GAME_KEY)).where(is_debris)
+        uri = paths.to_uri(feed.sparkSession, self.output)
+        for_each_row(debris.select("file_path"), partial(_quarantine, uri))
+        _reload(feed, games, self.output)
+        release(files)
+        return games.drop("folder")
 
 
 def repair_unreadable_games(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Restore the archived game files, and reload each broken or unfinished game from the feed."""
-    output = output or new_folder(spark, "repair")
     feed = PLAY_FEED.read(spark, data_dir)
-    restore_tree(spark, data_dir, paths.join(output, TREE))
-    return _mend_own_tree(feed, output)
-
+    tree = OwnTree(output or new_folder(spark, "repair"), partial(restore_tree, spark, data_dir))
+    return tree.mend(feed, tidy=True)
 
-def repair_tree(source: str, feed: DataFrame, output: str) -> DataFrame:
-    """Make a mended copy of the tree at `source`, and tell what became of each game."""
-    copy_tree(feed.sparkSession, source, paths.join(output, TREE))
-    return _mend_own_tree(feed, output)
 
+def repair_tree(source: str, feed: DataFrame, output: str, whole: bool = False) -> DataFrame:
+    """Reload the broken games of the tree at `source` into `<output>/tree`; give each status.
 
-def _mend_own_tree(feed: DataFrame, output: str) -> DataFrame:
+    If `whole`, that folder gets a copy of the sound files too.
+    """
     spark = feed.sparkSession
-    files = _game_files(spark, paths.join(output, TREE))
-    games = materialize(_game_status(files, feed), "game-status")
-    repaired = games.where(F.col("status") == "repaired")
-    _stage_games(feed, repaired, paths.join(output, STAGED))
-
-    uri = paths.to_uri(spark, output)
-    in_order = F.col("sound") & (F.col("status") == "kept")
-    debris = files.join(games.drop("folder"), list(GAME_KEY)).where(~in_order)
-    debris.select("file_path").foreachPartition(partial(_quarantine, uri))
-    repaired.select("folder", *GAME_KEY).foreachPartition(partial(_publish, uri))
+    if not paths.exists(spark, source):
+        raise FileNotFoundError(f"there is no tree at {source}")
+    if whole:
+        return OwnTree(output, partial(copy_tree, spark, source)).mend(feed, tidy=True)
+    if paths.exists(spark, patch := paths.join(output, TREE)):
+        raise FileExistsError(f"{patch} exists already")
+    files, games = _survey(source, feed)
+    release(files)
+    _reload(feed, games, output)
     return games.drop("folder")
 
 
-def _game_files(spark: SparkSession, root: str) -> DataFrame:
-    """The finished and unfinished game files; `sound` if finished and readable."""
+def _survey(root: str, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The data files in the games' folders, and each game's `folder`, `status` and `n_plays`."""
     folder, season, game_id, name = (
-        F.regexp_extract("file_path", _GAME_FILE, group) for group in (1, 2, 3, 4)
+        F.regexp_extract("file_path", _DATA_FILE, group) for group in (1, 2, 3, 4)
     )
-    probed = probe_files(list_files(spark, root).where(F.col("file_path").rlike(_GAME_FILE)), root)
-    described = probed.select(
+    names_game = name.isin(MAIN_FILE, MAIN_FILE + UNFINISHED)
+    listed = list_files(feed.sparkSession, root).where(F.col("file_path").rlike(_DATA_FILE))
+    files = probe_files(listed, root).select(
         "file_path",
-        folder.alias("folder"),
+        F.when(names_game, folder).alias("folder"),
         season.try_cast("long").alias("season"),
         game_id.alias("game_id"),
         (name == MAIN_FILE).alias("is_main"),
-        (F.col("readable") & is_parquet_path()).alias("sound"),
+        (names_game | (whole_file() != F.col("file_path"))).alias("is_game_file"),
+        (F.col("readable") & ~name.endswith(UNFINISHED)).alias("sound"),
         "n_rows",
     )
-    return materialize(described, "game-files")
-
-
-def _game_status(files: DataFrame, feed: DataFrame) -> DataFrame:
+    files = materialize(files, "game-files")
     games = files.groupBy(*GAME_KEY).agg(
         F.min("folder").alias("folder"),
         F.bool_or(F.col("sound") & F.col("is_main")).alias("landed"),
-        F.sum(F.when(F.col("sound"), F.col("n_rows"))).alias("n_stored"),
+        F.sum(F.when(F.col("sound") & F.col("is_game_file"), F.col("n_rows"))).alias("n_stored"),
     )
     fed = feed.groupBy(*GAME_KEY).agg(F.count("*").alias("n_fed"))
     landed, available = F.col("landed"), F.col("n_fed").isNotNull()
-    return games.join(fed, list(GAME_KEY), "left").select(
+    games = games.dropna(subset="folder").join(fed, list(GAME_KEY), "left")
+    games = games.select(
         *GAME_KEY,
         "folder",
         F.when(landed, "kept").when(available, "repaired").otherwise("missing").alias("status"),
         F.when(landed, F.col("n_stored")).otherwise(F.zeroifnull("n_fed")).alias("n_plays"),
     )
+    return files, materialize(games, "game-status")
 
 
-def _stage_games(feed: DataFrame, games: DataFrame, folder: str) -> None:
-    """Write the games outside the tree. As in all game files, the ids are in the file itself."""
-    raw = rows_matching(feed, games, GAME_KEY)
-    plays = normalize_plays(raw, HotGroups.counted(games, GAME_KEY, "n_plays"))
-    staged = plays.select(*PLAYS.names, F.concat_ws("-", *GAME_KEY).alias("game"))
-    with compilable_code(feed.sparkSession):
-        staged.withColumnRenamed("season", "Season").write.partitionBy("game").parquet(folder)
+def _reload(feed: DataFrame, games: DataFrame, output: str) -> None:
+    """Write the games to repair beside the tree, and then move each one in."""
+    spark, games = feed.sparkSession, games.where(F.col("status") == "repaired")
+    staging = f"{STAGED}/{uuid.uuid4().hex}"
+    with scratch_space(spark), compilable_code(spark):
+        raw = rows_matching(feed, games, GAME_KEY)
+        plays = normalize_plays(raw, HotGroups.counted(games, GAME_KEY, "n_plays"))
+        # As in all game files, the ids are in the file itself.
+        staged = plays.select(*PLAYS.names, F.concat_ws("-", *GAME_KEY).alias("game"))
+        writer = staged.withColumnRenamed("season", "Season").write.partitionBy("game")
+        writer.parquet(paths.join(output, staging))
+    publish = partial(_publish, paths.to_uri(spark, output), staging)
+    for_each_row(games.select("folder", *GAME_KEY), publish)
 
 
-def _quarantine(uri: str, files: Iterable[Row]) -> None:
+def _quarantine(uri: str, files: Iterable[tuple[str]]) -> None:
     """Move files out of the tree. A repeated task passes over what is already moved."""
     output = open_folder(uri)
     for (path,) in files:
@@ -119,12 +160,13 @@ def _quarantine(uri: str, files: Iterable[Row]) -> None:
             output.move(posixpath.join(TREE, path), target)
 
 
-def _publish(uri: str, games: Iterable[Row]) -> None:
+def _publish(uri: str, staging: str, games: Iterable[tuple[str, int, str]]) -> None:
     """Move staged games into the tree, the main file last. A repeated task moves the rest."""
     output = open_folder(uri)
     for folder, season, game_id in games:
-        staged = output.get_file_info(fs.FileSelector(f"{STAGED}/game={season}-{game_id}"))
+        output.create_dir(posixpath.join(TREE, folder))
+        staged = output.get_file_info(fs.FileSelector(f"{staging}/game={season}-{game_id}"))
         parts = sorted(info.path for info in staged if info.extension == "parquet")
         for index, part in reversed(list(enumerate(parts))):
-            name = f"part-0-{index}.parquet" if index else MAIN_FILE
+            name = f"{MAIN_FILE}{CONTINUED}{index}" if index else MAIN_FILE
             output.move(part, posixpath.join(TREE, folder, name))

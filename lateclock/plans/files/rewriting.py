@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.functions.identifiers import season_of_path
-from lateclock.schemas import GAME_KEY, LONG, STRING, schema
+from lateclock.schemas import GAME_KEY, LONG, PLAYS, STRING, schema
 from lateclock.sources.batch_log import Table
-from lateclock.sources.file_tree import read_tree, unpack_archive
+from lateclock.sources.file_tree import Tree, check_usable, unpack_archive
 from lateclock.sources.inputs import GAME_FILES
 from lateclock.sources.play_store import PlayStore, open_store
-from lateclock.workspace import new_folder
+from lateclock.workspace import new_folder, scratch_space
 
 SKIPPED_FILES = Table("skipped_files", schema(file_path=STRING, n_bytes=LONG, problem=STRING))
 
@@ -21,21 +21,31 @@ def restore_tree(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def read_drifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all readable game files with one set of column names and types."""
-    return read_tree(spark, restore_tree(spark, data_dir)).plays
+    return tree_plays(Tree(spark, restore_tree(spark, data_dir)))
+
+
+def tree_plays(tree: Tree) -> DataFrame:
+    """The plays of a tree with their `file_path`. It is an error if no file can be read."""
+    content = tree.read()
+    # The first play settles it, so as a rule this opens only a few files.
+    if content.plays.isEmpty():
+        check_usable(content.files, tree.root)
+    return content.plays
 
 
 def compact_tree(root: str, target: PlayStore) -> None:
     """Copy a tree's readable files into a new store, and list the others. The tree stays as it is.
 
-    Rows without a season take the one in their file's path.
+    Rows without a season take the one in their file's path, which is stored with them.
     """
     _require_new(target)
-    tree = read_tree(target.log.spark, root)
-    season = F.coalesce("season", season_of_path(F.col("file_path")))
-    plays = tree.plays.withColumn("season", season).drop("file_path")
-    with target.log.batch() as batch:
-        batch.append(target.table, _packed(plays))
-        batch.append(SKIPPED_FILES, tree.files.where(~F.col("readable")).hint("rebalance"))
+    spark, season = target.log.spark, F.coalesce("season", season_of_path(F.col("file_path")))
+    store = PlayStore(target.log, columns=schema(PLAYS, file_path=STRING))
+    with scratch_space(spark), store.log.batch() as batch:
+        tree = Tree(spark, root)
+        store.write_games(batch, _packed(tree_plays(tree).withColumn("season", season)))
+        rest = tree.files_other_than(batch.written(store.table).select("file_path").distinct())
+        batch.append(SKIPPED_FILES, rest.where(~F.col("readable")).hint("rebalance"))
 
 
 def compact_store(source: PlayStore, target: PlayStore) -> None:

@@ -7,7 +7,7 @@ from lateclock.operators.versions import PLAY_KEY, merge_versions, write_changes
 from lateclock.schemas import BOOLEAN, BY_SEASON, FEED, GAME_KEY, LONG, pick, schema
 from lateclock.sources.batch_log import BatchLog, Table
 from lateclock.sources.inputs import PLAY_FEED
-from lateclock.workspace import new_folder
+from lateclock.workspace import new_folder, scratch_space
 
 _CONTENT = ("logged_at", "clock", "actiontype", "scorehome", "scoreaway", "shotdistance")
 _VERSION = pick(FEED, [*PLAY_KEY, "feed_row", *_CONTENT])
@@ -49,7 +49,8 @@ def merge_play_corrections(
     spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3
 ) -> DataFrame:
     """Upsert the feed, load by load, into the table of current plays."""
-    log = BatchLog(spark, output or new_folder(spark, "current-plays"))
+    log = BatchLog(spark, output or new_folder(spark, "current-plays"), folding=True)
     for load in split_by_arrival(PLAY_FEED.read(spark, data_dir), n_loads):
-        apply_load(log, load)
+        with scratch_space(spark):
+            apply_load(log, load)
     return log.read(CURRENT_PLAYS).select(*PLAY_KEY, "feed_row", "first_feed_row", *_CONTENT)

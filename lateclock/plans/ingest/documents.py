@@ -1,21 +1,41 @@
 """Load games from the log of attempts to fetch their JSON documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lateclock.functions.identifiers import in_seasons
 from lateclock.notices import warn_each
+from lateclock.operators.hot_groups import HotGroups
+from lateclock.operators.joins import lookup
+from lateclock.operators.listing import playoff_games
+from lateclock.operators.loading import LoadOptions, load_games
 from lateclock.schemas import GAME_KEY, PLAYS
 from lateclock.session import reading_large_rows
-from lateclock.sources.batch_log import BatchLog
-from lateclock.sources.inputs import FEED_RESPONSES
-from lateclock.sources.play_store import PlayStore
+from lateclock.settings import ALL_SEASONS, SeasonRange
+from lateclock.sources.inputs import FEED_RESPONSES, GAME_LISTING
+from lateclock.sources.play_store import AUDIT, PlayStore, open_store
 from lateclock.sources.responses import (
     FAILED_RESPONSES,
     FETCHED_PLAYS,
     assess_responses,
     response_plays,
 )
-from lateclock.workspace import materialize, new_folder
+from lateclock.workspace import scratch_space
+
+logger = logging.getLogger(__name__)
+
+EVERY_GAME = LoadOptions(ALL_SEASONS)
+
+# A trial with ten games, the rest, a refresh of eight seasons, and a run that finds all in step.
+SYNC_RUNS = (
+    LoadOptions(max_games=10, audit=True),
+    LoadOptions(audit=True),
+    LoadOptions(SeasonRange(2016, 2023), force=True, audit=True),
+    LoadOptions(audit=True),
+)
 
 
 def game_outcomes(assessed: DataFrame) -> DataFrame:
@@ -42,26 +62,82 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         return game_outcomes(assess_responses(FEED_RESPONSES.read(spark, data_dir)))
 
 
-def load_documents(store: PlayStore, responses: DataFrame) -> None:
-    """Commit the plays of each game's first full document together with the failed responses."""
-    assessed = assess_responses(responses)
-    outcomes = materialize(game_outcomes(assessed), "game-outcomes")
-    warn_each(
-        outcomes.where(F.col("outcome") == "skipped").select("game_id", "season", "n_failed"),
-        "game %s of season %s skipped after %s failed attempts",
-    )
-    fetched = outcomes.where(F.col("outcome") == "fetched")
-    with store.log.batch() as batch:
-        batch.upsert(FAILED_RESPONSES, assessed.where(F.col("failure").isNotNull()))
-        batch.upsert(store.table, response_plays(responses, fetched))
+class DocumentGames:
+    """The games of a log of responses: from their first full document, or if forced their last.
+
+    Every body is parsed once to assess it, however many loads follow.
+    """
+
+    def __init__(self, responses: DataFrame):
+        self._responses = responses
+        self.assessed = assess_responses(responses)
+
+    def offers(self, force: bool) -> DataFrame:
+        chosen = F.max_by if force else F.min_by
+        return (
+            self.assessed.where(F.col("n_plays") > 0)
+            .groupBy(*GAME_KEY)
+            .agg(*(chosen(name, "response_id").alias(name) for name in ("response_id", "n_plays")))
+        )
+
+    def plays(self, games: DataFrame, seasons: SeasonRange, hot: HotGroups) -> DataFrame:
+        return response_plays(self._responses.where(in_seasons(seasons)), games, hot)
+
+
+def load_documents(
+    store: PlayStore, source: DocumentGames, listing: DataFrame | None, options: LoadOptions
+) -> int:
+    """Like `load_games`, after setting new failed responses aside and warning of skipped games."""
+    with scratch_space(store.log.spark):
+        assessed = source.assessed.where(in_seasons(options.seasons))
+        skipped = game_outcomes(assessed).where(F.col("outcome") == "skipped")
+        if listing is not None:
+            skipped = skipped.join(playoff_games(listing, options.seasons), list(GAME_KEY), "semi")
+        warn_each(
+            skipped.select("game_id", "season", "n_failed"),
+            "game %s of season %s skipped after %s failed attempts",
+        )
+        failed = assessed.where(F.col("failure").isNotNull())
+        known = store.log.read_matching(FAILED_RESPONSES, failed, ["response_id"])
+        if not (new := failed.join(known, "response_id", "left_anti")).isEmpty():
+            with store.log.batch() as batch:
+                batch.append(FAILED_RESPONSES, new)
+    return load_games(store, source, listing, options)
 
 
 def ingest_json_responses(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, options: LoadOptions = EVERY_GAME
 ) -> DataFrame:
     """Store the plays of each game's first full document, and set failed responses aside."""
-    log = BatchLog(spark, output or new_folder(spark, "store"))
-    store = PlayStore(log, folder_per_game=True, columns=FETCHED_PLAYS)
-    with reading_large_rows(spark):
-        load_documents(store, FEED_RESPONSES.read(spark, data_dir))
+    store = open_store(spark, output, folder_per_game=True, columns=FETCHED_PLAYS)
+    with reading_large_rows(spark), scratch_space(spark):
+        load_documents(store, DocumentGames(FEED_RESPONSES.read(spark, data_dir)), None, options)
     return store.read().select("play_no", *PLAYS.names)
+
+
+def sync_fetched_games(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    runs: Sequence[LoadOptions] = SYNC_RUNS,
+) -> DataFrame:
+    """Keep a store in step with the listed games' documents, and tell which run wrote each play."""
+    store = open_store(spark, output, folder_per_game=True, columns=FETCHED_PLAYS)
+    first_batches = []
+    with reading_large_rows(spark), scratch_space(spark):
+        source = DocumentGames(FEED_RESPONSES.read(spark, data_dir))
+        listing = GAME_LISTING.read(spark, data_dir)
+        for number, options in enumerate(runs, 1):
+            first_batches.append(len(store.log.numbers()))
+            written = load_documents(store, source, listing, options)
+            logger.info("run %d wrote %d games", number, written)
+
+    def run_of(batch: str) -> Column:
+        return sum(((F.col(batch) >= first).cast("int") for first in first_batches), F.lit(0))
+
+    audit = store.log.read(AUDIT).toDF(*GAME_KEY, "audit_rows")
+    games = store.games().join(audit, list(GAME_KEY), "left")
+    history = [run_of("first_batch").alias("first_run"), run_of("last_batch").alias("last_run")]
+    content = [name for name in PLAYS.names if name not in GAME_KEY]
+    plays = store.read().select(*GAME_KEY, "play_no", *content, "response_id")
+    return lookup(plays, games.select(*GAME_KEY, *history, "audit_rows"), GAME_KEY)

@@ -30,7 +30,7 @@ def games_to_fetch(
     """The listed playoff games that the store lacks; under a cap, those of the newest seasons."""
     games = playoff_games(listing, seasons).select(*GAME_KEY)
     if store:
-        games = games.join(store.read().select(*GAME_KEY).distinct(), list(GAME_KEY), "left_anti")
+        games = games.join(store.games(), list(GAME_KEY), "left_anti")
     return newest_games(games, max_games)
 
 

@@ -1,6 +1,7 @@
 """What the ingest jobs return, in DuckDB SQL."""
 
 from lateclock.operators.sql import LANDED, LISTING, normalized, number, seconds
+from lateclock.plans.ingest.differences import VERSION
 
 LISTED = f"""{LISTING},
 seasons AS (
@@ -217,3 +218,52 @@ SELECT season, game_id, actionid, feed_row, first_feed_row, logged_at,
     clock, actiontype, scorehome, scoreaway, shotdistance
 FROM current_versions
 """
+
+SYNC_FETCHED_GAMES = f"""
+WITH {LISTED}, {DOCUMENTS},
+games AS (
+    SELECT season, game_id, season BETWEEN 2016 AND 2023 AS forced,
+        if(forced, max(response_id), min(response_id)) AS response_id,
+        if(row_number() OVER (ORDER BY season DESC, game_id) <= 10, 1, 2) AS first_run
+    FROM documents SEMI JOIN listed USING (season, game_id)
+    WHERE len(plays) > 0
+    GROUP BY season, game_id
+),
+stored AS (FROM actions SEMI JOIN games USING (response_id)),
+plays AS ({normalized("stored", "play_no")})
+SELECT season, game_id, plays.* EXCLUDE (season, game_id), response_id, first_run,
+    if(forced, 3, first_run) AS last_run, count(*) OVER (PARTITION BY response_id) AS audit_rows
+FROM plays JOIN games USING (season, game_id)
+"""
+
+_CHANGED_COLUMNS = ", ".join(
+    f"""if(list_sort(list(DISTINCT [{name}]) FILTER (stored))
+        <> list_sort(list(DISTINCT [{name}]) FILTER (fresh)), '{name}', NULL)"""
+    for name in VERSION
+)
+
+STORE_FEED_DIFF = f"""
+WITH {LANDED}, {FED},
+versions AS (
+    SELECT season, game_id, period, action_number, {", ".join(VERSION)},
+        bool_or(is_stored) AS stored, bool_or(NOT is_stored) AS fresh
+    FROM (
+        SELECT *, true AS is_stored FROM landed SEMI JOIN fed USING (season, game_id)
+        UNION ALL BY NAME
+        SELECT *, false AS is_stored FROM fed SEMI JOIN landed USING (season, game_id)
+    )
+    GROUP BY ALL
+),
+steps AS (
+    SELECT season, game_id, period, action_number,
+        count(*) FILTER (stored) AS n_stored, count(*) FILTER (fresh) AS n_fresh,
+        count(*) FILTER (stored AND fresh) AS n_common, [{_CHANGED_COLUMNS}] AS names
+    FROM versions
+    GROUP BY ALL
+    HAVING n_common < count(*)
+)
+SELECT season, game_id, period, action_number,
+    CASE 0 WHEN n_stored THEN 'added' WHEN n_fresh THEN 'removed' ELSE 'changed' END AS change_type,
+    n_stored, n_fresh, n_common, [name FOR name IN names IF name IS NOT NULL] AS changed_columns
+FROM steps
+"""

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from lateclock.functions.display import bucket_label, four_decimals
 from lateclock.operators.loading import DEFAULT_LOAD, LoadOptions
-from lateclock.operators.shot_counts import late_shot_counts
+from lateclock.operators.shot_counts import late_shot_cells, late_shot_counts, settle_cells
 from lateclock.operators.summary import SUMMARY, summarize
 from lateclock.plans.files.inspection import coverage_of_files
 from lateclock.plans.files.rewriting import restore_tree
 from lateclock.plans.ingest.playoffs import load_feed, open_landed_store
 from lateclock.plans.reports.markdown import Coverage, render_report, results_table
-from lateclock.schemas import ANALYSIS_COLUMNS, GAME_KEY
+from lateclock.schemas import ANALYSIS_COLUMNS, GAME_KEY, PERIOD_KEY
 from lateclock.settings import DEFAULT_RULES, DEFAULT_SEASONS, ClockRules, SeasonRange
 from lateclock.sources import paths
-from lateclock.sources.file_tree import read_tree
+from lateclock.sources.file_tree import Tree, TreeContent, check_usable
 from lateclock.sources.inputs import LANDED_PLAYS
-from lateclock.workspace import materialize, new_folder
+from lateclock.sources.play_store import PlayStore
+from lateclock.workspace import materialize, new_folder, release
 
 REPORT_FILE = "report.md"
 TABLE_FILE = "results.md"
@@ -34,9 +35,9 @@ def display_table(summary: DataFrame, rules: ClockRules = DEFAULT_RULES) -> Data
     ).orderBy("shot_bucket")
 
 
-def coverage_of_plays(plays: DataFrame) -> DataFrame:
+def coverage_of_games(games: DataFrame) -> DataFrame:
     """One row with the number of games and the span and number of seasons."""
-    seasons = plays.select(*GAME_KEY).distinct().groupBy("season").count()
+    seasons = games.groupBy("season").count()
     return seasons.agg(
         F.zeroifnull(F.sum("count")).alias("n_games"),
         F.min("season").alias("season_from"),
@@ -57,7 +58,20 @@ def report_on_plays(
     `seasons` filters nothing. The report shows it beside the seasons found, so gaps stand out.
     """
     summary = _compare_buckets(plays, rules, lower_median)
-    return _publish(summary, coverage_of_plays(plays), path, rules, seasons)
+    coverage = coverage_of_games(plays.select(*GAME_KEY).distinct())
+    return _publish(summary, coverage, path, rules, seasons)
+
+
+def report_on_store(
+    store: PlayStore,
+    path: str,
+    rules: ClockRules = DEFAULT_RULES,
+    seasons: SeasonRange = DEFAULT_SEASONS,
+    lower_median: bool = False,
+) -> DataFrame:
+    """Like `report_on_plays` for a store, whose table of games spares a second scan."""
+    summary = _compare_buckets(store.read(), rules, lower_median)
+    return _publish(summary, coverage_of_games(store.games()), path, rules, seasons)
 
 
 def report_on_tree(
@@ -69,10 +83,34 @@ def report_on_tree(
     lower_median: bool = False,
 ) -> DataFrame:
     """Like `report_on_plays` for a tree of game files, in which a readable file is a game."""
-    columns = ("game_id", *ANALYSIS_COLUMNS, "shot_distance")
-    tree = read_tree(spark, root, columns, required=ANALYSIS_COLUMNS)
-    summary = _compare_buckets(tree.plays, rules, lower_median)
-    return _publish(summary, coverage_of_files(tree.files), path, rules, seasons)
+    digest = digest_tree(spark, root, rules)
+    check_usable(digest.files, root, required=ANALYSIS_COLUMNS)
+    return report_on_digest(digest, path, rules, seasons, lower_median)
+
+
+def digest_tree(spark: SparkSession, root: str, rules: ClockRules) -> TreeContent:
+    """Scan a tree once, and keep only each file's status and the cells of its periods."""
+    rows = Tree(spark, root).read(("game_id", *ANALYSIS_COLUMNS, "shot_distance")).rows
+    # A status goes through the same aggregation as the plays, as a period of its own.
+    is_status, stand_ins = F.col("file").isNotNull(), {"game_id": "", "period": 0}
+    keys = {name: F.when(is_status, key).otherwise(F.col(name)) for name, key in stand_ins.items()}
+    cells = late_shot_cells(rows.withColumns(keys), rules, period_key=("file", *PERIOD_KEY))
+    return TreeContent(materialize(cells, "tree-cells"))
+
+
+def report_on_digest(
+    digest: TreeContent,
+    path: str,
+    rules: ClockRules,
+    seasons: SeasonRange = DEFAULT_SEASONS,
+    lower_median: bool = False,
+) -> DataFrame:
+    """Write the report on what `digest_tree` kept, and release that."""
+    summary = summarize(settle_cells(digest.plays), lower_median=lower_median)
+    coverage = coverage_of_files(digest.files)
+    report = _publish(materialize(summary, "summary"), coverage, path, rules, seasons)
+    release(digest.rows)
+    return report
 
 
 def _compare_buckets(plays: DataFrame, rules: ClockRules, lower_median: bool = False) -> DataFrame:
@@ -84,6 +122,7 @@ def _compare_buckets(plays: DataFrame, rules: ClockRules, lower_median: bool = F
 def _publish(
     summary: DataFrame, coverage: DataFrame, path: str, rules: ClockRules, seasons: SeasonRange
 ) -> DataFrame:
+    """Write the report on a finished summary, and return the summary with its coverage."""
     results = display_table(summary, rules).collect()
     covered = Coverage(**coverage.first().asDict())
     paths.write_text(summary.sparkSession, path, render_report(results, covered, rules, seasons))
@@ -132,7 +171,7 @@ def feed_to_report(
     output = output or new_folder(spark, "run")
     store = open_landed_store(spark, data_dir, paths.join(output, "store"))
     written = load_feed(store, data_dir, options)
-    report = report_on_plays(store.read(), paths.join(output, REPORT_FILE), rules, options.seasons)
+    report = report_on_store(store, paths.join(output, REPORT_FILE), rules, options.seasons)
     games_written = F.lit(written).cast("long").alias("games_written")
     return report.select(*SUMMARY.names, games_written, "n_games")
 

@@ -15,6 +15,7 @@ MISSED_SHOT = "Missed Shot"
 FREE_THROW = "Free Throw"
 REBOUND = "Rebound"
 TURNOVER = "Turnover"
+FOUL = "Foul"
 
 QUARTERS = 4
 QUARTER_SECONDS = 720
@@ -61,17 +62,7 @@ class SeasonRange:
     def __iter__(self) -> Iterator[int]:
         return iter(range(self.first, self.last + 1))
 
-    def portions(self, size: int | None) -> list["SeasonRange"]:
-        """Cut the range into runs of `size` seasons, newest first; None keeps it in one."""
-        if size is None:
-            return [self]
-        if size < 1:
-            raise ValueError(f"a portion needs at least one season, not {size}")
-        return [
-            SeasonRange(max(self.first, last - size + 1), last)
-            for last in range(self.last, self.first - 1, -size)
-        ]
-
 
 DEFAULT_RULES = ClockRules()
 DEFAULT_SEASONS = SeasonRange()
+ALL_SEASONS = SeasonRange(-(2**63), 2**63 - 1)

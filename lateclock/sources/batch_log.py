@@ -1,107 +1,141 @@
 """Output that grows in numbered batches, each visible wholly or not at all.
 
     <root>/<table>/batch=0000000003-5f1c9a2e/...    ordinary Spark output
-    <root>/_commits/0000000003-5f1c9a2e             empty file, written last
+    <root>/_commits/0000000003                      the folders of each table; written last
 
-Readers only open folders that have a commit file. Every attempt at a batch writes to folders of
-its own, so a stopped run needs no cleaning up and nothing is ever overwritten or deleted. That
-holds on object stores too, since it doesn't depend on renaming folders. One writer at a time.
+Readers only open the folders that the newest commit names. Every attempt at a batch writes to
+folders of its own, so a stopped run needs no cleaning up and nothing is overwritten. That holds on
+object stores too, since it doesn't depend on renaming folders. One writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lateclock.operators.joins import lookup, rows_matching
+from lateclock.operators.joins import WantedKeys, lookup
 from lateclock.schemas import LONG, STRING, empty, pick, schema
 from lateclock.session import compilable_code, listing_in_bulk
 from lateclock.sources import paths
 
+FOLDED_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table in a batch log. An upsert replaces all stored rows that have the same `key`."""
+    """A table in a batch log. An upsert replaces all stored rows that have the same `key`.
+
+    Folding sorts the rows by their key, or by the columns that they are `sought_by`.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    sought_by: tuple[str, ...] = ()
 
     @property
     def replacements(self) -> "Table":
         """The side table that lists the keys each batch replaced."""
-        return Table(f"{self.name}_replaced", pick(self.schema, self.key))
+        return Table(f"{self.name}_replaced", pick(self.schema, self.key), sought_by=self.key)
+
+
+@dataclass(frozen=True)
+class Commit:
+    """Each table's folders, oldest first, and the last micro-batch that a stream got through."""
+
+    number: int = -1
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    micro_batch: int = -1
 
 
 class BatchLog:
-    """The tables under one root folder, which are committed together."""
+    """The tables under one root folder, which are committed together.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A writer of many small batches asks for `folding`. Every eight folders of a table are then
+    rewritten as one, sorted and without replaced rows, and eight of those again as one. After a
+    million batches a read opens fewer than fifty folders, and no row was rewritten seven times.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, folding: bool = False):
         self.spark = spark
         self.root = root
-
-    def numbers(self) -> list[int]:
-        """The numbers of the committed batches, in order."""
-        return [int(commit.partition("-")[0]) for commit in self._commits()]
-
-    def labels(self) -> set[str]:
-        """The labels of the committed batches."""
-        return {commit.split("-", 2)[2] for commit in self._commits() if commit.count("-") > 1}
+        self.folding = folding
+        self._newest = Commit()
+        self._own_folders: list[tuple[str, str]] = []
+
+    def newest(self) -> Commit:
+        """The last commit, found without a listing: in growing, then shrinking steps."""
+        number, step = self._newest.number, 1
+        while step:
+            if paths.exists(self.spark, self._commit_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number != self._newest.number:
+            text = paths.read_text(self.spark, self._commit_file(number))
+            self._newest = Commit(**json.loads(text))
+        return self._newest
+
+    def numbers(self) -> range:
+        """The numbers of the committed batches."""
+        return range(self.newest().number + 1)
 
     def folders(self, table: Table) -> list[str]:
-        """The table's committed folders, oldest first."""
-        committed = {f"batch={commit}" for commit in self._commits()}
-        home = paths.join(self.root, table.name)
-        names = paths.list_names(self.spark, home)
-        return [paths.join(home, name) for name in names if name in committed]
+        """The names of the table's committed folders, oldest first."""
+        return self.newest().folders.get(table.name, [])
 
     @contextmanager
-    def batch(self, label: str | None = None) -> Iterator["Batch"]:
-        """Open the next batch, which commits unless the block raises.
-
-        By its `label` a writer that was stopped can tell later whether the batch got through.
-        """
-        batch = Batch(self, max(self.numbers(), default=-1) + 1, label)
+    def batch(self, micro_batch: int = -1) -> Iterator["Batch"]:
+        """Open the next batch, which commits unless the block raises."""
+        batch = Batch(self, self.newest(), micro_batch)
         yield batch
         self.commit(batch)
 
     def commit(self, batch: "Batch") -> None:
-        if batch.number in self.numbers():
+        text = json.dumps(asdict(Commit(batch.number, batch.folders, batch.micro_batch)))
+        if not paths.publish_text(self.spark, self._commit_file(batch.number), text):
             raise RuntimeError(f"batch {batch.number} of {self.root} is already committed")
-        paths.write_text(self.spark, paths.join(self.root, "_commits", batch.name), "")
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
         return self.read_with_history(table).select(table.schema.names)
 
-    def read_with_history(self, table: Table) -> DataFrame:
-        """The current rows with the `batch` that wrote them and whether they `replaced` others."""
-        rows = self.scan(table, self.folders(table))
-        replacing = self.folders(table.replacements) if table.key else []
-        if not replacing:
+    def read_with_history(
+        self, table: Table, where: Column | None = None, after: str = ""
+    ) -> DataFrame:
+        """The current rows with the `batch` that wrote them and whether they `replaced` others.
+
+        `where` is a condition on the key, and `after` the name of the last folder to leave out.
+        """
+
+        def scan(part: Table) -> DataFrame:
+            rows = self.scan(part, [name for name in self.folders(part) if name > after])
+            return rows if where is None else rows.where(where)
+
+        rows = scan(table)
+        if not (table.key and self.folders(table.replacements)):
             return rows.withColumn("replaced", F.lit(False))
-        newest = (
-            self.scan(table.replacements, replacing)
-            .groupBy(*table.key)
-            .agg(F.max("batch").alias("replaced_in"))
-        )
-        replaced = F.col("replaced_in").isNotNull()
+        newest = scan(table.replacements).groupBy(*table.key).agg(F.max("batch").alias("newest"))
+        replaced = F.col("newest").isNotNull()
         return (
             lookup(rows, newest, table.key, "left")
-            .where(~replaced | (F.col("batch") >= F.col("replaced_in")))
+            .where(~replaced | (F.col("batch") >= F.col("newest")))
             .select(*rows.columns, replaced.alias("replaced"))
         )
 
     def read_matching(self, table: Table, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that agree with some wanted row in the `on` columns."""
-        stored = self.read(table)
-        return rows_matching(stored, wanted, on) if self.folders(table) else stored
+        if not self.folders(table):
+            return self.read(table)
+        keys = WantedKeys(wanted, on)
+        return keys.matching(self.read_with_history(table, keys.nearby).select(table.schema.names))
 
     def read_last(self, table: Table) -> DataFrame:
         """The newest batch alone, for small tables that every batch writes in full."""
@@ -113,35 +147,59 @@ class BatchLog:
             return empty(self.spark, schema(table.schema, batch=LONG))
         with listing_in_bulk(self.spark):
             rows = self.spark.read.load(
-                list(folders),
+                [self._path(table.name, folder) for folder in folders],
                 table.file_format,
-                schema(table.schema, batch=STRING),
+                schema(table.schema, folded_from=LONG, batch=STRING),
                 basePath=paths.join(self.root, table.name),
             )
-        number = F.substring_index("batch", "-", 1).cast("long")
+        number = F.coalesce("folded_from", F.substring_index("batch", "-", 1).cast("long"))
         return rows.select(*table.schema.names, number.alias("batch"))
 
-    def _commits(self) -> list[str]:
-        return paths.list_names(self.spark, paths.join(self.root, "_commits"))
+    def write(self, table: Table, folder: str, rows: DataFrame) -> None:
+        """Write a new folder of a table, which no reader sees before a commit names it."""
+        with compilable_code(rows.sparkSession):
+            writer = rows.write.partitionBy(*table.partition_by)
+            writer.save(self._path(table.name, folder), table.file_format)
+        self._own_folders.append((table.name, folder))
+
+    def own_partitions(self, table: Table) -> list[str]:
+        """The paths of the table's top partitions in the folders that this object has written."""
+        own = (self._path(*folder) for folder in self._own_folders if folder[0] == table.name)
+        prefix = f"{table.partition_by[0]}="
+        return [
+            paths.join(folder, name)
+            for folder in own
+            for name in paths.list_names(self.spark, folder)
+            if name.startswith(prefix)
+        ]
+
+    def _path(self, table_name: str, folder: str) -> str:
+        return paths.join(self.root, table_name, f"batch={folder}")
+
+    def _commit_file(self, number: int) -> str:
+        return paths.join(self.root, "_commits", f"{number:010d}")
 
 
 class Batch:
     """One attempt at writing a batch. Each table can be written once."""
 
-    def __init__(self, log: BatchLog, number: int, label: str | None):
+    def __init__(self, log: BatchLog, previous: Commit, micro_batch: int):
         self.log = log
-        self.number = number
-        self.name = f"{number:010d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
+        self.number = previous.number + 1
+        self.folders = dict(previous.folders)
+        self.micro_batch = max(previous.micro_batch, micro_batch)
+        self._attempt = uuid.uuid4().hex[:8]
+        self._name = f"{self.number:010d}-{self._attempt}"
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        writer = rows.select(table.schema.names).write.partitionBy(*table.partition_by)
-        with compilable_code(rows.sparkSession):
-            writer.save(self._folder(table), table.file_format)
+        self.log.write(table, self._name, rows.select(table.schema.names))
+        earlier = self._fold(table) if self.log.folding else self.folders.get(table.name, [])
+        self.folders[table.name] = [*earlier, self._name]
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this batch has added to a table, read back from their files."""
-        return self.log.scan(table, [self._folder(table)]).drop("batch")
+        return self.log.scan(table, [self._name]).drop("batch")
 
     def retire(self, table: Table, keys: DataFrame) -> None:
         """Hide the rows that earlier batches stored under these keys."""
@@ -155,5 +213,19 @@ class Batch:
             outdated = self.log.read_matching(table, self.written(table), table.key)
             self.retire(table, outdated.select(*table.key).distinct())
 
-    def _folder(self, table: Table) -> str:
-        return paths.join(self.log.root, table.name, f"batch={self.name}")
+    def _fold(self, table: Table) -> list[str]:
+        """The table's earlier folders, with the last eight as one if they are of one generation."""
+        folders = before = self.folders.get(table.name, [])
+        # Each generation adds a part to the name, which goes on sorting like its newest batch.
+        while len(folders) >= FOLDED_AT_ONCE and (
+            folders[-FOLDED_AT_ONCE].count("-") == folders[-1].count("-")
+        ):
+            folders = [*folders[:-FOLDED_AT_ONCE], f"{folders[-1]}-{self._attempt}"]
+        if folders == before:
+            return folders
+        *older, name = folders
+        rows = self.log.read_with_history(table, after=max(older, default=""))
+        rows = rows.select(*table.schema.names, F.col("batch").alias("folded_from"))
+        order = [*table.partition_by, *table.key, *table.sought_by, "folded_from"]
+        self.log.write(table, name, rows.repartitionByRange(*order).sortWithinPartitions(*order))
+        return folders

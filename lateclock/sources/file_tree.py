@@ -5,27 +5,37 @@ grows with the number of files exists anywhere. Paths in the results are relativ
 """
 
 import posixpath
+import re
 import shutil
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from lateclock.operators.labeling import without_nan
 from lateclock.schemas import BOOLEAN, LONG, PLAYS, STRING, pick, require_columns, schema
 from lateclock.sources import parquet_files, paths
 from lateclock.workspace import materialize
 
+# A game too large for one task to write goes on in `part-0.parquet.continued-1` and so on. Those
+# are part of the file that they are named after, and count only once that exists.
+CONTINUED = ".continued-"
+SHARE_BYTES = 16 << 20
+
 _ENTRY = schema(file_path=STRING, n_bytes=LONG, is_folder=BOOLEAN)
+_STATUS = schema(
+    file_path=STRING, n_bytes=LONG, readable=BOOLEAN, problem=STRING, columns=ArrayType(STRING)
+)
 
-# The root's folders and theirs (seasons, games) are dealt out anew; below that a task walks on.
-_LEVELS_DEALT_OUT = 2
-_ROWS_PER_TASK = 2_000_000
+_LEVELS_PER_JOB = 4
+_BYTES_PER_TASK = 128 << 20
 _ROWS_PER_BATCH = 20_000
 
 
@@ -41,11 +51,22 @@ def _new_tree(spark: SparkSession, root: str) -> str:
     return paths.to_uri(spark, root)
 
 
+def for_each_row(rows: DataFrame, action: Callable[[Iterable[tuple]], None]) -> None:
+    """Let each task act on its rows, which reach it in Arrow batches."""
+
+    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = (batch.to_pydict().values() for batch in batches)
+        action(row for values in columns for row in zip(*values, strict=True))
+        yield from ()
+
+    rows.mapInArrow(act, "done boolean").collect()
+
+
 def unpack_archive(archive: DataFrame, root: str) -> str:
     """Restore a table of `file_path` and `file_bytes` as a tree in a new folder; return it."""
     uri = _new_tree(archive.sparkSession, root)
 
-    def write_files(files: Iterable[Row]) -> None:
+    def write_files(files: Iterable[tuple[str, bytes]]) -> None:
         tree = open_folder(uri)
         for path, content in files:
             if path.startswith("/") or ".." in path.split("/"):
@@ -54,59 +75,79 @@ def unpack_archive(archive: DataFrame, root: str) -> str:
             with tree.open_output_stream(path, compression=None) as file:
                 file.write(content)
 
-    archive.select("file_path", "file_bytes").foreachPartition(write_files)
+    for_each_row(archive.select("file_path", "file_bytes"), write_files)
     return root
 
 
 def copy_tree(spark: SparkSession, source: str, root: str) -> str:
     """Copy every file of a tree, byte for byte, into a new folder; return that folder."""
-    if not paths.exists(spark, source):
-        raise FileNotFoundError(f"there is no tree at {source}")
     source_uri, uri = paths.to_uri(spark, source), _new_tree(spark, root)
 
-    def copy_files(files: Iterable[Row]) -> None:
+    def copy_files(files: Iterable[tuple[str]]) -> None:
         old, new = open_folder(source_uri), open_folder(uri)
         for (path,) in files:
             new.create_dir(posixpath.dirname(path) or ".")
             with old.open_input_file(path) as original, new.open_output_stream(path, None) as copy:
                 shutil.copyfileobj(original, copy)
 
-    list_files(spark, source).select("file_path").foreachPartition(copy_files)
+    for_each_row(list_files(spark, source).select("file_path"), copy_files)
     return root
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """`file_path` and `n_bytes` of every file at any depth, empty and hidden ones too."""
-    uri = paths.to_uri(spark, root)
-    entries = spark.range(1, numPartitions=1).select(
+    files, n_tasks, _ = _walk(spark, root)
+    return files.repartition(n_tasks, "file_path")
+
+
+def _walk(spark: SparkSession, root: str) -> tuple[DataFrame, int, bool]:
+    """All files, the number of tasks that they are work for, and whether any has several shares.
+
+    The folders of every level are dealt out anew, and a task lists them one at a time.
+    """
+    descend = partial(_descend, paths.to_uri(spark, root))
+    folders = spark.range(1, numPartitions=1).select(
         F.lit("").alias("file_path"),
         F.lit(None).cast(LONG).alias("n_bytes"),
         F.lit(True).alias("is_folder"),
     )
-    for level in range(_LEVELS_DEALT_OUT + 1):
-        descend = partial(_descend, uri, level == _LEVELS_DEALT_OUT)
-        entries = entries.mapInArrow(descend, _ENTRY)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return entries.where(~F.col("is_folder")).drop("is_folder")
+    cores = spark.sparkContext.defaultParallelism
+    found, n_folders, n_bytes, any_shared = [], 1, 0, False
+    while n_folders:
+        entries = folders.repartition(cores, "file_path") if found else folders
+        for _ in range(_LEVELS_PER_JOB - 1):
+            entries = entries.mapInArrow(descend, _ENTRY).repartition(cores, "file_path")
+        entries = materialize(entries.mapInArrow(descend, _ENTRY), "tree-entries")
+        is_shared = (F.col("n_bytes") > SHARE_BYTES) | (whole_file() != F.col("file_path"))
+        totals = F.count_if("is_folder"), F.zeroifnull(F.sum("n_bytes")), F.count_if(is_shared)
+        n_folders, size, n_shared = entries.agg(*totals).first()
+        n_bytes, any_shared = n_bytes + size, any_shared or n_shared > 0
+        found.append(entries.where(~F.col("is_folder")).drop("is_folder"))
+        folders = entries.where("is_folder")
+    return reduce(DataFrame.union, found), max(cores, n_bytes // _BYTES_PER_TASK), any_shared
+
+
+def _descend(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what lies directly in it; files pass through."""
+    tree = open_folder(uri)
 
+    def entries() -> Iterator[tuple[str, int | None, bool]]:
+        for batch in batches:
+            for path, n_bytes, is_folder in zip(*batch.to_pydict().values(), strict=True):
+                if is_folder:
+                    content = tree.get_file_info(fs.FileSelector(path, allow_not_found=True))
+                    yield from ((i.path, i.size, i.type == fs.FileType.Directory) for i in content)
+                else:
+                    yield path, n_bytes, False
+
+    for some in batched(entries(), _ROWS_PER_BATCH):
+        columns = [list(column) for column in zip(*some, strict=True)]
+        yield pa.record_batch(columns, schema=to_arrow_schema(_ENTRY))
 
-def _descend(
-    uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its content; files pass through."""
-    tree = open_folder(uri)
-    for batch in batches:
-        found = []
-        for entry in batch.to_pylist():
-            if not entry["is_folder"]:
-                found.append(entry)
-                continue
-            content = fs.FileSelector(entry["file_path"], allow_not_found=True, recursive=recursive)
-            found += [
-                {"file_path": info.path, "n_bytes": info.size, "is_folder": not info.is_file}
-                for info in tree.get_file_info(content)
-            ]
-        yield pa.RecordBatch.from_pylist(found, to_arrow_schema(_ENTRY))
+
+def whole_file() -> Column:
+    """The path of the file that a continuation belongs to, or any other file's own path."""
+    return F.regexp_replace("file_path", rf"(?<=\.parquet){re.escape(CONTINUED)}\d+\z", "")
 
 
 def probe_files(files: DataFrame, root: str) -> DataFrame:
@@ -127,62 +168,92 @@ def probe_files(files: DataFrame, root: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TreeContent:
-    """A tree's `plays` with their `file_path`, and its `files` with `readable` and `problem`."""
+    """A scan of a tree. Its `rows` are the plays, and for each file one that has only a `file`.
 
-    plays: DataFrame
-    files: DataFrame
+    Nothing is stored, so each action on it opens every file once.
+    """
 
+    rows: DataFrame
 
-def read_tree(
-    spark: SparkSession,
-    root: str,
-    columns: Sequence[str] = tuple(PLAYS.names),
-    required: Sequence[str] = (),
-) -> TreeContent:
-    """Read all game files as one table, whatever names and types their columns have drifted to.
+    @property
+    def plays(self) -> DataFrame:
+        """The plays of the readable files, with their `file_path`."""
+        return self.rows.where(F.col("file").isNull()).drop("file")
 
-    A file is read wholly or, with a warning, not at all. It is an error if no file can be read,
-    or if a `required` column is in none of them.
-    """
-    candidates = list_files(spark, root).where(parquet_files.is_parquet_path())
-    probed = materialize(probe_files(candidates, root), "probed-files")
-    decoded = materialize(_decode_row_groups(probed.where("readable"), root, columns), "file-rows")
-
-    problems = decoded.where(F.col("problem").isNotNull())
-    damaged = problems.groupBy("file_path").agg(F.min("problem").alias("damage"))
-    files = (
-        probed.join(damaged, "file_path", "left")
-        .withColumn("problem", F.coalesce("problem", "damage"))
-        .withColumn("readable", F.col("problem").isNull())
-        .drop("damage")
-    )
-    _check_usable(files, root, required)
-    plays = decoded.drop("problem").join(damaged, "file_path", "left_anti")
-    return TreeContent(without_nan(plays), files)
+    @property
+    def files(self) -> DataFrame:
+        """Each file's path and size, whether it is `readable`, its `problem` and its `columns`."""
+        return self.rows.where(F.col("file").isNotNull()).select("file.*")
 
 
-def _decode_row_groups(files: DataFrame, root: str, columns: Sequence[str]) -> DataFrame:
-    """Decode the files with their row groups spread over tasks, so a huge file is shared too."""
-    spark = files.sparkSession
-    uri = paths.to_uri(spark, root)
-    target = to_arrow_schema(pick(PLAYS, columns))
+class Tree:
+    """The game files under a folder, listed once and cut into shares of row groups.
 
-    def decode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        tree = open_folder(uri)
-        for batch in batches:
-            for path, row_group in zip(*batch.to_pydict().values(), strict=True):
-                with tree.open_input_file(path) as source:
-                    yield parquet_files.decode(source, path, row_group, target)
-
-    n_rows = files.agg(F.sum("n_rows")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
-    row_group = F.explode(F.sequence(F.lit(0), F.col("n_row_groups") - 1)).alias("row_group")
-    decoded = schema(schema(file_path=STRING, problem=STRING), pick(PLAYS, columns))
-    return (
-        files.select("file_path", row_group)
-        .repartition(tasks, "file_path", "row_group")
-        .mapInArrow(lambda batches: _in_even_batches(decode_each(batches)), decoded)
-    )
+    A file is read wholly or, with a warning, not at all. Most files are one share, whose task can
+    tell that alone. The shares of a larger file go to several tasks, and are all tried beforehand.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root, self._uri = root, paths.to_uri(spark, root)
+        files, self._n_tasks, any_shared = _walk(spark, root)
+        n_shares = F.greatest(F.ceil(F.col("n_bytes") / SHARE_BYTES), F.lit(1))
+        self._shares = files.select(
+            whole_file().alias("file_path"),
+            F.col("file_path").alias("stored_path"),
+            "n_bytes",
+            F.explode(F.sequence(F.lit(0), n_shares - 1)).alias("share"),
+            n_shares.alias("n_shares"),
+            F.lit(None).cast(STRING).alias("problem"),
+        ).where(parquet_files.is_parquet_path())
+        if any_shared:
+            shared = self._shares.where("share > 0 OR stored_path != file_path")
+            tried = self._scan(self._shares.join(shared, "file_path", "left_semi"), ()).files
+            problems = tried.groupBy("file_path").agg(F.min("problem").alias("problem")).dropna()
+            problems = materialize(problems, "damaged-files")
+            self._shares = self._shares.drop("problem").join(problems, "file_path", "left")
+
+    def read(self, columns: Sequence[str] = tuple(PLAYS.names)) -> TreeContent:
+        """All files as one table, whatever names and types their columns have drifted to."""
+        return self._scan(self._shares, columns)
+
+    def files_other_than(self, known: DataFrame) -> DataFrame:
+        """The status of the files whose `file_path` is not among some, opening only those."""
+        return self._scan(self._shares.join(known, "file_path", "left_anti"), ()).files
+
+    def _scan(self, shares: DataFrame, columns: Sequence[str]) -> TreeContent:
+        layout = schema(schema(file=_STATUS, file_path=STRING), pick(PLAYS, columns))
+        decode = partial(_decode_shares, self._uri, to_arrow_schema(layout))
+        dealt = shares.repartition(self._n_tasks, "stored_path", "share")
+        rows = dealt.mapInArrow(lambda batches: _in_even_batches(decode(batches)), layout)
+        return TreeContent(without_nan(rows))
+
+
+def _decode_shares(
+    uri: str, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.Table]:
+    tree, target = open_folder(uri), pa.schema(list(layout)[2:])
+    for batch in batches:
+        statuses = []
+        for share in batch.to_pylist():
+            path, stored = share["file_path"], share["problem"]
+            is_continued = share["stored_path"] != path
+            is_first = share["share"] == 0 and not is_continued
+            if is_continued and not tree.get_file_info(path).is_file:
+                continue
+            if stored is None:
+                with tree.open_input_file(share["stored_path"]) as source:
+                    stored = parquet_files.decode(source, path, share["share"], share["n_shares"])
+            elif not is_first:
+                continue
+            if isinstance(stored, str):
+                statuses.append(share | {"readable": False, "problem": stored})
+                continue
+            if is_first:
+                statuses.append(share | {"readable": True, "columns": stored.column_names})
+            leading = pa.nulls(len(stored), layout[0].type), pa.repeat(path, len(stored))
+            content = parquet_files.harmonize(stored, target).values()
+            yield pa.table([*leading, *content], schema=layout)
+        yield pa.Table.from_pylist([{"file": status} for status in statuses], layout)
 
 
 def _in_even_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -199,12 +270,13 @@ def _in_even_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _check_usable(files: DataFrame, root: str, required: Sequence[str]) -> None:
+def check_usable(files: DataFrame, root: str, required: Sequence[str] = ()) -> None:
+    """It is an error if none of a tree's files is readable, or if none has a `required` column."""
     readable = F.col("readable")
     n_files, n_readable, *present = files.agg(
         F.count("*"),
         F.count_if(readable),
-        *(F.bool_or(readable & F.array_contains("columns.column_name", c)) for c in required),
+        *(F.bool_or(readable & F.array_contains("columns", name)) for name in required),
     ).first()
     if n_readable == 0:
         raise FileNotFoundError(f"no readable Parquet file under {root} ({n_files} unreadable)")

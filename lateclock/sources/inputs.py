@@ -11,12 +11,6 @@ from lateclock import schemas
 from lateclock.functions.parsing import whole_number
 from lateclock.sources import paths
 
-# Text formats are read as strings, so that `12`, `"12"` and `n/a` all reach the same parser.
-_TEXT_FORMATS = {
-    ".json": ("json", {"primitivesAsString": "true"}),
-    ".csv": ("csv", {"header": "true", "multiLine": "true", "escape": '"'}),
-}
-
 
 @dataclass(frozen=True)
 class Input:
@@ -38,15 +32,19 @@ class Input:
         A missing required column is an error; any other missing column reads as null. Columns
         that are stored in another type are converted.
         """
-        extension = posixpath.splitext(path.rstrip("/"))[1]
-        file_format, options = _TEXT_FORMATS.get(extension, ("parquet", {}))
-        stored = spark.read.load(path, file_format, **options)
-        schemas.require_columns(stored.columns, self.required, path)
-        if file_format == "parquet":
-            # Only one file has been looked at, and others may have columns that it lacks.
-            seen = {field.name.lower(): field for field in stored.schema}
-            layout = StructType([seen.get(field.name, field) for field in self.schema])
-            stored = spark.read.schema(layout).parquet(path)
+        # Text formats are read as strings, so that `12`, `"12"` and `n/a` reach the same parser.
+        match posixpath.splitext(path.rstrip("/"))[1]:
+            case ".json":
+                stored = _read_json_lines(spark, path, self.schema.names, self.required)
+            case ".csv":
+                stored = spark.read.csv(path, header=True, multiLine=True, escape='"')
+                schemas.require_columns(stored.columns, self.required, path)
+            case _:
+                seen = {field.name.lower(): field for field in spark.read.parquet(path).schema}
+                schemas.require_columns(seen, self.required, path)
+                # Only one file has been looked at, and others may have columns that it lacks.
+                layout = StructType([seen.get(field.name, field) for field in self.schema])
+                stored = spark.read.schema(layout).parquet(path)
         return _conform(stored, self.schema)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
@@ -60,6 +58,21 @@ class Input:
         return reader.schema(self.schema).parquet(path)
 
 
+def _read_json_lines(
+    spark: SparkSession, path: str, names: list[str], required: tuple[str, ...]
+) -> DataFrame:
+    """The named keys, in any case, as text. No pass over the file is spent on finding its keys."""
+    record = F.from_json("value", "map<string, string>")
+    lines = spark.read.text(path).select(record.alias("record"))
+    lines = lines.select(F.transform(F.map_keys("record"), F.lower), F.map_values("record"))
+    lines = lines.toDF("keys", "values")
+    # The search for a required key ends at the first line that has it.
+    found = [name for name in required if lines.where(F.array_contains("keys", name)).take(1)]
+    schemas.require_columns(found, required, path)
+    places = {name: F.array_position("keys", name).cast("int") - 1 for name in names}
+    return lines.select(*(F.get("values", place).alias(name) for name, place in places.items()))
+
+
 def _conform(rows: DataFrame, declared: StructType) -> DataFrame:
     """The declared columns in their declared types. Absent ones become null; others are dropped."""
     stored_types = {field.name.lower(): field.dataType for field in rows.schema}

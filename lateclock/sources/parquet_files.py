@@ -66,10 +66,8 @@ def with_probes(batch: pa.RecordBatch, results: list[dict]) -> pa.RecordBatch:
 def probe(source: pa.NativeFile, path: str) -> dict:
     """A file is readable if its footer is sound and its first column chunk decodes."""
     try:
-        file = pq.ParquetFile(source)
+        file = _open(source)
         names = file.schema_arrow.names
-        if file.num_row_groups == 0 or not names:
-            raise ValueError("the file has no row group or no column")
         file.read_row_group(0, columns=names[:1], use_threads=False)
     except (pa.ArrowException, OSError, ValueError) as error:
         return {"readable": False, "problem": _report_damage(path, error)}
@@ -82,19 +80,25 @@ def probe(source: pa.NativeFile, path: str) -> dict:
     }
 
 
-def decode(source: pa.NativeFile, path: str, row_group: int, target: pa.Schema) -> pa.Table:
-    """One row group as `file_path`, `problem` and the target's columns, in the target's types.
-
-    A damaged row group gives a single row that states the problem.
-    """
+def decode(source: pa.NativeFile, path: str, share: int, n_shares: int) -> pa.Table | str:
+    """Every `n_shares`-th row group of a file as it is stored, or else what is wrong with it."""
     try:
-        stored, problem = pq.ParquetFile(source).read_row_group(row_group, use_threads=False), None
+        file = _open(source)
+        return file.read_row_groups(range(share, file.num_row_groups, n_shares), use_threads=False)
     except (pa.ArrowException, OSError, ValueError) as error:
-        stored, problem = pa.table({"": [None]}), _report_damage(path, error)
-    columns = {
-        "file_path": pa.repeat(path, stored.num_rows),
-        "problem": pa.repeat(pa.scalar(problem, pa.string()), stored.num_rows),
-    }
+        return _report_damage(path, error)
+
+
+def _open(source: pa.NativeFile) -> pq.ParquetFile:
+    file = pq.ParquetFile(source)
+    if file.num_row_groups == 0 or not file.schema_arrow.names:
+        raise ValueError("the file has no row group or no column")
+    return file
+
+
+def harmonize(stored: pa.Table, target: pa.Schema) -> dict[str, pa.ChunkedArray]:
+    """The target's columns in the target's types; null where the file has no such column."""
+    columns = {}
     found = dict(zip(stored.column_names, stored.columns, strict=True))
     for field in target:
         names = [name for name in _STORED_NAMES.get(field.name, [field.name]) if name in found]
@@ -105,7 +109,7 @@ def decode(source: pa.NativeFile, path: str, row_group: int, target: pa.Schema)
             columns[field.name] = pc.utf8_lpad(digits, GAME_ID_DIGITS, "0")
         else:
             columns[field.name] = _convert(found[names[0]], field.type)
-    return pa.table(columns)
+    return columns
 
 
 def _convert(values: pa.ChunkedArray, target: pa.DataType) -> pa.ChunkedArray:

@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark's Hadoop configuration can reach."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -12,7 +13,7 @@ def join(folder: str, *names: str) -> str:
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no interface of its own."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
 
@@ -34,7 +35,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if there is no such folder."""
+    """The sorted names in a small folder; none if there is no such folder."""
     filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
@@ -52,3 +53,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     filesystem, location = resolve(spark, path)
     with closing(filesystem.create(location)) as stream:
         stream.write(bytearray(text.encode("utf-8")))
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a new file appear with all its text at once. False if there is such a file already."""
+    filesystem, location = resolve(spark, path)
+    if filesystem.exists(location):
+        return False
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    return filesystem.rename(resolve(spark, draft)[1], location)

@@ -1,5 +1,7 @@
 """Fetched game documents: JSON bodies whose `game.actions` array holds the plays of one game."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -36,9 +38,10 @@ FETCHED_PLAYS = schema(PLAYS, play_no=INT, response_id=LONG)
 FAILED_RESPONSES = Table(
     "failed_responses",
     schema(pick(RESPONSES, (name for name in RESPONSES.names if name != "body")), failure=STRING),
-    key=("response_id",),
+    sought_by=("response_id",),
 )
 
+_FRAME_KEY = f"frame_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -48,15 +51,16 @@ _STRICT_JSON = {
 
 def _parse_actions(body: Column, element: DataType) -> Column:
     """The array `game.actions`, or null unless the whole body is JSON that fits the schema."""
-    document = schema(game=schema(actions=ArrayType(element)))
-    # Spark stops reading after the first JSON value. Framing the body exposes trailing text.
-    framed = F.concat(F.lit('{"document":'), body, F.lit(',"whole":true}'))
-    frame = schema(document=document, whole=BOOLEAN, malformed=STRING)
+    # Spark stops reading after the first JSON value. So the body becomes the first element of an
+    # array whose second is a marker. It can't forge the marker or reopen the array without the key.
+    document = schema(game=schema(actions=ArrayType(element)), **{_FRAME_KEY: BOOLEAN})
+    frame = schema(**{_FRAME_KEY: ArrayType(document)}, malformed=STRING)
+    framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), body, F.lit(f',{{"{_FRAME_KEY}":true}}]}}'))
     sound = F.filter(
         F.array(F.from_json(framed, frame, _STRICT_JSON)),
-        lambda parsed: parsed["whole"] & parsed["malformed"].isNull(),
+        lambda parsed: F.get(parsed[_FRAME_KEY], 1)[_FRAME_KEY] & parsed["malformed"].isNull(),
     )
-    return F.get(sound, 0)["document"]["game"]["actions"]
+    return F.get(F.get(sound, 0)[_FRAME_KEY], 0)["game"]["actions"]
 
 
 def actions(body: Column, action: StructType = ACTION) -> Column:
@@ -82,8 +86,8 @@ def assess_responses(responses: DataFrame) -> DataFrame:
     return materialize(assessed, "assessed-responses")
 
 
-def response_plays(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The normalized plays of the chosen responses, given by their ids and `n_plays`.
+def response_plays(responses: DataFrame, chosen: DataFrame, hot: HotGroups) -> DataFrame:
+    """The normalized plays of one chosen `response_id` per game, of which some may be `hot`.
 
     One shuffle by response serves the join, spreads the parsing and serves the running scores.
     """
@@ -93,6 +97,4 @@ def response_plays(responses: DataFrame, chosen: DataFrame) -> DataFrame:
         .select(*GAME_KEY, "response_id", F.posexplode(actions(F.col("body"))))
         .select(*GAME_KEY, "response_id", (F.col("pos") + 1).alias("play_no"), "col.*")
     )
-    game = (*GAME_KEY, "response_id")
-    hot = HotGroups.counted(chosen, game, "n_plays")
-    return with_running_scores(typed_plays(raw), "play_no", hot, game)
+    return with_running_scores(typed_plays(raw), "play_no", hot, (*GAME_KEY, "response_id"))

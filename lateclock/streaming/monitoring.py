@@ -7,7 +7,7 @@ from lateclock.functions.identifiers import season_of_path
 from lateclock.functions.parsing import is_clock
 from lateclock.functions.shots import is_shot_type
 from lateclock.operators.normalize import typed_plays
-from lateclock.schemas import DOUBLE, GAME_KEY, INT, LONG, STRING, TIMESTAMP, schema
+from lateclock.schemas import BY_SEASON, DOUBLE, GAME_KEY, INT, LONG, STRING, TIMESTAMP, schema
 from lateclock.sources.batch_log import Batch, Table
 from lateclock.sources.inputs import GAME_FILES, PLAY_FEED
 from lateclock.sources.parquet_files import probe_archive
@@ -28,6 +28,7 @@ SCOREBOARD = Table(
         end_away=DOUBLE,
     ),
     key=(*GAME_KEY, "period"),
+    partition_by=BY_SEASON,
 )
 
 FEED_HEALTH = Table(
@@ -49,6 +50,7 @@ ACTIVITY = Table(
         n_rows=LONG,
     ),
     key=(*GAME_KEY, "slot"),
+    partition_by=BY_SEASON,
 )
 
 FILE_COVERAGE = Table(

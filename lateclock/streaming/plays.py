@@ -4,10 +4,11 @@ These jobs need to remember every play, so their written tables are their state.
 reads back only the games that it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateclock.functions.shots import for_side, has_side, is_shot_type
+from lateclock.operators.joins import lookup
 from lateclock.operators.normalize import typed_plays, with_running_scores
 from lateclock.operators.versions import PLAY_KEY, merge_versions, write_changes
 from lateclock.schemas import (
@@ -29,11 +30,16 @@ from lateclock.streaming.runner import CATCH_UP, Pace, run_stream
 from lateclock.workspace import materialize
 
 REPLY_SECONDS = 180
+INSTANTS_PER_SHARE = 1_000
 
+# The period in which shots and replies meet, and the side that replies.
+_EXCHANGE = (*GAME_KEY, "period", "location")
 _VERSION_KEY = [*PLAY_KEY, "logged_at"]
 _COPY = ("feed_row", "clock", "actiontype")
 
-PLAY_VERSIONS = Table("play_versions", pick(FEED, [*_VERSION_KEY, *_COPY]), partition_by=BY_SEASON)
+PLAY_VERSIONS = Table(
+    "play_versions", pick(FEED, [*_VERSION_KEY, *_COPY]), partition_by=BY_SEASON, sought_by=GAME_KEY
+)
 UNDATED_ROWS = Table("undated_rows", FEED)
 
 _SCORED_VERSION = schema(
@@ -55,6 +61,7 @@ SHOTS = Table(
         pick(PLAYS, ["period", "seconds_remaining"]),
     ),
     partition_by=BY_SEASON,
+    sought_by=GAME_KEY,
 )
 SHOT_REPLIES = Table(
     "shot_replies",
@@ -105,30 +112,57 @@ def stream_running_scores(
     return log.read(RUNNING_SCORES).select(*PLAY_KEY, "period", "action_number", *_RUNNING)
 
 
-def pair_with_replies(shots: DataFrame, replies: DataFrame, rules: ClockRules) -> DataFrame:
+def pair_with_replies(shots: DataFrame, rules: ClockRules) -> DataFrame:
     """Pair each window shot with the opponent's shots logged within the next three minutes.
 
-    Time is binned at that length, so a shot meets only its own bin and the next one.
+    At least one of a pair `is_new`. Distinct instants are paired first and only then expanded to
+    their rows, so shots that share an instant cost no more than the pairs that they make.
     """
-    reach = REPLY_SECONDS * 1_000_000
-    moment = F.unix_micros("logged_at")
-    own_bin = F.floor(F.unix_seconds("logged_at") / REPLY_SECONDS)
+
+    def in_role(rows: DataFrame, role: str, replying_side: Column) -> DataFrame:
+        return rows.select(
+            *_EXCHANGE[:-1],
+            replying_side.alias("location"),
+            F.unix_micros("logged_at").alias(f"{role}_at"),
+            F.col("is_new").alias(f"{role}_is_new"),
+            F.col("feed_row").alias(f"{role}_row"),
+            F.col("seconds_remaining").alias(f"{role}_seconds"),
+        )
+
     early = shots.where(F.col("seconds_remaining").between(rules.window_low, rules.window_high))
-    asking = early.select(
-        *GAME_KEY,
-        "period",
-        for_side(F.lit(AWAY), F.lit(HOME)).alias("location"),
-        F.explode(F.array(own_bin, own_bin + 1)).alias("bin"),
-        F.col("feed_row").alias("shot_row"),
-        F.col("seconds_remaining").alias("shot_seconds"),
-        moment.alias("shot_moment"),
+    early = in_role(early, "shot", for_side(F.lit(AWAY), F.lit(HOME)))
+    replies = in_role(shots, "reply", F.col("location"))
+    shot_key, reply_key = ([*_EXCHANGE, f"{r}_at", f"{r}_is_new"] for r in ("shot", "reply"))
+    instants = _pair_instants(early[shot_key].distinct(), replies[reply_key].distinct())
+    pairs = lookup(lookup(early, instants, shot_key), replies, reply_key)
+    return pairs.select(SHOT_REPLIES.schema.names)
+
+
+def _pair_instants(shots: DataFrame, replies: DataFrame) -> DataFrame:
+    """A range join in bins of three minutes: a shot meets its own bin and the next one.
+
+    The replies of a crowded bin are dealt into shares, and its shots visit each share.
+    """
+    reach, time_bin = REPLY_SECONDS * 1_000_000, [*_EXCHANGE, "bin"]
+    shot_at, reply_at, n_shares = F.col("shot_at"), F.col("reply_at"), F.col("n_shares")
+    replies = replies.withColumn("bin", reply_at - F.pmod(reply_at, F.lit(reach)))
+    bins = replies.groupBy(time_bin).agg(
+        F.ceil(F.count("*") / INSTANTS_PER_SHARE).alias("n_shares"),
+        F.min(reply_at).alias("first_at"),
+        F.max(reply_at).alias("last_at"),
     )
-    return (
-        asking.join(replies.withColumn("bin", own_bin), [*GAME_KEY, "period", "location", "bin"])
-        .where((moment - F.col("shot_moment")).between(1, reach))
-        .withColumnsRenamed({"feed_row": "reply_row", "seconds_remaining": "reply_seconds"})
-        .select(SHOT_REPLIES.schema.names)
+    own_bin = shot_at - F.pmod(shot_at, F.lit(reach))
+    shots = shots.withColumn("bin", F.explode(F.array(own_bin, own_bin + reach)))
+    visits = (
+        lookup(shots, bins, time_bin)
+        .where((F.col("last_at") > shot_at) & (F.col("first_at") <= shot_at + reach))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
     )
+    share = F.pmod(F.xxhash64(reply_at), n_shares).alias("share")
+    dealt = lookup(replies, bins, time_bin).select(*replies.columns, share)
+    is_new = F.col("shot_is_new") | F.col("reply_is_new")
+    pairs = visits.join(dealt.hint("shuffle_hash"), [*time_bin, "share"])
+    return pairs.where((reply_at - shot_at).between(1, reach) & is_new)
 
 
 def stream_shot_replies(
@@ -144,8 +178,8 @@ def stream_shot_replies(
         batch.append(SHOTS, arrived)
         new = batch.written(SHOTS)
         old = batch.log.read_matching(SHOTS, new, GAME_KEY)
-        with_new_shot = pair_with_replies(new, new.unionByName(old), rules)
-        batch.append(SHOT_REPLIES, with_new_shot.union(pair_with_replies(old, new, rules)))
+        shots = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+        batch.append(SHOT_REPLIES, pair_with_replies(shots, rules))
 
     shots = (
         typed_plays(PLAY_FEED.stream(spark, data_dir, pace.files_per_batch))

@@ -3,42 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lateclock.operators.hot_groups import HotGroups
+from lateclock.plans.ingest.documents import DocumentGames
 from lateclock.schemas import GAME_KEY
 from lateclock.session import reading_large_rows
 from lateclock.sources.batch_log import Batch
 from lateclock.sources.inputs import FEED_RESPONSES
 from lateclock.sources.play_store import PlayStore
-from lateclock.sources.responses import (
-    FAILED_RESPONSES,
-    FETCHED_PLAYS,
-    assess_responses,
-    response_plays,
-)
+from lateclock.sources.responses import FAILED_RESPONSES, FETCHED_PLAYS, response_plays
 from lateclock.streaming.runner import CATCH_UP, Pace, run_stream
 from lateclock.workspace import materialize
 
 
 def _store_newer_games(batch: Batch, arrived: DataFrame) -> None:
-    assessed = assess_responses(arrived)
-    batch.append(FAILED_RESPONSES, assessed.where(F.col("failure").isNotNull()))
+    source, store = DocumentGames(arrived), PlayStore(batch.log, columns=FETCHED_PLAYS)
+    batch.append(FAILED_RESPONSES, source.assessed.where(F.col("failure").isNotNull()))
 
-    plays = PlayStore(batch.log, columns=FETCHED_PLAYS).table
-    offered = (
-        assessed.where(F.col("n_plays") > 0)
-        .groupBy(*GAME_KEY)
-        .agg(
-            F.max("response_id").alias("response_id"),
-            F.max_by("n_plays", "response_id").alias("n_plays"),
-        )
-    )
-    stored = (
-        batch.log.read_matching(plays, offered, GAME_KEY)
-        .groupBy(*GAME_KEY)
-        .agg(F.max("response_id").alias("stored_id"))
-    )
+    offered = source.offers(force=True)
+    stored = store.games(among=offered).select(*GAME_KEY, F.col("response_id").alias("stored_id"))
     is_newer = F.col("stored_id").isNull() | (F.col("response_id") > F.col("stored_id"))
-    newer = offered.join(stored, list(GAME_KEY), "left").where(is_newer)
-    batch.upsert(plays, response_plays(arrived, materialize(newer, "newer-games")))
+    newer = materialize(offered.join(stored, list(GAME_KEY), "left").where(is_newer), "newer-games")
+    hot = HotGroups.counted(newer, GAME_KEY, "n_plays")
+    store.write_games(batch, response_plays(arrived, newer, hot), newer)
 
 
 def stream_ingest_responses(

@@ -25,20 +25,19 @@ CATCH_UP = Pace()
 def run_stream(
     rows: DataFrame, apply: Callable[[Batch, DataFrame], object], output: str | None, pace: Pace
 ) -> BatchLog:
-    """Give each micro-batch to `apply`, and commit what it writes, labeled with its number.
+    """Give each micro-batch to `apply`, and commit what it writes together with its number.
 
     After a stop Spark replays the last micro-batch. If that one did commit, it is passed over.
     """
     spark = rows.sparkSession
-    log = BatchLog(spark, output or new_folder(spark, "stream"))
+    log = BatchLog(spark, output or new_folder(spark, "stream"), folding=True)
 
     def handle(arrived: DataFrame, number: int) -> None:
-        label = f"stream-{number}"
-        if label in log.labels():
+        if number <= log.newest().micro_batch:
             # Spark saves its own state only if the micro-batch is consumed.
             arrived.write.save(format="noop", mode="append")
             return
-        with scratch_space(spark), log.batch(label) as batch:
+        with scratch_space(spark), log.batch(number) as batch:
             apply(batch, arrived)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

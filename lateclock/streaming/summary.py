@@ -27,6 +27,7 @@ PERIOD_CELLS = Table(
         n_plays=LONG,
         last=SCORE_STATE,
     ),
+    sought_by=PERIOD_KEY,
 )
 
 NET_TALLY = Table("net_tally", TALLY)

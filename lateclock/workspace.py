@@ -36,9 +36,15 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    parent = _scratch_folder.get() or paths.join(shared_folder(spark), "lateclock")
-    return paths.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder; within a `scratch_space`, in that."""
+    if scratch := _scratch_folder.get():
+        return paths.join(scratch, f"{purpose}-{uuid.uuid4().hex}")
+    return lasting_folder(spark, purpose)
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder that outlives any `scratch_space`."""
+    return paths.join(shared_folder(spark), "lateclock", f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

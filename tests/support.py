@@ -1,7 +1,8 @@
 """Comparing results, reading plans, and stopping jobs midway."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
@@ -111,3 +112,36 @@ def final_plan(rows: DataFrame) -> str:
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
         rows.collect()
         return physical_plan(rows).partition("+- == Initial Plan ==")[0]
+
+
+def files_read(rows: DataFrame) -> int:
+    """How many files the scans of a query open, after partitions have been pruned."""
+    rows.collect()
+
+    def below(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return step.metrics().apply("numFiles").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(step.plan())
+        return sum(below(step.children().apply(i)) for i in range(step.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def most_shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most rows that one task reads from a shuffle, in any job that the work runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    lists = [store.taskList(stage, 0, 1000) for job in jobs for stage in job.stageIds]
+    metrics = [tasks.apply(i).taskMetrics() for tasks in lists for i in range(tasks.size())]
+    return max(one.get().shuffleReadMetrics().recordsRead() for one in metrics if one.isDefined())

@@ -3,9 +3,10 @@
 import pytest
 
 from lateclock.schemas import LONG, STRING, schema
+from lateclock.sources import batch_log
 from lateclock.sources.batch_log import BatchLog, Table
 from tests.builders import files_under, to_arrow
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 SCORES = Table("scores", schema(game=STRING, points=LONG), key=("game",), partition_by=("game",))
 REMARKS = Table("remarks", SCORES.schema, file_format="json")
@@ -26,7 +27,7 @@ def rows(spark):
 
 
 def test_a_new_log_reads_as_empty(log):
-    assert log.numbers() == []
+    assert not log.numbers()
     assert log.read(SCORES).dtypes == [("game", "string"), ("points", "bigint")]
     assert log.read(SCORES).isEmpty() and log.read_last(SCORES).isEmpty()
 
@@ -55,7 +56,7 @@ def test_a_failed_batch_leaves_no_trace_in_any_table(log, rows):
         raise KeyError
     with log.batch() as batch:
         batch.append(REMARKS, rows(("009", 3)))
-    assert log.numbers() == [0, 1]
+    assert list(log.numbers()) == [0, 1]
     assert_rows(log.read(SCORES), [("007", 1)])
     assert_rows(log.read(REMARKS), [("009", 3)])
 
@@ -66,3 +67,19 @@ def test_a_second_writer_of_the_same_batch_is_refused(log, rows):
         with log.batch() as quick:
             quick.append(REMARKS, rows(("quick", 1)))
     assert_rows(log.read(REMARKS), [("quick", 1)])
+
+
+def test_folding_keeps_rows_and_history_in_few_folders(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "FOLDED_AT_ONCE", 2)
+    log, expected = BatchLog(spark, str(tmp_path), folding=True), {}
+    for number in range(10):
+        arrived = {"always": number, f"game {number % 4}": number}
+        with log.batch() as batch:
+            batch.upsert(SCORES, rows(*arrived.items()))
+            batch.append(REMARKS, rows(("remark", number)))
+        expected |= {game: (game, number, number, game in expected) for game in arrived}
+        assert_rows(log.read_with_history(SCORES), expected.values())
+    reopened = BatchLog(spark, log.root)
+    assert_rows(reopened.read_with_history(REMARKS), [("remark", n, n, False) for n in range(10)])
+    assert rows_of(reopened.read_last(REMARKS)) == [("remark", 9)]
+    assert [len(reopened.folders(t)) for t in (SCORES, SCORES.replacements, REMARKS)] == [3, 2, 3]

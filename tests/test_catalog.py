@@ -1,11 +1,13 @@
 """What holds for all jobs: agreement with their SQL statement, and grace with empty tables."""
 
 import inspect
+from collections import defaultdict
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lateclock.catalog import JOBS
 from lateclock.sources import inputs
@@ -32,16 +34,25 @@ def finished_runs() -> dict[tuple[str, str], Future]:
 
 
 @pytest.fixture
-def run_job(spark, request, finished_runs):
-    """Gives a job's rows and plan.
+def run_job(spark, request, finished_runs, monkeypatch):
+    """Gives a job's rows, and the plans of its result and of everything that it wrote.
 
     On small tables a job mostly waits for its planning. So the first case of a test runs the jobs
     of all selected cases side by side, and each case picks up its own result or error.
     """
+    plans, new_writer = defaultdict(str), DataFrameWriter.__init__
+
+    def note_plan(writer: DataFrameWriter, rows: DataFrame) -> None:
+        # Local properties reach the threads of the job's streams too.
+        plans[spark.sparkContext.getLocalProperty("test.job")] += physical_plan(rows)
+        new_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
 
     def run(name: str, data_dir: str) -> tuple[pa.Table, str]:
+        spark.sparkContext.setLocalProperty("test.job", name)
         result = JOBS[name](spark, data_dir)
-        return result.toArrow(), physical_plan(result)
+        return result.toArrow(), plans[name] + physical_plan(result)
 
     def pick_up(name: str, data_dir: str) -> tuple[pa.Table, str]:
         if (name, data_dir) not in finished_runs:

@@ -5,15 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from lateclock.plans.ingest.documents import fetch_outcomes, ingest_json_responses
+from lateclock.operators.loading import LoadOptions
+from lateclock.plans.ingest.documents import (
+    fetch_outcomes,
+    ingest_json_responses,
+    sync_fetched_games,
+)
 from lateclock.plans.ingest.download import fetch_games, games_to_fetch
+from lateclock.settings import SeasonRange
 from lateclock.sources.batch_log import BatchLog
 from lateclock.sources.fetching import Service, http_get
 from lateclock.sources.inputs import FEED_RESPONSES, GAME_LISTING, LANDED_PLAYS
 from lateclock.sources.play_store import open_store
 from lateclock.sources.responses import FAILED_RESPONSES, assess_responses
-from tests.builders import add_rows, document, frame, game_id, listed, play, response
-from tests.support import assert_rows
+from tests.builders import add_rows, document, files_under, frame, game_id, listed, play, response
+from tests.support import Stopped, assert_rows, stopping
 
 ONE_PLAY = document({"period": 1})
 
@@ -27,6 +33,11 @@ def test_only_whole_json_with_an_array_of_plays_is_sound(spark):
         ONE_PLAY[:-1]: None,
         ONE_PLAY + "}": None,
         ONE_PLAY + ONE_PLAY: None,
+        ONE_PLAY + ',"x":1': None,
+        ONE_PLAY + ',"whole":true} <html>': None,
+        ONE_PLAY + '],"x":[1': None,
+        ONE_PLAY + "]} <html>": None,
+        f"{ONE_PLAY},{ONE_PLAY}": None,
         ONE_PLAY.replace('"', "'"): None,
         f"[{ONE_PLAY}]": None,
         '{"game": {"actions": {}}}': None,
@@ -70,6 +81,59 @@ def test_the_first_full_document_is_stored_and_failures_set_aside(spark, data_di
     assert f"game {game_id(2)} of season 2020 skipped after 2 failed attempts" in caplog.messages
 
 
+def test_a_second_load_of_the_same_responses_writes_nothing(spark, data_dir, output):
+    add_rows(data_dir, FEED_RESPONSES, [response(1, None), response(2, ONE_PLAY, season=1999)])
+    assert ingest_json_responses(spark, data_dir, output).count() == 1
+    before = files_under(output)
+    assert ingest_json_responses(spark, data_dir, output).count() == 1
+    assert files_under(output) == before
+
+
+@pytest.fixture
+def fetched_twice(data_dir):
+    """Games 1 to 3 have a short and a later, longer document. 4 failed; 5 and 6 are not listed."""
+    seasons = {1: 2019, 2: 2020, 3: 2021, 4: 2021, 5: 2021, 6: 2021}
+    responses = [
+        response(10 * game + n, None if game in (4, 6) else document(*[{}] * n))
+        | {"game_id": game_id(game), "season": season}
+        for game, season in seasons.items()
+        for n in (1, 2)
+    ]
+    add_rows(data_dir, FEED_RESPONSES, responses)
+    add_rows(data_dir, GAME_LISTING, [listed(game_id(g), seasons[g]) for g in (1, 2, 3, 4)])
+    return data_dir
+
+
+def test_syncing_skips_caps_forces_and_audits(spark, fetched_twice, caplog):
+    seasons = SeasonRange(2018, 2021)
+    runs = [
+        LoadOptions(seasons, max_games=1, audit=True),
+        LoadOptions(seasons, audit=True),
+        LoadOptions(SeasonRange(2020, 2020), force=True, audit=True),
+        LoadOptions(seasons, audit=True),
+    ]
+    with caplog.at_level(logging.INFO, "lateclock"):
+        plays = sync_fetched_games(spark, fetched_twice, runs=runs)
+    assert_rows(
+        plays["response_id", "play_no", "first_run", "last_run", "audit_rows"],
+        [(31, 1, 1, 1, 1), (11, 1, 2, 2, 1), (22, 1, 2, 3, 2), (22, 2, 2, 3, 2)],
+    )
+    assert [m for m in caplog.messages if m.startswith("run ")] == [
+        f"run {run} wrote {n_games} games" for run, n_games in enumerate([1, 2, 1, 0], 1)
+    ]
+    assert {m for m in caplog.messages if "skipped" in m or "lists no" in m} == {
+        f"game {game_id(4)} of season 2021 skipped after 2 failed attempts",
+        "season 2018 lists no playoff game",
+    }
+
+
+def test_a_stopped_sync_keeps_its_finished_games(spark, fetched_twice, output):
+    with pytest.raises(Stopped), stopping(2):
+        sync_fetched_games(spark, fetched_twice, output, [LoadOptions()])
+    plays = sync_fetched_games(spark, fetched_twice, output, [LoadOptions()])
+    assert_rows(plays["response_id", "first_run"], [(31, 0), (21, 0), (11, 1)])
+
+
 def test_stored_games_are_not_fetched(spark, output):
     seasons = {1: 2020, 2: 2020, 3: 2021, 4: 2019, 5: 2031}
     listing = frame(spark, GAME_LISTING, (listed(game_id(g), year) for g, year in seasons.items()))
@@ -99,7 +163,7 @@ def test_fetching_retries_failed_games_only(spark, data_dir, tmp_path, caplog):
     folder = FEED_RESPONSES.path(data_dir)
     with caplog.at_level(logging.WARNING, "lateclock"):
         assert fetch_games(games, service, folder) == 3
-    assert caplog.messages == [f"game {game_id(4)} of season 2020 got no sound answer"]
+    assert caplog.messages[:-1] == [f"game {game_id(4)} of season 2020 got no sound answer"]
     assert fetch_games(games.where(games.game_id == game_id(1)), service, folder) == 1
 
     assert_rows(

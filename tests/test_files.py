@@ -5,11 +5,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
 from lateclock.plans.files import inspection, repair, rewriting
+from lateclock.plans.reports.publishing import digest_tree
+from lateclock.plans.reports.recovery import repair_to_report
 from lateclock.schemas import ANALYSIS_COLUMNS, LONG, PLAYS
-from lateclock.sources.file_tree import list_files, read_tree
+from lateclock.settings import DEFAULT_RULES, WINDOW
+from lateclock.sources import file_tree
+from lateclock.sources.file_tree import Tree, check_usable, list_files
 from lateclock.sources.inputs import GAME_FILES, PLAY_FEED
 from lateclock.sources.parquet_files import probe
 from lateclock.sources.play_store import open_store
@@ -23,7 +27,9 @@ from tests.builders import (
     game_id,
     game_path,
     parquet_bytes,
+    play,
     raw,
+    shot,
     without_row_group,
     write_tree,
 )
@@ -74,7 +80,7 @@ def test_an_archive_is_restored_byte_for_byte_and_listed_whole(spark, archive, t
 
 def test_an_archived_path_cannot_leave_the_tree(spark, data_dir, tmp_path):
     add_files(data_dir, {"../escaped": b""})
-    with pytest.raises(Py4JJavaError, match="leads out of the tree"):
+    with pytest.raises(PythonException, match="leads out of the tree"):
         rewriting.restore_tree(spark, data_dir, str(tmp_path / "tree"))
     assert not (tmp_path / "escaped").exists()
 
@@ -145,21 +151,30 @@ def test_numbers_as_text_and_ids_as_numbers_are_converted(spark, tmp_path):
         {"game_id": int(game_id(1)), "score_home": " 12.0 ", "period": NAN, "location": None},
         {"game_id": None, "score_home": "n/a", "period": 1e30, "location": None},
     ]
-    plays = read_tree(spark, write_tree(tmp_path, {"a.parquet": parquet_bytes(rows)})).plays
+    plays = Tree(spark, write_tree(tmp_path, {"a.parquet": parquet_bytes(rows)})).read().plays
     assert_rows(plays[list(rows[0])], [(game_id(1), 12, None, None), (None,) * 4])
 
 
-def test_a_file_is_read_wholly_or_not_at_all(spark, tmp_path):
+@pytest.mark.parametrize("share_bytes", [1 << 20, 500], ids=["in one task", "in shares"])
+def test_a_file_is_read_wholly_or_not_at_all(spark, tmp_path, monkeypatch, share_bytes):
+    monkeypatch.setattr(file_tree, "SHARE_BYTES", share_bytes)
     long = parquet_bytes([{"game_id": "1", "period": n} for n in range(50)], row_group_size=10)
     files = {"whole.parquet": long, "torn.parquet": damaged(long, row_group=3, column=1)}
-    tree = read_tree(spark, write_tree(tmp_path, files))
+    tree = Tree(spark, write_tree(tmp_path, files)).read()
     assert_rows(tree.plays["file_path", "period"], [("whole.parquet", n) for n in range(50)])
     assert_rows(tree.files["file_path", "readable"], zip(files, [True, False], strict=True))
 
 
 def test_a_column_that_no_file_has_is_named(spark, tmp_path):
+    files = Tree(spark, write_tree(tmp_path, FILES)).read().files
     with pytest.raises(ValueError, match=": location$"):
-        read_tree(spark, write_tree(tmp_path, FILES), required=["period", "location"])
+        check_usable(files, "the tree", required=["period", "location"])
+
+
+def test_a_report_keeps_no_copy_of_the_plays(spark, tmp_path):
+    game = parquet_bytes([shot(n, 30 + n % 2 * 100, 0, 0) for n in range(500)])
+    digest = digest_tree(spark, write_tree(tmp_path, {game_path(1): game}), DEFAULT_RULES)
+    assert (digest.plays.count(), digest.files.count()) == (2, 1)
 
 
 def test_sample_files_read_as_they_do_one_by_one(spark, data_root):
@@ -230,22 +245,82 @@ def test_repair_reloads_broken_and_unfinished_games_only(spark, archive, output)
     assert tree == {path: content for path, content in FILES.items() if path not in debris}
 
 
+def test_only_the_main_file_makes_a_game_and_no_readable_file_moves(spark, data_dir, output):
+    stay = {
+        game_path(1): WITH_INTEGERS,
+        game_path(1, name="part-0-1.parquet"): WITH_INTEGERS,
+        game_path(2, name="part-0-1.parquet"): WITH_INTEGERS,
+        game_path(3, name="part-1.parquet"): WITH_INTEGERS,
+    }
+    go = {
+        game_path(1, name="part-1.parquet"): b"torn",
+        game_path(1, name="part-1.parquet.partial"): WITH_INTEGERS,
+        game_path(3): b"",
+    }
+    add_files(data_dir, stay | go)
+    add_rows(data_dir, PLAY_FEED, [])
+    games = repair.repair_unreadable_games(spark, data_dir, output)
+    assert_rows(games.drop("season"), [(game_id(1), "kept", 2), (game_id(3), "missing", 0)])
+    assert files_under(Path(output, repair.TREE)) == stay
+
+
+def test_a_patch_holds_just_the_broken_games(spark, tmp_path, output):
+    feed = frame(spark, PLAY_FEED, [raw(game, game_id=game_id(game)) for game in (1, 6)])
+    source = write_tree(tmp_path / "source", FILES)
+    repair.repair_tree(source, feed, output)
+    assert files_under(Path(output, repair.TREE)).keys() == {game_path(6)}
+    assert files_under(source) == FILES
+
+
+def test_a_continuation_without_its_main_file_is_not_read(spark, tmp_path):
+    files = {f"{game_path(1)}{file_tree.CONTINUED}1": WITH_INTEGERS}
+    assert Tree(spark, write_tree(tmp_path, files)).read().rows.isEmpty()
+
+
+def test_the_second_report_shows_what_the_damage_hid(spark, data_dir, output):
+    others = {
+        game_path(1): parquet_bytes([shot(1, 30, 0, 0), play(2, 0, 4, 0)]),
+        game_path(1, name="part-0.parquet.partial"): b"",
+        game_path(2, name="part-1.parquet"): b"torn",
+    }
+    broken = [game_path(2), game_path(3), game_path(4, name="part-0.parquet.partial")]
+    add_files(data_dir, others | dict.fromkeys(broken, b"torn"))
+    add_rows(data_dir, PLAY_FEED, [raw(game, game_id=game_id(game)) for game in (1, 2)])
+    assert_rows(
+        repair_to_report(spark, data_dir, output),
+        [("before", WINDOW, 1, 4, 0, 4, 1, 3, 0, 3), ("after", WINDOW, 2, 2, 2, 2, 2, 1, 1, 2)],
+    )
+    tree = files_under(Path(output, repair.TREE))
+    assert tree.pop(game_path(2)) and tree == others
+    before, after = (Path(output, f"{stage}.md").read_text() for stage in ("before", "after"))
+    assert game_path(3) in before and game_path(3) not in after
+
+
+def test_mending_again_changes_nothing(spark, archive, output):
+    feed = frame(spark, PLAY_FEED, [raw(1, game_id=game_id(6))])
+    tree = repair.OwnTree(output, lambda root: rewriting.restore_tree(spark, archive, root))
+    tree.mend(feed, tidy=False)
+    mended = files_under(tree.root)
+    assert_rows(tree.mend(feed, tidy=False).select("status").distinct(), [("kept",)])
+    assert files_under(tree.root) == mended
+
+
 def test_tasks_that_move_files_can_be_retried(spark, tmp_path, output, monkeypatch):
     feed = frame(spark, PLAY_FEED, [raw(1)])
-    run_tasks = type(feed).foreachPartition
 
     def run_tasks_twice(rows, task):
-        run_tasks(rows, task)
-        run_tasks(rows, task)
+        file_tree.for_each_row(rows, task)
+        file_tree.for_each_row(rows, task)
 
-    monkeypatch.setattr(type(feed), "foreachPartition", run_tasks_twice)
-    repair.repair_tree(write_tree(tmp_path / "source", {game_path(1): b"torn"}), feed, output)
+    monkeypatch.setattr(repair, "for_each_row", run_tasks_twice)
+    source = write_tree(tmp_path / "source", {game_path(1): b"torn"})
+    repair.repair_tree(source, feed, output, whole=True)
     assert files_under(Path(output, repair.QUARANTINE)) == {game_path(1): b"torn"}
     ((path, content),) = files_under(Path(output, repair.TREE)).items()
     assert path == game_path(1) and probe(pa.BufferReader(content), path)["n_rows"] == 1
 
 
-def test_repair_copies_a_tree_and_spreads_a_hot_game_over_files(spark, tmp_path, hot_groups):
+def test_repair_spreads_a_hot_game_over_files(spark, tmp_path, hot_groups):
     source = write_tree(tmp_path / "source", {game_path(1): b""})
     feed = frame(spark, PLAY_FEED, map(raw, range(200)))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
@@ -255,6 +330,8 @@ def test_repair_copies_a_tree_and_spreads_a_hot_game_over_files(spark, tmp_path,
 
     mended = str(tmp_path / "first" / repair.TREE)
     assert len(files_under(mended)) > 1
-    again = repair.repair_tree(mended, feed, str(tmp_path / "second"))
+    content = Tree(spark, mended).read()
+    assert (content.plays.count(), content.files.count()) == (200, 1)
+    again = repair.repair_tree(mended, feed, str(tmp_path / "second"), whole=True)
     assert_rows(again, [(2020, game_id(1), "kept", 200)])
     assert files_under(tmp_path / "second" / repair.TREE) == files_under(mended)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from lateclock.operators.loading import LoadOptions, load_games
+from lateclock.operators.loading import FeedGames, LoadOptions, load_games, portions
 from lateclock.operators.normalize import normalize_plays
 from lateclock.plans.files.rewriting import compact_store
 from lateclock.settings import SeasonRange
@@ -37,7 +37,7 @@ def load(spark, feed):
     listing = frame(spark, GAME_LISTING, rows * 2)
 
     def run(store, **options) -> int:
-        return load_games(store, feed, listing, LoadOptions(SEASONS, **options))
+        return load_games(store, FeedGames(feed), listing, LoadOptions(SEASONS, **options))
 
     return run
 
@@ -66,7 +66,7 @@ def test_a_store_can_have_a_folder_per_game_and_keeps_that_layout(spark, load, o
     load(open_store(spark, output, folder_per_game=True), max_games=2)
     reopened = open_store(spark, output)
     load(reopened)
-    folders = sorted(file.parts[-3:-1] for file in Path(output).rglob("*.parquet"))
+    folders = sorted(file.parts[-3:-1] for file in Path(output).glob("plays*/**/*.parquet"))
     assert folders == [(f"season={SEASON_OF[g]}", f"game_id={game_id(g)}") for g in (1, 2, 3, 4)]
     assert_rows(reopened.read().select("game_id").distinct(), [(game_id(g),) for g in (1, 2, 3, 4)])
 
@@ -102,6 +102,29 @@ def test_a_stopped_load_hides_unfinished_games_and_resumes(spark, load, store, s
     assert plays_per_game(store) == {1: 1, 2: 2, 3: 3, 4: 4}
 
 
+def test_a_load_with_default_options_keeps_its_finished_portion(load, store):
+    with pytest.raises(Stopped), stopping(1):
+        load(store)
+    assert plays_per_game(store) == {4: 4, 3: 3, 2: 2}
+
+
+def test_large_seasons_commit_one_by_one_and_small_ones_together():
+    def spans(plays_due: dict[int, int]) -> list[tuple[int, int]]:
+        return [(portion.first, portion.last) for portion in portions(plays_due, None)]
+
+    assert spans(dict.fromkeys([1, 2, 3], 10**9)) == [(3, 3), (2, 2), (1, 1)]
+    assert spans(dict.fromkeys([1, 2, 5, 6], 10)) == [(5, 6), (1, 2)]
+    assert spans({1: 100, 2: 1, 3: 1}) == [(2, 3), (1, 1)]
+    assert (spans({7: 1}), spans({})) == ([(7, 7)], [])
+
+
+def test_a_load_opens_no_stored_play_file(load, store):
+    load(store, max_games=3)
+    for file in Path(store.log.root, "plays").rglob("*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+    assert (load(store), load(store), load(store, force=True)) == (1, 0, 4)
+
+
 def test_audit_records_are_json_by_season_and_never_double(load, store):
     load(store, audit=True)
     (file,) = Path(store.log.root).glob("audit/*/season=2019/*.json")
@@ -110,16 +133,27 @@ def test_audit_records_are_json_by_season_and_never_double(load, store):
     assert_rows(store.log.read(AUDIT), [(SEASON_OF[g], game_id(g), g) for g in (1, 2, 3, 4)])
 
 
-def test_narrowing_rewrites_nothing_and_a_load_brings_seasons_back(load, store):
-    load(store)
+def test_narrowing_deletes_seasons_and_a_load_brings_them_back(load, store):
+    load(store, audit=True)
     before = files_under(Path(store.log.root, "plays"))
     store.narrow_to(SeasonRange(2020, 2020))
     assert plays_per_game(store) == {2: 2, 3: 3}
-    assert files_under(Path(store.log.root, "plays")) == before
+    assert_rows(store.log.read(AUDIT).select("rowCount"), [(2,), (3,)])
+    gone = {path for path in before if "/season=2019/" in path or "/season=2021/" in path}
+    kept = {path: content for path, content in before.items() if path not in gone}
+    assert gone and files_under(Path(store.log.root, "plays")) == kept
     assert load(store) == 2
     assert plays_per_game(store) == {1: 1, 2: 2, 3: 3, 4: 4}
 
 
+def test_narrowing_only_hides_what_an_earlier_run_wrote(spark, load, store):
+    load(store)
+    before = files_under(Path(store.log.root, "plays"))
+    open_store(spark, store.log.root).narrow_to(SeasonRange(2020, 2020))
+    assert plays_per_game(store) == {2: 2, 3: 3}
+    assert files_under(Path(store.log.root, "plays")) == before
+
+
 def test_compacting_a_store_keeps_just_its_current_plays(spark, load, store, tmp_path):
     load(store)
     load(store, force=True)
@@ -127,7 +161,7 @@ def test_compacting_a_store_keeps_just_its_current_plays(spark, load, store, tmp
     target = open_store(spark, str(tmp_path / "compact"))
     compact_store(store, target)
     assert_rows(target.read(), rows_of(store.read()))
-    assert len(list(Path(target.log.root).rglob("*.parquet"))) == 2
+    assert len(list(Path(target.log.root, "plays").rglob("*.parquet"))) == 2
     with pytest.raises(FileExistsError):
         compact_store(store, target)
 
@@ -175,3 +209,6 @@ def test_the_feed_can_come_as_json_or_csv(spark, tmp_path):
             plays["game_id", "is_field_goal", "team_id", "score_home_ff", "description"],
             [(game_id(1), 1, 17, 12, row["description"])],
         )
+    (tmp_path / "bare.json").write_text(json.dumps({"feed_row": 1, "game_id": "1", "season": 2020}))
+    with pytest.raises(ValueError, match=": isfieldgoal$"):
+        PLAY_FEED.read_path(spark, str(tmp_path / "bare.json"))

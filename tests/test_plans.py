@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lateclock.catalog import JOBS
+from lateclock.operators import hot_groups
 from lateclock.operators.hot_groups import MAX_GROUP_ROWS, HotGroups
-from lateclock.operators.joins import attach_totals, lookup, rows_matching
+from lateclock.operators.joins import WantedKeys, attach_totals, lookup, rows_matching
 from lateclock.operators.listing import game_census
 from lateclock.operators.loading import plays_of_games
-from lateclock.schemas import GAME_KEY
-from lateclock.sources.inputs import LANDED_PLAYS, PLAY_FEED
+from lateclock.schemas import GAME_KEY, PLAYS
+from lateclock.sources.inputs import CLOCK_SETTINGS, GAME_LISTING, LANDED_PLAYS, PLAY_FEED
 from lateclock.workspace import materialize
+from tests.builders import frame, game_id, shot
 from tests.odd_tables import HOT_GAME
-from tests.support import final_plan, settings
+from tests.support import final_plan, most_shuffled_rows, settings
 
 # Under these settings small tables are planned like very large ones.
 AS_IF_LARGE = {
@@ -71,13 +73,39 @@ def test_one_scan_and_so_many_shuffles(plan_of, name, shuffles):
 @pytest.mark.parametrize("max_group_rows", [10_000, 300], ids=["no hot game", "hot game unwanted"])
 def test_a_load_shuffles_the_feed_once(spark, odd_dir, max_group_rows):
     feed = PLAY_FEED.read(spark, odd_dir)
-    census = materialize(game_census(n_fed=feed), "census")
+    census = materialize(game_census(n_plays=feed), "census")
     with settings(spark, AS_IF_LARGE | {MAX_GROUP_ROWS: max_group_rows}):
-        hot = HotGroups.counted(census, GAME_KEY, "n_fed")
-        plan = final_plan(plays_of_games(feed, census.where("n_fed <= 300"), hot))
-    assert (plan.count("Exchange"), plan.count("SortMergeJoin")) == (2, 1)
-    assert len(hot.sizes) == (max_group_rows == 300)
-    assert all(re.search(f"Filter .*{key_hash}", plan) for key_hash in hot.sizes)
+        hot = HotGroups.counted(census, GAME_KEY, "n_plays")
+        plan = final_plan(plays_of_games(feed, census.where("n_plays <= 300"), hot))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("SortMergeJoin")) == (2, 1)
+    assert plan.count("LeftAnti") == hot.n_groups == (max_group_rows == 300)
+
+
+@pytest.mark.parametrize("broadcast_groups", [10**6, 10])
+def test_any_number_of_groups_can_be_hot(spark, monkeypatch, broadcast_groups):
+    monkeypatch.setattr(hot_groups, "BROADCAST_GROUPS", broadcast_groups)
+    rows = spark.range(50_000).select((F.col("id") % 30_000).alias("key"))
+    with settings(spark, AS_IF_LARGE | {MAX_GROUP_ROWS: 1}):
+        hot = HotGroups.sampled(rows, ["key"])
+        assert (hot.n_groups, hot.members(rows).count()) == (20_000, 40_000)
+        assert ("Broadcast" in final_plan(hot.others(rows))) == (broadcast_groups > 20_000)
+
+
+@pytest.mark.parametrize(
+    "name",
+    "matched_shot_gap net_regression late_shot_win_value settings_sweep best_window_search".split(),
+)
+def test_no_task_gets_a_hot_period_of_fractional_values(spark, odd_dir, data_dir, name):
+    usual = frame(spark, LANDED_PLAYS, [shot(1, 0, 0, 0)]).first().asDict()
+    varying = {"shot_distance": F.col("id") / 1000.1, "seconds_remaining": F.col("id") / 20_000.1}
+    columns = {field.name: F.lit(usual[field.name]).cast(field.dataType) for field in PLAYS}
+    plays = spark.range(60_000, numPartitions=8).withColumns(columns | varying)
+    plays.write.parquet(LANDED_PLAYS.path(data_dir))
+    for table in (CLOCK_SETTINGS, GAME_LISTING):
+        table.read(spark, odd_dir).write.parquet(table.path(data_dir))
+    spread = {MAX_GROUP_ROWS: 2_000, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, spread):
+        assert most_shuffled_rows(spark, lambda: JOBS[name](spark, data_dir).collect()) < 20_000
 
 
 def test_copies_in_a_hot_group_get_their_totals_where_they_are(spark):
@@ -106,3 +134,9 @@ def test_matching_rows_are_sought_within_the_range_of_their_ids(spark, odd_dir):
     plan = final_plan(rows_matching(LANDED_PLAYS.read(spark, odd_dir), wanted, GAME_KEY))
     assert f"GreaterThanOrEqual(game_id,{HOT_GAME[1]})" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_one_old_game_does_not_widen_the_search_for_recent_ones(spark):
+    games = spark.createDataFrame([(2000 + n // 100, game_id(n)) for n in range(2000)], GAME_KEY)
+    wanted = games.where(f"game_id = '{game_id(3)}' OR game_id >= '{game_id(1950)}'")
+    assert games.where(WantedKeys(wanted, GAME_KEY).nearby).count() == 51

@@ -1,10 +1,14 @@
 """The summary that is kept current season by season."""
 
-from lateclock.plans.analysis.refresh import current_summary, load_seasons, summary_history
+from lateclock.plans.analysis.refresh import (
+    current_summary,
+    incremental_summary_refresh,
+    load_season,
+)
 from lateclock.settings import PATIENT, WINDOW
 from lateclock.sources.batch_log import BatchLog
 from lateclock.sources.inputs import LANDED_PLAYS
-from tests.builders import frame, play, shot
+from tests.builders import add_rows, frame, play, shot
 from tests.support import assert_rows
 
 
@@ -12,11 +16,20 @@ def test_a_load_needs_only_the_state_and_replaces_its_seasons_share(spark, outpu
     def load(season: int, *shots: tuple[float, int]) -> BatchLog:
         plays = [shot(1, seconds, 10 - net, 0, season=season) for seconds, net in shots]
         plays.append(play(2, 0, 10, 0, season=season))
-        load_seasons(BatchLog(spark, output), frame(spark, LANDED_PLAYS, plays))
+        load_season(BatchLog(spark, output), frame(spark, LANDED_PLAYS, plays), season)
         return BatchLog(spark, output)
 
     load(2021, (30, 1), (10, 5))
     state = load(2020, (30, 3))
     assert_rows(current_summary(state), [(WINDOW, 2, 2, 1, 2), (PATIENT, 1, 5, 0, 5)])
     assert_rows(current_summary(load(2021, (30, 7))), [(WINDOW, 2, 5, 2, 5)])
-    assert_rows(summary_history(load(2021)), [(2020, WINDOW, 1, 3, 0, 3)])
+    assert_rows(current_summary(load(2021)), [(WINDOW, 1, 3, 0, 3)])
+
+
+def test_every_season_is_a_load_and_a_commit_of_its_own(spark, data_dir, output):
+    shots = [shot(1, 30, 0, 0, season=season) for season in range(2010, 2021)]
+    add_rows(data_dir, LANDED_PLAYS, [*shots, play(1, 0, 0, 0, season=2009)])
+    summaries = incremental_summary_refresh(spark, data_dir, output)
+    expected = [(season, min(2021 - season, 11)) for season in range(2009, 2021)]
+    assert_rows(summaries["season", "fga_count"], expected)
+    assert len(BatchLog(spark, output).numbers()) == 12

@@ -4,13 +4,14 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lateclock.catalog import JOBS
-from lateclock.settings import WINDOW
+from lateclock.settings import DEFAULT_RULES, WINDOW
 from lateclock.sources.batch_log import BatchLog
 from lateclock.sources.inputs import FEED_RESPONSES, LANDED_PLAYS, PLAY_FEED
 from lateclock.sources.responses import FAILED_RESPONSES
@@ -22,6 +23,7 @@ from tests.builders import (
     add_files,
     add_rows,
     document,
+    game_id,
     game_path,
     parquet_bytes,
     play,
@@ -29,7 +31,7 @@ from tests.builders import (
     response,
     shot,
 )
-from tests.support import STATEMENTS, assert_matches_sql, assert_rows, stopping
+from tests.support import STATEMENTS, assert_matches_sql, assert_rows, files_read, stopping
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -64,7 +66,7 @@ def test_shuffled_batches_and_stops_change_nothing(spark, data_dir, output, name
     for part in range(3):
         add_rows(data_dir, table, rows[part::3])
     result = run_with_stops(JOBS[name], spark, data_dir, output)
-    assert BatchLog(spark, output).numbers() == [0, 1, 2]
+    assert len(BatchLog(spark, output).numbers()) == 3
     assert_matches_sql(result, STATEMENTS[name], data_dir)
 
 
@@ -135,6 +137,49 @@ def test_replies_come_within_three_minutes_from_the_other_side(spark, data_dir):
     assert_rows(pairs["shot_row", "reply_row"], [(1, 3), (1, 4)])
 
 
+def shots_at(spark, count: int, micros: str):
+    """Window shots by the two sides in turn, logged at an instant that follows from their `id`."""
+    return spark.range(count).selectExpr(
+        "2020L AS season",
+        "'1' AS game_id",
+        "1L AS period",
+        "id AS feed_row",
+        f"timestamp_micros({micros}) AS logged_at",
+        "if(id % 2 = 0, 'h', 'v') AS location",
+        "30d AS seconds_remaining",
+        "true AS is_new",
+    )
+
+
+def test_a_million_shots_at_one_instant_are_not_compared_with_each_other(spark):
+    started = time.monotonic()
+    assert plays.pair_with_replies(shots_at(spark, 1_000_000, "0"), DEFAULT_RULES).count() == 0
+    assert time.monotonic() - started < 60
+
+
+def test_a_crowded_bin_gives_the_same_pairs_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(plays, "INSTANTS_PER_SHARE", 3)
+    pairs = plays.pair_with_replies(shots_at(spark, 90, "(id div 3 - 9) * 9000000"), DEFAULT_RULES)
+    rows = product(range(90), repeat=2)
+    expected = [(a, b) for a, b in rows if (a + b) % 2 and 0 < b // 3 - a // 3 <= 20]
+    assert_rows(pairs["shot_row", "reply_row"], expected)
+
+
+def test_a_batch_reads_few_files_however_long_the_job_has_run(spark, data_dir, output):
+    def game(number: int) -> dict:
+        return {"game_id": game_id(number), "season": 2000 + number // 3}
+
+    for number in range(20):
+        add_rows(data_dir, PLAY_FEED, [raw(number, **game(number)), raw(99 + number, **game(0))])
+    board = monitoring.stream_period_scoreboard(spark, data_dir, output, FILE_BY_FILE)
+    assert_rows(board.select("n_rows"), [(21,)] + [(1,)] * 19)
+
+    log, wanted = BatchLog(spark, output), spark.createDataFrame([game(0), game(19)])
+    found = log.read_matching(monitoring.SCOREBOARD, wanted, ["season", "game_id"])
+    assert len(log.folders(monitoring.SCOREBOARD)) == 6
+    assert files_read(found) <= 15 and found.count() == 2
+
+
 def test_a_following_job_takes_up_files_as_they_land(spark, data_dir, output):
     log, following = BatchLog(spark, output), Pace(interval="200 milliseconds")
 

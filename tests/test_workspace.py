@@ -1,16 +1,17 @@
 """Working tables go to the shared folder, and only a job's own scratch is ever deleted."""
 
 import logging
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
-from lateclock.notices import SHOWN_IN_APPLICATION_LOG, warn_each
+from lateclock.notices import EXAMPLES_LOGGED, warn_each
 from lateclock.session import READER_BATCH_ROWS, reading_large_rows
-from lateclock.workspace import CHECKPOINT_DIR, materialize, scratch_space, shared_folder
-from tests.support import settings
+from lateclock.workspace import CHECKPOINT_DIR, materialize, release, scratch_space, shared_folder
+from tests.support import assert_rows, settings
 
 
 def file_of(table) -> Path:
@@ -44,6 +45,25 @@ def test_scratch_space_deletes_its_own_tables_only(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_only_a_working_table_can_be_released(spark, output):
+    table = materialize(spark.range(3), "passing")
+    table.write.parquet(output)
+    file = file_of(table)
+    release(table)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(output))
+    assert not file.exists() and spark.read.parquet(output).count() == 3
+
+
+def test_a_setting_lasts_until_the_last_of_two_overlapping_steps_ends(spark):
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(reading_large_rows(spark))
+        second.enter_context(reading_large_rows(spark))
+        first.close()
+        assert spark.conf.get(READER_BATCH_ROWS) == "64"
+    assert spark.conf.get(READER_BATCH_ROWS, None) is None
+
+
 def test_passing_settings_yield_to_the_callers_and_are_undone(spark):
     with reading_large_rows(spark):
         assert spark.conf.get(READER_BATCH_ROWS) == "64"
@@ -52,8 +72,9 @@ def test_passing_settings_yield_to_the_callers_and_are_undone(spark):
         assert spark.conf.get(READER_BATCH_ROWS) == "500"
 
 
-def test_a_flood_of_warnings_is_left_to_the_executors(spark, caplog):
-    with caplog.at_level(logging.WARNING, "lateclock"):
-        warn_each(spark.range(500), "row %s is odd")
-    assert len(caplog.messages) == SHOWN_IN_APPLICATION_LOG + 1
-    assert "executor logs" in caplog.messages[-1]
+def test_a_flood_of_warnings_is_kept_whole_in_a_table(spark, caplog):
+    with caplog.at_level(logging.WARNING, "lateclock"), scratch_space(spark):
+        folder = warn_each(spark.range(500), "row %s is odd")
+    assert len(caplog.messages) == EXAMPLES_LOGGED + 1
+    assert caplog.messages[-1] == f"warnings of this kind: 500, all listed in {folder}"
+    assert_rows(spark.read.text(folder), [(f"row {n} is odd",) for n in range(500)])
