@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,12 @@ from lateclock.session import freeing_shuffles
 from lateclock.workspace import materialize
 
 MAX_SLICE_BITS = 18
-_WORDS_AT_ONCE = 512
+
+_TEXTS_AT_ONCE, _WORDS_PER_RUN = 128, 64
+# Latin letters after at most one space, which the byte-level pattern leaves in one piece.
+_ONE_PRE_TOKEN = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# How a byte-level vocabulary spells the zero byte.
+_NUL_TOKEN = "\u0100"
 # The bytes in which a white space character beyond ASCII can end, in UTF-8. The last is U+3000.
 _WIDE_SPACE_ENDS = sorted({c.encode()[-1] for c in map(chr, range(128, 0x3001)) if c.isspace()})
 
@@ -67,11 +73,10 @@ def tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoder.load()
-        may_cut = safe_cuts(tokenizer)
-        ids_of = WordMemo(lambda words: _encode_each(tokenizer, words, encoder.dtype))
+        word_encoder = WordEncoder(encoder)
+        ids_of = WordMemo(word_encoder)
         for batch in row_portions(batches, "text"):
-            words, word_bounds = cut_words(batch["text"], may_cut)
+            words, word_bounds = cut_words(batch["text"], word_encoder.may_cut)
             encoded = ids_of(words)
             ends = encoded.offsets.to_numpy()[word_bounds].astype(np.int64)
             ids = np.insert(encoded.values.to_numpy(), ends[1:], encoder.end_id)
@@ -119,32 +124,65 @@ def line_up(tokens: DataFrame, amounts: Sequence[Column]) -> Lineup:
     return Lineup(rows, sums.sum(axis=0), table)
 
 
-def safe_cuts(tokenizer: tokenizers.Tokenizer) -> np.ndarray:
-    """Between which two bytes a text can be cut without changing its ids.
+class WordEncoder:
+    """Knows where a text can be cut without changing its ids, and encodes the words so cut.
 
     The byte-level pattern always starts anew between an ASCII letter and any other ASCII
-    character, and at a space after a visible character. For other tokenizers no cut is known.
+    character, and at a space after a visible character. Other tokenizers get whole texts.
     """
-    may_cut = np.zeros((256, 256), bool)
-    splitter = tokenizer.pre_tokenizer
-    if (
+
+    def __init__(self, encoder: Encoder):
+        self._tokenizer, self._dtype = encoder.load(), encoder.dtype
+        self.may_cut, self._gap_id = np.zeros((256, 256), bool), None
+        if _is_byte_level_bpe(self._tokenizer):
+            is_letter = np.array([chr(byte).isalpha() for byte in range(128)])
+            self.may_cut[:128, :128] = is_letter[:, None] & ~is_letter
+            self.may_cut[0x21:, ord(" ")] = True
+            self.may_cut[_WIDE_SPACE_ENDS, ord(" ")] = False
+            if sum(_NUL_TOKEN in token for token in self._tokenizer.get_vocab()) == 1:
+                self._gap_id = self._tokenizer.token_to_id(_NUL_TOKEN)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The list of each word's ids."""
+        words = words.view(pa.string())
+        if self._gap_id is None:
+            return self._encode(self._tokenizer, words)
+        is_plain = pc.match_substring_regex(words, _ONE_PRE_TOKEN).to_numpy(zero_copy_only=False)
+        others = self._encode(self._tokenizer, words.filter(~is_plain))
+        places = np.where(is_plain, len(others) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([others, self._encode_plain(words.filter(is_plain))]).take(places)
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Words that need no splitting go to the model in runs, which is three times as fast.
+
+        Each is followed by a zero byte, which merges with nothing.
+        """
+        bare = tokenizers.Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(False, use_regex=False)
+        runs = to_lists(words, np.append(np.arange(0, len(words), _WORDS_PER_RUN), len(words)))
+        texts = pc.binary_join_element_wise(pc.binary_join(runs, "\0"), "", "\0")
+        ids = self._encode(bare, texts).values.to_numpy()
+        gaps = np.flatnonzero(ids == self._gap_id)
+        return to_lists(np.delete(ids, gaps), np.append(0, gaps - np.arange(len(gaps))))
+
+    def _encode(self, tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.Array:
+        ids, sizes = [np.empty(0, self._dtype)], []
+        for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_AT_ONCE):
+            each = [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            sizes.extend(map(len, each))
+            ids.append(np.fromiter(chain.from_iterable(each), self._dtype))
+        return to_lists(np.concatenate(ids), bounds_of(sizes))
+
+
+def _is_byte_level_bpe(tokenizer: tokenizers.Tokenizer) -> bool:
+    """Whether the tokenizer is the byte-level pattern followed by merges, and nothing else."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
         isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and isinstance(model, tokenizers.models.BPE)
         and splitter.use_regex
-        and not splitter.add_prefix_space
+        and not (splitter.add_prefix_space or model.dropout or model.ignore_merges)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    ):
-        is_letter = np.array([chr(byte).isalpha() for byte in range(128)])
-        may_cut[:128, :128] = is_letter[:, None] & ~is_letter
-        may_cut[0x21:, ord(" ")] = True
-        may_cut[_WIDE_SPACE_ENDS, ord(" ")] = False
-    return may_cut
-
-
-def _encode_each(tokenizer: tokenizers.Tokenizer, words: pa.Array, dtype: np.dtype) -> pa.Array:
-    ids, sizes = [np.empty(0, dtype)], []
-    for some in batched(words.view(pa.string()).to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
-        each = [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        sizes.extend(map(len, each))
-        ids.append(np.fromiter(chain.from_iterable(each), dtype))
-    return to_lists(np.concatenate(ids), bounds_of(sizes))
+    )
