@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from lateclock.llm.neighbours import nearest_neighbours
 from lateclock.llm.packing import pack_documents
-from lateclock.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from lateclock.llm.pieces import PieceModel, encode_pieces
 from lateclock.llm.quality import GOOD_FROM, fit_quality, score_quality
 from lateclock.llm.range_join import embedding_groups
 from lateclock.llm.shards import read_index, write_shards
 from lateclock.llm.simhash import near_duplicate_groups
-from lateclock.llm.texts import whole_text
 from lateclock.llm.tokens import Encoder, tokenizer_file
 from lateclock.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from lateclock.llm.training import is_held_out, training_labels
@@ -83,10 +82,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document in its best few ways, and tell whether each decodes to the text."""
     model = PieceModel.from_file(tokenizer_file(PIECE_MODEL))
-    docs = read_table(spark, data_dir, "documents").withColumn("digest", F.xxhash64(whole_text()))
-    encoded = encode_pieces(docs, model, keep=("doc_id", "digest"))
-    round_trip = F.xxhash64(decode_pieces("ids", model)) == F.col("digest")
-    return encoded.withColumns({"n_pieces": F.size("ids"), "round_trip": round_trip}).drop("digest")
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    return encoded.withColumn("n_pieces", F.size("ids"))
 
 
 def training_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -34,6 +34,7 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _PORTION_BYTES = 4 << 20
 _IDS_AT_ONCE = 1 << 20
+_SEGMENTATIONS = "doc_id long, rank int, score double, ids array<int>, round_trip boolean"
 
 
 @dataclass(frozen=True)
@@ -73,9 +74,12 @@ class PieceModel:
         byte_ids = list(filter(processor.is_byte, ids))
         return Lattice(pieces, self.log_probabilities(), byte_ids, processor.unk_id())
 
-    def spellings(self) -> pa.Array:
-        """The bytes of each id within a text, followed by those of each id that opens a text."""
-        processor = self.load()
+
+class Decoder:
+    """Spells lists of ids as SentencePiece does, many at once."""
+
+    def __init__(self, model: PieceModel):
+        processor = model.load()
         within, opening = [], []
         for id_ in range(len(processor)):
             piece = processor.id_to_piece(id_)
@@ -83,7 +87,21 @@ class PieceModel:
             opening.append(alone or processor.decode([id_]).encode())
             has_space = piece.startswith(SPACE_MARK)
             within.append(piece.replace(SPACE_MARK, " ").encode() if has_space else opening[-1])
-        return pa.array(within + opening, pa.binary())
+        # The bytes of each id within a text, and then those of each id that opens a text.
+        self._spellings = pa.array(within + opening, pa.binary())
+        self._is_visible = np.array([bool(spelling) for spelling in within])
+        self._size, self._unknown_id = len(processor), processor.unk_id()
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown_id)
+        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
+        openers = visible[np.searchsorted(visible, bounds[:-1])]
+        ids[openers[openers < bounds[1:]]] += self._size
+        data, ends = to_bytes(self._spellings.take(ids))
+        texts = np.split(data, ends[bounds[1:-1]])
+        return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
 
 
 class Segmenter:
@@ -111,40 +129,39 @@ class Segmenter:
                 yield text, rank, fixed + score, np.concatenate(parts, dtype=np.int32)
 
 
-def encode_pieces(
-    docs: DataFrame, model: PieceModel, n_best: int = N_BEST, keep: tuple[str, ...] = ("doc_id",)
-) -> DataFrame:
-    """Up to `n_best` rows for every row: the columns in `keep`, `rank` from 1, `score` and `ids`.
+def encode_pieces(docs: DataFrame, model: PieceModel, n_best: int = N_BEST) -> DataFrame:
+    """Up to `n_best` rows for every row: `doc_id`, `rank` from 1, `score`, `ids` and `round_trip`.
 
-    The score is the sum of the pieces' log probabilities. A text with fewer segmentations has
-    fewer rows; a null or empty one has a single row without ids. Equal scores come in a fixed
-    order, so equal texts are encoded alike. A character that is no piece becomes its bytes, or
-    the unknown id if the model has no bytes.
+    The score is the sum of the pieces' log probabilities, and `round_trip` tells whether the ids
+    decode to exactly the text. A text with fewer segmentations has fewer rows; a null or empty one
+    has a single row without ids. Equal scores come in a fixed order, so equal texts and repeated
+    rows are encoded alike. A character that is no piece becomes its bytes, or the unknown id if
+    the model has no bytes.
     """
     if n_best < 1:
         raise ValueError(f"n_best must be positive, not {n_best}")
-    lattice = model.lattice()
+    lattice, decode = model.lattice(), Decoder(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalize, segment = model.load().normalize, Segmenter(lattice, n_best)
         for batch in row_portions(batches, "text", _PORTION_BYTES):
             texts = pa.array(map(normalize, batch["text"].to_pylist()), pa.binary())
             for found in _by_size(segment(texts)):
-                owners, ranks, scores, ids = zip(*found, strict=True)
+                owners, ranks, scores, paths = zip(*found, strict=True)
+                rows = batch.take(list(owners))
+                ids = to_lists(np.concatenate(paths), bounds_of(list(map(len, paths))))
                 yield pa.record_batch(
                     {
-                        "kept": batch["kept"].take(list(owners)),
+                        "doc_id": rows["doc_id"],
                         "rank": np.array(ranks, np.int32),
                         "score": np.array(scores),
-                        "ids": to_lists(np.concatenate(ids), bounds_of(list(map(len, ids)))),
+                        "ids": ids,
+                        "round_trip": pc.equal(decode(ids).cast(rows["text"].type), rows["text"]),
                     }
                 )
 
-    texts = docs.select(F.struct(*keep).alias("kept"), whole_text().cast("binary").alias("text"))
-    schema = f"{texts.select('kept').schema.toDDL()}, rank int, score double, ids array<int>"
-    added = ["rank", "score", "ids"]
-    kept = [F.col("kept")[name].alias(name) for name in keep if name.lower() not in added]
-    return texts.mapInArrow(encode, schema).select(*kept, *added)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    return texts.mapInArrow(encode, _SEGMENTATIONS)
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
@@ -154,28 +171,15 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     unknown piece, and bytes that are no UTF-8 as U+FFFD. As in SentencePiece, a literal U+2581
     comes back as a space.
     """
-    spellings, unknown_id = model.spellings(), model.load().unk_id()
-    size = len(spellings) // 2
-    is_visible = pc.binary_length(spellings[:size]).to_numpy() > 0
-
-    def spell(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
-        flat = lists.flatten().fill_null(unknown_id).to_numpy()
-        flat = np.where((flat >= 0) & (flat < size), flat, unknown_id)
-        visible = np.append(np.flatnonzero(is_visible[flat]), len(flat))
-        openers = visible[np.searchsorted(visible, bounds[:-1])]
-        flat[openers[openers < bounds[1:]]] += size
-        data, ends = to_bytes(spellings.take(flat))
-        texts = np.split(data, ends[bounds[1:-1]])
-        return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
+    decode = Decoder(model)
 
     @F.arrow_udf("string")
-    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def text_of(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in arrays:
             sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for some in portions(sizes, _IDS_AT_ONCE):
-                yield spell(lists[some], bounds_of(sizes[some]))
+            yield from (decode(lists[some]) for some in portions(sizes, _IDS_AT_ONCE))
 
-    return decode(ids)
+    return text_of(ids)
 
 
 def _smallest(values: np.ndarray, count: int) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from lateclock.llm.jobs import PIECE_MODEL
 from lateclock.llm.lattice import Lattice
-from lateclock.llm.pieces import PieceModel, Segmenter, decode_pieces, encode_pieces
+from lateclock.llm.pieces import SPACE_MARK, PieceModel, Segmenter, decode_pieces, encode_pieces
 from lateclock.llm.tokens import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -66,12 +66,11 @@ def test_scores_are_those_of_sentencepieces_own_search(model):
 def test_every_rank_decodes_to_the_text(spark, model):
     texts = [*ODD_TEXTS, prose(1, 200), prose(1, 200), prose(2, 400_000)]
     docs = with_clashing_columns(documents(spark, texts))
-    encoded = encode_pieces(docs, model, 3, keep=("doc_id", "rank", "cell"))
-    assert encoded.columns == ["doc_id", "cell", "rank", "score", "ids"]
+    encoded = encode_pieces(docs, model, 3)
     processor, scores, paths = model.load(), model.log_probabilities(), defaultdict(list)
     for row in encoded.withColumn("text", decode_pieces("ids", model)).toArrow().to_pylist():
         assert row["text"] == processor.decode(row["ids"]) == (texts[row["doc_id"]] or "")
-        assert row["rank"] == len(paths[row["doc_id"]]) + 1
+        assert row["round_trip"] and row["rank"] == len(paths[row["doc_id"]]) + 1
         paths[row["doc_id"]].append((row["score"], row["ids"]))
     assert paths[0] == paths[1] == [(0, [])]
     first, again, long = (paths[len(ODD_TEXTS) + i] for i in range(3))
@@ -79,6 +78,11 @@ def test_every_rank_decodes_to_the_text(spark, model):
     assert [score for score, _ in long] == sorted((scores[ids].sum() for _, ids in long))[::-1]
 
 
+def test_a_text_that_cannot_come_back_is_flagged(spark, model):
+    encoded = encode_pieces(documents(spark, [f"a{SPACE_MARK}b"]), model, 1)
+    assert encoded.select(decode_pieces("ids", model), "round_trip").collect() == [("a b", False)]
+
+
 def test_odd_ids_decode_as_in_sentencepiece(spark, model):
     lists = [None, [], [1, 22557, 1526, 2], [0, 272], [3 + 0xFF, 272], [None], [-5, 10**6]]
     rows = spark.createDataFrame(enumerate(lists), "number int, ids array<int>")
