@@ -1,6 +1,7 @@
 """A page as a tree of block elements whose leaves are its blocks of visible text."""
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -59,9 +60,12 @@ def parse_page(html: str) -> tuple[list[Node], str]:
 
 
 def _names(attributes: list[tuple[str, str | None]]) -> str:
-    names = [value for name, value in attributes if name in _NAMING and value]
+    names = []
     for name, value in attributes:
-        if name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
+        if name in _NAMING and value:
+            # Siblings of one kind often differ in a serial number.
+            names.append(value.rstrip(string.digits) if name == "id" else value)
+        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
             names.append("hidden")
     return " ".join(names)
 

@@ -27,6 +27,7 @@ MARKS = {
     ARTICLE: "article articlebody body content entry main post prose story text".split(),
 }
 PARAGRAPHS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl"}
+NEVER_CORE = {"nav", "aside", "footer"}
 
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _REMEMBERED = 100_000
@@ -60,6 +61,8 @@ class Describer:
             central = "inside" in (to_core, to_section)
             features += (
                 ("tag", tag),
+                ("tag, core", tag, to_core, bool(node.names)),
+                ("mark, core", mark, to_core, page.core_place),
                 ("tag, central", tag, central, page.in_article[number]),
                 ("names", node.names),
                 ("mark", mark, is_text and chars.bit_length() > 7),
@@ -67,14 +70,15 @@ class Describer:
                 ("text, links", is_text, links),
                 ("paragraph, links", is_paragraph, links, central),
                 ("length", is_text, chars.bit_length() // 2),
-                ("share", share, to_headline),
+                ("share", share, to_headline, mark == FURNITURE),
                 ("core, headline", to_core, to_headline),
-                ("core, section", to_core, to_section, page.core_in_section),
+                ("core, section", to_core, to_section, page.core_place),
                 ("section", to_section, to_headline),
                 ("like siblings", usual, bool(node.names), is_paragraph, to_core),
             )
         buckets = np.fromiter(map(self._bucket, features), np.int32)
         salience = np.array([len(n.text) - n.link_chars for n in nodes]) / (page.prose[0] or 1)
+        salience[page.outside] = 0
         salience[[n for n in (page.core, page.headline) if n is not None]] += 1
         parents, depths = np.array([(node.parent, node.depth) for node in nodes], np.int32).T
         return Forest(parents, depths, buckets.reshape(len(nodes), -1), salience)
@@ -83,12 +87,13 @@ class Describer:
 class _Outline:
     """The amounts of text under each node, and three landmarks of the page.
 
-    The `core` is the element with the most prose in paragraphs of its own. The `headline` is the
-    heading that best matches the title. The `section` is the first element around the headline
-    that holds more prose than it.
+    The `headline` is the heading that best matches the title. The `section` is the first element
+    around the headline that holds more prose than it. The `core` is the element with the most
+    prose in paragraphs of its own.
     """
 
     def __init__(self, nodes: Sequence[Node], marks: Sequence[str], title: str):
+        self._nodes, self._marks = nodes, marks
         self.chars = [len(node.text) for node in nodes]
         self.prose = [len(node.text) - node.link_chars for node in nodes]
         self.last = list(range(len(nodes)))
@@ -99,31 +104,48 @@ class _Outline:
             self.prose[node.parent] += prose
             self.last[node.parent] = max(self.last[node.parent], self.last[number])
             by_kind[node.parent, node.tag, node.names] += prose
-            is_paragraph = node.tag in PARAGRAPHS or self.last[number] == number + 1
-            if is_paragraph and marks[number] != FURNITURE:
+            is_one_block = self.chars[number] == self.chars[self.last[number]]
+            if (node.tag in PARAGRAPHS or is_one_block) and marks[number] in ("", ARTICLE):
                 own[node.parent] += prose
         self.usual_child = {kind[0]: kind[1:] for kind in sorted(by_kind, key=by_kind.get)}
 
-        aside, self.in_article = [False] * len(nodes), [False] * len(nodes)
-        for number, node in enumerate(nodes[1:], 1):
-            wraps_page = self.chars[number] > 0.95 * self.chars[0]
-            aside[number] = aside[node.parent] or (marks[number] == FURNITURE and not wraps_page)
-            self.in_article[number] = self.in_article[node.parent] or marks[node.parent] == ARTICLE
-
-        def likeness(number: int) -> tuple[bool, int, bool]:
-            text = nodes[self.last[number]].text
-            return not aside[number], len(text) * (text in title), self.prose[number] > 0
-
-        containers = [n for n, node in enumerate(nodes) if node.tag not in PARAGRAPHS]
-        self.core = max(containers, key=lambda n: own[n] / 100 if aside[n] else own[n])
-        headings = [n for n, node in enumerate(nodes) if node.tag in HEADINGS and self.chars[n]]
-        titles = [n for n in headings if nodes[n].tag == "h1" or 2 * likeness(n)[1] > len(title)]
-        self.headline = self.section = max(titles, key=likeness, default=None)
+        self.in_article = self._within([mark == ARTICLE for mark in marks])
+        self.headline, matches_title = self._find_headline(title)
+        self.section = self.headline
         while self.section and (
             self.prose[self.section] <= self.prose[self.headline] or marks[self.section] == BANNER
         ):
             self.section = nodes[self.section].parent
-        self.core_in_section = self.relations(self.section)[self.core]
+        # A wrapper may well be called `has-sidebar`. What holds the page's title is not furniture.
+        places = zip(marks, self.relations(self.headline if matches_title else None), strict=True)
+        aside = self._within([mark == FURNITURE and place != "around" for mark, place in places])
+        self.outside = self._within([node.tag in NEVER_CORE for node in nodes])
+        containers = [n for n, node in enumerate(nodes) if node.tag not in PARAGRAPHS]
+        containers = [n for n in containers if own[n] and not self.outside[n]]
+        self.core = max(containers, key=lambda n: (own[n] / 100 ** aside[n], n), default=None)
+        if self.core is None:
+            self.core_place = "none"
+        elif aside[self.core]:
+            self.core_place = "aside"
+        else:
+            self.core_place = self.relations(self.section)[self.core]
+
+    def _within(self, chosen: list[bool]) -> list[bool]:
+        """For each node, whether it or an element around it is chosen."""
+        for number, node in enumerate(self._nodes[1:], 1):
+            chosen[number] |= chosen[node.parent]
+        return chosen
+
+    def _find_headline(self, title: str) -> tuple[int | None, bool]:
+        """The likeliest heading, and whether it makes up most of the title."""
+        aside, candidates = self._within([mark == FURNITURE for mark in self._marks]), []
+        for number, node in enumerate(self._nodes):
+            if node.tag in HEADINGS and (text := self._nodes[self.last[number]].text):
+                shared = len(text) * (text in title)
+                if (matches := 2 * shared > len(title)) or node.tag == "h1":
+                    is_prose = self.prose[number] > 0
+                    candidates.append((matches, not aside[number], shared, is_prose, -number))
+        return (-max(candidates)[-1], max(candidates)[0]) if candidates else (None, False)
 
     def relations(self, landmark: int | None) -> list[str]:
         """Where each node lies with respect to a landmark."""

@@ -76,7 +76,7 @@ def fit_extractor(
             nodes, title = parse_page(html)
             if len(nodes) > max_nodes:
                 nodes = nodes[:1]
-            tree = {**describer.describe(nodes, title)._asdict(), "labels": _align(nodes, main_text)}
+            tree = describer.describe(nodes, title)._asdict() | {"labels": _align(nodes, main_text)}
             trees.append({name: values.ravel() for name, values in tree.items()})
         return pa.array(trees)
 
@@ -124,11 +124,11 @@ def _article_text(nodes: Sequence[Node]) -> str | None:
 
 
 def _align(nodes: Sequence[Node], main_text: str) -> np.ndarray:
-    """1 for the blocks that line up with the main text's lines, and for the elements above them."""
+    """1 for the root, the blocks that line up with the main text, and the elements around them."""
     leaves = [number for number, node in enumerate(nodes) if node.tag == TEXT]
     lines = [" ".join(line.split()) for line in main_text.split("\n")]
     matcher = SequenceMatcher(None, [nodes[leaf].text for leaf in leaves], lines, autojunk=False)
-    labels = np.zeros(len(nodes))
+    labels = np.eye(1, len(nodes))[0]
     for first, _, size in matcher.get_matching_blocks():
         labels[leaves[first : first + size]] = 1
     for number in range(len(nodes) - 1, 0, -1):

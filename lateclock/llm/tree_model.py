@@ -78,7 +78,7 @@ def likelihood_gradient(weights: np.ndarray, forest: Forest, labels: np.ndarray)
 def fit_weights(
     trees: Sequence[Forest],
     labels: Sequence[np.ndarray],
-    epochs: int = 10,
+    epochs: int = 15,
     batch_trees: int = 64,
     rate: float = 0.3,
     ridge: float = 0.02,

@@ -121,7 +121,8 @@ def test_the_gradient_is_that_of_the_log_likelihood():
 
 def test_held_out_pages_give_their_articles(spark, model):
     pages, texts = zip(*map(made_up_page, range(1000, 1060)), strict=True)
-    assert_rows(extract_main_text(pages_of(spark, pages), model)["page_id", "text"], enumerate(texts))
+    found = extract_main_text(pages_of(spark, pages), model)
+    assert_rows(found["page_id", "text"], enumerate(texts))
 
 
 def test_odd_long_and_repeated_pages(spark, model):
