@@ -93,7 +93,8 @@ def drop_near_duplicates(
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"))
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    kept = rows.join(firsts, "doc_id", "left_semi").withColumn("place", place).where("place = 1")
+    # Spark thins out repeats before the shuffle, and the join reuses that shuffle.
+    kept = rows.withColumn("place", place).where("place = 1").join(firsts, "doc_id", "left_semi")
     return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 

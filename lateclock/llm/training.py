@@ -37,7 +37,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     """A working table of at most `max_examples` distinct texts: `text`, `doc_id` and `label`.
 
     Labels other than 0 and 1, and labels without a document, are ignored. Copies of a text make
-    one example, with their smallest id and the label of the majority (1 in a tie).
+    one example, with their smallest id and the label of the majority (1 in a tie). Of several
+    texts under one id, the greatest stands for it.
     """
     known = (
         labels.select("doc_id", F.col("label").try_cast("int").alias("label"))
@@ -49,6 +50,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
         .groupBy(whole_text())
         .agg(
             F.min("doc_id").cast("long").alias("doc_id"),

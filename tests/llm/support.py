@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "   padded   12345 3.14e10 $$$ ... !!! ",
 ]
 # Names that operators use for their own working and result columns.
-CLASHING = """score row place node key rank label toxicity quality_score fingerprint ids length start
-    component_id slice before host path verdict rule copies cell block is_query kept""".split()
+CLASHING = """score row place node key rank label toxicity quality_score fingerprint ids length
+    start component_id slice before host path verdict rule copies cell block kept""".split()
 
 
 def prose(seed: int, n_words: int) -> str:

@@ -45,10 +45,10 @@ def test_empty_tables_give_an_empty_result_with_the_usual_columns(spark, data_ro
 
 
 @pytest.mark.parametrize("job", [jobs.toxicity_scores, jobs.quality_scores])
-def test_scores_ignore_held_out_labels_and_all_columns_but_the_text(spark, data_root, data_dir, job):
+def test_scores_ignore_held_out_labels_and_other_columns(spark, data_root, data_dir, job):
     sample = str(data_root / "sf0.001")
     docs, labels = (jobs.read_table(spark, sample, name) for name in ("documents", "labels"))
-    flipped = {c: F.when(is_held_out(), 1 - F.col(c)).otherwise(F.col(c)) for c in labels.columns[1:]}
+    flipped = {name: F.abs(F.col(name) - is_held_out().cast("int")) for name in labels.columns[1:]}
     labels.withColumns(flipped).write.parquet(f"{data_dir}/labels.parquet")
     with_clashing_columns(docs["doc_id", "text"]).write.parquet(f"{data_dir}/documents.parquet")
     expected = rows_of(job(spark, sample)["doc_id", "score"])
@@ -58,7 +58,8 @@ def test_scores_ignore_held_out_labels_and_all_columns_but_the_text(spark, data_
 def test_fingerprints_are_sixteen_hex_digits(spark, data_dir):
     documents(spark, ODD_TEXTS).write.parquet(f"{data_dir}/documents.parquet")
     expected = [f"{fingerprint((text or '').encode()) % 2**64:016x}" for text in ODD_TEXTS]
-    assert_rows(jobs.document_duplicates(spark, data_dir)["doc_id", "fingerprint"], enumerate(expected))
+    found = jobs.document_duplicates(spark, data_dir)
+    assert_rows(found["doc_id", "fingerprint"], enumerate(expected))
 
 
 def test_each_stage_takes_effect_and_the_last_packs_what_is_left(spark, data_root):

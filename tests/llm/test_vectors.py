@@ -51,7 +51,7 @@ def test_a_cosine_at_the_threshold_links_and_one_just_below_does_not(spark):
 
 def test_lengths_stay_apart_and_repeated_rows_count(spark):
     vectors = [[1.0, 0.0], [1.0, 0.0], [2.0, -0.0], [1.0, 0.0, 0.0], [5.0, 0.1, 0.0], [1.0, 0.0]]
-    expected = [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 1, 3, True), (4, 1, 3, False)]
+    expected = [(1, 2, 1, True)] * 2 + [(2, 2, 1, False), (3, 1, 3, True), (4, 1, 3, False)]
     found = embedding_groups(embeddings(spark, vectors, [1, 1, 2, 3, 4, None]))
     assert_rows(found, [*expected, (None, 0, None, True)])
 
