@@ -2,7 +2,7 @@
 
 Abuse is a few words in a long text, so over all words a text's nearest examples would share its
 topic, not its tone. The dimensions are therefore the telling terms: words and word stems that are
-significantly more common in toxic examples. A term weighs sqrt(count) x idf. A scored text has one
+many times more common in toxic examples. A term weighs sqrt(count) x idf. A scored text has one
 more dimension, of weight sqrt(number of words), so a stray term in a long text is far from every
 example. Nothing is shuffled but the examples and one count per term and task.
 """
@@ -25,6 +25,8 @@ TOXIC_FROM = 0.5
 STEM_LETTERS = 5
 # The value of the G statistic that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
+# Among many examples even "and" differs significantly, so a term must also be this much likelier.
+MIN_LIFT = 5
 # A neighbour's vote is its cosine to this power. The prior keeps the logarithm of no votes finite.
 VOTE_POWER, PRIOR_VOTE = 4, 0.1
 
@@ -205,7 +207,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         examples.mapInArrow(tally, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic * n_clean > clean * n_toxic) & (g > SIGNIFICANT))
+        .where((toxic * n_clean > MIN_LIFT * clean * n_toxic) & (g > SIGNIFICANT))
         .orderBy(g.desc(), "term")
         .limit(max_terms)
     )
