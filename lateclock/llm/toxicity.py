@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateclock.llm.block_max import BlockMaxIndex
-from lateclock.llm.texts import bounds_of, from_bytes, text_portions, to_bytes, to_lists, whole_text
+from lateclock.llm.texts import (
+    bounds_of,
+    from_bytes,
+    row_portions,
+    text_portions,
+    to_bytes,
+    to_lists,
+    whole_text,
+)
 from lateclock.llm.training import Calibration, calibrate, labelled_examples
 from lateclock.workspace import release
 
@@ -32,7 +40,7 @@ VOTE_POWER, PRIOR_VOTE = 4, 0.1
 
 _PORTION_BYTES = 2 << 20
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
-_JUDGEMENT = (
+_ASSESSMENT = (
     "score double, terms array<string>, "
     "neighbours array<struct<doc_id: long, label: int, similarity: double>>"
 )
@@ -122,8 +130,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     between examples are settled by a hash of their text, so equal texts score alike.
     """
 
-    @F.arrow_udf(_JUDGEMENT)
-    def judge(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(_ASSESSMENT)
+    def assess(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_portions(arrays, _PORTION_BYTES):
             found = count_terms(texts, model.vocabulary)
             examples, cosines = model.nearest(found, model.neighbours)
@@ -136,7 +144,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 neighbours=to_lists(evidence, bounds_of(near.sum(axis=1))),
             )
 
-    return docs.withColumn("toxicity", judge(whole_text()))
+    return docs.withColumn("toxicity", assess(whole_text()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -179,35 +187,40 @@ def _struct(**fields: pa.Array | np.ndarray) -> pa.Array:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms most significantly over-represented in toxic examples, by the G-test."""
+    """The terms most significantly over-represented in toxic examples, by the G-test.
+
+    A text counts 1 + ln(count) for a term, and it takes at least two toxic texts.
+    """
     sizes = dict(examples.groupBy("label").count().collect())
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not n_clean or not n_toxic:
         return pa.array([], pa.string())
+    names = ["term", "toxic_texts", "toxic", "clean"]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label in (0, 1):
-                of_label = batch["text"].filter(pc.equal(batch["label"], label))
-                for texts in text_portions([of_label], _PORTION_BYTES):
-                    terms, owners, _ = _terms(texts)
-                    coded = terms.dictionary_encode()
-                    cells = np.sort(coded.indices.to_numpy().astype(np.int64) * len(texts) + owners)
-                    held = np.bincount(cells[np.diff(cells, prepend=-1) != 0] // len(texts))
-                    columns = {"toxic": held * label, "clean": held * (1 - label)}
-                    yield pa.record_batch({"term": coded.dictionary, **columns})
-
-    def log_likelihood(hits: Column, total: int) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (hits, total - hits))
-
-    toxic, clean = F.col("toxic"), F.col("clean")
+        for batch in row_portions(batches, "text", _PORTION_BYTES):
+            terms, owners, _ = _terms(batch["text"])
+            coded = terms.dictionary_encode()
+            cells = coded.indices.to_numpy().astype(np.int64) * len(batch) + owners
+            cells, counts = np.unique(cells, return_counts=True)
+            term, text = np.divmod(cells, len(batch))
+            # In whole thousandths, so that the sums do not depend on their order.
+            uses, label = np.rint(1000 * (1 + np.log(counts))), batch["label"].to_numpy()[text]
+            sums = [np.bincount(term, w) for w in (label, uses * label, uses * (1 - label))]
+            yield pa.record_batch([coded.dictionary, *np.array(sums, np.int64)], names)
+
+    def log_likelihood(uses: Column, n_texts: int) -> Column:
+        return F.when(uses > 0, uses * F.log(uses / n_texts)).otherwise(0)
+
+    toxic, clean = F.col("toxic") / 1000, F.col("clean") / 1000
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     g = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
     chosen = (
-        examples.mapInArrow(tally, "term string, toxic long, clean long")
+        examples.mapInArrow(tally, "term string, toxic_texts long, toxic long, clean long")
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic * n_clean > MIN_LIFT * clean * n_toxic) & (g > SIGNIFICANT))
+        .agg(*(F.sum(name).alias(name) for name in names[1:]))
+        .where((F.col("toxic_texts") > 1) & (toxic * n_clean > MIN_LIFT * clean * n_toxic))
+        .where(g > SIGNIFICANT)
         .orderBy(g.desc(), "term")
         .limit(max_terms)
     )
