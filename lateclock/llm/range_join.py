@@ -4,6 +4,9 @@ On unit vectors, a least cosine is a largest distance. Each vector belongs to th
 nearest pivot, and visits the other cells in which the triangle inequality leaves room for a vector
 within that distance. Every link then lies inside one cell, and the cells join independently.
 
+Vectors within half the distance of their pivot form a cell of their own, its ball. By the triangle
+inequality they all link with each other, so a large group of near copies is counted, not compared.
+
 How much the pivots prune depends on the data. Clustered vectors visit few cells; vectors spread
 evenly over many dimensions visit most, and the work approaches one comparison per pair.
 """
@@ -14,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateclock.llm.components import connected_components, unite
@@ -29,7 +32,8 @@ DISTANCE_SLACK, COSINE_SLACK = 1e-6, 1e-9
 
 _STRIP_ROWS = 256
 
-# For each vector length, the number of its first cell and its pivots as unit vectors.
+# For each vector length, the number of its first pivot and its pivots as unit vectors. Pivot p has
+# two cells: 2p + 1 is its ball, and 2p holds its other vectors.
 Pivots = dict[int, tuple[int, np.ndarray]]
 
 
@@ -56,7 +60,7 @@ def embedding_groups(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
     distinct = materialize(distinct, "distinct-vectors")
-    pivots = choose_pivots(distinct, min(-(-distinct.count() // cell_rows), max_pivots))
+    pivots = choose_pivots(distinct, min(-(-distinct.count() // cell_rows), max_pivots), min_cosine)
     placed = materialize(place_in_cells(distinct, pivots, min_cosine), "cells")
     release(distinct)
 
@@ -64,7 +68,7 @@ def embedding_groups(
     linked = tiles.applyInArrow(
         lambda tile: _join_tile(tile, min_cosine), "node long, root long, links long"
     )
-    linked = materialize(linked, "tile-links")
+    linked = materialize(linked.union(_ball_links(placed)), "links")
     components = connected_components(linked.select("node", "root"))
     groups = (
         placed.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -82,22 +86,24 @@ def embedding_groups(
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def choose_pivots(distinct: DataFrame, count: int) -> Pivots:
-    """That many sampled vectors, so that dense regions get many cells."""
+def choose_pivots(distinct: DataFrame, count: int, min_cosine: float) -> Pivots:
+    """Of that many sampled vectors, those that link with no earlier one."""
     sample = bounded_sample(distinct, F.col("node"), count).toArrow()
-    pivots, first_cell = {}, 0
+    pivots, first_number = {}, 0
     for length, rows in _by_length(sample):
-        pivots[length] = first_cell, _unit(to_matrix(rows["embedding"]))
-        first_cell += len(rows)
+        units = _unit(to_matrix(rows["embedding"]))
+        units = units[~np.tril(units @ units.T >= min_cosine, -1).any(axis=1)]
+        pivots[length] = first_number, units
+        first_number += len(units)
     return pivots
 
 
 def place_in_cells(distinct: DataFrame, pivots: Pivots, min_cosine: float) -> DataFrame:
     """Add each vector's `home` cell and the cells that it `visits`.
 
-    Vectors of a length that no pivot has share one cell, numbered minus that length.
+    Vectors of a length that no pivot has take the first axis for one, numbered minus that length.
     """
-    place = partial(_place, pivots=pivots, radius=_distance(min_cosine) + DISTANCE_SLACK)
+    place = partial(_place, pivots=pivots, radius=_distance(min_cosine))
     return distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, home long, visits array<long>")
 
 
@@ -125,38 +131,62 @@ def _place(
 ) -> Iterator[pa.RecordBatch]:
     strips = (b[i : i + _STRIP_ROWS] for b in batches for i in range(0, len(b), _STRIP_ROWS))
     for length, rows in (group for strip in strips for group in _by_length(strip)):
-        first_cell, own_pivots = pivots.get(length, (-length, np.eye(1, length)))
-        away = _distance(_unit(to_matrix(rows["embedding"])) @ own_pivots.T)
-        home, near = away.argmin(axis=1, keepdims=True), away.min(axis=1, keepdims=True)
-        # By the triangle inequality, any vector of another cell is at least half the difference
-        # away. The distance to the plane halfway between the two pivots sharpens that bound.
-        visits = away - near <= 2 * radius
-        between = _distance(own_pivots[home[:, 0]] @ own_pivots.T)
-        visits &= away**2 - near**2 <= 2 * radius * between + DISTANCE_SLACK
-        # Of two cells only one hosts the other's vectors, the smaller and the larger in turn.
-        step = np.arange(len(own_pivots)) - home
-        visits &= np.where(step % 2 == 1, step > 0, step < 0)
-        cells = to_lists(np.nonzero(visits)[1] + first_cell, bounds_of(visits.sum(axis=1)))
-        homes = pa.array(home[:, 0] + first_cell)
+        first_number, own_pivots = pivots.get(length, (-length, np.eye(1, length)))
+        homes, visits = _cells_of(_unit(to_matrix(rows["embedding"])), own_pivots, radius)
+        cells = to_lists(np.nonzero(visits)[1] + 2 * first_number, bounds_of(visits.sum(axis=1)))
+        homes = pa.array(homes + 2 * first_number)
         yield rows.append_column("home", homes).append_column("visits", cells)
 
 
+def _cells_of(units: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own cell, and for every cell whether the vector must visit it."""
+    away = _distance(units @ pivots.T)
+    nearest, near = away.argmin(axis=1, keepdims=True), away.min(axis=1, keepdims=True)
+    in_ball, reach = near <= reach / 2 - DISTANCE_SLACK, reach + DISTANCE_SLACK
+    # Of two cells of a kind only one hosts the other's vectors, the smaller and the larger in turn.
+    step = np.arange(len(pivots)) - nearest
+    is_host = np.where(step % 2 == 1, step > 0, step < 0)
+    # By the triangle inequality, any vector of another pivot is at least half the difference away.
+    # The distance to the plane halfway between the two pivots sharpens that bound.
+    between = _distance(pivots[nearest[:, 0]] @ pivots.T)
+    to_rest = ~in_ball & is_host & (away - near <= 2 * reach)
+    to_rest &= away**2 - near**2 <= 2 * reach * between + DISTANCE_SLACK
+    to_ball = (~in_ball | is_host) & (away <= reach + reach / 2)
+    visits = np.stack([to_rest, to_ball], axis=2).reshape(len(units), -1)
+    return (2 * nearest + in_ball)[:, 0], visits
+
+
+def _is_ball(cell: str) -> Column:
+    return F.col(cell) % 2 != 0
+
+
+def _ball_links(placed: DataFrame) -> DataFrame:
+    """For each vector in a ball: the ball's first node, and how many other rows the ball holds."""
+    members = placed.where(_is_ball("home"))
+    # One row per pivot.
+    balls = members.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return members.join(F.broadcast(balls), "home").select("node", "root", links)
+
+
 def _tiles(placed: DataFrame, part_rows: int) -> DataFrame:
     """Deal each cell's own vectors and its visitors into parts; a tile is a pair of parts.
 
-    Own parts are numbered first and meet every part. Visitors do not meet each other.
+    Own parts are numbered first. They meet the visitors and, except in a ball, each other.
     """
     stays = F.explode(F.array_prepend("visits", F.col("home"))).alias("cell")
     members = placed.select("node", "copies", "embedding", "home", stays)
     is_own = F.col("cell") == F.col("home")
-    # One row per pivot, and one per vector length without a pivot.
+    # Two rows per pivot.
     parts = members.groupBy("cell").agg(
         F.ceil(F.count_if(is_own) / part_rows).alias("own_parts"),
         F.ceil(F.count_if(~is_own) / part_rows).alias("visiting_parts"),
     )
     own, visiting, draw = F.col("own_parts"), F.col("visiting_parts"), F.xxhash64("embedding")
     part = F.when(is_own, F.pmod(draw, own)).otherwise(own + F.pmod(draw, visiting))
-    partners = F.sequence(F.lit(0), F.when(is_own, own + visiting).otherwise(own) - 1)
+    first = F.when(is_own & _is_ball("cell"), own).otherwise(0)
+    last = F.when(is_own, own + visiting).otherwise(own) - 1
+    partners = F.when(first <= last, F.sequence(first, last))
     return (
         members.join(F.broadcast(parts.where(own > 0)), "cell")
         .withColumn("part", part)

@@ -60,10 +60,22 @@ def test_clustered_vectors_visit_few_cells(spark):
     rng = np.random.default_rng(1)
     matrix = rng.normal(size=(40, 64)).repeat(25, axis=0) + 0.05 * rng.normal(size=(1000, 64))
     rows = embeddings(spark, matrix).toDF("node", "embedding")
-    placed = place_in_cells(rows, choose_pivots(rows, 200), 0.9)
+    placed = place_in_cells(rows, choose_pivots(rows, 200, 0.9), 0.9)
     assert placed.agg(F.avg(F.size("visits"))).first()[0] < 5
 
 
+def test_a_large_group_of_near_copies_lies_in_one_ball_and_visits_nothing(spark):
+    rng = np.random.default_rng(2)
+    matrix = rng.normal(size=(3000, 64))
+    matrix[:1000] = matrix[0] + 0.05 * matrix[:1000]
+    rows = embeddings(spark, matrix).toDF("node", "embedding")
+    placed = place_in_cells(rows, choose_pivots(rows, 30, 0.9), 0.9).where("node < 1000")
+    ((home, visits),) = placed["home", "visits"].distinct().collect()
+    assert home % 2 == 1 and not visits
+    groups = embedding_groups(embeddings(spark, matrix), cell_rows=100).groupBy("n_links")
+    assert_rows(groups.agg(F.count_if("kept")), [(999, 1), (0, 2000)])
+
+
 @pytest.mark.parametrize("size", [1, 64, 1500])
 def test_the_true_product_lies_within_the_bounds_of_the_codes(size):
     matrix = scattered(2, 80, size)
