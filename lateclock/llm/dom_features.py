@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
@@ -50,7 +51,7 @@ class Describer:
         marks = [self._mark(node.tag, node.names) for node in nodes]
         page = _Outline(nodes, marks, title)
         places = zip(*map(page.relations, (page.core, page.headline, page.section)), strict=True)
-        features = []
+        buckets = array("i")
         for number, (to_core, to_headline, to_section) in enumerate(places):
             node, mark, chars = nodes[number], marks[number], page.chars[number]
             is_text, is_paragraph = node.tag == TEXT, node.tag in PARAGRAPHS
@@ -59,7 +60,7 @@ class Describer:
             share = -(-5 * page.prose[number] // (page.prose[0] or 1))
             usual = page.usual_child.get(node.parent) == (node.tag, node.names)
             central = "inside" in (to_core, to_section)
-            features += (
+            features = (
                 ("tag", tag),
                 ("tag, core", tag, to_core, bool(node.names)),
                 ("mark, core", mark, to_core, page.core_place),
@@ -76,12 +77,12 @@ class Describer:
                 ("section", to_section, to_headline),
                 ("like siblings", usual, bool(node.names), is_paragraph, to_core),
             )
-        buckets = np.fromiter(map(self._bucket, features), np.int32)
+            buckets.extend(map(self._bucket, features))
         salience = np.array([len(n.text) - n.link_chars for n in nodes]) / (page.prose[0] or 1)
         salience[page.outside] = 0
         salience[[n for n in (page.core, page.headline) if n is not None]] += 1
         parents, depths = np.array([(node.parent, node.depth) for node in nodes], np.int32).T
-        return Forest(parents, depths, buckets.reshape(len(nodes), -1), salience)
+        return Forest(parents, depths, np.reshape(buckets, (len(nodes), -1)), salience)
 
 
 class _Outline:

@@ -4,9 +4,11 @@ An edge is a piece that the text spells at that place, or a character that no pi
 All positions count the bytes of normalized text.
 """
 
-import heapq
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
+from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -54,32 +56,35 @@ class Lattice:
 
         The forward Viterbi pass finds the best score from the start to every position. The search
         then runs backward by A*, with that score as the exact cost of what is left, so complete
-        paths come up in order and no position is expanded more than n times.
+        paths come up in order. Every partial path is sure to reach its estimate, so the agenda
+        needs no more of them than there are paths still to find.
         """
-        ending_at = [[] for _ in range(sum(map(len, words)) + 1)]
-        forward = [0.0] + [-np.inf] * (len(ending_at) - 1)
-        origin = 0
-        for number, word in enumerate(words):
-            for start, end, score, ids in self._edges(word):
-                ending_at[origin + end].append((origin + start, score, ids, number))
-                forward[origin + end] = max(forward[origin + end], forward[origin + start] + score)
-            origin += len(word)
-
-        paths, expanded, tickets = [], [0] * len(ending_at), count()
-        agenda = [(-forward[origin], origin, next(tickets), 0.0, None)]
-        while agenda and len(paths) < n:
-            _, position, _, behind, chain = heapq.heappop(agenda)
-            expanded[position] += 1
-            if position == 0:
+        text, origins = b"".join(words), list(accumulate(map(len, words), initial=0))
+        forward = array("d", [0]) + array("d", [-np.inf]) * len(text)
+        # At each position, bit s is set if an edge of s bytes ends there.
+        arriving = [0] * len(forward)
+        for origin, word in zip(origins, words, strict=False):
+            for start, size, score in self._edges(word):
+                end = origin + start + size
+                arriving[end] |= 1 << size
+                forward[end] = max(forward[end], forward[end - size] + score)
+
+        paths, agenda = [], [(-forward[-1], len(text), 0.0, None)]
+        while agenda:
+            _, end, behind, chain = agenda.pop(0)
+            if end == 0:
                 ids_by_word = [[] for _ in words]
                 while chain:
-                    ids, number, chain = chain
-                    ids_by_word[number].extend(ids)
+                    start, ids, chain = chain
+                    ids_by_word[bisect_right(origins, start) - 1] += ids
                 paths.append((behind, ids_by_word))
-            elif expanded[position] <= n:
-                for start, score, ids, number in ending_at[position]:
-                    total, longer = forward[start] + score + behind, (ids, number, chain)
-                    heapq.heappush(agenda, (-total, start, next(tickets), score + behind, longer))
+            for size in range(1, arriving[end].bit_length()):
+                if arriving[end] >> size & 1:
+                    start = end - size
+                    score, ids = self._edge(text[start:end])
+                    estimate = forward[start] + score + behind
+                    agenda.append((-estimate, start, score + behind, (start, ids, chain)))
+            agenda = sorted(agenda, key=itemgetter(0, 1))[: n - len(paths)]
         return paths
 
     def best_paths(self, words: pa.Array) -> pa.StructArray:
@@ -95,20 +100,26 @@ class Lattice:
         ids = pa.concat_arrays([ids, redone_ids]).take(source)
         return pa.StructArray.from_arrays([ids, scores, leads], ["ids", "score", "lead"])
 
-    def _edges(self, word: bytes) -> Iterator[tuple[int, int, float, tuple[int, ...]]]:
-        """Start, end, score and ids of each edge, in the order of their starts."""
+    def _edges(self, word: bytes) -> Iterator[tuple[int, int, float]]:
+        """Start, size and score of each edge, in the order of their starts."""
         start = 0
         for character in map(str.encode, word.decode()):
-            end = start + len(character)
             if character not in self.pieces:
-                ids = [self.byte_ids[b] for b in character] if self.byte_ids else [self.unknown_id]
-                yield start, end, self.unknown_score, tuple(ids)
+                yield start, len(character), self.unknown_score
+            end = start + len(character)
             while end <= len(word) and (spelling := word[start:end]) in self.prefixes:
                 if (id_ := self.pieces.get(spelling)) is not None:
-                    yield start, end, self.scores.item(id_), (id_,)
+                    yield start, end - start, self.scores.item(id_)
                 end += 1
             start += len(character)
 
+    def _edge(self, spelling: bytes) -> tuple[float, list[int]]:
+        """The score and the ids of the edge that spells these bytes."""
+        if (id_ := self.pieces.get(spelling)) is not None:
+            return self.scores.item(id_), [id_]
+        ids = [self.byte_ids[byte] for byte in spelling] if self.byte_ids else [self.unknown_id]
+        return self.unknown_score, ids
+
     def _viterbi(
         self, data: np.ndarray, bounds: np.ndarray
     ) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -20,7 +20,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,6 +29,7 @@ from lateclock.llm.texts import bounds_of, from_bytes, ranges, row_portions, to_
 from lateclock.llm.tokens import Encoder, line_up, tokenize
 from lateclock.session import freeing_shuffles
 from lateclock.sources import paths
+from lateclock.sources.file_tree import open_folder
 from lateclock.workspace import release
 
 MANIFEST = "manifest.json"
@@ -146,12 +146,12 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
     The folder is a URI or an absolute path.
     """
-    filesystem, root = FileSystem.from_uri(folder)
-    with filesystem.open_input_stream(f"{root}/{MANIFEST}") as manifest:
+    files = open_folder(folder)
+    with files.open_input_stream(MANIFEST) as manifest:
         shards = ShardSet(**json.loads(manifest.read()))
     for shard in range(first_slot // shards.sequences_per_shard, shards.n_shards):
         slots = shards.slots(shard)
-        with filesystem.open_input_file(f"{root}/{_file_name(shard)}") as file:
+        with files.open_input_file(_file_name(shard)) as file:
             for slot in range(max(first_slot, slots.start), slots.stop):
                 stored = file.read_at(shards.stride, (slot - slots.start) * shards.stride)
                 yield np.frombuffer(stored, shards.dtype, shards.sequence_length)
@@ -189,14 +189,14 @@ def _write(
     batches: Iterator[pa.RecordBatch], shards: ShardSet, folder: str
 ) -> Iterator[pa.RecordBatch]:
     """Write the shards of fragments that come sorted by slot and offset, and yield their index."""
-    filesystem, root = FileSystem.from_uri(folder)
+    files = open_folder(folder)
     fragments = (row for batch in row_portions(batches, "ids") for row in batch.to_pylist())
     for shard, own in groupby(fragments, lambda row: row["slot"] // shards.sequences_per_shard):
-        unfinished = f"{root}/.{_file_name(shard)}.{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(unfinished, None, buffer_size=1 << 20) as file:
+        unfinished = f".{_file_name(shard)}.{uuid.uuid4().hex}"
+        with files.open_output_stream(unfinished, None, buffer_size=1 << 20) as file:
             for entries in batched(_write_sequences(own, file, shards, shard), 1024):
                 yield pa.RecordBatch.from_pylist(list(entries), _INDEX)
-        filesystem.move(unfinished, f"{root}/{_file_name(shard)}")
+        files.move(unfinished, _file_name(shard))
 
 
 def _write_sequences(

@@ -39,13 +39,15 @@ def canonical_url(url: Column) -> Column:
     host = F.regexp_replace(url_host(F.trim(url)), r"^(.*@)?(www\.)?|\.?(:80|:443)?$", "")
     path = url_path(F.trim(url))
     unescaped = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    steps = F.aggregate(
-        F.filter(F.split(unescaped, "/"), lambda step: ~step.isin("", ".")),
+    steps = F.filter(F.split(unescaped, "/"), lambda step: ~step.isin("", "."))
+    resolved = F.aggregate(
+        steps,
         F.array().cast("array<string>"),
         lambda so_far, step: F.when(step != "..", F.concat(so_far, F.array(step))).otherwise(
             F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(0)))
         ),
     )
+    steps = F.when(unescaped.contains(".."), resolved).otherwise(steps)
     parameters = F.split(_part(F.trim(url), 3), "&")
     parameters = F.sort_array(F.filter(parameters, lambda p: (p != "") & ~p.rlike(TRACKING)))
     page = F.concat(host, F.lit("/"), F.array_join(steps, "/"))
