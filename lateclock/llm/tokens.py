@@ -1,6 +1,7 @@
 """Token ids of whole documents, and each document's place in one repeatable order."""
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain
@@ -28,10 +29,12 @@ from lateclock.workspace import materialize
 MAX_SLICE_BITS = 18
 
 _TEXTS_AT_ONCE, _WORDS_PER_RUN = 128, 64
-# Latin letters after at most one space, which the byte-level pattern leaves in one piece.
-_ONE_PRE_TOKEN = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
-# How a byte-level vocabulary spells the zero byte.
+# Latin letters after at most one space or line feed. The pattern splits off only the line feed.
+_PLAIN_WORD = r"^[ \n]?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# A byte-level vocabulary spells the zero byte as U+0100 and the line feed as U+010A. These are the
+# tokens that would join the first to anything, or the second to a Latin letter.
 _NUL_TOKEN = "\u0100"
+_JOINING_TOKEN = re.compile(".\u0100|\u0100.|\u010a[A-Za-z\xc3-\xc9]")
 # The bytes in which a white space character beyond ASCII can end, in UTF-8. The last is U+3000.
 _WIDE_SPACE_ENDS = sorted({c.encode()[-1] for c in map(chr, range(128, 0x3001)) if c.isspace()})
 
@@ -128,7 +131,7 @@ class WordEncoder:
     """Knows where a text can be cut without changing its ids, and encodes the words so cut.
 
     The byte-level pattern always starts anew between an ASCII letter and any other ASCII
-    character, and at a space after a visible character. Other tokenizers get whole texts.
+    character, and at white space after a visible character. Other tokenizers get whole texts.
     """
 
     def __init__(self, encoder: Encoder):
@@ -137,9 +140,9 @@ class WordEncoder:
         if _is_byte_level_bpe(self._tokenizer):
             is_letter = np.array([chr(byte).isalpha() for byte in range(128)])
             self.may_cut[:128, :128] = is_letter[:, None] & ~is_letter
-            self.may_cut[0x21:, ord(" ")] = True
-            self.may_cut[_WIDE_SPACE_ENDS, ord(" ")] = False
-            if sum(_NUL_TOKEN in token for token in self._tokenizer.get_vocab()) == 1:
+            self.may_cut[0x21:, list(b" \n")] = True
+            self.may_cut[_WIDE_SPACE_ENDS] = False
+            if not _JOINING_TOKEN.search("\n".join(self._tokenizer.get_vocab())):
                 self._gap_id = self._tokenizer.token_to_id(_NUL_TOKEN)
 
     def __call__(self, words: pa.Array) -> pa.Array:
@@ -147,7 +150,7 @@ class WordEncoder:
         words = words.view(pa.string())
         if self._gap_id is None:
             return self._encode(self._tokenizer, words)
-        is_plain = pc.match_substring_regex(words, _ONE_PRE_TOKEN).to_numpy(zero_copy_only=False)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         others = self._encode(self._tokenizer, words.filter(~is_plain))
         places = np.where(is_plain, len(others) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
         return pa.concat_arrays([others, self._encode_plain(words.filter(is_plain))]).take(places)
