@@ -43,7 +43,7 @@ def compact_tree(root: str, target: PlayStore) -> None:
     store = PlayStore(target.log, columns=schema(PLAYS, file_path=STRING))
     with scratch_space(spark), store.log.batch() as batch:
         tree = Tree(spark, root)
-        store.write_games(batch, _packed(tree_plays(tree).withColumn("season", season)))
+        store.write_plays(batch, _packed(tree_plays(tree).withColumn("season", season)))
         rest = tree.files_other_than(batch.written(store.table).select("file_path").distinct())
         batch.append(SKIPPED_FILES, rest.where(~F.col("readable")).hint("rebalance"))
 

@@ -22,6 +22,7 @@ from lateclock.operators.joins import WantedKeys, lookup
 from lateclock.schemas import LONG, STRING, empty, pick, schema
 from lateclock.session import compilable_code, listing_in_bulk
 from lateclock.sources import paths
+from lateclock.sources.file_tree import read_partitions
 
 FOLDED_AT_ONCE = 8
 
@@ -30,7 +31,8 @@ FOLDED_AT_ONCE = 8
 class Table:
     """A table in a batch log. An upsert replaces all stored rows that have the same `key`.
 
-    Folding sorts the rows by their key, or by the columns that they are `sought_by`.
+    Folding sorts the rows by their key, or by the columns that they are `sought_by`. A Parquet
+    table with `many_files`, too many for Spark's index of files, is listed and read by tasks.
     """
 
     name: str
@@ -39,6 +41,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     sought_by: tuple[str, ...] = ()
+    many_files: bool = False
 
     @property
     def replacements(self) -> "Table":
@@ -145,13 +148,14 @@ class BatchLog:
         """All rows in some of the table's folders, with the number of their `batch`."""
         if not folders:
             return empty(self.spark, schema(table.schema, batch=LONG))
-        with listing_in_bulk(self.spark):
-            rows = self.spark.read.load(
-                [self._path(table.name, folder) for folder in folders],
-                table.file_format,
-                schema(table.schema, folded_from=LONG, batch=STRING),
-                basePath=paths.join(self.root, table.name),
-            )
+        home, names = paths.join(self.root, table.name), [f"batch={name}" for name in folders]
+        layout = schema(table.schema, folded_from=LONG, batch=STRING)
+        if table.many_files:
+            rows = read_partitions(self.spark, home, names, layout)
+        else:
+            with listing_in_bulk(self.spark):
+                places = [paths.join(home, name) for name in names]
+                rows = self.spark.read.load(places, table.file_format, layout, basePath=home)
         number = F.coalesce("folded_from", F.substring_index("batch", "-", 1).cast("long"))
         return rows.select(*table.schema.names, number.alias("batch"))
 

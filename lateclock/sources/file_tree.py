@@ -11,13 +11,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from lateclock.operators.labeling import without_nan
 from lateclock.schemas import BOOLEAN, LONG, PLAYS, STRING, pick, require_columns, schema
@@ -34,6 +36,9 @@ _STATUS = schema(
     file_path=STRING, n_bytes=LONG, readable=BOOLEAN, problem=STRING, columns=ArrayType(STRING)
 )
 
+# How Spark names the folder of a partition whose value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _LEVELS_PER_JOB = 4
 _BYTES_PER_TASK = 128 << 20
 _ROWS_PER_BATCH = 20_000
@@ -145,6 +150,32 @@ def _descend(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch(columns, schema=to_arrow_schema(_ENTRY))
 
 
+def read_partitions(
+    spark: SparkSession, root: str, folders: Sequence[str], layout: StructType
+) -> DataFrame:
+    """Read some top folders of a partitioned Parquet table that Spark wrote, file by file.
+
+    Spark's own reader would first gather an entry for every file in one process.
+    """
+    uri, target = paths.to_uri(spark, root), to_arrow_schema(layout)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        tree = open_folder(uri)
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            keys = dict(map(unquote, part.split("=")) for part in path.split("/")[:-1])
+            with tree.open_input_file(path) as source:
+                for stored in pq.ParquetFile(source).iter_batches(use_threads=False):
+                    columns = dict(zip(stored.column_names, stored.columns, strict=True))
+                    for name in set(target.names) - columns.keys():
+                        value = None if keys.get(name) == _NULL_PARTITION else keys.get(name)
+                        columns[name] = pa.repeat(pa.scalar(value, pa.string()), len(stored))
+                    yield pa.table(columns).select(target.names).cast(target)
+
+    in_folders = F.substring_index("file_path", "/", 1).isin(*folders)
+    files = list_files(spark, root).where(in_folders & parquet_files.is_parquet_path())
+    return files.mapInArrow(lambda batches: _in_even_batches(read(batches)), layout)
+
+
 def whole_file() -> Column:
     """The path of the file that a continuation belongs to, or any other file's own path."""
     return F.regexp_replace("file_path", rf"(?<=\.parquet){re.escape(CONTINUED)}\d+\z", "")

@@ -20,11 +20,12 @@ def _store_newer_games(batch: Batch, arrived: DataFrame) -> None:
     batch.append(FAILED_RESPONSES, source.assessed.where(F.col("failure").isNotNull()))
 
     offered = source.offers(force=True)
-    stored = store.games(among=offered).select(*GAME_KEY, F.col("response_id").alias("stored_id"))
+    stored = store.games(among=offered)
+    stored = stored.select(*GAME_KEY, "last_batch", F.col("response_id").alias("stored_id"))
     is_newer = F.col("stored_id").isNull() | (F.col("response_id") > F.col("stored_id"))
     newer = materialize(offered.join(stored, list(GAME_KEY), "left").where(is_newer), "newer-games")
-    hot = HotGroups.counted(newer, GAME_KEY, "n_plays")
-    store.write_games(batch, response_plays(arrived, newer, hot), newer)
+    plays = response_plays(arrived, newer, HotGroups.counted(newer, GAME_KEY, "n_plays"))
+    store.write_games(batch, plays, newer, replaced=newer.dropna(subset="last_batch"))
 
 
 def stream_ingest_responses(

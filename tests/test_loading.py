@@ -71,6 +71,15 @@ def test_a_store_can_have_a_folder_per_game_and_keeps_that_layout(spark, load, o
     assert_rows(reopened.read().select("game_id").distinct(), [(game_id(g),) for g in (1, 2, 3, 4)])
 
 
+def test_a_folder_per_game_is_read_without_an_index_of_files(spark, output):
+    ids = [game_id(1), "a/b=c 100%", "été+1"]
+    plays = [play(1, 0.5, 0, None, game_id=game) for game in ids] + [play(1, 0, 0, 0, season=None)]
+    store = open_store(spark, output, folder_per_game=True)
+    store.import_plays(frame(spark, LANDED_PLAYS, plays))
+    assert_rows(store.read(), rows_of(frame(spark, LANDED_PLAYS, plays)))
+    assert not any("game_id=" in file for file in store.read().inputFiles())
+
+
 def test_the_cap_counts_written_games_newest_season_first(load, store):
     assert load(store, max_games=2, seasons_per_commit=1) == 2
     assert plays_per_game(store).keys() == {4, 2}
