@@ -2,9 +2,9 @@
 
 Abuse is a few words in a long text, so over all words a text's nearest examples would share its
 topic, not its tone. The dimensions are therefore the telling terms: words and word stems that are
-many times more common in toxic examples. A term weighs sqrt(count) x idf. A scored text has one
-more dimension, of weight sqrt(number of words), so a stray term in a long text is far from every
-example. Nothing is shuffled but the examples and one count per term and task.
+many times more common under one label than under the other. A term weighs sqrt(count) x idf. A
+scored text has one more dimension, of weight sqrt(number of words), so a stray term in a long text
+is far from every example. Nothing is shuffled but the examples and one count per term and task.
 """
 
 from collections.abc import Iterator
@@ -27,6 +27,7 @@ from lateclock.llm.texts import (
     whole_text,
 )
 from lateclock.llm.training import Calibration, calibrate, labelled_examples
+from lateclock.schemas import LONG, STRING, schema
 from lateclock.workspace import release
 
 TOXIC_FROM = 0.5
@@ -187,15 +188,15 @@ def _struct(**fields: pa.Array | np.ndarray) -> pa.Array:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms most significantly over-represented in toxic examples, by the G-test.
+    """The terms that are most significantly tied to one label, by the G-test.
 
-    A text counts 1 + ln(count) for a term, and it takes at least two toxic texts.
+    A text counts 1 + ln(count) for a term, and it takes at least two texts with that label.
     """
     sizes = dict(examples.groupBy("label").count().collect())
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not n_clean or not n_toxic:
         return pa.array([], pa.string())
-    names = ["term", "toxic_texts", "toxic", "clean"]
+    names = ["term", "toxic_texts", "clean_texts", "toxic", "clean"]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_portions(batches, "text", _PORTION_BYTES):
@@ -206,7 +207,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
             term, text = np.divmod(cells, len(batch))
             # In whole thousandths, so that the sums do not depend on their order.
             uses, label = np.rint(1000 * (1 + np.log(counts))), batch["label"].to_numpy()[text]
-            sums = [np.bincount(term, w) for w in (label, uses * label, uses * (1 - label))]
+            sums = [np.bincount(term, n * side) for n in (1, uses) for side in (label, 1 - label)]
             yield pa.record_batch([coded.dictionary, *np.array(sums, np.int64)], names)
 
     def log_likelihood(uses: Column, n_texts: int) -> Column:
@@ -215,12 +216,13 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     toxic, clean = F.col("toxic") / 1000, F.col("clean") / 1000
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     g = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
+    marks_toxic = (F.col("toxic_texts") > 1) & (toxic / n_toxic > MIN_LIFT * clean / n_clean)
+    marks_clean = (F.col("clean_texts") > 1) & (clean / n_clean > MIN_LIFT * toxic / n_toxic)
     chosen = (
-        examples.mapInArrow(tally, "term string, toxic_texts long, toxic long, clean long")
+        examples.mapInArrow(tally, schema(term=STRING, **dict.fromkeys(names[1:], LONG)))
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in names[1:]))
-        .where((F.col("toxic_texts") > 1) & (toxic * n_clean > MIN_LIFT * clean * n_toxic))
-        .where(g > SIGNIFICANT)
+        .where((marks_toxic | marks_clean) & (g > SIGNIFICANT))
         .orderBy(g.desc(), "term")
         .limit(max_terms)
     )
