@@ -4,7 +4,7 @@ import re
 import string
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 TEXT = "#text"
 # As in browsers, elements nested deeper than this become siblings.
@@ -31,6 +31,20 @@ _ENDS_OPEN = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
 }
+# Tags, comments and declarations. As in browsers, what is never closed runs to the end of the page,
+# so nothing is scanned twice. The standard library's parser takes quadratic time on such pages.
+_MARKUP = re.compile(
+    r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+ (?:"[^"]*+"? | '[^']*+'?)? )*+) >?
+           | !--(?: -?> | .*?(?:--!?>|\Z) )
+           | [!?/][^>]*+>? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*))?""")
+# Elements whose content is not markup, each with the pattern of its end.
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
 _NAMING = frozenset(["class", "id", "role", "itemprop"])
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert such a number, which is no character anyway.
@@ -51,30 +65,42 @@ class Node:
 
 def parse_page(html: str) -> tuple[list[Node], str]:
     """The page's nodes in page order, the root first, and its title. No markup is an error."""
-    html = html.removeprefix("\N{BYTE ORDER MARK}")
-    builder = _TreeBuilder()
-    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    builder.close()
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.lstrip("\N{BYTE ORDER MARK}"))
+    builder, at = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, at):
+        builder.add_text(html[at : markup.start()])
+        at, (is_end, tag, attributes) = markup.end(), markup.groups("")
+        if is_end:
+            builder.end_element(tag.lower())
+        elif (tag := tag.lower()) and not (tag in SILENT and attributes.endswith("/")):
+            builder.start_element(tag, _attributes(attributes))
+            if tag in _RAW_TEXT_END:
+                at = _RAW_TEXT_END[tag].search(html, at).start()
+                builder.add_text(html[markup.end() : at])
+    builder.add_text(html[at:])
     builder.end_block()
     return builder.nodes, " ".join("".join(builder.title).split())
 
 
-def _names(attributes: list[tuple[str, str | None]]) -> str:
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
+
+
+def _names(attributes: dict[str, str]) -> str:
     names = []
-    for name, value in attributes:
+    for name, value in attributes.items():
         if name in _NAMING and value:
             # Siblings of one kind often differ in a serial number.
             names.append(value.rstrip(string.digits) if name == "id" else value)
-        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
+        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             names.append("hidden")
     return " ".join(names)
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Closes open elements as browsers do, and folds inline elements into their block's text."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.nodes = [Node("body", -1, 0)]
         self.title: list[str] = []
         self._open = [0]
@@ -85,7 +111,7 @@ class _TreeBuilder(HTMLParser):
         self._run_names = ""
         self._run_link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in SILENT:
             self._silent.append(tag)
         elif self._silent:
@@ -94,18 +120,18 @@ class _TreeBuilder(HTMLParser):
         elif tag in BLOCKS:
             self.end_block()
             self._end_implied(tag)
-            self.nodes.append(Node(tag, self._open[-1], len(self._open), _names(attrs)))
+            self.nodes.append(Node(tag, self._open[-1], len(self._open), _names(attributes)))
             self._open.append(len(self.nodes) - 1)
             self._open_tags[tag] += 1
         elif tag in ("br", "hr"):
             self.end_block()
         else:
-            if tag == "a" and any(name == "href" for name, _ in attrs):
+            if tag == "a" and "href" in attributes:
                 self._link_depth = len(self._open)
-            if attrs and not self._run:
-                self._run_names = self._run_names or _names(attrs)
+            if attributes and not self._run:
+                self._run_names = self._run_names or _names(attributes)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         if tag in self._silent[-MAX_DEPTH:]:
             while self._silent.pop() != tag:
                 continue
@@ -119,22 +145,14 @@ class _TreeBuilder(HTMLParser):
         elif tag in ("p", "br") and not self._silent:
             self.end_block()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if self._silent:
             if self._silent == ["title"]:
-                self.title.append(data)
-        elif self._run or not data.isspace():
-            self._run.append(data)
+                self.title.append(unescape(text))
+        elif text and (self._run or not text.isspace()):
+            self._run.append(unescape(text))
             if self._link_depth:
-                self._run_link_chars += len(data.strip())
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Pass over `<![...>` as browsers do; the standard parser fails on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
-    def updatepos(self, i: int, j: int) -> int:
-        """Skip the counting of lines, which nothing here reads."""
-        return j
+                self._run_link_chars += len(self._run[-1].strip())
 
     def end_block(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):

@@ -142,7 +142,8 @@ class _Outline:
         aside, candidates = self._within([mark == FURNITURE for mark in self._marks]), []
         for number, node in enumerate(self._nodes):
             if node.tag in HEADINGS and (text := self._nodes[self.last[number]].text):
-                shared = len(text) * (text in title)
+                may_lead = node.tag == "h1" or 2 * len(text) > len(title)
+                shared = len(text) * (may_lead and text in title)
                 if (matches := 2 * shared > len(title)) or node.tag == "h1":
                     is_prose = self.prose[number] > 0
                     candidates.append((matches, not aside[number], shared, is_prose, -number))

@@ -86,8 +86,11 @@ def model(spark):
         ("<div>a<button>b<div>c</div>d</div>e<noscript><p>f</noscript>", ["a", "e"]),
         ("<![odd]>a&#" + "9" * 5000 + ";", ["a\ufffd"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        ("<P title='1>0' x=it's>1 < 2 <3<svg/>!</P><!-->b", ["1 < 2 <3!", "b"]),
+        ("a" + "<a " * 200_000, ["a"]),
+        ("a" + "<!-- " * 200_000, ["a"]),
     ],
-    ids=["inline", "invisible", "unbalanced", "controls", "hostile", "deep"],
+    ids="inline invisible unbalanced controls hostile deep quoted open-tag open-comment".split(),
 )
 def test_pages_are_read_as_blocks_of_visible_text(html, blocks):
     nodes, _ = parse_page(html)
