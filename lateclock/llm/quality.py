@@ -49,8 +49,7 @@ class Dictionaries:
         )
 
         def saving(text: bytes) -> int:
-            passages = (text[at : at + PASSAGE_BYTES] for at in range(0, len(text), PASSAGE_BYTES))
-            return sum(len(bad(passage)) - len(good(passage)) for passage in passages)
+            return sum(len(bad(passage)) - len(good(passage)) for passage in _passages(text))
 
         sizes = [(saving(text), len(text) + SHORT_BYTES) for text in texts]
         saved, length = np.array(sizes, float).reshape(-1, 2).T
@@ -83,7 +82,7 @@ def fit_quality(
         F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"),
         F.col("text").cast("binary").alias("text"),
     )
-    passages = _passages(folded, max_passages)
+    passages = _sample_passages(folded, max_passages)
     sizes = _dictionary_sizes(passages, dictionary_bytes)
     without_fold = [
         _build(passages.filter(pc.field("fold") != fold), sizes) for fold in range(FOLDS)
@@ -122,11 +121,18 @@ def drop_poor(docs: DataFrame, model: QualityModel, threshold: float = GOOD_FROM
     return scored.where(F.col("quality_score") >= threshold).select("row.*")
 
 
-def _passages(examples: DataFrame, max_passages: int) -> pa.Table:
-    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(PASSAGE_BYTES))
-    cut = F.transform(starts, lambda start: F.substring("text", start, PASSAGE_BYTES))
-    passages = examples.withColumn("text", F.explode(cut))
-    return bounded_sample(passages, F.struct("text", "label", "fold"), max_passages).toArrow()
+def _passages(text: bytes) -> list[bytes]:
+    return [text[at : at + PASSAGE_BYTES] for at in range(0, len(text), PASSAGE_BYTES)]
+
+
+def _sample_passages(examples: DataFrame, max_passages: int) -> pa.Table:
+    @F.arrow_udf("array<binary>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_passages, texts.to_pylist()), pa.list_(pa.binary()))
+
+    passages = examples.withColumn("text", F.explode_outer(cut("text")))
+    sample = bounded_sample(passages, F.struct("text", "label", "fold"), max_passages)
+    return sample.toArrow().drop_null()
 
 
 def _of_label(passages: pa.Table, label: int) -> list[bytes]:

@@ -46,9 +46,10 @@ def embedding_groups(
     """For every row: `vec_id`, `n_links`, `component_id` and `kept`.
 
     Two rows link if their cosine, in double precision, is at least `min_cosine`. The component is
-    the smallest id that links reach, and that row is kept. Equal vectors link, and a repeated row
-    counts as often as it stands. Vectors of different lengths never link. A row without an id, or
-    with a null, zero or not wholly finite vector, links with nothing and is its own component.
+    the smallest id that links reach, and that row is kept. Equal vectors link. An id names one
+    vector, and a repeated row counts as often as it stands. Vectors of different lengths never
+    link. A row without an id, or with a null, zero or not wholly finite vector, links with nothing
+    and is its own component.
 
     There is a sampled pivot for every `cell_rows` distinct vectors, up to `max_pivots`. Larger
     cells are joined in tiles of twice that many rows a side. Copies are joined once, and a tile
@@ -103,7 +104,7 @@ def place_in_cells(distinct: DataFrame, pivots: Pivots, min_cosine: float) -> Da
 
     Vectors of a length that no pivot has take the first axis for one, numbered minus that length.
     """
-    place = partial(_place, pivots=pivots, radius=_distance(min_cosine))
+    place = partial(_place, pivots=pivots, reach=_distance(min_cosine))
     return distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, home long, visits array<long>")
 
 
@@ -127,12 +128,12 @@ def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.Record
 
 
 def _place(
-    batches: Iterator[pa.RecordBatch], pivots: Pivots, radius: float
+    batches: Iterator[pa.RecordBatch], pivots: Pivots, reach: float
 ) -> Iterator[pa.RecordBatch]:
     strips = (b[i : i + _STRIP_ROWS] for b in batches for i in range(0, len(b), _STRIP_ROWS))
     for length, rows in (group for strip in strips for group in _by_length(strip)):
         first_number, own_pivots = pivots.get(length, (-length, np.eye(1, length)))
-        homes, visits = _cells_of(_unit(to_matrix(rows["embedding"])), own_pivots, radius)
+        homes, visits = _cells_of(_unit(to_matrix(rows["embedding"])), own_pivots, reach)
         cells = to_lists(np.nonzero(visits)[1] + 2 * first_number, bounds_of(visits.sum(axis=1)))
         homes = pa.array(homes + 2 * first_number)
         yield rows.append_column("home", homes).append_column("visits", cells)

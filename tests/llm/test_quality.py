@@ -5,7 +5,14 @@ import pytest
 import zstandard
 
 from lateclock.llm.jobs import quality_scores, read_table
-from lateclock.llm.quality import LEVEL, SHORT_BYTES, drop_poor, fit_quality, score_quality
+from lateclock.llm.quality import (
+    LEVEL,
+    PASSAGE_BYTES,
+    SHORT_BYTES,
+    drop_poor,
+    fit_quality,
+    score_quality,
+)
 from tests.llm.support import ODD_TEXTS, documents, labels, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -50,6 +57,12 @@ def test_a_good_opening_does_not_save_a_long_junk_text(spark, model):
     assert drop_poor(docs, model).isEmpty()
 
 
+def test_a_very_long_example_fills_no_more_than_the_bounded_dictionaries(spark):
+    docs = documents(spark, [prose(1, 20_000) * 100, junk(2, 2000)])
+    bounded = fit_quality(docs, labels(spark, [1, 0]), max_passages=100).dictionaries
+    assert 0 < len(bounded.good) + len(bounded.bad) <= 100 * PASSAGE_BYTES
+
+
 def test_the_model_does_not_depend_on_ids_or_partitions(spark, model):
     docs, marks = documents(spark, TEXTS[:180][::-1]), labels(spark, MARKS[:180][::-1])
     other = fit_quality(docs.repartition(3), marks)
