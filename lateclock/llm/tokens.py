@@ -108,7 +108,7 @@ def line_up(tokens: DataFrame, amounts: Sequence[Column]) -> Lineup:
     any number of slices and any partitioning.
     """
     spark = tokens.sparkSession
-    bits = min(int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3, MAX_SLICE_BITS)
+    bits = min(int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 6, MAX_SLICE_BITS)
     ranked = tokens.withColumn("draw", F.xxhash64("doc_id", "ids"))
     ranked = ranked.withColumn("slice", F.shiftright("draw", 64 - bits))
     so_far = Window.partitionBy("slice").orderBy("draw", "doc_id")
