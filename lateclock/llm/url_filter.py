@@ -78,7 +78,8 @@ def judge_urls(
         F.concat(F.lit("*"), F.substring_index("host", ".", -labels), F.left("path", F.lit(length)))
         for labels, length in sorted(shapes)
     ]
-    probes = parsed.select("page_id", "url", F.explode(F.array(keys)).alias("key"))
+    each_key = F.explode(F.array_distinct(F.array(keys))).alias("key")
+    probes = parsed.select("page_id", "url", each_key)
     possible = BlockedBloomFilter.of(entries, "key", max_blocks).possible_hits(probes, "key")
 
     strength = F.struct(F.length("key"), -F.col("path_length"), "verdict", "key")

@@ -51,6 +51,13 @@ def test_the_longest_fitting_rule_decides(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(judged))
 
 
+def test_empty_tables_block_nothing(spark):
+    no_rules, no_pages = spark.createDataFrame([], RULE_COLUMNS), pages_of(spark, [])
+    assert judge_urls(no_pages, no_rules, no_pages).isEmpty()
+    judged = judge_urls(pages_of(spark, ["http://a.org/b"]), no_rules, no_pages)
+    assert_rows(judged, [(0, "a.org", "/b", None, "allow", False)])
+
+
 def test_spellings_of_one_page_have_one_canonical_url(spark):
     spellings = [
         "http://example.org/a/b+c?x=1&y=2",
