@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lateclock.functions import identifiers, parsing
 from lateclock.functions.display import bucket_label, four_decimals
 from lateclock.functions.shots import shot_bucket
+from lateclock.operators.loading import LoadOptions, portions
 from lateclock.settings import DEFAULT_RULES, PATIENT, WINDOW, ClockRules, SeasonRange
 from lateclock.sources.inputs import LANDED_PLAYS
 from tests.builders import NAN, frame, shot
@@ -118,7 +119,7 @@ def test_bucket_edges(spark):
 
 def test_season_portions_go_newest_first():
     expected = [SeasonRange(2013, 2014), SeasonRange(2011, 2012), SeasonRange(2010, 2010)]
-    assert SeasonRange(2010, 2014).portions(2) == expected
+    assert list(portions(dict.fromkeys(SeasonRange(2010, 2014), 1), 2)) == expected
 
 
 @pytest.mark.parametrize(
@@ -127,7 +128,7 @@ def test_season_portions_go_newest_first():
         lambda: ClockRules(window_low=40, window_high=30),
         lambda: ClockRules(min_late=-1),
         lambda: SeasonRange(2020, 2019),
-        lambda: SeasonRange().portions(0),
+        lambda: LoadOptions(seasons_per_commit=0),
     ],
 )
 def test_senseless_settings_are_refused(make):
