@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lateclock.operators.shot_counts import late_shot_counts
 from lateclock.operators.summary import SUMMARY, TALLY, summarize_tally, tally
-from lateclock.schemas import LONG, schema
+from lateclock.schemas import ANALYSIS_COLUMNS, LONG, schema
 from lateclock.settings import DEFAULT_RULES, ClockRules
 from lateclock.sources.batch_log import BatchLog, Table
 from lateclock.sources.inputs import LANDED_PLAYS
-from lateclock.workspace import new_folder
+from lateclock.workspace import new_folder, scratch_space
 
 # Every load writes all the shares, and the summary as it stands after its season.
 SEASON_SHARES = Table("season_shares", schema(TALLY, season=LONG))
@@ -44,8 +44,14 @@ def incremental_summary_refresh(
     """Load the stored seasons newest first, and show the summary as it stands after each."""
     state = BatchLog(spark, output or new_folder(spark, "summary-state"))
     first_batch = len(state.numbers())
-    plays = LANDED_PLAYS.read(spark, data_dir)
-    for season in sorted(plays.agg(F.collect_set("season")).first()[0], reverse=True):
-        load_season(state, plays, season, rules)
+    columns = ["season", "game_id", *ANALYSIS_COLUMNS, "shot_distance"]
+    plays = LANDED_PLAYS.read(spark, data_dir).select(columns)
+    with scratch_space(spark):
+        # The table's rows are in no order, so without this every load would scan all seasons.
+        by_season = new_folder(spark, "plays-by-season")
+        plays.write.partitionBy("season").parquet(by_season)
+        loads = spark.read.schema(plays.schema).parquet(by_season)
+        for season in sorted(loads.agg(F.collect_set("season")).first()[0], reverse=True):
+            load_season(state, loads, season, rules)
     summaries = state.read_with_history(SUMMARIES).where(F.col("batch") >= first_batch)
     return summaries.select(SUMMARIES.schema.names)

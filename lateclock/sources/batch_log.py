@@ -117,13 +117,14 @@ class BatchLog:
 
         `where` is a condition on the key, and `after` the name of the last folder to leave out.
         """
+        folders = self.newest().folders
 
         def scan(part: Table) -> DataFrame:
-            rows = self.scan(part, [name for name in self.folders(part) if name > after])
+            rows = self.scan(part, [name for name in folders.get(part.name, []) if name > after])
             return rows if where is None else rows.where(where)
 
         rows = scan(table)
-        if not (table.key and self.folders(table.replacements)):
+        if table.replacements.name not in folders:
             return rows.withColumn("replaced", F.lit(False))
         newest = scan(table.replacements).groupBy(*table.key).agg(F.max("batch").alias("newest"))
         replaced = F.col("newest").isNotNull()

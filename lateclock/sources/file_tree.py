@@ -262,28 +262,28 @@ class Tree:
 def _decode_shares(
     uri: str, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.Table]:
+    """The plays of each share. A status comes from a file's first share, and from new damage."""
     tree, target = open_folder(uri), pa.schema(list(layout)[2:])
+
+    def plays(path: str, stored: pa.Table) -> pa.Table:
+        leading = pa.nulls(len(stored), layout[0].type), pa.repeat(path, len(stored))
+        content = parquet_files.harmonize(stored, target).values()
+        return pa.table([*leading, *content], schema=layout)
+
     for batch in batches:
         statuses = []
         for share in batch.to_pylist():
-            path, stored = share["file_path"], share["problem"]
-            is_continued = share["stored_path"] != path
+            path, is_continued = share["file_path"], share["stored_path"] != share["file_path"]
             is_first = share["share"] == 0 and not is_continued
-            if is_continued and not tree.get_file_info(path).is_file:
-                continue
-            if stored is None:
+            if share["problem"] is not None:
+                statuses += [share | {"readable": False}] * is_first
+            elif not is_continued or tree.get_file_info(path).is_file:
                 with tree.open_input_file(share["stored_path"]) as source:
-                    stored = parquet_files.decode(source, path, share["share"], share["n_shares"])
-            elif not is_first:
-                continue
-            if isinstance(stored, str):
-                statuses.append(share | {"readable": False, "problem": stored})
-                continue
-            if is_first:
-                statuses.append(share | {"readable": True, "columns": stored.column_names})
-            leading = pa.nulls(len(stored), layout[0].type), pa.repeat(path, len(stored))
-            content = parquet_files.harmonize(stored, target).values()
-            yield pa.table([*leading, *content], schema=layout)
+                    file = parquet_files.decode(source, path, share["share"], share["n_shares"])
+                    yield from (plays(path, stored) for stored in file.row_groups)
+                if is_first or file.problem is not None:
+                    found = {"problem": file.problem, "columns": file.columns}
+                    statuses.append(share | found | {"readable": file.problem is None})
         yield pa.Table.from_pylist([{"file": status} for status in statuses], layout)
 
 

@@ -6,7 +6,9 @@ types differ, or keeps the first half of a damaged one.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,8 @@ from lateclock.schemas import BOOLEAN, INT, LONG, STRING, schema
 
 logger = logging.getLogger(__name__)
 
+ROWS_HELD = 1_000_000
+
 PROBE = schema(
     readable=BOOLEAN,
     n_rows=LONG,
@@ -80,13 +84,31 @@ def probe(source: pa.NativeFile, path: str) -> dict:
     }
 
 
-def decode(source: pa.NativeFile, path: str, share: int, n_shares: int) -> pa.Table | str:
-    """Every `n_shares`-th row group of a file as it is stored, or else what is wrong with it."""
+@dataclass(frozen=True)
+class Decoded:
+    """Some row groups of a file as they are stored, or else the `problem` with them."""
+
+    problem: str | None = None
+    columns: list[str] | None = None
+    row_groups: Iterable[pa.Table] = ()
+
+
+def decode(source: pa.NativeFile, path: str, share: int, n_shares: int) -> Decoded:
+    """Every `n_shares`-th row group of a file, once all of them are known to be sound.
+
+    They wait in memory for that. If they are too many rows, they are decoded a second time.
+    """
     try:
         file = _open(source)
-        return file.read_row_groups(range(share, file.num_row_groups, n_shares), use_threads=False)
+        read = partial(file.read_row_group, use_threads=False)
+        numbers = range(share, file.num_row_groups, n_shares)
+        if file.metadata.num_rows <= ROWS_HELD * n_shares:
+            return Decoded(None, file.schema_arrow.names, list(map(read, numbers)))
+        for number in numbers:
+            read(number)
+        return Decoded(None, file.schema_arrow.names, map(read, numbers))
     except (pa.ArrowException, OSError, ValueError) as error:
-        return _report_damage(path, error)
+        return Decoded(_report_damage(path, error))
 
 
 def _open(source: pa.NativeFile) -> pq.ParquetFile:

@@ -12,7 +12,7 @@ from lateclock.plans.reports.publishing import digest_tree
 from lateclock.plans.reports.recovery import repair_to_report
 from lateclock.schemas import ANALYSIS_COLUMNS, LONG, PLAYS
 from lateclock.settings import DEFAULT_RULES, WINDOW
-from lateclock.sources import file_tree
+from lateclock.sources import file_tree, parquet_files
 from lateclock.sources.file_tree import Tree, check_usable, list_files
 from lateclock.sources.inputs import GAME_FILES, PLAY_FEED
 from lateclock.sources.parquet_files import probe
@@ -155,9 +155,14 @@ def test_numbers_as_text_and_ids_as_numbers_are_converted(spark, tmp_path):
     assert_rows(plays[list(rows[0])], [(game_id(1), 12, None, None), (None,) * 4])
 
 
-@pytest.mark.parametrize("share_bytes", [1 << 20, 500], ids=["in one task", "in shares"])
-def test_a_file_is_read_wholly_or_not_at_all(spark, tmp_path, monkeypatch, share_bytes):
+@pytest.mark.parametrize(
+    ("share_bytes", "rows_held"),
+    [(1 << 20, 100), (1 << 20, 10), (200, 100)],
+    ids=["held", "decoded twice", "in shares"],
+)
+def test_a_file_is_read_wholly_or_not_at_all(spark, tmp_path, monkeypatch, share_bytes, rows_held):
     monkeypatch.setattr(file_tree, "SHARE_BYTES", share_bytes)
+    monkeypatch.setattr(parquet_files, "ROWS_HELD", rows_held)
     long = parquet_bytes([{"game_id": "1", "period": n} for n in range(50)], row_group_size=10)
     files = {"whole.parquet": long, "torn.parquet": damaged(long, row_group=3, column=1)}
     tree = Tree(spark, write_tree(tmp_path, files)).read()
