@@ -94,8 +94,8 @@ class Shrinkage:
 def learn_shrinkage(shots: DataFrame) -> Shrinkage:
     """Measure how much teams, leads and matchups differ beyond what noise would make them.
 
-    This is the moment estimate of a random-effects model. A part whose levels only scatter as
-    noise does is shrunk to nearly nothing, instead of being fitted.
+    This is the moment estimate of a random-effects model, less what chance could add to it. A
+    part whose levels don't clearly scatter more than noise does is shrunk to nearly nothing.
     """
     noise = shots.agg(F.var_pop("swing")).first()[0] or 1.0
     levels = (
@@ -110,7 +110,9 @@ def learn_shrinkage(shots: DataFrame) -> Shrinkage:
     readings = levels.select("part", F.stack(F.lit(2), *usual, *early).alias("kind", "x", "n"))
 
     x, n = F.col("x"), F.col("n")
-    excess = F.sum(n * x**2) - F.sum(n * x) ** 2 / F.sum(n) - (F.count("*") - 1) * noise
+    freedom = F.count("*") - 1
+    by_chance = (freedom + CLEAR_ERRORS * F.sqrt(2 * freedom)) * noise
+    excess = F.sum(n * x**2) - F.sum(n * x) ** 2 / F.sum(n) - by_chance
     true_variance = F.try_divide(excess, F.sum(n) - F.sum(n**2) / F.sum(n))
     prior = clamp(F.try_divide(F.lit(noise), true_variance), FEWEST_PRIOR_SHOTS, MOST_PRIOR_SHOTS)
     priors = (

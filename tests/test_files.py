@@ -1,5 +1,6 @@
 """Trees of game files whose schemas drift. The damage to the files is done on purpose."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,14 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from lateclock.operators.sql import LATE_SHOTS, NET_SUMMARY
+from lateclock.operators.summary import SUMMARY
 from lateclock.plans.files import inspection, repair, rewriting
+from lateclock.plans.ingest.sql import FED
 from lateclock.plans.reports.publishing import digest_tree
 from lateclock.plans.reports.recovery import repair_to_report
 from lateclock.schemas import ANALYSIS_COLUMNS, LONG, PLAYS
 from lateclock.settings import DEFAULT_RULES, WINDOW
 from lateclock.sources import file_tree, parquet_files
 from lateclock.sources.file_tree import Tree, check_usable, list_files
-from lateclock.sources.inputs import GAME_FILES, PLAY_FEED
+from lateclock.sources.inputs import GAME_FILES, LANDED_PLAYS, PLAY_FEED
 from lateclock.sources.parquet_files import probe
 from lateclock.sources.play_store import open_store
 from tests.builders import (
@@ -33,7 +37,7 @@ from tests.builders import (
     without_row_group,
     write_tree,
 )
-from tests.support import assert_rows, settings
+from tests.support import assert_matches_sql, assert_rows, run_sql, settings
 
 WITH_INTEGERS = parquet_bytes([{"game_id": game_id(1), "Season": 2019, "score_home_ff": 2}] * 2)
 WITH_DOUBLES = parquet_bytes([{"Game_ID": game_id(2), "period": 1.9, "score_home_ff": NAN}])
@@ -182,24 +186,29 @@ def test_a_report_keeps_no_copy_of_the_plays(spark, tmp_path):
     assert (digest.plays.count(), digest.files.count()) == (2, 1)
 
 
-def test_sample_files_read_as_they_do_one_by_one(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+def plain_rows(file: dict) -> list[dict] | None:
+    """The plays of an archived file, read on its own; None if it is no readable Parquet file."""
 
     def cell(row: dict, name: str) -> object:
-        value = row.get(name)
+        value = ({"game_id": row.get("Game_ID"), "season": row.get("Season")} | row).get(name)
         if value is None or value != value:
             return None
         return int(value) if PLAYS[name].dataType == LONG else value
 
-    expected = []
-    for file in pq.read_table(GAME_FILES.path(data_dir)).to_pylist():
-        try:
-            rows = pq.ParquetFile(pa.BufferReader(file["file_bytes"])).read().to_pylist()
-        except (pa.ArrowException, OSError):
-            continue
-        for row in rows if file["file_path"].endswith(".parquet") else []:
-            row = {"game_id": row.get("Game_ID"), "season": row.get("Season")} | row
-            expected.append((file["file_path"], *(cell(row, name) for name in PLAYS.names)))
+    if not file["file_path"].endswith(".parquet"):
+        return None
+    try:
+        stored = pq.ParquetFile(pa.BufferReader(file["file_bytes"]))
+        rows = stored.read_row_groups(range(stored.num_row_groups or 1)).to_pylist()
+    except (pa.ArrowException, OSError):
+        return None
+    return [{name: cell(row, name) for name in PLAYS.names} for row in rows]
+
+
+def test_sample_files_read_as_they_do_one_by_one(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    files = pq.read_table(GAME_FILES.path(data_dir)).to_pylist()
+    expected = [(one["file_path"], *row.values()) for one in files for row in plain_rows(one) or []]
     assert_rows(rewriting.read_drifted_files(spark, data_dir), expected)
 
 
@@ -301,6 +310,29 @@ def test_the_second_report_shows_what_the_damage_hid(spark, data_dir, output):
     assert game_path(3) in before and game_path(3) not in after
 
 
+def test_the_mended_sample_tree_gives_the_report_of_its_files_and_the_feed(
+    spark, data_root, data_dir
+):
+    sample, plays, sound, seen = str(data_root / "sf0.1"), [], set(), set()
+    for file in pq.read_table(GAME_FILES.path(sample)).to_pylist():
+        path = file["file_path"].removesuffix(".partial")
+        name = re.fullmatch(r"Season=(\d+)/Game_ID=(\d+)/part-0\.parquet", path)
+        game = {(int(name[1]), name[2])} if name else set()
+        seen |= game
+        if (rows := plain_rows(file)) is not None:
+            plays += rows
+            sound |= game
+    broken = f"(season, game_id) IN {tuple(seen - sound)}"
+    reloaded = run_sql(f"WITH {FED} FROM fed WHERE {broken}", sample).to_pylist()
+    add_rows(data_dir, LANDED_PLAYS, plays + reloaded)
+    after = repair_to_report(spark, sample).where("stage = 'after'")
+    statement = f"WITH {LATE_SHOTS} SELECT shot_bucket, {NET_SUMMARY} FROM late GROUP BY ALL"
+    assert_matches_sql(after.select(SUMMARY.names), statement, data_dir)
+    n_reloaded = len({row["game_id"] for row in reloaded})
+    expected = [(n_reloaded, len(seen - sound) - n_reloaded)] * 2
+    assert_rows(after["games_reloaded", "games_missing"], expected)
+
+
 def test_mending_again_changes_nothing(spark, archive, output):
     feed = frame(spark, PLAY_FEED, [raw(1, game_id=game_id(6))])
     tree = repair.OwnTree(output, lambda root: rewriting.restore_tree(spark, archive, root))
