@@ -65,9 +65,7 @@ class WantedKeys:
         least, most = (self._keys.select(bound(number)).scalar() for bound in (F.min, F.max))
         keys = self._keys.withColumn("stretch", F.width_bucket(number, least, most, _KEY_RANGES))
         seasons = F.collect_set("season" if "season" in self._on else F.lit(None).cast("long"))
-        # Through Arrow a timestamp keeps its zone, and so means the same instant as a literal.
-        stretches = keys.groupBy("stretch").agg(F.min(name), F.max(name), seasons).toArrow()
-        found = [row.values() for row in stretches.to_pylist()]
+        found = keys.groupBy("stretch").agg(F.min(name), F.max(name), seasons).collect()
         ranges = (F.col(name).between(F.lit(low), F.lit(high)) for _, low, high, _ in found)
         nearby = reduce(or_, ranges, F.lit(False))
         if "season" in self._on:

@@ -31,12 +31,18 @@ SCOREBOARD = Table(
     partition_by=BY_SEASON,
 )
 
+# The key is a number, because Parquet files of Spark's timestamps can't be skipped by their range.
 FEED_HEALTH = Table(
     "feed_health",
     schema(
-        window_start=TIMESTAMP, n_rows=LONG, n_shots=LONG, n_bad_clock=LONG, bad_clock_share=DOUBLE
+        start_second=LONG,
+        window_start=TIMESTAMP,
+        n_rows=LONG,
+        n_shots=LONG,
+        n_bad_clock=LONG,
+        bad_clock_share=DOUBLE,
     ),
-    key=("window_start",),
+    key=("start_second",),
 )
 
 ACTIVITY = Table(
@@ -98,9 +104,10 @@ def stream_feed_health(
             F.count_if("bad_clock").alias("n_bad_clock"),
         )
         .withColumn("window_start", F.col("window.start"))
+        .withColumn("start_second", F.unix_seconds("window_start"))
         .withColumn("bad_clock_share", F.col("n_bad_clock") / F.col("n_rows"))
     )
-    return maintain(health, FEED_HEALTH, output, pace)
+    return maintain(health, FEED_HEALTH, output, pace).drop("start_second")
 
 
 def sessions_of(activity: DataFrame) -> DataFrame:
