@@ -64,7 +64,7 @@ class Node:
 
 
 def parse_page(html: str) -> tuple[list[Node], str]:
-    """The page's nodes in page order, the root first, and its title. No markup is an error."""
+    """The page's nodes in page order, the root first, and its title. Any text can be read."""
     html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.lstrip("\N{BYTE ORDER MARK}"))
     builder, at = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, at):
