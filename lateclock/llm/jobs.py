@@ -19,9 +19,17 @@ from lateclock.workspace import new_folder
 TOKENIZER, END_ID = "byte_bpe_50k.json", 1
 PIECE_MODEL = "piece_bpe_32k.model"
 QUERY_ONE_IN = 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder. From here on, the session hands Python smaller batches.
+
+    A task holds several copies of each batch of texts, which at Spark's usual 64 MB crowds a
+    small executor. A size that the caller has set stays.
+    """
+    if not spark.conf.get(BATCH_BYTES, None):
+        spark.conf.set(BATCH_BYTES, "7m")
     return spark.read.parquet(paths.join(data_dir, f"{name}.parquet"))
 
 
