@@ -7,14 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateclock.operators.joins import lookup
 from lateclock.workspace import materialize, release
 
 LINKS_AT_ONCE = 1_000_000
+LINKS_PER_FILE = 5_000_000
 _LINKS = "node long, parent long"
 
 
 def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
-    """From pairs of ids (the two columns of `links`), a working table of `node`, `component_id`.
+    """From pairs of ids (the two columns of `links`), rows of `node` and `component_id`.
 
     The component is the smallest id that a node can reach. That smallest node has no row itself.
 
@@ -35,23 +37,21 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
         if held:
             yield _stars(held)
 
-    # Which stars a task makes depends on the order of its links, so stars are always written
-    # before they are shuffled: a repeated task must not contradict what others have already read.
+    # Which stars a task makes depends on the order of its links. They are sorted, so that a
+    # repeated task can't contradict what others have already read from it.
+    def contracted(pairs: DataFrame) -> DataFrame:
+        return pairs.sortWithinPartitions(pairs.columns).mapInArrow(to_stars, _LINKS)
+
+    cores = links.sparkSession.sparkContext.defaultParallelism
     ends = links.select([F.col(name).cast("long") for name in links.columns]).dropna()
-    pairs = materialize(ends.mapInArrow(to_stars, _LINKS), "stars")
-    spent = [pairs]
-    while True:
-        by_node = pairs.repartition("node").sortWithinPartitions("node", "parent")
-        stars = materialize(by_node.mapInArrow(to_stars, _LINKS), "stars")
-        release(*spent)
-        least = stars.groupBy("node").agg(F.min("parent").alias("component_id"))
-        least = materialize(least, "components")
-        if _are_apart(stars):
-            release(stars)
-            return least
-        moved = stars.join(least.toDF("parent", "further"), "parent", "left")
+    stars = materialize(contracted(contracted(ends).repartition("node")), "stars")
+    while not _are_apart(stars):
+        moved = lookup(stars, _least_parents(stars).toDF("parent", "further"), ["parent"], "left")
         pairs = moved.select("node", F.coalesce("further", "parent").alias("parent"))
-        spent = [stars, least]
+        n_files, spent = max(cores, stars.count() // LINKS_PER_FILE), stars
+        stars = materialize(contracted(pairs.repartition("node")).repartition(n_files), "stars")
+        release(spent)
+    return _least_parents(stars)
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -74,6 +74,10 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[joined], "parent": nodes[roots[joined]]})
 
 
+def _least_parents(stars: DataFrame) -> DataFrame:
+    return stars.groupBy("node").agg(F.min("parent").alias("component_id"))
+
+
 def _are_apart(stars: DataFrame) -> bool:
     """Whether every node, as a leaf or as the centre, belongs to one star only."""
     members = stars.select(F.explode(F.array("node", "parent")).alias("member"), "parent")

@@ -81,7 +81,7 @@ def embedding_groups(
         )
     )
     groups = materialize(groups, "vector-groups")
-    release(placed, linked, components)
+    release(placed, linked)
     alone = rows.where(~is_usable()).select("vec_id", F.lit(0), "vec_id")
     result = usable.join(groups, "embedding").drop("embedding").union(alone)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 
 from lateclock.llm.components import connected_components
 from lateclock.llm.texts import text_portions, whole_text
+from lateclock.operators.joins import lookup
 from lateclock.workspace import materialize, release
 
 SHINGLE_WORDS = 3
@@ -74,10 +75,8 @@ def near_duplicate_groups(
     groups = nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component_id", "node").alias("component_id")
     )
-    groups = materialize(groups, "fingerprint-groups")
-    release(nodes, components)
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
-    return coded.join(groups, "fingerprint", "left").select(
+    return lookup(coded, groups, ["fingerprint"], "left").select(
         "doc_id", "fingerprint", component.alias("component_id")
     )
 

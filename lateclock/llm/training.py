@@ -58,7 +58,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
             F.round(F.avg("label")).cast("int").alias("label"),
         )
     )
-    return materialize(examples, "examples")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return materialize(examples.repartition(cores), "examples")
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
