@@ -22,6 +22,10 @@ SILENT = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video""".split()
 )
+# Inline elements that hold text. They are no nodes, so the model could not tell them from their
+# block; one whose names have one of these words is as silent as the elements above.
+INLINE = frozenset("a b em font i ins label small span strong sub sup".split())
+SILENT_NAMES = frozenset("ad ads adsbygoogle advert advertisement hidden sponsored".split())
 # Elements whose end tag may be left out: the open ones that each ends, and where it stops looking.
 _ENDS_OPEN = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -104,6 +108,7 @@ class _TreeBuilder:
         self.nodes = [Node("body", -1, 0)]
         self.title: list[str] = []
         self._open = [0]
+        self._end_tags: list[str] = []
         self._open_tags: Counter[str] = Counter()
         self._silent: list[str] = []
         self._link_depth = 0
@@ -112,24 +117,23 @@ class _TreeBuilder:
         self._run_link_chars = 0
 
     def start_element(self, tag: str, attributes: dict[str, str]) -> None:
+        if self._silent and self._silent[0] in INLINE and tag in BLOCKS and self._in_paragraph():
+            # The block ends the paragraph, and with it an inline element that was left open.
+            self._silent.clear()
         if tag in SILENT:
             self._silent.append(tag)
         elif self._silent:
-            if tag in BLOCKS:
+            if tag in BLOCKS or tag == self._silent[-1]:
                 self._silent.append(tag)
         elif tag in BLOCKS:
-            self.end_block()
-            self._end_implied(tag)
-            self.nodes.append(Node(tag, self._open[-1], len(self._open), _names(attributes)))
-            self._open.append(len(self.nodes) - 1)
-            self._open_tags[tag] += 1
+            self._start_block(tag, _names(attributes), tag)
+        elif "-" in tag and not self._run and not self._in_paragraph():
+            # A custom element between blocks is a `div` by another name.
+            self._start_block("div", f"{tag} {_names(attributes)}".rstrip(), tag)
         elif tag in ("br", "hr"):
             self.end_block()
-        else:
-            if tag == "a" and "href" in attributes:
-                self._link_depth = len(self._open)
-            if attributes and not self._run:
-                self._run_names = self._run_names or _names(attributes)
+        elif attributes:
+            self._start_inline(tag, _names(attributes), tag == "a" and "href" in attributes)
 
     def end_element(self, tag: str) -> None:
         if tag in self._silent[-MAX_DEPTH:]:
@@ -161,16 +165,37 @@ class _TreeBuilder:
             self.nodes.append(Node(TEXT, *place, self._run_names, text, links))
         self._run, self._run_names, self._run_link_chars = [], "", 0
 
+    def _start_block(self, tag: str, names: str, end_tag: str) -> None:
+        self.end_block()
+        self._end_implied(tag)
+        self.nodes.append(Node(tag, self._open[-1], len(self._open), names))
+        self._open.append(len(self.nodes) - 1)
+        self._end_tags.append(end_tag)
+        self._open_tags[end_tag] += 1
+
+    def _start_inline(self, tag: str, names: str, is_link: bool) -> None:
+        if tag in INLINE and not SILENT_NAMES.isdisjoint(names.lower().split()):
+            self._silent.append(tag)
+            return
+        if is_link:
+            self._link_depth = len(self._open)
+        if not self._run:
+            self._run_names = self._run_names or names
+
+    def _in_paragraph(self) -> bool:
+        innermost = self.nodes[self._open[-1]].tag
+        return innermost == "p" or innermost in HEADINGS
+
     def _close(self) -> str:
-        tag = self.nodes[self._open.pop()].tag
+        self._open.pop()
+        tag = self._end_tags.pop()
         self._open_tags[tag] -= 1
         if len(self._open) < self._link_depth:
             self._link_depth = 0
         return tag
 
     def _end_implied(self, tag: str) -> None:
-        innermost = self.nodes[self._open[-1]].tag
-        if innermost == "p" or innermost in HEADINGS or len(self._open) > MAX_DEPTH:
+        if self._in_paragraph() or len(self._open) > MAX_DEPTH:
             self._close()
         if tag in _ENDS_OPEN:
             ended, limits = _ENDS_OPEN[tag]

@@ -6,6 +6,7 @@ from array import array
 from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 
@@ -27,19 +28,36 @@ MARKS = {
     BANNER: "head header masthead top".split(),
     ARTICLE: "article articlebody body content entry main post prose story text".split(),
 }
+# Words that are often run together with those, as in `adbox` or `usercomments`.
+FILLERS = """area bar block bottom box container left links list page panel reader right section
+    site slot sub unit user wrap wrapper""".split()
 PARAGRAPHS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl"}
+CELLS = {"td", "th"}
 NEVER_CORE = {"nav", "aside", "footer"}
+# A shorter text may be a label, such as a name; a shorter title may begin a heading by chance.
+LABEL_CHARS, TITLE_CHARS = 32, 16
 
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as `has-sidebar` or `tag-social` tell of an element's state or topic, not what it is.
+_INCIDENTAL = re.compile(r"(?:has|with|without|no|tag|category)[-_].*|.*[-_](?:open|enabled)")
+_KNOWN_WORDS = frozenset(FILLERS).union(*MARKS.values())
+_LONGEST_WORD = max(map(len, _KNOWN_WORDS))
 _REMEMBERED = 100_000
 
 
 def mark_of(tag: str, names: str) -> str:
     """The first kind in `MARKS` that the tag or a word of the names belongs to, or nothing."""
-    words = {tag, *map(str.lower, _WORDS.findall(names))}
+    telling = " ".join(filterfalse(_INCIDENTAL.fullmatch, names.split()))
+    words = {tag}.union(*(_parts(word.lower()) for word in _WORDS.findall(telling)))
     return next((mark for mark, known in MARKS.items() if not words.isdisjoint(known)), "")
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """The two known words that a word is made of, or else the word itself."""
+    cuts = ((word[:at], word[at:]) for at in range(2, min(len(word), _LONGEST_WORD + 1)))
+    return next(filter(_KNOWN_WORDS.issuperset, cuts), (word,))
+
+
 class Describer:
     """Turns the nodes of pages into trees of hashed features."""
 
@@ -68,6 +86,7 @@ class Describer:
                 ("names", node.names),
                 ("mark", mark, is_text and chars.bit_length() > 7),
                 ("mark, place", mark, to_headline == "around", to_core == "around"),
+                ("mark, section", mark, to_section, is_paragraph),
                 ("text, links", is_text, links),
                 ("paragraph, links", is_paragraph, links, central),
                 ("length", is_text, chars.bit_length() // 2),
@@ -76,6 +95,10 @@ class Describer:
                 ("core, section", to_core, to_section, page.core_place),
                 ("section", to_section, to_headline),
                 ("like siblings", usual, bool(node.names), is_paragraph, to_core),
+                ("usual, mark", usual, mark, to_section, page.opening[number]),
+                ("links, headline", links, to_headline, is_paragraph),
+                ("copyright", node.text.startswith("\N{COPYRIGHT SIGN}")),
+                ("opening", page.opening[number], to_section, to_headline == "after"),
             )
             buckets.extend(map(self._bucket, features))
         salience = np.array([len(n.text) - n.link_chars for n in nodes]) / (page.prose[0] or 1)
@@ -85,12 +108,24 @@ class Describer:
         return Forest(parents, depths, np.reshape(buckets, (len(nodes), -1)), salience)
 
 
+def _opening(node: Node, parent: Node) -> str:
+    """What kind of block of text a node is; nothing for an element."""
+    if not node.text:
+        return ""
+    if 2 * node.link_chars > len(node.text):
+        return "link"
+    if parent.tag in HEADINGS:
+        return "heading"
+    return "label" if parent.tag not in PARAGRAPHS and len(node.text) < LABEL_CHARS else "paragraph"
+
+
 class _Outline:
     """The amounts of text under each node, and three landmarks of the page.
 
     The `headline` is the heading that best matches the title. The `section` is the first element
     around the headline that holds more prose than it. The `core` is the element with the most
-    prose in paragraphs of its own.
+    prose in paragraphs of its own. An element's `opening` tells how its text begins: comments and
+    teasers open with a name or a link, and parts of an article with a heading or a paragraph.
     """
 
     def __init__(self, nodes: Sequence[Node], marks: Sequence[str], title: str):
@@ -98,26 +133,29 @@ class _Outline:
         self.chars = [len(node.text) for node in nodes]
         self.prose = [len(node.text) - node.link_chars for node in nodes]
         self.last = list(range(len(nodes)))
+        self.opening = [_opening(node, nodes[node.parent]) for node in nodes]
         own, by_kind = [0] * len(nodes), Counter()
         for number in range(len(nodes) - 1, 0, -1):
             node, prose = nodes[number], self.prose[number]
             self.chars[node.parent] += self.chars[number]
             self.prose[node.parent] += prose
             self.last[node.parent] = max(self.last[node.parent], self.last[number])
+            self.opening[node.parent] = self.opening[number] or self.opening[node.parent]
             by_kind[node.parent, node.tag, node.names] += prose
             is_one_block = self.chars[number] == self.chars[self.last[number]]
+            is_one_block &= node.tag not in CELLS
             if (node.tag in PARAGRAPHS or is_one_block) and marks[number] in ("", ARTICLE):
                 own[node.parent] += prose
         self.usual_child = {kind[0]: kind[1:] for kind in sorted(by_kind, key=by_kind.get)}
 
         self.in_article = self._within([mark == ARTICLE for mark in marks])
-        self.headline, matches_title = self._find_headline(title)
+        self.headline, matches_title = self._find_headline(title, own)
         self.section = self.headline
         while self.section and (
             self.prose[self.section] <= self.prose[self.headline] or marks[self.section] == BANNER
         ):
             self.section = nodes[self.section].parent
-        # A wrapper may well be called `has-sidebar`. What holds the page's title is not furniture.
+        # A wrapper may be called `sidebar-layout`. What holds the page's title is not furniture.
         places = zip(marks, self.relations(self.headline if matches_title else None), strict=True)
         aside = self._within([mark == FURNITURE and place != "around" for mark, place in places])
         self.outside = self._within([node.tag in NEVER_CORE for node in nodes])
@@ -137,17 +175,22 @@ class _Outline:
             chosen[number] |= chosen[node.parent]
         return chosen
 
-    def _find_headline(self, title: str) -> tuple[int | None, bool]:
-        """The likeliest heading, and whether it makes up most of the title."""
+    def _find_headline(self, title: str, own: Sequence[int]) -> tuple[int | None, bool]:
+        """The likeliest heading, and whether it makes up most of the title, which may be cut short.
+
+        Where the title doesn't tell, it is the `h1` with the most prose beside it, which the name
+        of the site seldom has.
+        """
         aside, candidates = self._within([mark == FURNITURE for mark in self._marks]), []
         for number, node in enumerate(self._nodes):
             if node.tag in HEADINGS and (text := self._nodes[self.last[number]].text):
-                may_lead = node.tag == "h1" or 2 * len(text) > len(title)
-                shared = len(text) * (may_lead and text in title)
-                if (matches := 2 * shared > len(title)) or node.tag == "h1":
+                begins_alike = len(title) >= TITLE_CHARS and text.startswith(title)
+                matches = begins_alike or (2 * len(text) > len(title) and text in title)
+                if matches or node.tag == "h1":
+                    standing = (self.in_article[number], own[node.parent] - self.prose[number])
                     is_prose = self.prose[number] > 0
-                    candidates.append((matches, not aside[number], shared, is_prose, -number))
-        return (-max(candidates)[-1], max(candidates)[0]) if candidates else (None, False)
+                    candidates.append((matches, not aside[number], *standing, is_prose, number))
+        return (max(candidates)[-1], max(candidates)[0]) if candidates else (None, False)
 
     def relations(self, landmark: int | None) -> list[str]:
         """Where each node lies with respect to a landmark."""

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lateclock.llm.dom import MAX_DEPTH, parse_page
-from lateclock.llm.dom_features import Describer
+from lateclock.llm.dom_features import ARTICLE, FURNITURE, Describer, mark_of
 from lateclock.llm.extraction import extract_main_text, fit_extractor, label_by_markup
 from lateclock.llm.tree_model import (
     BUCKETS,
@@ -30,7 +30,8 @@ TREE = Forest(
 )
 WEIGHTS = np.random.default_rng(2).normal(size=(BUCKETS, 3))
 FRAGMENTS = """<p> </p> <div> </div> <li> <td> <tr> </table> <h1> <a href=x> </a> <svg> <script>
-    </script> <title> <!-- --> <![x]> <![CDATA[ <? </ < > &# &#x0; &amp text <br/> <b""".split()
+    </script> <title> <!-- --> <![x]> <![CDATA[ <? </ < > &# &#x0; &amp text <br/> <b
+    <x-y> </x-y> <span/hidden> </span>""".split()
 
 
 def probabilities(weights: np.ndarray) -> dict[tuple[int, ...], float]:
@@ -98,6 +99,35 @@ def test_pages_are_read_as_blocks_of_visible_text(html, blocks):
     assert max(node.depth for node in nodes) <= MAX_DEPTH + 1
 
 
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        ('<p>a<span style="display: none">b<span>c</span>d</span> e', ["a e"]),
+        ('<p>a <ins class="big adsbygoogle">b</ins><span class="comment">c</span>', ["a c"]),
+        ("<p>a<img hidden>b<span hidden>c<p>d", ["ab", "d"]),
+        ('<div>a <a class="ad" href="/"><div>b</div>c</a>d</div>', ["a d"]),
+    ],
+    ids="nested advert left-open around-a-block".split(),
+)
+def test_hidden_text_and_adverts_within_a_block_are_left_out(html, blocks):
+    assert [node.text for node in parse_page(html)[0] if node.text] == blocks
+
+
+def test_a_custom_element_is_a_block_only_between_blocks():
+    nodes, _ = parse_page("<site-menu>a</site-menu><p><x-b>b</x-b> c</p>d <x-b>e</x-b>")
+    assert [node.text for node in nodes if node.text] == ["a", "b c", "d e"]
+    assert (nodes[1].tag, nodes[1].names, nodes[3].parent) == ("div", "site-menu", 0)
+
+
+def test_names_are_read_word_by_word():
+    marks = {
+        FURNITURE: ["adbox", "usercomments", "topNav", "post related"],
+        ARTICLE: ["maincontent", "post has-sidebar tag-social comments-open"],
+        "": ["commentary", "shadow", "address", "x" * 100_000],
+    }
+    assert all(mark_of("div", name) == mark for mark, names in marks.items() for name in names)
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_a_tree(fragments):
