@@ -3,6 +3,9 @@
 Rules and listed URLs are entries of one table, of any size. A page's URL expands into the few keys
 under which an entry could fit it. A Bloom filter of the entries drops nearly all keys during the
 scan, and an exact hash join removes the false positives among the rest.
+
+One rule, such as that for `com`, can fit most pages. So rules and listed URLs are joined apart, and
+the rules are broadcast if their measured size allows: no rule's pages then meet in one task.
 """
 
 import string
@@ -16,7 +19,10 @@ from lateclock.workspace import materialize
 ALLOW, BLOCK = "allow", "block"
 # Query parameters that tell where a visitor came from, not which page it is.
 TRACKING = r"^(utm_[^=]*|gclid|fbclid|msclkid|ref)(=|$)"
+MAX_BROADCAST_BYTES = 32 << 20
 
+# What an entry takes in a hash table besides its key.
+_ENTRY_BYTES = 128
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
 
@@ -56,7 +62,11 @@ def canonical_url(url: Column) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, blocklist: DataFrame, max_blocks: int = MAX_BLOCKS
+    pages: DataFrame,
+    rules: DataFrame,
+    blocklist: DataFrame,
+    max_blocks: int = MAX_BLOCKS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """For every page: `page_id`, `host`, `path`, `rule`, `verdict` and `listed`.
 
@@ -67,24 +77,32 @@ def judge_urls(
 
     A null URL, or one without `://`, has an empty host and path and is allowed. Repeated pages are
     repeated in the result. Rules without a host or verdict, and listed URLs without a host, are
-    ignored. The filter has at most `max_blocks` blocks of 64 bytes.
+    ignored. The filter has at most `max_blocks` blocks of 64 bytes. Rules of more than
+    `max_broadcast_bytes` are joined by a shuffle, in which adaptive execution splits hot keys.
     """
     entries = materialize(_entries(rules, blocklist), "url-entries")
+    bloom = BlockedBloomFilter.of(entries, "key", max_blocks)
+    ruled, listed = entries.where("is_rule"), entries.where("NOT is_rule")
     # One row per number of labels in a rule's host and length of its path.
-    shapes = entries.where("is_rule").select("host_labels", "path_length").distinct().collect()
+    n_bytes = F.sum(F.octet_length("key") + _ENTRY_BYTES).alias("n_bytes")
+    shapes = sorted(ruled.groupBy("host_labels", "path_length").agg(n_bytes).collect())
+    are_few = sum(shape.n_bytes for shape in shapes) <= max_broadcast_bytes
     url = F.col("url").cast("string")
     parsed = pages.select("page_id", url, url_host(url).alias("host"), url_path(url).alias("path"))
-    keys = [F.concat(F.lit("="), canonical_url(url))] + [
+    rule_keys = [
         F.concat(F.lit("*"), F.substring_index("host", ".", -labels), F.left("path", F.lit(length)))
-        for labels, length in sorted(shapes)
+        for labels, length, _ in shapes
     ]
-    each_key = F.explode(F.array_distinct(F.array(keys))).alias("key")
-    probes = parsed.select("page_id", "url", each_key)
-    possible = BlockedBloomFilter.of(entries, "key", max_blocks).possible_hits(probes, "key")
+    rule_key = F.explode(F.array_distinct(F.array(rule_keys).cast("array<string>")))
+
+    def matches(key: Column, table: DataFrame) -> DataFrame:
+        probes = parsed.select("page_id", "url", key.alias("key"))
+        return bloom.possible_hits(probes, "key").join(table, "key")
 
     strength = F.struct(F.length("key"), -F.col("path_length"), "verdict", "key")
     hits = (
-        possible.join(entries.hint("shuffle_hash"), "key")
+        matches(rule_key, ruled.hint("broadcast" if are_few else "shuffle_hash"))
+        .union(matches(_listed_key(url), listed.hint("shuffle_hash")))
         .groupBy(F.col("page_id").alias("hit_id"), F.col("url").alias("hit_url"))
         .agg(
             F.max(F.when(F.col("is_rule"), strength)).alias("best"),
@@ -114,12 +132,16 @@ def _entries(rules: DataFrame, blocklist: DataFrame) -> DataFrame:
         F.length(path).alias("path_length"),
     )
     listed = blocklist.where(url_host(F.col("url")) != "").select(
-        F.concat(F.lit("="), canonical_url(F.col("url"))).alias("key"),
-        F.lit(False).alias("is_rule"),
+        _listed_key(F.col("url")).alias("key"), F.lit(False).alias("is_rule")
     )
     return ruled.unionByName(listed, allowMissingColumns=True).distinct()
 
 
+def _listed_key(url: Column) -> Column:
+    """As a generator, so that the optimizer does not copy the long expression into filters."""
+    return F.explode(F.array(F.concat(F.lit("="), canonical_url(url))))
+
+
 def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, number), F.lit(""))
 

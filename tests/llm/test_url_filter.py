@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lateclock.llm.bloom import BlockedBloomFilter
 from lateclock.llm.url_filter import canonical_url, judge_urls
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, physical_plan
 
 RULE_COLUMNS = "host string, path string, verdict string"
 RULES = [
@@ -43,14 +43,23 @@ def plain_verdict(url: str | None) -> tuple:
     return host, path, rule, verdict, False
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_the_longest_fitting_rule_decides(spark, max_bytes):
     rules = spark.createDataFrame([*RULES, (None, "/", "block"), ("com", "/", None)], RULE_COLUMNS)
     pages = with_clashing_columns(pages_of(spark, URLS))
-    judged = judge_urls(pages.union(pages), rules, pages_of(spark, [None, "no host"]))
+    blocklist = pages_of(spark, [None, "no host"])
+    judged = judge_urls(pages.union(pages), rules, blocklist, max_broadcast_bytes=max_bytes)
     assert_rows(judged, [(i, *plain_verdict(url)) for i, url in enumerate(URLS)] * 2)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(judged))
 
 
+@pytest.mark.parametrize("max_bytes, shuffled_joins", [(0, 2), (1 << 20, 1)])
+def test_only_many_rules_are_joined_by_a_shuffle(spark, max_bytes, shuffled_joins):
+    rules, pages = spark.createDataFrame(RULES, RULE_COLUMNS), pages_of(spark, URLS)
+    plan = physical_plan(judge_urls(pages, rules, pages, max_broadcast_bytes=max_bytes))
+    assert plan.count("ShuffledHashJoin [key") == shuffled_joins
+
+
 def test_empty_tables_block_nothing(spark):
     no_rules, no_pages = spark.createDataFrame([], RULE_COLUMNS), pages_of(spark, [])
     assert judge_urls(no_pages, no_rules, no_pages).isEmpty()
