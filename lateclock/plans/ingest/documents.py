@@ -80,8 +80,8 @@ class DocumentGames:
             .agg(*(chosen(name, "response_id").alias(name) for name in ("response_id", "n_plays")))
         )
 
-    def plays(self, games: DataFrame, seasons: SeasonRange, hot: HotGroups) -> DataFrame:
-        return response_plays(self._responses.where(in_seasons(seasons)), games, hot)
+    def plays(self, games: DataFrame, within: Column, hot: HotGroups) -> DataFrame:
+        return response_plays(self._responses.where(within), games, hot)
 
 
 def load_documents(

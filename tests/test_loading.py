@@ -117,6 +117,21 @@ def test_a_load_with_default_options_keeps_its_finished_portion(load, store):
     assert plays_per_game(store) == {4: 4, 3: 3, 2: 2}
 
 
+@pytest.mark.parametrize("plays_per_commit, first_games, n_commits", [(10**8, 8, 2), (1, 2, 8)])
+def test_a_single_season_commits_in_ranges_of_games(
+    spark, store, monkeypatch, plays_per_commit, first_games, n_commits
+):
+    monkeypatch.setattr("lateclock.operators.loading.PLAYS_PER_COMMIT", plays_per_commit)
+    rows = [raw(row, game_id=game_id(1 + row // 2), season=2020) for row in range(32)]
+    source = FeedGames(frame(spark, PLAY_FEED, rows))
+    with pytest.raises(Stopped), stopping(1):
+        load_games(store, source, None)
+    assert plays_per_game(store) == dict.fromkeys(range(1, first_games + 1), 2)
+    assert load_games(store, source, None, LoadOptions(force=True)) == 16
+    assert plays_per_game(store) == dict.fromkeys(range(1, 17), 2)
+    assert len(store.log.numbers()) == 1 + n_commits
+
+
 def test_large_seasons_commit_one_by_one_and_small_ones_together():
     def spans(plays_due: dict[int, int]) -> list[tuple[int, int]]:
         return [(portion.first, portion.last) for portion in portions(plays_due, None)]
