@@ -7,12 +7,17 @@ within that distance. Every link then lies inside one cell, and the cells join i
 Vectors within half the distance of their pivot form a cell of their own, its ball. By the triangle
 inequality they all link with each other, so a large group of near copies is counted, not compared.
 
+Several cells form a region, which one task joins cell by cell. A vector travels once to each
+region, with a bit for each of the cells that it visits there.
+
 How much the pivots prune depends on the data. Clustered vectors visit few cells; vectors spread
 evenly over many dimensions visit most, and the work approaches one comparison per pair.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations_with_replacement, product
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +28,19 @@ from pyspark.sql import functions as F
 from lateclock.llm.components import connected_components, unite
 from lateclock.llm.texts import bounds_of, to_lists
 from lateclock.llm.training import bounded_sample
-from lateclock.llm.vectors import inner_products, is_usable, to_matrix
+from lateclock.llm.vectors import BLOCK_VALUES, inner_products, is_usable, to_matrix
 from lateclock.workspace import materialize, release
 
 MIN_COSINE = 0.9
-# Room for rounding: in the bounds on distances, and in the cosines of a matrix product.
-DISTANCE_SLACK, COSINE_SLACK = 1e-6, 1e-9
+# Room for rounding in the bounds on distances.
+DISTANCE_SLACK = 1e-6
+MAX_REGION_CELLS = 63
 
-_STRIP_ROWS = 256
+_STRIP_ROWS, _BLOCK_ROWS = 256, 512
+_STAY = "struct<region: long, cells: long>"
 
-# For each vector length, the number of its first pivot and its pivots as unit vectors. Pivot p has
-# two cells: 2p + 1 is its ball, and 2p holds its other vectors.
+# For each vector length, the number of its first pivot and its pivots as unit vectors. Each run of
+# pivots has two regions: an odd one for their balls, and an even one for their other vectors.
 Pivots = dict[int, tuple[int, np.ndarray]]
 
 
@@ -42,6 +49,7 @@ def embedding_groups(
     min_cosine: float = MIN_COSINE,
     cell_rows: int = 4096,
     max_pivots: int = 2048,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """For every row: `vec_id`, `n_links`, `component_id` and `kept`.
 
@@ -51,9 +59,9 @@ def embedding_groups(
     link. A row without an id, or with a null, zero or not wholly finite vector, links with nothing
     and is its own component.
 
-    There is a sampled pivot for every `cell_rows` distinct vectors, up to `max_pivots`. Larger
-    cells are joined in tiles of twice that many rows a side. Copies are joined once, and a tile
-    returns counts and a spanning forest, so a large group never becomes pairs.
+    There is a sampled pivot for every `cell_rows` distinct vectors, up to `max_pivots`. Regions are
+    joined in tiles of about `block_values` components a side at most. Copies are joined once, and
+    a tile returns counts and a spanning forest, so a large group never becomes pairs.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     usable = rows.where(is_usable())
@@ -61,11 +69,17 @@ def embedding_groups(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
     distinct = materialize(distinct, "distinct-vectors")
-    pivots = choose_pivots(distinct, min(-(-distinct.count() // cell_rows), max_pivots), min_cosine)
-    placed = materialize(place_in_cells(distinct, pivots, min_cosine), "cells")
+    n_rows, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    n_pivots = min(-(-n_rows // cell_rows), max_pivots)
+    pivots = choose_pivots(distinct, n_pivots, min_cosine)
+    # Parts are as large as memory allows, if their pairs still give every core a tile.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    part_rows = min(max(n_rows // isqrt(cores), 2 * cell_rows), -(-block_values // (longest or 1)))
+    region_cells = min(max(part_rows // (2 * cell_rows), 1), MAX_REGION_CELLS)
+    placed = materialize(place_in_cells(distinct, pivots, min_cosine, region_cells), "cells")
     release(distinct)
 
-    tiles = _tiles(placed, 2 * cell_rows).groupBy("cell", "low_part", "high_part")
+    tiles = _tiles(placed, part_rows).groupBy("region", "low_part", "high_part")
     linked = tiles.applyInArrow(
         lambda tile: _join_tile(tile, min_cosine), "node long, root long, links long"
     )
@@ -88,24 +102,32 @@ def embedding_groups(
 
 
 def choose_pivots(distinct: DataFrame, count: int, min_cosine: float) -> Pivots:
-    """Of that many sampled vectors, those that link with no earlier one."""
+    """Of that many sampled vectors, those that link with no earlier one.
+
+    Each moves to the mean of the sampled vectors that it links with. From the centre of a large
+    group of near copies, the ball reaches more of them than from any member.
+    """
     sample = bounded_sample(distinct, F.col("node"), count).toArrow()
     pivots, first_number = {}, 0
     for length, rows in _by_length(sample):
         units = _unit(to_matrix(rows["embedding"]))
-        units = units[~np.tril(units @ units.T >= min_cosine, -1).any(axis=1)]
+        linked = (units @ units.T >= max(min_cosine, 0)) | np.eye(len(units), dtype=bool)
+        units = _unit(linked[~np.tril(linked, -1).any(axis=1)] @ units)
         pivots[length] = first_number, units
         first_number += len(units)
     return pivots
 
 
-def place_in_cells(distinct: DataFrame, pivots: Pivots, min_cosine: float) -> DataFrame:
-    """Add each vector's `home` cell and the cells that it `visits`.
+def place_in_cells(
+    distinct: DataFrame, pivots: Pivots, min_cosine: float, region_cells: int = 1
+) -> DataFrame:
+    """Add each vector's `home` and its `visits`: each a `region` and a bit mask of `cells` in it.
 
     Vectors of a length that no pivot has take the first axis for one, numbered minus that length.
     """
-    place = partial(_place, pivots=pivots, reach=_distance(min_cosine))
-    return distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, home long, visits array<long>")
+    place = partial(_place, pivots=pivots, reach=_distance(min_cosine), region_cells=region_cells)
+    columns = f"{distinct.schema.toDDL()}, home {_STAY}, visits array<{_STAY}>"
+    return distinct.mapInArrow(place, columns)
 
 
 def _distance(cosine: np.ndarray | float) -> np.ndarray:
@@ -128,24 +150,41 @@ def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.Record
 
 
 def _place(
-    batches: Iterator[pa.RecordBatch], pivots: Pivots, reach: float
+    batches: Iterator[pa.RecordBatch], pivots: Pivots, reach: float, region_cells: int
 ) -> Iterator[pa.RecordBatch]:
     strips = (b[i : i + _STRIP_ROWS] for b in batches for i in range(0, len(b), _STRIP_ROWS))
     for length, rows in (group for strip in strips for group in _by_length(strip)):
         first_number, own_pivots = pivots.get(length, (-length, np.eye(1, length)))
-        homes, visits = _cells_of(_unit(to_matrix(rows["embedding"])), own_pivots, reach)
-        cells = to_lists(np.nonzero(visits)[1] + 2 * first_number, bounds_of(visits.sum(axis=1)))
-        homes = pa.array(homes + 2 * first_number)
-        yield rows.append_column("home", homes).append_column("visits", cells)
+        units = _unit(to_matrix(rows["embedding"]))
+        home, visits = (
+            _stays(cells, 2 * first_number, region_cells)
+            for cells in _cells_of(units, own_pivots, reach, region_cells)
+        )
+        yield rows.append_column("home", home.values).append_column("visits", visits)
+
 
+def _stays(cells: np.ndarray, first_region: int, region_cells: int) -> pa.Array:
+    """For each vector, the list of the regions in which it has cells, with their masks."""
+    places = np.arange(cells.shape[1]) % region_cells
+    masks = np.add.reduceat(cells << places[:, None], np.flatnonzero(places == 0), axis=1)
+    masks = masks.reshape(len(cells), -1)
+    fields = [np.nonzero(masks)[1] + first_region, masks[masks > 0]]
+    stays = pa.StructArray.from_arrays(fields, ["region", "cells"])
+    return to_lists(stays, bounds_of(np.count_nonzero(masks, axis=1)))
 
-def _cells_of(units: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's own cell, and for every cell whether the vector must visit it."""
+
+def _cells_of(
+    units: np.ndarray, pivots: np.ndarray, reach: float, region_cells: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """By vector, pivot and kind of cell (1: the ball): is it the home, and must it be visited?"""
     away = _distance(units @ pivots.T)
     nearest, near = away.argmin(axis=1, keepdims=True), away.min(axis=1, keepdims=True)
     in_ball, reach = near <= reach / 2 - DISTANCE_SLACK, reach + DISTANCE_SLACK
     # Of two cells of a kind only one hosts the other's vectors, the smaller and the larger in turn.
-    step = np.arange(len(pivots)) - nearest
+    # Between two regions all visits go the same way, so that only one of them has to travel.
+    numbers = np.arange(len(pivots))
+    step = numbers // region_cells - nearest // region_cells
+    step = np.where(step == 0, numbers - nearest, step)
     is_host = np.where(step % 2 == 1, step > 0, step < 0)
     # By the triangle inequality, any vector of another pivot is at least half the difference away.
     # The distance to the plane halfway between the two pivots sharpens that bound.
@@ -153,17 +192,17 @@ def _cells_of(units: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.n
     to_rest = ~in_ball & is_host & (away - near <= 2 * reach)
     to_rest &= away**2 - near**2 <= 2 * reach * between + DISTANCE_SLACK
     to_ball = (~in_ball | is_host) & (away <= reach + reach / 2)
-    visits = np.stack([to_rest, to_ball], axis=2).reshape(len(units), -1)
-    return (2 * nearest + in_ball)[:, 0], visits
+    is_home = (numbers == nearest)[:, :, None] & np.dstack([~in_ball, in_ball])
+    return is_home, np.dstack([to_rest, to_ball])
 
 
-def _is_ball(cell: str) -> Column:
-    return F.col(cell) % 2 != 0
+def _is_ball(region: str) -> Column:
+    return F.col(region) % 2 != 0
 
 
 def _ball_links(placed: DataFrame) -> DataFrame:
     """For each vector in a ball: the ball's first node, and how many other rows the ball holds."""
-    members = placed.where(_is_ball("home"))
+    members = placed.where(_is_ball("home.region"))
     # One row per pivot.
     balls = members.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
     links = (F.col("size") - F.col("copies")).alias("links")
@@ -171,27 +210,28 @@ def _ball_links(placed: DataFrame) -> DataFrame:
 
 
 def _tiles(placed: DataFrame, part_rows: int) -> DataFrame:
-    """Deal each cell's own vectors and its visitors into parts; a tile is a pair of parts.
+    """Deal each region's own vectors and its visitors into parts; a tile is a pair of parts.
 
-    Own parts are numbered first. They meet the visitors and, except in a ball, each other.
+    Own parts are numbered first. They meet the visitors and, except in balls, each other.
     """
-    stays = F.explode(F.array_prepend("visits", F.col("home"))).alias("cell")
-    members = placed.select("node", "copies", "embedding", "home", stays)
-    is_own = F.col("cell") == F.col("home")
-    # Two rows per pivot.
-    parts = members.groupBy("cell").agg(
+    vector = ["node", "copies", "embedding"]
+    stays = F.posexplode(F.array_prepend("visits", F.col("home"))).alias("place", "stay")
+    members = placed.select(*vector, stays).select(*vector, "place", "stay.*")
+    is_own = F.col("place") == 0
+    # At most two rows per pivot.
+    parts = members.groupBy("region").agg(
         F.ceil(F.count_if(is_own) / part_rows).alias("own_parts"),
         F.ceil(F.count_if(~is_own) / part_rows).alias("visiting_parts"),
     )
     own, visiting, draw = F.col("own_parts"), F.col("visiting_parts"), F.xxhash64("embedding")
     part = F.when(is_own, F.pmod(draw, own)).otherwise(own + F.pmod(draw, visiting))
-    first = F.when(is_own & _is_ball("cell"), own).otherwise(0)
+    first = F.when(is_own & _is_ball("region"), own).otherwise(0)
     last = F.when(is_own, own + visiting).otherwise(own) - 1
     partners = F.when(first <= last, F.sequence(first, last))
     return (
-        members.join(F.broadcast(parts.where(own > 0)), "cell")
+        members.join(F.broadcast(parts.where(own > 0)), "region")
         .withColumn("part", part)
-        .select("cell", "part", "node", "copies", "embedding", F.explode(partners).alias("partner"))
+        .select("region", "cells", "part", *vector, F.explode(partners).alias("partner"))
         .withColumn("low_part", F.least("part", "partner"))
         .withColumn("high_part", F.greatest("part", "partner"))
         .drop("partner")
@@ -199,29 +239,47 @@ def _tiles(placed: DataFrame, part_rows: int) -> DataFrame:
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """For each linked vector of a tile: how many rows it links with, and its set's first node."""
-    nodes, copies, parts = (tile[name].to_numpy() for name in ("node", "copies", "part"))
-    low, high = (tile[name][0].as_py() for name in ("low_part", "high_part"))
-    left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
+    """For each linked vector of a tile: how many rows it links with, and its set's first node.
+
+    Single precision settles nearly all pairs. Those within its error are decided in double.
+    """
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     matrix = _rescaled(to_matrix(tile["embedding"]))
     everyone = np.arange(len(tile))
     norms = np.sqrt(inner_products(matrix, everyone, matrix, everyone))
-    others = matrix[right] / norms[right, None]
+    units = (matrix / norms[:, None]).astype(np.float32)
+    error = (matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
     links, roots = np.zeros(len(tile), np.int64), everyone.copy()
-    for start in range(0, len(left), _STRIP_ROWS):
-        strip, skipped = left[start : start + _STRIP_ROWS], start if low == high else 0
-        cosines = (matrix[strip] / norms[strip, None]) @ others[skipped:].T
-        close = np.flatnonzero(cosines >= min_cosine - COSINE_SLACK)
-        i, j = np.divmod(close, cosines.shape[1])
-        a, b = strip[i], right[skipped + j]
-        is_link = cosines.ravel()[close] >= min_cosine + COSINE_SLACK
+    for left, right in _blocks(tile):
+        cosines = (units[left] @ units[right].T).ravel()
+        close = np.flatnonzero(cosines >= min_cosine - error)
+        if not len(close):
+            continue
+        a, b = left[close // len(right)], right[close % len(right)]
+        is_link = cosines[close] >= min_cosine + error
         x, y = a[~is_link], b[~is_link]
         exact = inner_products(matrix, x, matrix, y) / (norms[x] * norms[y])
         is_link[~is_link] = exact >= min_cosine
-        if low == high:
+        if left is right:
             is_link &= a < b
         a, b = a[is_link], b[is_link]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         unite(roots, a, b)
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+
+
+def _blocks(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cell by cell, the pairs of blocks of a tile's rows that have to be compared."""
+    parts, cells = tile["part"].to_numpy(), tile["cells"].to_numpy()
+    low, high = (tile[name][0].as_py() for name in ("low_part", "high_part"))
+
+    def blocks(part: int, cell: int) -> list[np.ndarray]:
+        rows = np.flatnonzero((parts == part) & ((cells >> cell) & 1))
+        return [rows[at : at + _BLOCK_ROWS] for at in range(0, len(rows), _BLOCK_ROWS)]
+
+    for cell in range(int(cells.max()).bit_length()):
+        if low == high:
+            yield from combinations_with_replacement(blocks(low, cell), 2)
+        else:
+            yield from product(blocks(low, cell), blocks(high, cell))

@@ -6,6 +6,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The most components on one side of a tile. Twice as many halve the shuffle and double the memory.
+BLOCK_VALUES = 1 << 22
+
 
 def is_usable() -> Column:
     """Whether a row has an id, and a vector of finite components that are not all zero."""

@@ -28,10 +28,17 @@ def plain_products(matrix: np.ndarray) -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    "size, min_cosine, cell_rows, max_pivots",
-    [(6, 0.9, 4096, 9), (6, 0.9, 10, 99), (3, 0.995, 10, 99), (6, 0.8, 20, 3)],
+    "size, min_cosine, tiling",
+    [
+        (6, 0.9, {}),
+        (6, 0.9, {"cell_rows": 10}),
+        (6, 0.9, {"cell_rows": 10, "block_values": 120}),
+        (3, 0.995, {"cell_rows": 1}),
+        (3, 0.995, {"cell_rows": 10, "block_values": 180}),
+        (6, 0.8, {"cell_rows": 10, "max_pivots": 3, "block_values": 240}),
+    ],
 )
-def test_links_and_groups_match_all_pairs(spark, size, min_cosine, cell_rows, max_pivots):
+def test_links_and_groups_match_all_pairs(spark, size, min_cosine, tiling):
     matrix = scattered(0, 500, size)
     products = plain_products(matrix)
     norms = np.sqrt(products.diagonal())
@@ -40,7 +47,7 @@ def test_links_and_groups_match_all_pairs(spark, size, min_cosine, cell_rows, ma
     expected = [(i, int(linked[i].sum()) - 1, groups[i], groups[i] == i) for i in range(500)]
     expected += [(i, 0, i, True) for i in range(500, 500 + len(UNUSABLE))]
     vectors = with_clashing_columns(embeddings(spark, [*matrix, *UNUSABLE]))
-    assert_rows(embedding_groups(vectors, min_cosine, cell_rows, max_pivots), expected)
+    assert_rows(embedding_groups(vectors, min_cosine, **tiling), expected)
 
 
 def test_a_cosine_at_the_threshold_links_and_one_just_below_does_not(spark):
@@ -64,14 +71,22 @@ def test_clustered_vectors_visit_few_cells(spark):
     assert placed.agg(F.avg(F.size("visits"))).first()[0] < 5
 
 
-def test_a_large_group_of_near_copies_lies_in_one_ball_and_visits_nothing(spark):
+def test_evenly_spread_vectors_travel_to_half_of_the_regions(spark):
+    rows = embeddings(spark, np.random.default_rng(1).normal(size=(1000, 64)))
+    rows = rows.toDF("node", "embedding")
+    placed = place_in_cells(rows, choose_pivots(rows, 72, 0.9), 0.9, region_cells=8)
+    assert placed.agg(F.max(F.size("visits"))).first()[0] == 5
+
+
+@pytest.mark.parametrize("noise", [0.05, 0.15])
+def test_a_large_group_of_near_copies_lies_in_one_ball_and_visits_nothing(spark, noise):
     rng = np.random.default_rng(2)
     matrix = rng.normal(size=(3000, 64))
-    matrix[:1000] = matrix[0] + 0.05 * matrix[:1000]
+    matrix[:1000] = matrix[0] + noise * matrix[:1000]
     rows = embeddings(spark, matrix).toDF("node", "embedding")
     placed = place_in_cells(rows, choose_pivots(rows, 30, 0.9), 0.9).where("node < 1000")
     ((home, visits),) = placed["home", "visits"].distinct().collect()
-    assert home % 2 == 1 and not visits
+    assert home.region % 2 == 1 and not visits
     groups = embedding_groups(embeddings(spark, matrix), cell_rows=100).groupBy("n_links")
     assert_rows(groups.agg(F.count_if("kept")), [(999, 1), (0, 2000)])
 
