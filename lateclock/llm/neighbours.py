@@ -2,8 +2,9 @@
 
 Queries and candidates are dealt into blocks by a hash, and each pair of blocks is a tile. In a
 tile, products of int8 codes give every score within a known error. A pair survives if its upper
-bound reaches the query's k-th best lower bound, so no true neighbour is lost. Survivors are scored
-in double precision, and each query's lists from its tiles are merged by a heap.
+bound reaches what the query's k-th neighbour is already sure to score, so no true neighbour is
+lost. Survivors are scored in double precision, and each query's lists from its tiles are merged by
+a heap.
 """
 
 import heapq
@@ -20,14 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lateclock.llm.texts import bounds_of, ranges, to_lists
-from lateclock.llm.vectors import inner_products, is_usable, to_matrix
+from lateclock.llm.vectors import BLOCK_VALUES, inner_products, is_usable, to_matrix
 
 NEIGHBOURS = 20
 MAX_CODE = 127
 # Room for the rounding of doubles, as a share of a vector's length.
 ROUNDING = 1e-9
 
-_STRIP_ROWS = 64
+# A tile is worked off in strips of queries by slabs of candidates. The first floor comes from the
+# longest few candidates.
+_STRIP_ROWS, _SLAB_ROWS, _LONGEST_ROWS = 128, 4096, 1024
 _LISTS_AT_ONCE = 64
 _LISTS = pa.schema(
     {"query_id": pa.int64(), "vec_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())}
@@ -65,9 +68,63 @@ class Quantised:
         error = own @ np.vstack([other.norms, other.errors])
         return estimate - error, estimate + error
 
+    def reaching(self, other: "Quantised", floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs (i, j) whose inner product may be `floor[i]` or more.
+
+        Most fail even with the largest error among the others, which takes one comparison a pair.
+        """
+
+        def error(i: np.ndarray | slice, norms: np.ndarray, errors: np.ndarray) -> np.ndarray:
+            return self.errors[i] * norms + (self.norms + self.errors)[i] * errors
+
+        products, unit = self.codes @ other.codes.T, other.scales.max()
+        needed = floor - error(slice(None), other.norms.max(), other.errors.max())
+        largest = self.codes.shape[1] * MAX_CODE**2
+        rounding = 4 * largest * np.finfo(products.dtype).eps
+        needed = np.clip(needed / (self.scales * unit), -largest, largest) - rounding
+        shares, needed = (v.astype(products.dtype) for v in (other.scales / unit, needed))
+        i, j = np.divmod(np.flatnonzero(~(products * shares < needed[:, None])), len(shares))
+        estimate = products[i, j] * self.scales[i] * other.scales[j]
+        reaches = ~(estimate + error(i, other.norms[j], other.errors[j]) < floor[i])
+        return i[reaches], j[reaches]
+
+
+class Candidates:
+    """The candidates of a tile, longest first, since those raise a query's floor soonest."""
+
+    def __init__(self, ids: np.ndarray, matrix: np.ndarray, k: int):
+        # More than k of everything, since the query's own id is still among the candidates.
+        ids, matrix = _first_copies(ids, matrix, k + 1)
+        order = np.argsort(-np.linalg.norm(matrix, axis=1))
+        self._ids, self._matrix, self._k = ids[order], matrix[order], k
+        self._enough = min(k + np.unique(ids, return_counts=True)[1].max(), len(ids))
+        self._longest = Quantised.of(self._matrix[: max(_LONGEST_ROWS, self._enough)])
+        starts = range(0, len(ids), _SLAB_ROWS)
+        self._slabs = {at: Quantised.of(self._matrix[at : at + _SLAB_ROWS]) for at in starts}
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
+        """Each query's best k, as one sorted list."""
+        codes, k = Quantised.of(queries), self._k
+        least, _ = codes.product_bounds(self._longest)
+        floor = np.partition(least, -self._enough, axis=1)[:, -self._enough]
+        rows, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for start, slab in self._slabs.items():
+            i, j = codes.reaching(slab, floor)
+            is_other = query_ids[i] != self._ids[start + j]
+            i, j = i[is_other], start + j[is_other]
+            rows, ids = np.append(rows, i), np.append(ids, self._ids[j])
+            scores = np.append(scores, inner_products(queries, i, self._matrix, j))
+            found = np.bincount(rows, minlength=len(queries))
+            kept = np.minimum(found, k)
+            best = np.lexsort((ids, -scores, rows))[ranges(bounds_of(found)[:-1], kept)]
+            rows, ids, scores, bounds = rows[best], ids[best], scores[best], bounds_of(kept)
+            floor[kept == k] = scores[bounds[1:][kept == k] - 1]
+        lists = [to_lists(values, bounds) for values in (ids, scores)]
+        return pa.record_batch([query_ids, *lists], schema=_LISTS)
+
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS, block_rows: int = 16_384
+    queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS, block_rows: int | None = None
 ) -> DataFrame:
     """Each query's k largest inner products: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
@@ -76,16 +133,20 @@ def nearest_neighbours(
     Only vectors of the same length are compared. A row without an id, or with a null, zero or not
     wholly finite vector, takes no part.
 
-    A tile holds about `block_rows` rows a side at most, however many of them are copies.
+    A tile holds about `block_rows` rows a side at most, however many of them are copies. By
+    default, that is as many as have `BLOCK_VALUES` components.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
     asking, listed = (
         rows.select(F.col("vec_id").cast("long"), "embedding") for rows in (queries, candidates)
     )
-    query_blocks = max(-(-asking.count() // block_rows), 1)
+    sizes = (F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1)))
+    (n_asking, length), (n_listed, other) = (rows.agg(*sizes).first() for rows in (asking, listed))
+    block_rows = block_rows or -(-BLOCK_VALUES // max(length, other))
+    query_blocks = max(-(-n_asking // block_rows), 1)
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    blocks = max(-(-listed.count() // block_rows), -(-cores // query_blocks))
+    blocks = max(-(-n_listed // block_rows), -(-cores // query_blocks))
 
     def own(count: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
@@ -115,24 +176,11 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     asking, listed = tile.filter(is_query), tile.filter(~is_query)
     if not len(asking) or not len(listed):
         return _LISTS.empty_table()
-    # More than k of everything, since the query's own id is still among the candidates.
-    ids, matrix = _first_copies(listed["vec_id"].to_numpy(), to_matrix(listed["embedding"]), k + 1)
-    wanted = min(k + np.unique(ids, return_counts=True)[1].max(), len(ids))
-    codes, lists = Quantised.of(matrix), []
-    for strip in asking.combine_chunks().to_batches(_STRIP_ROWS):
-        query_ids, queries = strip["vec_id"].to_numpy(), to_matrix(strip["embedding"])
-        least, most = Quantised.of(queries).product_bounds(codes)
-        floor = np.partition(least, -wanted, axis=1)[:, -wanted, None]
-        rows, others = np.divmod(np.flatnonzero(~(most < floor)), len(ids))
-        is_other = query_ids[rows] != ids[others]
-        rows, others = rows[is_other], others[is_other]
-        scores = inner_products(queries, rows, matrix, others)
-        found = np.bincount(rows, minlength=len(strip))
-        kept = np.minimum(found, k)
-        best = np.lexsort((ids[others], -scores, rows))[ranges(bounds_of(found)[:-1], kept)]
-        columns = [to_lists(values[best], bounds_of(kept)) for values in (ids[others], scores)]
-        lists.append(pa.record_batch([query_ids, *columns], schema=_LISTS))
-    return pa.Table.from_batches(lists)
+    candidates = Candidates(listed["vec_id"].to_numpy(), to_matrix(listed["embedding"]), k)
+    return pa.Table.from_batches(
+        candidates.search(strip["vec_id"].to_numpy(), to_matrix(strip["embedding"]))
+        for strip in asking.combine_chunks().to_batches(_STRIP_ROWS)
+    )
 
 
 def _first_copies(ids: np.ndarray, matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

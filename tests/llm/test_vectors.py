@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lateclock.llm.neighbours import Quantised, nearest_neighbours
+from lateclock.llm.neighbours import Candidates, Quantised, nearest_neighbours
 from lateclock.llm.range_join import choose_pivots, embedding_groups, place_in_cells
 from tests.llm.support import embeddings, smallest_reachable, with_clashing_columns
 from tests.support import assert_rows
@@ -112,6 +112,18 @@ def test_neighbours_match_all_pairs_with_ties_to_the_smaller_id(spark, k, block_
     assert_rows(found, expected, tolerance=0)
 
 
+@pytest.mark.parametrize("k, size, spread", [(20, 16, 0), (5, 3, 30), (5000, 4, 1), (20, 1, 0)])
+def test_a_tile_of_many_slabs_loses_no_neighbour(k, size, spread):
+    matrix = scattered(4, 12_000, size)
+    matrix *= 10.0 ** np.random.default_rng(5).integers(-spread, spread + 1, (len(matrix), 1))
+    ids = np.arange(len(matrix))
+    for found in Candidates(ids, matrix, k).search(ids[:40], matrix[:40]).to_pylist():
+        scores = np.cumsum(matrix[found["query_id"]] * matrix, axis=1)[:, -1]
+        ranked = np.argsort(-scores, kind="stable")
+        best = ranked[ranked != found["query_id"]][:k]
+        assert (found["vec_ids"], found["scores"]) == (best.tolist(), scores[best].tolist())
+
+
 def test_repeated_rows_count_once_and_other_lengths_not_at_all(spark):
     values = [[1.0, 0.0], [1.0, 0.0], [2.0, 1.0], [2.0, 1.0], [-1.0, 0.0], [9.0], [9.0, 9.0]]
     vectors = embeddings(spark, values, [0, 0, 1, 1, 2, 3, None])
