@@ -7,6 +7,7 @@ scored text has one more dimension, of weight sqrt(number of words), so a stray
 is far from every example. Nothing is shuffled but the examples and one count per term and task.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -34,12 +35,15 @@ TOXIC_FROM = 0.5
 STEM_LETTERS = 5
 # The value of the G statistic that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
+# More examples offer chance more terms, so the bar is at least this many times their logarithm.
+PER_LOG_EXAMPLES = 2.5
 # Among many examples even "and" differs significantly, so a term must also be this much likelier.
 MIN_LIFT = 5
 # A neighbour's vote is its cosine to this power. The prior keeps the logarithm of no votes finite.
 VOTE_POWER, PRIOR_VOTE = 4, 0.1
 
 _PORTION_BYTES = 2 << 20
+_SKETCH_WORDS = 4
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _ASSESSMENT = (
     "score double, terms array<string>, "
@@ -187,19 +191,33 @@ def _struct(**fields: pa.Array | np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _one_per_family(examples: DataFrame) -> pa.Table:
+    """`doc_id` and `label` of one example for each label and family of near copies.
+
+    Texts are of one family if the words with the smallest hashes are the same in both.
+    """
+    hashes = F.transform(F.split("text", r"\s+"), lambda word: F.xxhash64(word))
+    sketch = F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_WORDS)
+    firsts = examples.groupBy("label", sketch.alias("sketch")).agg(F.min("doc_id").alias("doc_id"))
+    return firsts.drop("sketch").toArrow()
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms that are most significantly tied to one label, by the G-test.
 
-    A text counts 1 + ln(count) for a term, and it takes at least two texts with that label.
+    A text counts 1 + ln(count) for a term, and it takes at least two texts with that label. Near
+    copies count once, or every word of a much copied text would seem to tell of its label.
     """
-    sizes = dict(examples.groupBy("label").count().collect())
-    n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
+    counted = _one_per_family(examples)
+    n_toxic = int(counted["label"].to_numpy().sum())
+    n_clean, ids = len(counted) - n_toxic, counted["doc_id"].combine_chunks()
     if not n_clean or not n_toxic:
         return pa.array([], pa.string())
     names = ["term", "toxic_texts", "clean_texts", "toxic", "clean"]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_portions(batches, "text", _PORTION_BYTES):
+        firsts = (batch.filter(pc.is_in(batch["doc_id"], ids)) for batch in batches)
+        for batch in row_portions(firsts, "text", _PORTION_BYTES):
             terms, owners, _ = _terms(batch["text"])
             coded = terms.dictionary_encode()
             cells = coded.indices.to_numpy().astype(np.int64) * len(batch) + owners
@@ -218,11 +236,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     g = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
     marks_toxic = (F.col("toxic_texts") > 1) & (toxic / n_toxic > MIN_LIFT * clean / n_clean)
     marks_clean = (F.col("clean_texts") > 1) & (clean / n_clean > MIN_LIFT * toxic / n_toxic)
+    bar = max(SIGNIFICANT, PER_LOG_EXAMPLES * math.log(len(ids)))
     chosen = (
         examples.mapInArrow(tally, schema(term=STRING, **dict.fromkeys(names[1:], LONG)))
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in names[1:]))
-        .where((marks_toxic | marks_clean) & (g > SIGNIFICANT))
+        .where((marks_toxic | marks_clean) & (g > bar))
         .orderBy(g.desc(), "term")
         .limit(max_terms)
     )
