@@ -14,7 +14,7 @@ from lateclock.settings import SeasonRange
 from lateclock.sources.inputs import GAME_LISTING, LANDED_PLAYS, PLAY_FEED
 from lateclock.sources.play_store import AUDIT, open_store
 from tests.builders import files_under, frame, game_id, listed, play, raw
-from tests.support import Stopped, assert_rows, rows_of, stopping
+from tests.support import Stopped, assert_rows, final_plan, rows_of, settings, stopping
 
 # Games 1 to 4 are listed and in the feed. Game 5 is only listed, and game 6 only in the feed.
 SEASON_OF = {1: 2019, 2: 2020, 3: 2020, 4: 2021, 5: 2021, 6: 2021}
@@ -80,6 +80,14 @@ def test_a_folder_per_game_is_read_without_an_index_of_files(spark, output):
     assert not any("game_id=" in file for file in store.read().inputFiles())
 
 
+def test_many_plays_in_few_game_files_are_not_broadcast(spark, output):
+    store = open_store(spark, output, folder_per_game=True)
+    store.import_plays(frame(spark, LANDED_PLAYS, (play(n, 0, 0, 0) for n in range(5_000))))
+    numbers = spark.range(50_000).toDF("action_number")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "Broadcast" not in final_plan(store.read().join(numbers, "action_number"))
+
+
 def test_the_cap_counts_written_games_newest_season_first(load, store):
     assert load(store, max_games=2, seasons_per_commit=1) == 2
     assert plays_per_game(store).keys() == {4, 2}
