@@ -2,7 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
+from lateclock.catalog import JOBS
 from lateclock.operators.hot_groups import MAX_GROUP_ROWS
+from lateclock.operators.ordered import ROWS_PER_TASK
 from lateclock.operators.possessions import possessions
 from lateclock.plans.analysis.possessions import (
     audit_early_shots,
@@ -12,7 +16,7 @@ from lateclock.plans.analysis.possessions import (
 from lateclock.settings import FREE_THROW, MADE_SHOT, MISSED_SHOT, REBOUND, TURNOVER
 from lateclock.sources.inputs import LANDED_PLAYS
 from tests.builders import NAN, add_rows, frame, play
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, most_shuffled_rows, rows_of, settings
 
 
 def log(*events: tuple[float, str, str], **changes) -> list[dict]:
@@ -117,6 +121,21 @@ def test_the_payoff_runs_from_gaining_the_ball_to_the_buzzer(spark, data_dir):
     )
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "true_possessions",
+    ],
+)
+def test_more_plays_make_more_tasks_and_not_larger_ones(spark, data_dir, name):
+    quarter = baskets(*range(700, 0, -14))
+    add_rows(data_dir, LANDED_PLAYS, (p for g in range(400) for p in log(*quarter, game_id=str(g))))
+    expected = rows_of(JOBS[name](spark, data_dir))
+    with settings(spark, {ROWS_PER_TASK: 1_000, "spark.sql.shuffle.partitions": 2}):
+        most = most_shuffled_rows(spark, lambda: assert_rows(JOBS[name](spark, data_dir), expected))
+    assert most < 2_000
+
+
 def test_each_step_of_the_audit_implies_the_one_before(spark, data_root):
     audit = audit_early_shots(true_possessions(spark, str(data_root / "sf0.01"))).collect()
     assert len({(row.game_id, row.period, row.location) for row in audit}) == len(audit)
