@@ -127,6 +127,7 @@ def test_the_payoff_runs_from_gaining_the_ball_to_the_buzzer(spark, data_dir):
         "true_possessions",
         "deliberate_early_shot_audit",
         "two_for_one_payoff",
+        "possession_spells",
     ],
 )
 def test_more_plays_make_more_tasks_and_not_larger_ones(spark, data_dir, name):
