packed_sequences: number documents without shuffling their token ids

Symptom: Packing 0.51 GB of documents wrote and read 532 MB of shuffle, more than its input.
Evidence: All of it was the exchange under the window in line_up, which carried every token id although the running totals need only each document's hash and length.
Fix: Write the ids once where they are made, number the narrow rows, and send those back to a task that reads their file. Files and row groups are bounded, tasks follow the number of files, and nothing new is broadcast. The corpus pipeline and write_shards share the step.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 343 -> 384 s, shuffle 0.63 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.63 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 102 -> 35 MB; at 6 GB of input CPU 1838 -> 2034 s, shuffle 6.28 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 10.53 -> 6.27 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 102 -> 36 MB; with hot keys, at 0.6 GB of input CPU 199 -> 240 s, shuffle 0.19 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.19 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -45,9 +45,11 @@ def pack_documents(docs: DataFrame, encoder: Encoder, max_length: int = MAX_LENG
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_portions(batches, "ids"):
-            counts, before = (batch[name].flatten().to_numpy() for name in ("pieces", "before"))
+            n_tokens, before = batch["n_tokens"].to_numpy(), batch["before"].flatten().to_numpy()
+            fits = n_tokens[:, None] // lengths
+            counts = np.column_stack([fits[:, 0], fits[:, 1:] % 2]).ravel()
             doc, bucket = np.divmod(np.repeat(np.arange(len(counts)), counts), len(lengths))
-            n_tokens, index = batch["n_tokens"].to_numpy(), ranges(before, counts)
+            index = ranges(before, counts)
             bounds = bounds_of(lengths[bucket])
             ids = to_bytes(batch["ids"])[0].view(dtype).astype("<u4")
             yield pa.record_batch(
@@ -62,4 +64,4 @@ def pack_documents(docs: DataFrame, encoder: Encoder, max_length: int = MAX_LENG
                 }
             )
 
-    return lineup.rows.withColumn("pieces", F.array(pieces)).mapInArrow(cut, _PIECES)
+    return lineup.ids.map_rejoined(lineup.rows, cut, _PIECES)

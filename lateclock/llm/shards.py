@@ -116,7 +116,7 @@ def write_shards(
         cut = partial(_fragments, shards=shards, wanted=range(first, end))
         partition = (F.expr(f"slot div {sequences_per_shard}") - first).cast("int")
         index = (
-            lineup.rows.mapInArrow(cut, _FRAGMENTS)
+            lineup.ids.map_rejoined(lineup.rows, cut, _FRAGMENTS)
             .repartitionById(end - first, partition)
             .sortWithinPartitions("slot", "offset")
             .mapInArrow(write, from_arrow_schema(_INDEX))
@@ -124,7 +124,7 @@ def write_shards(
         with freeing_shuffles(spark):
             index.write.parquet(paths.join(folder, "index", f"from-{first:08d}"))
     paths.write_text(spark, paths.join(folder, MANIFEST), json.dumps(asdict(shards)))
-    release(lineup.table)
+    release(lineup.table, lineup.ids.table)
     return shards
 
 

@@ -14,6 +14,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lateclock.llm.parking import ParkedColumn
 from lateclock.llm.texts import (
     WordMemo,
     bounds_of,
@@ -93,11 +94,15 @@ def tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lineup:
-    """Tokenized documents in order: `rows` with their running totals, from a working `table`."""
+    """Tokenized documents in order: `rows` with their running totals, from a working `table`.
+
+    The rows lack their `ids` until `ids.map_rejoined` brings them back.
+    """
 
     rows: DataFrame
     totals: np.ndarray
     table: DataFrame
+    ids: ParkedColumn
 
 
 def line_up(tokens: DataFrame, amounts: Sequence[Column]) -> Lineup:
@@ -105,17 +110,19 @@ def line_up(tokens: DataFrame, amounts: Sequence[Column]) -> Lineup:
 
     The order is cut into slices by the hash's first bits. Sums run within a slice, and only the
     totals of the slices, 2^18 at most, are collected and broadcast. The result is the same for
-    any number of slices and any partitioning.
+    any number of slices and any partitioning. The ids themselves are not shuffled.
     """
     spark = tokens.sparkSession
     bits = min(int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 6, MAX_SLICE_BITS)
-    ranked = tokens.withColumn("draw", F.xxhash64("doc_id", "ids"))
-    ranked = ranked.withColumn("slice", F.shiftright("draw", 64 - bits))
+    ids = ParkedColumn(tokens.withColumn("draw", F.xxhash64("doc_id", "ids")), "ids")
+    ranked = ids.rest.withColumn("slice", F.shiftright("draw", 64 - bits))
+    # Adaptive execution goes by compressed bytes, and would give a task millions of these rows.
+    ranked = ranked.repartition(ids.n_files, "slice")
     so_far = Window.partitionBy("slice").orderBy("draw", "doc_id")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = F.array(*(F.sum(amount).over(so_far) - amount for amount in amounts))
     with freeing_shuffles(spark):
-        table = materialize(ranked.withColumn("within", within).drop("draw"), "tokens")
+        table = materialize(ranked.withColumn("within", within).drop("draw"), "places")
 
     slices = sorted(table.groupBy("slice").agg(*map(F.sum, amounts)).collect())
     slices = np.array(slices, np.int64).reshape(-1, 1 + len(amounts))
@@ -123,8 +130,8 @@ def line_up(tokens: DataFrame, amounts: Sequence[Column]) -> Lineup:
     earlier = pa.array(list(np.cumsum(sums, axis=0) - sums), pa.list_(pa.int64()))
     starts = spark.createDataFrame(pa.table({"slice": slices[:, 0], "earlier": earlier}))
     before = F.array(*(F.col("earlier")[i] + F.col("within")[i] for i in range(len(amounts))))
-    rows = table.join(F.broadcast(starts), "slice").select(*tokens.columns, before.alias("before"))
-    return Lineup(rows, sums.sum(axis=0), table)
+    rows = table.join(F.broadcast(starts), "slice").withColumn("before", before)
+    return Lineup(rows.drop("slice", "earlier", "within"), sums.sum(axis=0), table, ids)
 
 
 class WordEncoder:

@@ -50,6 +50,14 @@ def open_folder(uri: str) -> fs.SubTreeFileSystem:
     return fs.SubTreeFileSystem(folder, filesystem)
 
 
+def can_open(uri: str) -> bool:
+    """Whether `open_folder` reaches an existing folder. Spark knows more file systems."""
+    try:
+        return open_folder(uri).get_file_info("").type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _new_tree(spark: SparkSession, root: str) -> str:
     if paths.exists(spark, root):
         raise FileExistsError(f"{root} exists already")

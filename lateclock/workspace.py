@@ -47,7 +47,7 @@ def lasting_folder(spark: SparkSession, purpose: str) -> str:
     return paths.join(shared_folder(spark), "lateclock", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **write_options: int) -> DataFrame:
     """Compute rows once into a table in the shared folder, where losing an executor can't hurt.
 
     Unlike a checkpoint, the table keeps column pruning, filter pushdown and size statistics.
@@ -55,12 +55,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     with compilable_code(spark):
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.options(**write_options).parquet(folder, compression="zstd")
     table = spark.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
     return table
 
 
+def folder_of(table: DataFrame) -> str:
+    """The URI of the folder of a table that `materialize` returned."""
+    return paths.to_uri(table.sparkSession, _table_folders[table])
+
+
 def release(*tables: DataFrame) -> None:
     """Delete tables that `materialize` returned, once everything that reads them has run."""
     for table in tables:

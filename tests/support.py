@@ -133,6 +133,15 @@ def files_read(rows: DataFrame) -> int:
 
 def most_shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     """The most rows that one task reads from a shuffle, in any job that the work runs."""
+    return max(task.shuffleReadMetrics().recordsRead() for task in _task_metrics(spark, work))
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that all jobs of the work write to shuffles."""
+    return sum(task.shuffleWriteMetrics().bytesWritten() for task in _task_metrics(spark, work))
+
+
+def _task_metrics(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -144,4 +153,4 @@ def most_shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     lists = [store.taskList(stage, 0, 1000) for job in jobs for stage in job.stageIds]
     metrics = [tasks.apply(i).taskMetrics() for tasks in lists for i in range(tasks.size())]
-    return max(one.get().shuffleReadMetrics().recordsRead() for one in metrics if one.isDefined())
+    return [one.get() for one in metrics if one.isDefined()]
