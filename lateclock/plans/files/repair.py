@@ -20,7 +20,7 @@ from lateclock.operators.joins import rows_matching
 from lateclock.operators.normalize import normalize_plays
 from lateclock.plans.files.rewriting import restore_tree
 from lateclock.schemas import GAME_KEY, PLAYS
-from lateclock.session import compilable_code
+from lateclock.session import compilable_code, smaller_tasks
 from lateclock.sources import paths
 from lateclock.sources.file_tree import (
     CONTINUED,
@@ -139,7 +139,7 @@ def _reload(feed: DataFrame, games: DataFrame, output: str) -> None:
     """Write the games to repair beside the tree, and then move each one in."""
     spark, games = feed.sparkSession, games.where(F.col("status") == "repaired")
     staging = f"{STAGED}/{uuid.uuid4().hex}"
-    with scratch_space(spark), compilable_code(spark):
+    with scratch_space(spark), compilable_code(spark), smaller_tasks(spark):
         raw = rows_matching(feed, games, GAME_KEY)
         plays = normalize_plays(raw, HotGroups.counted(games, GAME_KEY, "n_plays"))
         # As in all game files, the ids are in the file itself.

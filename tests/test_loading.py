@@ -10,10 +10,11 @@ import pytest
 from lateclock.operators.loading import FeedGames, LoadOptions, load_games, portions
 from lateclock.operators.normalize import normalize_plays
 from lateclock.plans.files.rewriting import compact_store
+from lateclock.session import TASK_BYTES, smaller_tasks
 from lateclock.settings import SeasonRange
 from lateclock.sources.inputs import GAME_LISTING, LANDED_PLAYS, PLAY_FEED
 from lateclock.sources.play_store import AUDIT, open_store
-from tests.builders import files_under, frame, game_id, listed, play, raw
+from tests.builders import GAME, files_under, frame, game_id, listed, play, raw
 from tests.support import Stopped, assert_rows, final_plan, rows_of, settings, stopping
 
 # Games 1 to 4 are listed and in the feed. Game 5 is only listed, and game 6 only in the feed.
@@ -221,6 +222,39 @@ def test_running_scores_follow_the_play_numbers_within_a_period(spark):
     )
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, "10m"], ids=["games shuffled", "games broadcast"])
+def test_a_load_keeps_repeated_and_blank_rows_but_none_without_a_key(spark, store, broadcast_bytes):
+    blank = {"feed_row": 3, "game_id": GAME, "season": 2020}
+    # The garbled values are made up for the test.
+    garbled = raw(2, scorehome="n/a", clock="0:31", isfieldgoal="yes", description="")
+    rows = [raw(1), raw(1), garbled, blank, raw(4, game_id=None), raw(5, season=None)]
+    listing = frame(spark, GAME_LISTING, [listed(GAME, 2020), listed(GAME.lstrip("0"), 2020)] * 2)
+    source = FeedGames(frame(spark, PLAY_FEED, rows))
+    shown = ["action_number", "is_field_goal", "seconds_remaining", "score_home_ff", "description"]
+    expected = [*[(1, 1, 30, 2, None)] * 2, (2, 0, None, 2, ""), (None, 0, None, None, None)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        for games in (listing, None):
+            load_games(store, source, games, LoadOptions(SEASONS, force=True))
+            assert_rows(store.read().select(shown), expected)
+
+
+def test_a_load_scales_its_tasks_down_and_restores_their_size(spark, load, store, monkeypatch):
+    sizes, write = set(), store.log.write
+
+    def noting_size(*args) -> None:
+        with smaller_tasks(spark):
+            sizes.add(spark.conf.get(TASK_BYTES))
+        sizes.add(spark.conf.get(TASK_BYTES))
+        write(*args)
+
+    load(store)
+    assert spark.conf.get(TASK_BYTES, None) is None
+    monkeypatch.setattr(store.log, "write", noting_size)
+    with settings(spark, {TASK_BYTES: "3k"}):
+        load(store, force=True)
+        assert (sizes, spark.conf.get(TASK_BYTES)) == ({"2048"}, "3k")
+
+
 def test_the_feed_can_come_as_json_or_csv(spark, tmp_path):
     row = {
         "feed_row": 1,

@@ -16,7 +16,7 @@ from lateclock.sources.inputs import CLOCK_SETTINGS, GAME_LISTING, LANDED_PLAYS,
 from lateclock.workspace import materialize
 from tests.builders import frame, game_id, shot
 from tests.odd_tables import HOT_GAME
-from tests.support import final_plan, most_shuffled_rows, settings
+from tests.support import final_plan, most_shuffled_rows, settings, shuffled_bytes
 
 # Under these settings small tables are planned like very large ones.
 AS_IF_LARGE = {
@@ -81,6 +81,16 @@ def test_a_load_shuffles_the_feed_once(spark, odd_dir, max_group_rows):
     assert plan.count("LeftAnti") == hot.n_groups == (max_group_rows == 300)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, "10m"], ids=["games shuffled", "games broadcast"])
+def test_a_load_shuffles_less_than_the_raw_rows(spark, data_root, broadcast_bytes):
+    feed = PLAY_FEED.read(spark, str(data_root / "sf0.01"))
+    census = materialize(game_census(n_plays=feed), "census")
+    raw = feed.drop("logged_at", "actionid").repartition(*GAME_KEY)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        plays = plays_of_games(feed, census, HotGroups(GAME_KEY)).select(PLAYS.names)
+        assert shuffled_bytes(spark, plays.toArrow) < 0.9 * shuffled_bytes(spark, raw.toArrow)
+
+
 @pytest.mark.parametrize("broadcast_groups", [10**6, 10])
 def test_any_number_of_groups_can_be_hot(spark, monkeypatch, broadcast_groups):
     monkeypatch.setattr(hot_groups, "BROADCAST_GROUPS", broadcast_groups)
